@@ -1,0 +1,51 @@
+"""Connected components by randomised contraction.
+
+After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
+every node joins the member of its neighbourhood with the lowest hash, and edges inside a merged node
+vanish. The hash changes with every pass, so the graph shrinks by a constant factor whatever its
+shape: a chain of a million links takes some twenty passes, each cheaper than the one before.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.frames import counting
+from marketloom.sources.scratch import checkpoint, scratch_table
+
+
+def _proper_edges(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """Each edge between two different nodes, once."""
+    ends = edges.selectExpr(f"least({one}, {other}) AS one", f"greatest({one}, {other}) AS other")
+    return ends.where("one <> other").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    neighbourhoods = edges.selectExpr(
+        "stack(4, one, one, one, other, other, one, other, other) AS (node, member)"
+    )
+    return neighbourhoods.groupBy("node").agg(
+        F.expr(f"min(struct(xxhash64({seed}, member), member)).member AS leader")
+    )
+
+
+def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """``node, component`` for every node that is linked to another; a component is named after a member."""
+    remaining, n_edges = counting(_proper_edges(edges, one, other), checkpoint)
+    passes = []
+    while n_edges:
+        leaders = scratch_table(_leaders(remaining, seed=len(passes)))
+        passes.append(leaders)
+        contracted = remaining.join(leaders.toDF("one", "one_leader"), "one").join(
+            leaders.toDF("other", "other_leader"), "other"
+        )
+        remaining, n_edges = counting(_proper_edges(contracted, "one_leader", "other_leader"), checkpoint)
+
+    # Hand the names back from the last pass to the first, so that the small tables are joined first.
+    components = remaining.toDF("node", "component").limit(0)
+    for leaders in reversed(passes):
+        components = leaders.join(components.toDF("leader", "component"), "leader", "left").selectExpr(
+            "node", "coalesce(component, leader) AS component"
+        )
+    return components

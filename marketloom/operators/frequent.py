@@ -1,0 +1,31 @@
+"""The most frequent values of a column, from one scan in fixed memory."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+MERGE_GROUPS = 256
+
+
+def by_merge_group(rows: DataFrame) -> GroupedData:
+    """Group the rows so that per-task sketches are merged in two levels.
+
+    A plain global aggregate would send the sketch of every input task to one and the same final task.
+    """
+    return rows.selectExpr("*", f"spark_partition_id() % {MERGE_GROUPS} AS _merge_group").groupBy("_merge_group")
+
+
+def frequent_values(rows: DataFrame, value: str, k: int, tracked: int) -> DataFrame:
+    """``item, count, n_rows`` for up to ``k`` most frequent values of the SQL expression ``value``.
+
+    ``n_rows`` is the exact size of the input. A count is too high by at most 3 × n_rows / ``tracked``.
+    """
+    sketches = by_merge_group(rows.selectExpr(f"{value} AS item")).agg(
+        F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.expr("count(*) AS n_rows")
+    )
+    # Grouping by a constant yields no row for an empty input, where there would be no sketch to read.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n_rows) AS n_rows")
+    )
+    return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {k}))", "n_rows")

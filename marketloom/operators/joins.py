@@ -1,0 +1,73 @@
+"""Joins for keys that may be hot or null."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketloom.operators.frequent import frequent_values
+
+MAX_HOT_KEYS = 500
+MIN_HOT_ROWS = 5_000
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of a key column that hold more rows than one shuffle partition should get.
+
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle. A side
+    that was just grouped by the key does not, so such joins are salted here instead.
+    """
+
+    key: str
+    hashes: tuple[int, ...]
+    n_salts: int
+
+    @classmethod
+    def find(cls, facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+        """Scan the key column once with a fixed-size sketch. A miss costs time, never rows."""
+        n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot = frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS).where(
+            f"count >= greatest({min_rows}, n_rows / {n_partitions})"
+        )
+        return cls(key, tuple(row.item for row in hot.collect()), n_salts=4 * n_partitions)
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """``facts.join(lookup, key, how)``, with the facts of each hot key dealt out over many tasks.
+
+        Only the lookup's rows for hot keys are copied.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
+        if not self.hashes:
+            return facts.join(lookup, self.key, how)
+        is_hot = f"xxhash64({self.key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        # The partition id separates identical rows. Unlike a random salt it survives a retried task.
+        salt = f"pmod(hash(spark_partition_id(), {', '.join(facts.columns)}), {self.n_salts})"
+        dealt = facts.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
+        copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {self.n_salts - 1}, 0))) AS _salt")
+        return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Find the hot keys of ``facts``, which is read once more for that, and join with them spread out."""
+    return HotKeys.find(facts, key).join(facts, lookup, how)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns of the same name, where null matches null."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def matching_rows(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key also occurs in ``incoming``.
+
+    An anti or outer join of a delivery with a table has to shuffle the table. Narrowed down like this
+    first, the table is only scanned whenever Spark finds the delivery small enough to broadcast.
+    """
+    return stored.join(incoming.select(*key).distinct(), list(key), "left_semi")

@@ -1,0 +1,77 @@
+"""Exact quantiles per group, for groups of any size.
+
+Spark's exact percentile keeps a whole group in one task's memory. Here every wanted quantile has a
+range of values known to hold it. While a range holds too many rows to sort in one task, a histogram
+over it tells which of its bins holds the quantile, and that bin becomes the range.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from marketloom.operators.joins import null_safe_join
+from marketloom.sources.scratch import scratch_table
+
+MAX_SORTED_ROWS = 200_000
+N_BINS = 4_096
+
+
+def _narrow(values: DataFrame, ranges: DataFrame, groups: Sequence[str], bin_of: str) -> DataFrame:
+    """Shrink each range to the bin that holds its ``rank``, which is then counted from that bin's start."""
+    target = [*groups, "percent"]
+    bins = (
+        null_safe_join(values, ranges, groups)
+        .where("value BETWEEN low AND high")
+        .groupBy(*target, "rank", F.expr(bin_of).alias("bin"))
+        .agg(*_range_statistics())
+    )
+    before = f"sum(total_weight) OVER (PARTITION BY {', '.join(target)} ORDER BY bin) - total_weight"
+    return (
+        bins.selectExpr(*target, "low", "high", "n_rows", "total_weight", f"rank - ({before}) AS rank")
+        .where("rank BETWEEN 1 AND total_weight")
+        .drop("total_weight")
+    )
+
+
+def _range_statistics():
+    return map(
+        F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows", "sum(weight) AS total_weight")
+    )
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    weight: str | None = None,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> DataFrame:
+    """Per group and ``percent``, the least ``value`` that at least that share of values do not exceed.
+
+    Null is a group like any other, and null values are skipped. A row stands for ``weight`` copies of
+    its value if that column is named. ``rows`` is read several times, so it should be stored.
+    """
+    if not all(0 < percent <= 100 for percent in percents):
+        raise ValueError(f"percents must lie above 0 and up to 100: {percents}")
+    values = rows.selectExpr(*groups, f"{value} AS value", f"{weight or 1} AS weight")
+    values = values.where("value IS NOT NULL")
+    ranges = (
+        values.groupBy(*groups)
+        .agg(*_range_statistics())
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .selectExpr(*groups, "percent", "low", "high", "n_rows", "(percent * total_weight + 99) DIV 100 AS rank")
+    )
+    crowded = f"n_rows > {max_sorted_rows} AND low < high"
+    # Differences are taken exactly, so the two ends always part ways, however close they are.
+    histogram_bin = f"floor(double(value - low) / double(high - low) * {N_BINS})"
+    while True:
+        observation = Observation()
+        ranges = scratch_table(ranges.observe(observation, F.expr(f"count_if({crowded}) AS n_crowded")))
+        if not observation.get["n_crowded"]:
+            return _narrow(values, ranges, groups, "value").selectExpr(*groups, "percent", f"low AS {value}")
+        narrowed = _narrow(values, ranges.where(crowded), groups, histogram_bin)
+        ranges = ranges.where(f"NOT ({crowded})").unionByName(narrowed)

@@ -1,0 +1,74 @@
+"""Positions and running totals over a whole table, without funnelling it through one task.
+
+The rows are sorted into ranges. A row's place is its place within its range plus the totals of all
+earlier ranges, and there is only one such total per shuffle partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from marketloom.sources.scratch import checkpoint
+
+# A generated id holds the partition number above a 33-bit row counter.
+_ROW_COUNTER_MASK = (1 << 33) - 1
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range bounds are sampled anew by every evaluation, so the outcome is pinned by a checkpoint."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(
+        ranges.selectExpr(
+            "*",
+            "spark_partition_id() AS _range",
+            f"monotonically_increasing_id() & {_ROW_COUNTER_MASK} AS _index",
+        )
+    )
+
+
+def _total_before(column: str) -> str:
+    return f"coalesce(sum({column}) OVER (ORDER BY _range), 0) - coalesce({column}, 0)"
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: Column | int = 1) -> DataFrame:
+    """Add the column ``name``, counting up from ``first`` without gaps. ``order`` must leave no ties."""
+    ranges = _sorted_ranges(rows, order)
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("n_rows"))
+        .selectExpr("_range", f"{_total_before('n_rows')} AS _rows_before")
+    )
+    position = F.expr("_rows_before + _index") + first
+    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
+
+
+def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
+    """Add ``position`` from 1, the ``running_total`` of ``amount`` so far, and its ``grand_total``.
+
+    ``order`` must leave no ties. Null amounts count as 0.
+    """
+    ranges = _sorted_ranges(rows, order)
+    offsets = (
+        ranges.groupBy("_range")
+        .agg(F.count("*").alias("n_rows"), F.sum(amount).alias("total"))
+        .selectExpr(
+            "_range",
+            f"{_total_before('n_rows')} AS _rows_before",
+            f"{_total_before('total')} AS _total_before",
+            "coalesce(sum(total) OVER (), 0) AS grand_total",
+        )
+    )
+    so_far = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.withColumn("_total_within", F.sum(amount).over(so_far))
+        .join(F.broadcast(offsets), "_range")
+        .selectExpr(
+            *rows.columns,
+            "_rows_before + _index + 1 AS position",
+            "_total_before + coalesce(_total_within, 0) AS running_total",
+            "grand_total",
+        )
+    )
