@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import salted_join
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.tables import Tables
 
@@ -54,12 +55,12 @@ class Baskets:
         return scratch_table(ranked.where(F.col("rank") <= n).drop("rank"))
 
 
-def _partners(products: DataFrame, partners: DataFrame) -> DataFrame:
-    """``product_id, partner_id`` for each basket that the two share. Wide baskets are joined tile by tile."""
+def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two sets of members on their basket, tile by tile if it is wide; ``order_id, size`` are dropped."""
     n_tiles = f"coalesce(size DIV {TILE_PRODUCTS}, 0) + 1"
-    left = products.selectExpr(*_MEMBER, f"explode(sequence(0, {n_tiles} - 1)) AS tile")
-    right = partners.selectExpr("order_id", "product_id AS partner_id", f"pmod(hash(product_id), {n_tiles}) AS tile")
-    return left.join(right, ["order_id", "tile"]).select("product_id", "partner_id")
+    copied = left.withColumn("tile", F.expr(f"explode(sequence(0, {n_tiles} - 1))"))
+    dealt = right.withColumn("tile", F.expr(f"pmod(hash(*), {n_tiles})"))
+    return copied.drop("size").join(dealt.drop("size"), ["order_id", "tile"]).drop("order_id", "tile")
 
 
 def _shared_order_counts(baskets: Baskets, min_orders: int) -> DataFrame:
@@ -72,8 +73,7 @@ def _shared_order_counts(baskets: Baskets, min_orders: int) -> DataFrame:
     expanded = baskets.sized_members().join(set_aside, _MEMBER, "left_anti")
     aside_lists = set_aside.groupBy("product_id").agg(F.collect_list("order_id"))
     probes = (
-        _partners(expanded, expanded)
-        .toDF("product_a", "product_b")
+        _basket_mates(*(expanded.withColumnRenamed("product_id", name) for name in ("product_a", "product_b")))
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
         .agg(F.count("*").alias("n_expanded"))
@@ -110,24 +110,57 @@ def products_bought_together(baskets: Baskets, min_orders: int = 3) -> DataFrame
     )
 
 
+def _classes(baskets: Baskets) -> DataFrame:
+    """``product_id, class_id, anchor, anchor_size`` for the products in large baskets.
+
+    Products that are in just the same large baskets form a class, named by a 128-bit digest of those
+    baskets. The largest of them is its anchor.
+    """
+    digest = "concat(hex(bit_xor(xxhash64(1, order_id))), '-', hex(bit_xor(xxhash64(2, order_id))))"
+    return (
+        baskets.large_members()
+        .groupBy("product_id")
+        .agg(F.expr(f"{digest} AS class_id"), F.expr("max(struct(size, order_id)) AS largest"))
+        .selectExpr("product_id", "class_id", "largest.order_id AS anchor", "largest.size AS anchor_size")
+    )
+
+
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """``product_id, n_neighbours`` for the products that share a basket with any other.
 
-    A product's largest basket contributes its size. The others contribute the partners outside it.
+    The count has three parts that do not overlap: the rest of the product's anchor, which is never
+    expanded; whole classes met in its other large baskets; and single products met in small ones.
     """
-    anchors = baskets.largest_per_product(1)
-    members = baskets.sized_members()
-    anchor_members = baskets.large_members().selectExpr("order_id", "product_id AS partner_id")
-    outside = (
-        _partners(members.join(anchors, _MEMBER, "left_anti"), members)
-        .where("product_id <> partner_id")
+    classes = scratch_table(_classes(baskets))
+    class_members = scratch_table(
+        baskets.large_members()
+        .join(classes, "product_id")
+        .groupBy("order_id", "size", "class_id", "anchor")
+        .agg(F.count("*").alias("n_products"))
+    )
+    in_anchor = class_members.selectExpr("order_id AS anchor", "class_id AS partner_class")
+    classes_met = scratch_table(
+        _basket_mates(
+            class_members.where("order_id <> anchor").drop("n_products"),
+            class_members.selectExpr("order_id", "size", "class_id AS partner_class", "n_products"),
+        )
         .distinct()
-        .join(anchors, "product_id", "left")
-        .join(anchor_members, ["order_id", "partner_id"], "left_anti")
+        .join(in_anchor, in_anchor.columns, "left_anti")
     )
-    return (
-        outside.selectExpr("product_id", "1L AS n")
-        .union(anchors.selectExpr("product_id", "size - 1"))
-        .groupBy("product_id")
-        .agg(F.sum("n").alias("n_neighbours"))
+    reach = classes_met.groupBy("class_id").agg(F.sum("n_products").alias("n_beyond"))
+    through_large = salted_join(classes, reach, "class_id", "left").selectExpr(
+        "product_id", "anchor_size - 1 + coalesce(n_beyond, 0) AS n"
+    )
+
+    small = baskets.sized_members().where("size IS NULL")
+    through_small = (
+        _basket_mates(small, small.withColumnRenamed("product_id", "partner_id"))
+        .where("product_id <> partner_id")
+        .distinct()
+        .join(classes, "product_id", "left")
+        .join(classes.selectExpr("product_id AS partner_id", "class_id AS partner_class"), "partner_id", "left")
+        .join(in_anchor, in_anchor.columns, "left_anti")
+        .join(classes_met, ["class_id", "partner_class"], "left_anti")
+        .selectExpr("product_id", "1L AS n")
     )
+    return through_large.union(through_small).groupBy("product_id").agg(F.sum("n").alias("n_neighbours"))

@@ -16,14 +16,14 @@ from marketloom.frames import literal_frame, union_all
 from marketloom.functions import csv_fields
 from marketloom.model import Kind, Table
 from marketloom.operators.constraints import repeated_keys
-from marketloom.operators.parsing import MAX_FIELDS, field, field_of, per_table, records_for, split_fields
+from marketloom.operators.parsing import MAX_FIELDS, field, field_of, per_table, split_fields
 from marketloom.sources.tables import Tables
 
 WHOLE_RECORD = "(record)"
 
 
 def _well_formed(records: DataFrame, tables: Sequence[Table], n_fields: int = MAX_FIELDS) -> DataFrame:
-    return split_fields(records_for(records, *tables), n_fields).where("is_well_formed")
+    return split_fields(records, tables, n_fields).where("is_well_formed")
 
 
 def _tally(

@@ -1,35 +1,32 @@
-"""The strict loader: parents first, each table all or nothing, and the first bad table ends the run.
+"""The strict loader: parents first, each table all or nothing, and the first bad table ends its run.
 
-A run has three steps, of which the first two work on all tables side by side:
+All tables of all drops are first parsed, side by side, into a hidden staging folder. Each drop is then
+a run of its own: its staged keys are checked against each other and against what is stored by then,
+and its tables are published in load order, each by one rename, up to the first that has a violation.
 
-1. Parse each table's records into a hidden staging folder, counting faults on the way.
-2. Check the staged keys against each other and against the stored rows.
-3. Publish the tables in load order, each by one rename, up to the first that has a violation.
-
-Step 2 may take a staged parent for loaded, because a child is never published after its parent failed.
+The check may take a staged parent for loaded, since no child is published after its parent has failed.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
+from marketloom.frames import run_concurrently
 from marketloom.model import Table
-from marketloom.operators import parsing
-from marketloom.operators.constraints import assign_surrogate_keys, orphans, repeated_keys
-from marketloom.operators.joins import matching_rows
+from marketloom.operators.constraints import assign_surrogate_keys, key_violations
+from marketloom.operators.parsing import parse
 from marketloom.sources.csv_records import DEFAULT_FILE_PATTERN, Delivery, open_delivery
 from marketloom.sources.stored_table import require_batch_name
-from marketloom.sources.tables import Tables
 from marketloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -58,8 +55,9 @@ class Violation:
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a run did with one table."""
+    """What the run of one drop did with one table."""
 
+    drop_no: int
     table: Table
     status: Status
     n_added: int = 0
@@ -71,93 +69,112 @@ class Outcome:
         return "; ".join(map(str, self.violations)) or None
 
 
-@dataclass(frozen=True)
-class _Staged:
-    folder: str
-    rows: DataFrame
-    n_rows: int
-    violations: Sequence[Violation]
-
-
-def _stage(records: DataFrame, table: Table, stored: Tables, folder: str) -> _Staged:
-    """Write the table's typed rows to ``folder``. The faults are counted by the same job."""
-    place = "concat_ws(' ', file_name, 'record', record_no, fault_column)"
-    rows = parsing.parse(records, table).selectExpr(
-        "record_id", *table.csv_columns, "fault", f"if(fault IS NULL, NULL, {place}) AS place"
-    )
+class _Staging:
+    """Parsed records under ``<folder>/<table>/drop=<n>``, with their number and their faults."""
+
+    _BOOKKEEPING = "drop_no int, table_name string, fault string, place struct<id: bigint, text: string>"
+
+    def __init__(self, records: DataFrame, pending: dict[int, list[Table]], folder: str):
+        self._spark = records.sparkSession
+        self._folder = folder
+        self._n_rows: dict[tuple[int, str], int] = defaultdict(int)
+        self._faults: dict[tuple[int, str], list[Violation]] = defaultdict(list)
+        tables = [table for table in model.TABLES if any(table in drop for drop in pending.values())]
+        run_concurrently(self._spark, lambda table: self._write(records, table, list(pending)), tables)
+        if tables:
+            self._take_stock(tables)
+
+    def _write(self, records: DataFrame, table: Table, drops: list[int]) -> None:
+        place = "struct(record_id AS id, concat_ws(' ', file_name, 'record', record_no, fault_column) AS text)"
+        rows = parse(records, table).selectExpr(
+            *table.csv_columns,
+            *(["record_id"] if table.serial else []),
+            *("drop_no", "table_name", "fault", f"if(fault IS NULL, NULL, {place}) AS place"),
+        )
+        if len(drops) == 1:
+            # Spares the sort that a partitioned write needs.
+            rows.write.parquet(self.folder(drops[0], table))
+        else:
+            rows.selectExpr("*", "drop_no AS drop").write.partitionBy("drop").parquet(f"{self._folder}/{table.name}")
+
+    def _take_stock(self, tables: Sequence[Table]) -> None:
+        reader = self._spark.read.schema(self._BOOKKEEPING).option("recursiveFileLookup", True)
+        tallies = (
+            reader.parquet(*(f"{self._folder}/{table.name}" for table in tables))
+            .groupBy("drop_no", "table_name", "fault")
+            .agg(F.count("*"), F.expr("min(place).text"))
+        )
+        for drop_no, table_name, fault, n_records, example in tallies.collect():
+            self._n_rows[drop_no, table_name] += n_records
+            if fault:
+                self._faults[drop_no, table_name].append(Violation(fault, n_records, example))
+
+    def folder(self, drop_no: int, table: Table) -> str:
+        return f"{self._folder}/{table.name}/drop={drop_no}"
+
+    def n_rows(self, drop_no: int, table: Table) -> int:
+        return self._n_rows[drop_no, table.name]
+
+    def faults(self, drop_no: int, table: Table) -> list[Violation]:
+        return self._faults[drop_no, table.name]
+
+    def rows(self, drop_no: int, table: Table) -> DataFrame:
+        schema = f"{table.schema_of(*table.csv_columns)}, record_id bigint"
+        return self._spark.read.schema(schema).parquet(self.folder(drop_no, table))
+
+
+def _violations(
+    warehouse: Warehouse, staging: _Staging, drop_no: int, tables: Sequence[Table]
+) -> dict[str, list[Violation]]:
+    """What is wrong with each table of a drop. Keys are checked only as far as the run can get."""
+    found = {table.name: list(staging.faults(drop_no, table)) for table in tables}
+    reachable = takewhile(lambda table: not found[table.name], tables)
+    incoming = {table: staging.rows(drop_no, table) for table in reachable if staging.n_rows(drop_no, table)}
+    n_incoming = sum(staging.n_rows(drop_no, table) for table in incoming)
+    for table_name, *violation in key_violations(incoming, warehouse.tables(), n_incoming).collect():
+        found[table_name].append(Violation(*violation))
+    return found
+
+
+def _publish(warehouse: Warehouse, staging: _Staging, drop_no: int, table: Table, batch: str) -> None:
     if table.serial:
-        rows = assign_surrogate_keys(rows, stored[table], table.serial)
-    metrics = ["count(*) AS n_rows"]
-    for fault in parsing.RECORD_FAULTS:
-        metrics.append(f"count_if(fault = '{fault}') AS n_{fault}")
-        metrics.append(f"min_by(place, if(fault = '{fault}', record_id, NULL)) AS first_{fault}")
-    observation = Observation()
-    rows.observe(observation, *map(F.expr, metrics)).selectExpr(*table.columns).write.parquet(folder)
-    seen = observation.get
-    violations = [
-        Violation(fault, seen[f"n_{fault}"], seen[f"first_{fault}"])
-        for fault in parsing.RECORD_FAULTS
-        if seen[f"n_{fault}"]
-    ]
-    return _Staged(folder, stored.spark.read.schema(table.schema).parquet(folder), seen["n_rows"], violations)
-
-
-def _summarised(cases: DataFrame, reason: str, columns: Sequence[str]) -> DataFrame:
-    example = f"min(to_json(struct({', '.join(columns)})))"
-    return cases.selectExpr(f"'{reason}' AS reason", "count(*) AS n_cases", f"{example} AS example")
-
-
-def _key_violations(table: Table, staged: dict[Table, _Staged], stored: Tables) -> list[Violation]:
-    rows = staged[table].rows
-    checks = []
-    if table.csv_key:
-        taken = matching_rows(stored[table], rows, table.key)
-        checks.append(_summarised(repeated_keys(rows, taken, table.key), parsing.REPEATED_KEY, table.key))
-    for key in model.checked_on_load(table):
-        parents = matching_rows(stored[key.parent].select(key.column), rows, [key.column])
-        if key.parent in staged:
-            parents = parents.union(staged[key.parent].rows.select(key.column))
-        checks.append(_summarised(orphans(rows, parents, key.column), parsing.MISSING_PARENT, [key.column]))
-    return [Violation(*row) for row in union_all(checks).where("n_cases > 0").collect()] if checks else []
+        numbered = assign_surrogate_keys(staging.rows(drop_no, table), warehouse.tables()[table], table.serial)
+        warehouse.append({table: numbered}, batch)
+    else:
+        warehouse.append_staged(table, staging.folder(drop_no, table), batch)
 
 
 def load_stepwise(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> Iterator[Outcome]:
-    """Append a delivery, yielding the outcome of each of the nine tables as soon as it is final.
+    """Append a delivery drop by drop, yielding each table's outcome as soon as it is final.
 
-    The rows are stored under ``load_id``. Running again with the id of a run that was stopped, or that
+    The rows are stored under ``load_id``. Running again with the id of a load that was stopped, or that
     failed, leaves the tables which it finished untouched and loads the others.
     """
-    batch = require_batch_name(load_id or f"load-{uuid.uuid4().hex}")
-    spark, stored = warehouse.spark, warehouse.tables()
-    pending = [table for table in model.TABLES if table in delivery.tables and not warehouse.holds(table, batch)]
-    with warehouse.staging_folder() as staging:
-        staged = run_concurrently(
-            spark, lambda table: _stage(delivery.records, table, stored, f"{staging}/{table.name}"), pending
-        )
-        reachable = takewhile(lambda table: not staged[table].violations, pending)
-        key_violations = run_concurrently(spark, lambda table: _key_violations(table, staged, stored), reachable)
-
-        has_failed = False
-        for table in model.TABLES:
-            if has_failed:
-                yield Outcome(table, Status.NOT_RUN)
-            elif table not in delivery.tables:
-                yield Outcome(table, Status.SKIPPED)
-            elif table not in staged:
-                yield Outcome(table, Status.LOADED)
-            elif violations := staged[table].violations or key_violations[table]:
-                has_failed = True
-                outcome = Outcome(table, Status.FAILED, violations=violations)
-                logger.warning("%s was refused: %s", table.name, outcome.cause)
-                yield outcome
-            else:
-                warehouse.append_staged(table, staged[table].folder, batch)
-                yield Outcome(table, Status.LOADED, staged[table].n_rows)
-
-
-def load_delivery(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> list[Outcome]:
-    """Append a delivery and return the outcome for each of the nine tables, in load order."""
-    return list(load_stepwise(warehouse, delivery, load_id))
+    load_id = require_batch_name(load_id or f"load-{uuid.uuid4().hex}")
+    pending = {
+        drop_no: [table for table in tables if not warehouse.holds(table, f"{load_id}.{drop_no}")]
+        for drop_no, tables in delivery.drops.items()
+    }
+    with warehouse.staging_folder() as folder:
+        staging = _Staging(delivery.records, pending, folder)
+        for drop_no, tables in pending.items():
+            violations = _violations(warehouse, staging, drop_no, tables)
+            has_failed = False
+            for table in model.TABLES:
+                if has_failed:
+                    yield Outcome(drop_no, table, Status.NOT_RUN)
+                elif table not in delivery.drops[drop_no]:
+                    yield Outcome(drop_no, table, Status.SKIPPED)
+                elif table not in tables or not staging.n_rows(drop_no, table):
+                    yield Outcome(drop_no, table, Status.LOADED)
+                elif violations[table.name]:
+                    has_failed = True
+                    outcome = Outcome(drop_no, table, Status.FAILED, violations=violations[table.name])
+                    logger.warning("%s of drop %d was refused: %s", table.name, drop_no, outcome.cause)
+                    yield outcome
+                else:
+                    _publish(warehouse, staging, drop_no, table, f"{load_id}.{drop_no}")
+                    yield Outcome(drop_no, table, Status.LOADED, staging.n_rows(drop_no, table))
 
 
 def load(
@@ -170,15 +187,17 @@ def load(
     """Load a folder of CSV files or an archive of records; a missing source fails before any change.
 
     With ``truncate`` this is a full refresh: all nine tables are emptied first, delivered or not.
+    Returns nine outcomes per drop, in load order.
     """
     if load_id is not None:
         require_batch_name(load_id)
     delivery = open_delivery(warehouse.spark, source, file_pattern)
     if truncate:
         warehouse.truncate()
-    return load_delivery(warehouse, delivery, load_id)
+    # A source without any file still gets a run, which skips every table.
+    return list(load_stepwise(warehouse, Delivery(delivery.records, delivery.drops or {0: []}), load_id))
 
 
 def succeeded(outcomes: Sequence[Outcome]) -> bool:
-    """Whether a run refused no table."""
+    """Whether no table was refused."""
     return all(outcome.status is not Status.FAILED for outcome in outcomes)

@@ -11,6 +11,8 @@ The dialect:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marketloom import model
@@ -60,11 +62,14 @@ def per_table(choices: dict[Table, str]) -> str:
     return f"CASE table_name {cases} END"
 
 
-def split_fields(records: DataFrame, n_fields: int = MAX_FIELDS) -> DataFrame:
-    """Add ``is_well_formed`` and the text of the first ``n_fields`` fields to records of any table."""
-    expected = per_table({table: str(len(table.csv_fields)) for table in model.TABLES})
+def split_fields(
+    records: DataFrame, tables: Sequence[Table] = model.TABLES, n_fields: int = MAX_FIELDS
+) -> DataFrame:
+    """The records for ``tables``, with ``is_well_formed`` and the text of their first ``n_fields`` fields."""
+    expected = per_table({table: str(len(table.csv_fields)) for table in tables})
     return (
-        records.selectExpr("*", f"{csv_fields.without_final_cr('record_text')} AS line")
+        records.where(f"table_name IN ({', '.join(repr(table.name) for table in tables)})")
+        .selectExpr("*", f"{csv_fields.without_final_cr('record_text')} AS line")
         .selectExpr("*", f"{csv_fields.evaluated_once(csv_fields.tokens('line'))} AS tokens")
         .selectExpr(
             "* EXCEPT (line, tokens)",
@@ -74,9 +79,13 @@ def split_fields(records: DataFrame, n_fields: int = MAX_FIELDS) -> DataFrame:
     )
 
 
-def records_for(records: DataFrame, *tables: Table) -> DataFrame:
-    """The records of the given tables."""
-    return records.where(f"table_name IN ({', '.join(repr(table.name) for table in tables)})")
+def well_formed_text(records: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """``record_id`` and the text of some columns of a table's well-formed records, whatever else is wrong."""
+    return (
+        split_fields(records, [table], len(table.csv_fields))
+        .where("is_well_formed")
+        .selectExpr("record_id", *(f"{field_of(table, column)} AS {column}" for column in columns))
+    )
 
 
 def parse(records: DataFrame, table: Table) -> DataFrame:
@@ -86,24 +95,19 @@ def parse(records: DataFrame, table: Table) -> DataFrame:
     """
     fields = table.csv_fields
     values = [f"{csv_fields.typed(field(i), column.kind)} AS {column.name}" for i, column in enumerate(fields)]
-    rules = [("NOT is_well_formed", MALFORMED, "CAST(NULL AS string)")]
+    rules = [("NOT is_well_formed", MALFORMED, "NULL")]
     rules += [
         (f"{field(i)} IS NOT NULL AND {column.name} IS NULL", INVALID_VALUE, repr(column.name))
         for i, column in enumerate(fields)
         if column.kind is not Kind.TEXT
     ]
     rules += [(f"{column.name} IS NULL", NULL_REQUIRED, repr(column.name)) for column in fields if column.required]
-    fault = " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason, _ in rules)
-    fault_column = " ".join(f"WHEN {condition} THEN {name}" for condition, _, name in rules)
+    cases = " ".join(f"WHEN {condition} THEN array('{reason}', {name})" for condition, reason, name in rules)
     return (
-        split_fields(records_for(records, table), len(fields))
+        split_fields(records, [table], len(fields))
         .selectExpr("*", *values)
-        .selectExpr(
-            *records.columns,
-            *table.csv_columns,
-            f"{csv_fields.evaluated_once(f'CASE {fault} END')} AS fault",
-            f"CASE {fault_column} END AS fault_column",
-        )
+        .selectExpr("*", f"{csv_fields.evaluated_once(f'CASE {cases} END')} AS finding")
+        .selectExpr(*records.columns, *table.csv_columns, "finding[0] AS fault", "finding[1] AS fault_column")
     )
 
 

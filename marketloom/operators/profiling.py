@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
+from marketloom.frames import literal_frame, run_concurrently, union_all
 from marketloom.model import Table
 from marketloom.operators.frequent import by_merge_group
 from marketloom.operators.sketches import SKETCH_BITS
@@ -16,11 +16,11 @@ from marketloom.sources.tables import Tables
 from marketloom.sources.warehouse import PRIMARY_KEY_PROPERTY, REQUIRED_PROPERTY, Warehouse
 
 
-def table_row_counts(tables: Tables, which: Iterable[Table] = model.TABLES) -> DataFrame:
-    """``table_name, n_rows``. Parquet answers this without reading any column."""
-    return union_all(
-        tables[table].selectExpr(f"'{table.name}' AS table_name", "count(*) AS n_rows") for table in which
-    )
+def table_row_counts(tables: Tables, which: Sequence[Table] = model.TABLES) -> DataFrame:
+    """``table_name, n_rows``, from a single aggregate that reads no column. An empty table has a row too."""
+    rows = (tables[table].selectExpr(f"'{table.name}' AS table_name", "1 AS n") for table in which)
+    names = literal_frame(tables.spark, [(table.name, 0) for table in which], "table_name string, n int")
+    return union_all([names, *rows]).groupBy("table_name").agg(F.expr("sum(n) AS n_rows"))
 
 
 def _one_row_per_column(rows: DataFrame | GroupedData, table: Table, facts: Iterable[str]) -> DataFrame:
@@ -43,11 +43,14 @@ def profile_columns(tables: Tables) -> DataFrame:
         _one_row_per_column(by_merge_group(tables[table]), table, map(facts, table.columns))
         for table in model.TABLES
     )
-    return parts.groupBy("table_name", "column_name").agg(
+    profiles = parts.groupBy("table_name", "column_name").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("sum(n_rows - n_values) AS n_nulls"),
         F.expr("least(hll_sketch_estimate(hll_union_agg(sketch)), sum(n_values)) AS approx_distinct"),
     )
+    columns = [(table.name, column) for table in model.TABLES for column in table.columns]
+    every_column = literal_frame(tables.spark, columns, "table_name string, column_name string")
+    return every_column.join(profiles, every_column.columns, "left").fillna(0)
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
@@ -58,9 +61,7 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
     spark = warehouse.spark
 
     def describe(table: Table) -> DataFrame:
-        name = warehouse.catalog_name(table)
-        rows = spark.table(name)
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        rows, properties = spark.table(warehouse.catalog_name(table)), warehouse.properties(table)
         key, required = (properties[entry].split(",") for entry in (PRIMARY_KEY_PROPERTY, REQUIRED_PROPERTY))
         facts = (
             f"'{column}' AS column_name, {position} AS position, '{data_type}' AS data_type, "

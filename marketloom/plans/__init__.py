@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of Parquet tables.
+"""Ready-to-run jobs over a warehouse folder or a folder of Parquet tables.
 
 Every job is a function ``(spark, data_dir) -> DataFrame``. Jobs that store something also take an
 ``output_dir``; without one they write to a scratch folder that lasts as long as the application.

@@ -7,39 +7,38 @@ from pyspark.sql import functions as F
 
 from marketloom import model
 from marketloom.operators import buyers, fulfilment, geography, marts, payments, reviews, sales, sketches
-from marketloom.plans.inputs import working_branch
+from marketloom.plans.inputs import read_tables, working_branch
 from marketloom.sources.scratch import output_folder
 from marketloom.sources.stored_table import store
-from marketloom.sources.tables import Tables
 
 
 def order_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per order with its items, payments, delivery time and reviews."""
-    rows = marts.order_mart(Tables.from_parquet(spark, data_dir))
+    rows = marts.order_mart(read_tables(spark, data_dir))
     return store(rows, f"{output_folder(spark, output_dir)}/order_mart")
 
 
 def sales_cube(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store revenue and orders by month, category and state, with every subtotal."""
-    rows = marts.sales_cube(Tables.from_parquet(spark, data_dir))
+    rows = marts.sales_cube(read_tables(spark, data_dir))
     return store(rows, f"{output_folder(spark, output_dir)}/sales_cube")
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every seller's sales, missed handover deadlines and review score."""
-    rows = marts.seller_scorecard(Tables.from_parquet(spark, data_dir))
+    rows = marts.seller_scorecard(read_tables(spark, data_dir))
     return store(rows, f"{output_folder(spark, output_dir)}/seller_scorecard")
 
 
 def zip_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one robust location for each zip prefix."""
-    rows = geography.zip_locations(Tables.from_parquet(spark, data_dir))
+    rows = geography.zip_locations(read_tables(spark, data_dir))
     return store(rows, f"{output_folder(spark, output_dir)}/zip_locations")
 
 
 def sample_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
     """Store a repeatable tenth of the orders with all their children; count each order's children."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     warehouse = working_branch(tables, output_dir)
     warehouse.replace(marts.sample_orders(tables, seed=seed))
     sample = warehouse.tables()
@@ -51,95 +50,95 @@ def sample_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each category's revenue with the month before."""
-    return sales.category_monthly_growth(Tables.from_parquet(spark, data_dir))
+    return sales.category_monthly_growth(read_tables(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's five best products by revenue."""
-    return sales.top_products_per_category(Tables.from_parquet(spark, data_dir))
+    return sales.top_products_per_category(read_tables(spark, data_dir))
 
 
 def seller_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sellers by revenue, with their running share of it."""
-    return sales.seller_revenue_concentration(Tables.from_parquet(spark, data_dir))
+    return sales.seller_revenue_concentration(read_tables(spark, data_dir))
 
 
 def order_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each month's orders that were approved, shipped and delivered."""
-    return fulfilment.order_conversion_funnel(Tables.from_parquet(spark, data_dir))
+    return fulfilment.order_conversion_funnel(read_tables(spark, data_dir))
 
 
 def order_timeline_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders whose timestamps contradict each other or the status."""
-    return fulfilment.order_timeline_anomalies(Tables.from_parquet(spark, data_dir))
+    return fulfilment.order_timeline_anomalies(read_tables(spark, data_dir))
 
 
 def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the typical and slow times of approval, handling and transit in each state."""
-    return fulfilment.delivery_stage_times(Tables.from_parquet(spark, data_dir))
+    return fulfilment.delivery_stage_times(read_tables(spark, data_dir))
 
 
 def late_delivery_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of late deliveries on each route from seller state to customer state."""
-    return fulfilment.late_delivery_by_route(Tables.from_parquet(spark, data_dir))
+    return fulfilment.late_delivery_by_route(read_tables(spark, data_dir))
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the orders awaiting delivery in each state, day by day."""
-    return fulfilment.open_order_backlog(Tables.from_parquet(spark, data_dir))
+    return fulfilment.open_order_backlog(read_tables(spark, data_dir))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate freight cost to the distance from seller to customer."""
-    return geography.freight_by_distance(Tables.from_parquet(spark, data_dir))
+    return geography.freight_by_distance(read_tables(spark, data_dir))
 
 
 def fit_freight_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a base charge and a rate per kilogram for each route."""
-    return geography.fit_freight_rates(Tables.from_parquet(spark, data_dir))
+    return geography.fit_freight_rates(read_tables(spark, data_dir))
 
 
 def latest_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each order's reviews to the current one."""
-    return reviews.latest_review_per_order(Tables.from_parquet(spark, data_dir))
+    return reviews.latest_review_per_order(read_tables(spark, data_dir))
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how scores change with each day that a delivery is early or late."""
-    return reviews.review_score_by_delay(Tables.from_parquet(spark, data_dir))
+    return reviews.review_score_by_delay(read_tables(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders whose payments do not match their items plus freight."""
-    return payments.payment_reconciliation(Tables.from_parquet(spark, data_dir))
+    return payments.payment_reconciliation(read_tables(spark, data_dir))
 
 
 def payment_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which payment types are combined, and over how many instalments."""
-    return payments.payment_patterns(Tables.from_parquet(spark, data_dir))
+    return payments.payment_patterns(read_tables(spark, data_dir))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each month's new buyers come back in later months."""
-    return buyers.buyer_cohort_retention(Tables.from_parquet(spark, data_dir))
+    return buyers.buyer_cohort_retention(read_tables(spark, data_dir))
 
 
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
-    return buyers.buyer_rfm_scores(Tables.from_parquet(spark, data_dir))
+    return buyers.buyer_rfm_scores(read_tables(spark, data_dir))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the buyers of each month and state, and estimate their number with totals."""
-    rows = sketches.buyer_sketches(Tables.from_parquet(spark, data_dir))
+    rows = sketches.buyer_sketches(read_tables(spark, data_dir))
     return sketches.approx_distinct_buyers(store(rows, f"{output_folder(spark, output_dir)}/buyer_sketches"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six price percentiles for each category."""
-    return sketches.approx_price_quantiles(Tables.from_parquet(spark, data_dir))
+    return sketches.approx_price_quantiles(read_tables(spark, data_dir))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products with half a percent or more of all sold items, in fixed memory."""
-    return sketches.approx_heavy_products(Tables.from_parquet(spark, data_dir))
+    return sketches.approx_heavy_products(read_tables(spark, data_dir))

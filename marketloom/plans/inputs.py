@@ -1,4 +1,4 @@
-"""What a data folder holds besides the nine tables: raw CSV records and delete requests."""
+"""What a data folder holds: the nine tables, raw CSV records and delete requests."""
 
 from __future__ import annotations
 
@@ -14,6 +14,13 @@ INCREMENTS = "csv_increments"
 DELETE_REQUESTS = "delete_requests"
 
 
+def read_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The nine tables of a warehouse folder, or of a folder with one ``<table>.parquet`` for each."""
+    if Warehouse.exists(spark, data_dir):
+        return Warehouse(spark, data_dir).tables()
+    return Tables.from_parquet(spark, data_dir)
+
+
 def snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data records of one complete export."""
     return data_records(read_archive(spark, parquet_path(data_dir, SNAPSHOT)))

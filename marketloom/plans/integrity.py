@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from marketloom import model
 from marketloom.frames import union_all
 from marketloom.operators import categories, constraints, deletes, delivery_checks, profiling
-from marketloom.plans.inputs import delete_requests, pending_records, working_branch
-from marketloom.sources.tables import Tables
+from marketloom.plans.inputs import delete_requests, pending_records, read_tables, working_branch
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary keys that pending deliveries would repeat."""
-    return delivery_checks.check_primary_key(pending_records(spark, data_dir), Tables.from_parquet(spark, data_dir))
+    return delivery_checks.check_primary_key(pending_records(spark, data_dir), read_tables(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pending records whose parent is neither stored nor delivered in time."""
-    return delivery_checks.check_foreign_key(pending_records(spark, data_dir), Tables.from_parquet(spark, data_dir))
+    return delivery_checks.check_foreign_key(pending_records(spark, data_dir), read_tables(spark, data_dir))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,17 +33,17 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orphans of every foreign key in the stored tables."""
-    return constraints.audit_references(Tables.from_parquet(spark, data_dir))
+    return constraints.audit_references(read_tables(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls and estimate the distinct values of every column."""
-    return profiling.profile_columns(Tables.from_parquet(spark, data_dir))
+    return profiling.profile_columns(read_tables(spark, data_dir))
 
 
 def backfill_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the categories that products use to the dictionary; give it with the new entries marked."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     before = warehouse.tables().dictionary
     categories.backfill_categories(warehouse)
     return categories.mark_new_entries(warehouse.tables().dictionary, before)
@@ -58,7 +57,7 @@ def _with_deleted_counts(sizes_before: DataFrame, left: DataFrame) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested orders with their items, payments and reviews; count what went and what is left."""
-    before = Tables.from_parquet(spark, data_dir)
+    before = read_tables(spark, data_dir)
     warehouse = working_branch(before, output_dir)
     rewritten = deletes.delete_cascade(warehouse, deletes.requested_keys(delete_requests(spark, data_dir), model.ORDERS))
     after = warehouse.tables()
@@ -73,13 +72,13 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested customers, products and sellers unless in use; give the outcome for each key."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     return deletes.delete_restrict(warehouse, delete_requests(spark, data_dir))
 
 
 def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested categories; give every product's category afterwards, and whether it was cleared."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     names = deletes.requested_keys(delete_requests(spark, data_dir), model.DICTIONARY)
     cleared = deletes.delete_set_null(warehouse, names).withColumn("was_cleared", F.lit(True))
     products = warehouse.tables().products.select("product_id", categories.CATEGORY)
@@ -88,7 +87,7 @@ def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def purge_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase the requested customers with everything that hangs on them; count what went and what is left."""
-    before = Tables.from_parquet(spark, data_dir)
+    before = read_tables(spark, data_dir)
     warehouse = working_branch(before, output_dir)
     customer_ids = deletes.requested_keys(delete_requests(spark, data_dir), model.CUSTOMERS)
     rewritten = deletes.purge_customers(warehouse, customer_ids)

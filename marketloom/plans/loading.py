@@ -16,10 +16,10 @@ from marketloom.operators import backup, constraints, loading, parsing, profilin
 from marketloom.operators.ingest import ingest
 from marketloom.operators.report_suite import REPORTS, long_form
 from marketloom.operators.revenue_mart import SellerRevenueMart
-from marketloom.plans.inputs import INCREMENTS, SNAPSHOT, pending_records, snapshot_records, working_branch
-from marketloom.sources.csv_records import archived_drops, open_delivery, read_archive
+from marketloom.plans.inputs import INCREMENTS, SNAPSHOT, pending_records, read_tables, snapshot_records, working_branch
+from marketloom.sources.csv_records import open_delivery
 from marketloom.sources.scratch import output_folder
-from marketloom.sources.tables import Tables, parquet_path
+from marketloom.sources.tables import parquet_path
 from marketloom.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 
@@ -33,19 +33,19 @@ def create_tables(
 ) -> DataFrame:
     """Create the warehouse, fill it from the folder, create it once more, and describe every column."""
     root, namespace = output_folder(spark, output_dir), _namespace(namespace)
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     Warehouse.create(spark, root, namespace).append({table: tables[table] for table in model.TABLES}, "import")
     return profiling.describe_warehouse(Warehouse.create(spark, root, namespace))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every table, as the check after a load."""
-    return profiling.table_row_counts(Tables.from_parquet(spark, data_dir))
+    return profiling.table_row_counts(read_tables(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Empty all tables and load the complete export; give each table's status and final size."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     outcomes = loading.load(warehouse, parquet_path(data_dir, SNAPSHOT), truncate=True)
     statuses = [(outcome.table.name, outcome.status.value) for outcome in outcomes]
     return literal_frame(spark, statuses, "table_name string, status string").join(
@@ -55,13 +55,12 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def load_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each later delivery as a run of its own; give each table's status and size after each run."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     sizes = dict(profiling.table_row_counts(warehouse.tables()).collect())
     log = []
-    for drop_no, delivery in archived_drops(read_archive(spark, parquet_path(data_dir, INCREMENTS))).items():
-        for outcome in loading.load_delivery(warehouse, delivery, load_id=f"drop-{drop_no}"):
-            sizes[outcome.table.name] += outcome.n_added
-            log.append((drop_no, outcome.table.name, outcome.status.value, sizes[outcome.table.name]))
+    for outcome in loading.load_stepwise(warehouse, open_delivery(spark, parquet_path(data_dir, INCREMENTS))):
+        sizes[outcome.table.name] += outcome.n_added
+        log.append((outcome.drop_no, outcome.table.name, outcome.status.value, sizes[outcome.table.name]))
     return literal_frame(spark, log, "drop_no int, table_name string, status string, n_rows bigint")
 
 
@@ -119,39 +118,35 @@ def ingest_geolocation_csv(spark: SparkSession, data_dir: str, output_dir: str |
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the well-formed incoming reviews in arrival order, above the stored ids."""
-    columns = model.REVIEWS.csv_columns[:2]
-    incoming = (
-        parsing.split_fields(parsing.records_for(pending_records(spark, data_dir), model.REVIEWS), len(columns))
-        .where("is_well_formed")
-        .selectExpr("record_id", *(f"{parsing.field(i)} AS {column}" for i, column in enumerate(columns)))
-    )
-    numbered = constraints.assign_surrogate_keys(incoming, Tables.from_parquet(spark, data_dir).reviews, "id")
+    columns = ["review_id", "order_id"]
+    incoming = parsing.well_formed_text(pending_records(spark, data_dir), model.REVIEWS, columns)
+    numbered = constraints.assign_surrogate_keys(incoming, read_tables(spark, data_dir).reviews, "id")
     return numbered.select("record_id", "id", *columns)
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the sound records of all later deliveries; give the others with their reason."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     rejected = quarantine.load_with_quarantine(warehouse, pending_records(spark, data_dir), load_id=INCREMENTS)
     return rejected.select("record_id", "drop_no", "table_name", "reason")
 
 
 def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge new and re-sent orders into the stored ones; give the merged table and what befell each row."""
-    warehouse = working_branch(Tables.from_parquet(spark, data_dir), output_dir)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
     changes = upsert.upsert_orders(warehouse, pending_records(spark, data_dir))
     return warehouse.tables().orders.join(changes, "order_id", "left").fillna({"action": "unchanged"})
 
 
 def refresh_seller_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the revenue mart per seller and fold every later delivery of items into it."""
-    mart = SellerRevenueMart(Tables.from_parquet(spark, data_dir).items, output_folder(spark, output_dir))
+    mart = SellerRevenueMart(read_tables(spark, data_dir).items, output_folder(spark, output_dir))
     mart.refresh(pending_records(spark, data_dir))
     return mart.read()
 
 
 def backup_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all tables as CSV files, and check that reading them back gives the same rows."""
-    tables, folder = Tables.from_parquet(spark, data_dir), output_folder(spark, output_dir)
+    tables, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
     backup.write_backup(tables, folder)
     return backup.verify_backup(tables, folder)

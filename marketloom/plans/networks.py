@@ -5,24 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.operators import baskets, buyers, product_network
-from marketloom.sources.tables import Tables
+from marketloom.plans.inputs import read_tables
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products that share three or more orders, with their lift."""
-    return baskets.products_bought_together(baskets.Baskets.of(Tables.from_parquet(spark, data_dir)))
+    return baskets.products_bought_together(baskets.Baskets.of(read_tables(spark, data_dir)))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every product by how central it is among joint purchases."""
-    return product_network.product_pagerank(baskets.Baskets.of(Tables.from_parquet(spark, data_dir)))
+    return product_network.product_pagerank(baskets.Baskets.of(read_tables(spark, data_dir)))
 
 
 def propagate_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest missing categories by spreading known ones along joint purchases."""
-    return product_network.propagate_categories(Tables.from_parquet(spark, data_dir))
+    return product_network.propagate_categories(read_tables(spark, data_dir))
 
 
 def link_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are chained by shared buyer ids or reviews."""
-    return buyers.link_customer_identities(Tables.from_parquet(spark, data_dir))
+    return buyers.link_customer_identities(read_tables(spark, data_dir))

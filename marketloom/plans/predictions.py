@@ -5,44 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.learning import catalogue, comments, delivery, demand, recommendations, segments
-from marketloom.sources.tables import Tables
+from marketloom.plans.inputs import read_tables
 
 
 def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict at purchase how many days a delivery takes."""
-    return delivery.predict_delivery_days(Tables.from_parquet(spark, data_dir))
+    return delivery.predict_delivery_days(read_tables(spark, data_dir))
 
 
 def predict_late_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict at purchase how likely an order is to miss its promised date."""
-    return delivery.predict_late_delivery(Tables.from_parquet(spark, data_dir))
+    return delivery.predict_late_delivery(read_tables(spark, data_dir))
 
 
 def classify_review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell unhappy customers by their comment."""
-    return comments.classify_review_comments(Tables.from_parquet(spark, data_dir))
+    return comments.classify_review_comments(read_tables(spark, data_dir))
 
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the themes of complaints, and the categories and sellers that draw each."""
-    return comments.review_complaint_topics(Tables.from_parquet(spark, data_dir))
+    return comments.review_complaint_topics(read_tables(spark, data_dir))
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a product's category from its measures."""
-    return catalogue.predict_product_category(Tables.from_parquet(spark, data_dir))
+    return catalogue.predict_product_category(read_tables(spark, data_dir))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend ten new products to each buyer."""
-    return recommendations.recommend_products(Tables.from_parquet(spark, data_dir))
+    return recommendations.recommend_products(read_tables(spark, data_dir))
 
 
 def forecast_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each state's daily orders for the latest four weeks from the days before."""
-    return demand.forecast_daily_orders(Tables.from_parquet(spark, data_dir))
+    return demand.forecast_daily_orders(read_tables(spark, data_dir))
 
 
 def segment_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the buyers into five segments by recency, frequency and spend."""
-    return segments.segment_buyers(Tables.from_parquet(spark, data_dir))
+    return segments.segment_buyers(read_tables(spark, data_dir))

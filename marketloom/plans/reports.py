@@ -7,88 +7,88 @@ from pyspark.sql import functions as F
 
 from marketloom.frames import union_all
 from marketloom.operators import report_suite, reports
+from marketloom.plans.inputs import read_tables
 from marketloom.sources.scratch import output_folder
-from marketloom.sources.tables import Tables
 
 
 def top_categories_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 categories with the highest revenue."""
-    return reports.top_categories_revenue(Tables.from_parquet(spark, data_dir))
+    return reports.top_categories_revenue(read_tables(spark, data_dir))
 
 
 def top_sellers_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 sellers with the highest revenue."""
-    return reports.top_sellers_revenue(Tables.from_parquet(spark, data_dir))
+    return reports.top_sellers_revenue(read_tables(spark, data_dir))
 
 
 def avg_order_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the average order value in each customer state."""
-    return reports.avg_order_value_by_state(Tables.from_parquet(spark, data_dir))
+    return reports.avg_order_value_by_state(read_tables(spark, data_dir))
 
 
 def payment_types_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment type's count and share of all payments."""
-    return reports.payment_types_share(Tables.from_parquet(spark, data_dir))
+    return reports.payment_types_share(read_tables(spark, data_dir))
 
 
 def delivery_speed_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the average days from purchase to delivery in each customer state."""
-    return reports.delivery_speed_by_state(Tables.from_parquet(spark, data_dir))
+    return reports.delivery_speed_by_state(read_tables(spark, data_dir))
 
 
 def review_score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 best-rated categories among those with 50 or more reviewed items."""
-    return reports.review_score_by_category(Tables.from_parquet(spark, data_dir))
+    return reports.review_score_by_category(read_tables(spark, data_dir))
 
 
 def monthly_order_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders of each purchase month."""
-    return reports.monthly_order_trend(Tables.from_parquet(spark, data_dir))
+    return reports.monthly_order_trend(read_tables(spark, data_dir))
 
 
 def price_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sold items in five price bands."""
-    return reports.price_buckets(Tables.from_parquet(spark, data_dir))
+    return reports.price_buckets(read_tables(spark, data_dir))
 
 
 def top_products_by_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 products with the most items sold."""
-    return reports.top_products_by_items(Tables.from_parquet(spark, data_dir))
+    return reports.top_products_by_items(read_tables(spark, data_dir))
 
 
 def order_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders in each status."""
-    return reports.order_status_counts(Tables.from_parquet(spark, data_dir))
+    return reports.order_status_counts(read_tables(spark, data_dir))
 
 
 def preview_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show any ten orders."""
-    return reports.preview_orders(Tables.from_parquet(spark, data_dir))
+    return reports.preview_orders(read_tables(spark, data_dir))
 
 
 def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten latest orders that are delivered or shipped."""
-    return reports.recent_orders(Tables.from_parquet(spark, data_dir))
+    return reports.recent_orders(read_tables(spark, data_dir))
 
 
 def payment_stats_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count, mean, least and greatest payment of each type."""
-    return reports.payment_stats_by_type(Tables.from_parquet(spark, data_dir))
+    return reports.payment_stats_by_type(read_tables(spark, data_dir))
 
 
 def top_orders_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten largest orders with their customer's state."""
-    return reports.top_orders_by_value(Tables.from_parquet(spark, data_dir))
+    return reports.top_orders_by_value(read_tables(spark, data_dir))
 
 
 def run_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten standard reports as one job, as rows of report, position, label and value."""
-    return report_suite.run_report_suite(Tables.from_parquet(spark, data_dir))
+    return report_suite.run_report_suite(read_tables(spark, data_dir))
 
 
 def export_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the category, payment and delivery reports as CSV files, and give what the files hold."""
-    exports = report_suite.export_reports(Tables.from_parquet(spark, data_dir), output_folder(spark, output_dir))
+    exports = report_suite.export_reports(read_tables(spark, data_dir), output_folder(spark, output_dir))
     no_count = F.lit(None).cast("bigint").alias("cnt")
     return union_all(
         report_suite.long_form(report_suite.REPORTS[name], rows, rows["cnt"] if "cnt" in rows.columns else no_count)

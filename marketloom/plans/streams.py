@@ -8,10 +8,10 @@ from marketloom import model
 from marketloom.functions.times import DELIVERY, PURCHASE
 from marketloom.model import Table
 from marketloom.operators.categories import mark_new_entries
-from marketloom.plans.inputs import INCREMENTS, working_branch
+from marketloom.plans.inputs import INCREMENTS, read_tables, working_branch
 from marketloom.sources.csv_records import ARCHIVE_SCHEMA, data_records
 from marketloom.sources.scratch import output_folder
-from marketloom.sources.tables import Tables, parquet_path
+from marketloom.sources.tables import parquet_path
 from marketloom.streaming import deliveries, reviews, totals
 from marketloom.streaming.replay import replay
 
@@ -32,13 +32,13 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def stream_order_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the count of orders per status current as new and re-sent orders arrive."""
-    root, tables = output_folder(spark, output_dir), Tables.from_parquet(spark, data_dir)
+    root, tables = output_folder(spark, output_dir), read_tables(spark, data_dir)
     return deliveries.order_status(_record_stream(spark, data_dir, root), tables.orders, root).catch_up()
 
 
 def stream_backfill_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the category dictionary complete as products arrive."""
-    tables = Tables.from_parquet(spark, data_dir)
+    tables = read_tables(spark, data_dir)
     warehouse = working_branch(tables, output_dir)
     job = deliveries.backfill_categories(_record_stream(spark, data_dir, warehouse.root), warehouse)
     return mark_new_entries(job.catch_up(), tables.dictionary)
@@ -48,14 +48,14 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the daily orders of each state current, late arrivals included."""
     root = output_folder(spark, output_dir)
     orders = _stream_of(spark, data_dir, root, model.ORDERS, "customer_id", PURCHASE)
-    return totals.daily_orders(orders, Tables.from_parquet(spark, data_dir), root).catch_up()
+    return totals.daily_orders(orders, read_tables(spark, data_dir), root).catch_up()
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each category's revenue current as items are sold."""
     root = output_folder(spark, output_dir)
     items = _stream_of(spark, data_dir, root, model.ITEMS, "product_id", "price")
-    return totals.category_revenue(items, Tables.from_parquet(spark, data_dir), root).catch_up()
+    return totals.category_revenue(items, read_tables(spark, data_dir), root).catch_up()
 
 
 def stream_payment_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def stream_delivery_speed(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each state's mean delivery time current over sliding windows of four weeks."""
     root = output_folder(spark, output_dir)
     orders = _stream_of(spark, data_dir, root, model.ORDERS, "customer_id", PURCHASE, DELIVERY)
-    return totals.delivery_speed(orders, Tables.from_parquet(spark, data_dir), root).catch_up()
+    return totals.delivery_speed(orders, read_tables(spark, data_dir), root).catch_up()
 
 
 def stream_dedupe_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

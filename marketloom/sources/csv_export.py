@@ -23,7 +23,10 @@ _DIALECT = {
 
 def write_csv_folder(rows: DataFrame, folder: str) -> None:
     """Write a table of any size into a new folder, as one file with a header per task."""
-    rows.write.options(**_DIALECT).csv(folder)
+    # Left to the writer, a small decimal would get an exponent, as in 0E-20.
+    decimals = [column for column, data_type in rows.dtypes if data_type.startswith("decimal")]
+    plain = rows.withColumns({column: F.expr(f"try_cast({column} AS string)") for column in decimals})
+    plain.write.options(**_DIALECT).csv(folder)
 
 
 def write_csv_file(report: DataFrame, order: Sequence[Column], folder: str, name: str) -> str:

@@ -8,7 +8,8 @@ Both come out as the same columns:
 * ``file_name``, ``record_no``: where it stands. A file's header is number 0 and is not delivered.
 * ``record_text``: the record without its closing line feed.
 
-An archive of several deliveries tells them apart by ``drop_no``.
+An archive may hold several drops, which arrived one after another and are told apart by ``drop_no``.
+Anything else is a single drop, number 0.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import union_all
+from marketloom.frames import literal_frame, union_all
 from marketloom.model import Table
 from marketloom.sources.csv_lines import assemble_records, read_lines
 from marketloom.sources.filesystem import FileSystem
@@ -37,10 +38,10 @@ _IS_KNOWN_TABLE = f"table_name IN ({', '.join(repr(table.name) for table in mode
 
 @dataclass(frozen=True)
 class Delivery:
-    """Data records, and the tables for which there is a file, be it one without records."""
+    """Data records, and for each drop the tables that have a file in it, be it one without records."""
 
     records: DataFrame
-    tables: frozenset[Table]
+    drops: dict[int, list[Table]]
 
 
 def data_records(archive: DataFrame) -> DataFrame:
@@ -49,31 +50,23 @@ def data_records(archive: DataFrame) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every row of an archive. ``drop_no`` is null if it holds a single delivery."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-
-
-def _tables_named(names: list[str]) -> frozenset[Table]:
-    return frozenset(table for table in model.TABLES if table.name in names)
+    """Every row of an archive, headers included."""
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).withColumn("drop_no", F.expr("coalesce(drop_no, 0)"))
 
 
 def archived_delivery(archive: DataFrame) -> Delivery:
-    """The whole archive as one delivery."""
-    (names,) = archive.where(_IS_KNOWN_TABLE).agg(F.collect_set("table_name")).first()
-    return Delivery(data_records(archive), _tables_named(names))
-
-
-def archived_drops(archive: DataFrame) -> dict[int, Delivery]:
-    """The deliveries of an archive by ascending ``drop_no``. Only their table names are collected."""
-    drops = archive.groupBy("drop_no").agg(F.expr(f"collect_set(table_name) FILTER (WHERE {_IS_KNOWN_TABLE})"))
-    return {
-        drop_no: Delivery(data_records(archive).where(f"drop_no = {drop_no}"), _tables_named(names))
-        for drop_no, names in sorted(drops.collect())
+    """An archive as a delivery. Only the table names of each drop are collected."""
+    contents = archive.groupBy("drop_no").agg(F.expr(f"collect_set(table_name) FILTER (WHERE {_IS_KNOWN_TABLE})"))
+    drops = {
+        drop_no: [table for table in model.TABLES if table.name in names]
+        for drop_no, names in sorted(contents.collect())
     }
+    return Delivery(data_records(archive), drops)
 
 
 def _belongs_to(table: Table, name: str, file_pattern: str) -> bool:
-    stems = (file_pattern.format(table=alias) for alias in (table.name, *_ALIASES.get(table, ())))
+    aliases = (table.name, *_ALIASES.get(table, ()))
+    stems = (*aliases, *(file_pattern.format(table=alias) for alias in aliases))
     return any(re.fullmatch(rf"{re.escape(stem)}(([_-]\d+)*\.csv(\.(gz|bz2|zst))?)?", name) for stem in stems)
 
 
@@ -81,8 +74,8 @@ def folder_delivery(spark: SparkSession, folder: str, file_pattern: str = DEFAUL
     """The CSV files of a folder as one delivery, in the order of their names.
 
     A table's files are ``<stem>.csv``, numbered parts such as ``<stem>_0_12.csv``, or all files in a
-    folder ``<stem>``; they may be compressed. The stem is ``file_pattern`` with the table's name filled
-    in. ``record_no`` counts the lines before a record.
+    folder ``<stem>``; they may be compressed. The stem is the table's name, alone or filled into
+    ``file_pattern``. ``record_no`` counts the lines before a record.
     """
     names = FileSystem(spark, folder).names(folder)
     paths = {
@@ -91,11 +84,11 @@ def folder_delivery(spark: SparkSession, folder: str, file_pattern: str = DEFAUL
     }
     delivered = [table for table in model.TABLES if paths[table]]
     if not delivered:
-        return Delivery(spark.createDataFrame([], ARCHIVE_SCHEMA), frozenset())
+        return Delivery(literal_frame(spark, [], ARCHIVE_SCHEMA), {0: []})
     lines = union_all(
         read_lines(spark, paths[table]).withColumn("table_name", F.lit(table.name)) for table in delivered
     )
-    return Delivery(assemble_records(lines).withColumn("drop_no", F.lit(None).cast("int")), frozenset(delivered))
+    return Delivery(assemble_records(lines).withColumn("drop_no", F.lit(0)), {0: delivered})
 
 
 def open_delivery(spark: SparkSession, source: str, file_pattern: str = DEFAULT_FILE_PATTERN) -> Delivery:

@@ -43,9 +43,11 @@ class StoredTable:
         self._base = base
         self.path = path
 
+    def _versions(self) -> list[int]:
+        return [int(match[1]) for match in map(_VERSION.fullmatch, self._files.names(self.path)) if match]
+
     def _version(self) -> int:
-        matches = map(_VERSION.fullmatch, self._files.names(self.path))
-        return max((int(match[1]) for match in matches if match), default=0)
+        return max(self._versions(), default=0)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:09d}"
@@ -56,6 +58,10 @@ class StoredTable:
         self._files.make_folder(folder)
         return folder
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all versions before the current one."""
+        return [self._folder(version) for version in self._versions()[:-1]]
+
     def batches(self) -> list[str]:
         """The names of the batches that the table is made of, sorted."""
         return self._files.names(self._folder(self._version()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
@@ -22,6 +23,9 @@ PRIMARY_KEY_PROPERTY = "marketloom.primary_key"
 REQUIRED_PROPERTY = "marketloom.required"
 FOREIGN_KEYS_PROPERTY = "marketloom.foreign_keys"
 
+_WAREHOUSE_PROPERTY = "marketloom.warehouse"
+_MARKER = "_marketloom"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -66,8 +70,14 @@ class Warehouse:
         warehouse = cls(spark, root, namespace)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(warehouse.root)}")
         run_concurrently(spark, warehouse._declare, model.TABLES)
+        warehouse._files.make_folder(f"{warehouse.root}/{_MARKER}")
         return warehouse
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether ``create`` has made a warehouse in this folder."""
+        return FileSystem(spark, root).exists(f"{root}/{_MARKER}")
+
     @classmethod
     def branch(cls, base: Tables, root: str) -> Warehouse:
         """A warehouse that starts as ``base`` without copying it, and keeps its changes under ``root``.
@@ -82,15 +92,24 @@ class Warehouse:
             raise ValueError("a branch is not in the catalog")
         return f"`{self.namespace}`.{table.name}"
 
+    def properties(self, table: Table) -> dict[str, str]:
+        """What the catalog has on record about the table."""
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name(table)}").collect())
+
     def _declare(self, table: Table) -> None:
-        if self.spark.catalog.tableExists(self.catalog_name(table)):
+        name = self.catalog_name(table)
+        # The root goes in as a digest because the catalog masks values that might hold a secret.
+        identity = hashlib.sha256(self.root.encode()).hexdigest()
+        if self.spark.catalog.tableExists(name):
+            if self.properties(table).get(_WAREHOUSE_PROPERTY) != identity:
+                raise ValueError(f"{name} already belongs to something other than the warehouse at {self.root}")
             self._follow(table)
             return
-        properties = ", ".join(f"'{name}' = '{value}'" for name, value in _constraints(table).items())
+        properties = _constraints(table) | {_WAREHOUSE_PROPERTY: identity}
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({table.schema})
-            USING parquet OPTIONS (recursiveFileLookup 'true')
-            LOCATION {_quoted(self._table(table).location())} TBLPROPERTIES ({properties})"""
+            f"""CREATE TABLE IF NOT EXISTS {name} ({table.schema})
+            USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION {_quoted(self._table(table).location())}
+            TBLPROPERTIES ({", ".join(f"'{key}' = '{value}'" for key, value in properties.items())})"""
         )
 
     def _follow(self, table: Table) -> None:
@@ -109,6 +128,10 @@ class Warehouse:
         """The stored tables, less the batch ``without``. Call it again after a write to see the write."""
         return Tables(self.spark, lambda table: self._table(table).read(without))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of older versions. Deleted rows are gone from storage only once these are removed."""
+        return [folder for table in model.TABLES for folder in self._table(table).superseded_folders()]
+
     def staging_folder(self) -> AbstractContextManager[str]:
         """A hidden folder from which finished files can be moved into a table."""
         return self._files.staging_folder(self.root)

@@ -79,12 +79,7 @@ def ingest_csv(records: DataFrame, root: str) -> StreamJob:
 
 def backfill_categories(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Add the unlisted categories of arriving products to the dictionary, which is the result."""
-    position = model.PRODUCTS.csv_columns.index(CATEGORY)
-    categories = (
-        parsing.split_fields(parsing.records_for(records, model.PRODUCTS), position + 1)
-        .where("is_well_formed")
-        .selectExpr(f"{parsing.field(position)} AS {CATEGORY}")
-    )
+    categories = parsing.well_formed_text(records, model.PRODUCTS, [CATEGORY])
 
     def dictionary() -> DataFrame:
         return warehouse.tables().dictionary

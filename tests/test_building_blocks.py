@@ -1,0 +1,84 @@
+"""The distributed building blocks, with limits low enough that their paths for large data run."""
+
+from __future__ import annotations
+
+import random
+from decimal import Decimal
+from itertools import accumulate, pairwise
+
+import pytest
+from pyspark.sql import functions as F
+
+from marketloom.frames import literal_frame
+from marketloom.operators.components import connected_components
+from marketloom.operators.joins import HotKeys
+from marketloom.operators.quantiles import exact_quantiles
+from marketloom.operators.ranking import number_rows, running_total
+from tests.builders import settings
+from tests.compare import assert_same_rows, rows_of
+
+
+@pytest.fixture(autouse=True)
+def as_on_large_data(spark):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
+        yield
+
+
+@pytest.mark.parametrize("n_partitions", [1, 13])
+def test_numbers_have_no_gaps_however_the_rows_are_split(spark, n_partitions):
+    ids = random.Random(4).sample(range(-(10**15), 10**15), 2_000)
+    rows = literal_frame(spark, [(number,) for number in ids], "id bigint").repartition(n_partitions)
+    expected = [(number, place) for place, number in enumerate(sorted(ids), start=100)]
+    assert_same_rows(rows_of(number_rows(rows, ["id"], "place", first=100)), expected)
+
+
+def test_running_totals_carry_over_from_range_to_range(spark):
+    draw = random.Random(5)
+    amounts = [draw.choice([None, 7, draw.randint(-50, 500)]) for _ in range(1_000)]
+    totals = list(accumulate(amount or 0 for amount in amounts))
+    rows = literal_frame(spark, list(enumerate(amounts)), "id int, amount bigint")
+    expected = [(number, amount, number + 1, totals[number], totals[-1]) for number, amount in enumerate(amounts)]
+    assert_same_rows(rows_of(running_total(rows, ["id"], "amount")), expected)
+
+
+@pytest.mark.parametrize("max_sorted_rows", [5, 100_000])
+def test_quantiles_are_exact_for_any_spread_of_values(spark, max_sorted_rows):
+    draw, percents = random.Random(6), [1, 50, 90, 100]
+    groups = {
+        None: [Decimal(draw.randint(-900, 900)) for _ in range(1_000)],
+        "bunched": [Decimal(-999), Decimal(999), *(1 + Decimal(step).scaleb(-20) for step in range(500))],
+        "equal": [Decimal(3)] * 300,
+        "mostly equal": [Decimal(3)] * 300 + [Decimal(step) for step in range(40)],
+        "pair": [Decimal(1), Decimal(2)],
+    }
+    rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
+    frame = literal_frame(spark, rows, "label string, level decimal(23,20)")
+    expected = [
+        (group, percent, sorted(values)[(percent * len(values) + 99) // 100 - 1])
+        for group, values in groups.items()
+        for percent in percents
+    ]
+    quantiles = exact_quantiles(frame, ["label"], "level", percents, max_sorted_rows=max_sorted_rows)
+    assert_same_rows(rows_of(quantiles), expected)
+
+
+def test_components_span_long_chains_and_large_stars(spark):
+    chain = random.Random(7).sample(range(1_500), 1_500)
+    star, ring = range(2_000, 2_500), [3_000, 3_001, 3_002]
+    edges = [*pairwise(chain), *((star[-1], leaf) for leaf in star), *pairwise(ring * 2), (4_000, 4_000)]
+    components = connected_components(literal_frame(spark, edges, "a int, b int"), "a", "b")
+    found = components.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in found) == [sorted(chain), list(star), ring]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_same_rows_and_spreads_hot_keys(spark, how):
+    facts = spark.range(0, 9_000, 1, 4).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(0, 9_000, 2).selectExpr("id AS key", "id * 2 AS doubled")
+    hot = HotKeys.find(facts, "key", min_rows=100)
+    joined = hot.join(facts, lookup, how)
+    assert len(hot.hashes) == 2
+    assert_same_rows(rows_of(joined), rows_of(facts.join(lookup, "key", how)))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_500
