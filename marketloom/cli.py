@@ -45,8 +45,8 @@ def _existing_warehouse(spark: SparkSession, args: argparse.Namespace) -> Wareho
 def _report_load(warehouse: Warehouse, outcomes: Sequence[loading.Outcome]) -> None:
     sizes = dict(profiling.table_row_counts(warehouse.tables()).collect())
     for outcome in outcomes:
-        name = outcome.table.name
-        print(f"drop {outcome.drop_no}  {name:34}{outcome.status.value:8}{outcome.n_added:>+13,}{sizes[name]:>15,} rows")
+        name, status = outcome.table.name, outcome.status.value
+        print(f"drop {outcome.drop_no}  {name:34}{status:8}{outcome.n_added:>+13,}{sizes[name]:>15,} rows")
     if causes := [f"{outcome.table.name}: {outcome.cause}" for outcome in outcomes if outcome.cause]:
         raise CommandError("; ".join(causes))
 
@@ -185,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     runner.add_argument("job", choices=JOBS, metavar="job", help=f"one of: {', '.join(JOBS)}")
     runner.add_argument("data_dir", help="a warehouse folder, or a folder of <table>.parquet")
     runner.add_argument("--output-dir", help="where the job keeps the tables that it stores")
-    runner.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder instead of showing it")
+    runner.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     return parser
 
 

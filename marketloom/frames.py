@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -20,6 +21,11 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)
@@ -35,10 +41,10 @@ def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def counting(rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[Result, int]:
-    """Run ``action`` on the rows and count them in the same pass."""
+def counting(rows: DataFrame, action: Callable[[DataFrame], Result], where: str = "true") -> tuple[Result, int]:
+    """Run ``action`` on the rows, and count those that meet a condition in the same pass."""
     observation = Observation()
-    result = action(rows.observe(observation, F.expr("count(*) AS n_rows")))
+    result = action(rows.observe(observation, F.expr(f"count_if({where}) AS n_rows")))
     return result, observation.get["n_rows"]
 
 
@@ -49,3 +55,8 @@ def run_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent pieces of Spark work at once, and return their results in order."""
+    return list(run_concurrently(spark, operator.call, actions).values())

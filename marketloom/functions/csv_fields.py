@@ -4,7 +4,7 @@ Each function takes the SQL of its input and returns the SQL of its result. A ta
 of these terms, and handing them to Spark as text costs one call where Column objects would cost one each.
 
 Spark's own casts are too forgiving for a loader: they turn ``12.345`` into 12.35 and ``2024`` into a
-timestamp. So a value must match its pattern first, and the cast only has to judge its range.
+timestamp. So a value must match its pattern first, and the cast only has to check its range.
 """
 
 from __future__ import annotations

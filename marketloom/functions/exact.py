@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ def ratio(numerator: Column, denominator: Column, data_type: str = AVERAGE) -> C
     return F.round(thousandths / 1000, 2).cast(data_type)
 
 
+def whole_ratio(numerator: Column, denominator: Column) -> Column:
+    """``ratio`` of a whole number and a count. It needs no decimals, so it is cheap enough for every row."""
+    divisor = F.nullifzero(denominator)
+    units = F.call_function("div", numerator, divisor)
+    thousandths = units * 1000 + F.call_function("div", numerator % divisor * 1000, divisor)
+    return (thousandths * Decimal("0.001")).cast(AVERAGE)
+
+
 def percentage(part: Column, whole: Column, data_type: str = PERCENT) -> Column:
     """``part`` as a percentage of ``whole``, to two places."""
     return ratio(part * 100, whole, data_type)

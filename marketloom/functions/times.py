@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.exact import ratio
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 # The five timestamps of an order.
 PURCHASE = "order_purchase_timestamp"
@@ -22,6 +24,11 @@ def elapsed_seconds(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)")
 
 
+def elapsed_micros(start: str, end: str) -> Column:
+    """Microseconds from ``start`` to ``end``. A sum of many would overflow; sum ``elapsed_seconds``."""
+    return (elapsed_seconds(start, end) * MICROS_PER_SECOND).cast("long")
+
+
 def elapsed_days(start: str, end: str) -> Column:
     """Fractional days from ``start`` to ``end`` as a double."""
     return elapsed_seconds(start, end).cast("double") / SECONDS_PER_DAY

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketloom import model
@@ -23,40 +25,48 @@ from marketloom.sources.tables import Tables
 MEASURES = [field.name for field in model.PRODUCTS.fields if field.kind is Kind.INTEGER]
 
 # Each task holds about this many category profiles at a time; more are worked through in blocks.
-CATEGORIES_PER_BLOCK = 5_000
+CATEGORIES_PER_BLOCK = 1_000
 
 # A category's spread counts as if it also had this many products with a quarter of the overall variance.
 _PRIOR_PRODUCTS = 3
 _MIN_VARIANCE = 1e-3
 
+_FIT_TYPE = "struct<cost: double, category: string>"
+
 
 def _profiles(training: DataFrame) -> DataFrame:
-    """Per category, the logarithm of its size and each measure's mean and variance."""
+    """``category, size, means, variances``, with one array element per measure."""
     overall = training.selectExpr(
-        *(f"coalesce(avg({measure}), 0) AS {measure}_mean" for measure in MEASURES),
-        *(f"coalesce(var_pop({measure}), 0) / 4 + {_MIN_VARIANCE} AS {measure}_variance" for measure in MEASURES),
+        *(f"struct(coalesce(avg({measure}), 0), coalesce(var_pop({measure}), 0))" for measure in MEASURES)
     ).first()
-    facts = ["ln(count(*)) AS log_prior"]
-    for measure in MEASURES:
+    means, variances = [], []
+    for measure, (mean, variance) in zip(MEASURES, overall, strict=True):
         squares = f"coalesce(var_pop({measure}), 0) * count({measure})"
-        assumed = _PRIOR_PRODUCTS * overall[f"{measure}_variance"]
-        facts.append(f"coalesce(avg({measure}), {overall[f'{measure}_mean']}D) AS {measure}_mean")
-        facts.append(f"({squares} + {assumed}D) / (count({measure}) + {_PRIOR_PRODUCTS}) AS {measure}_variance")
-    return training.groupBy(F.col(CATEGORY).alias("category")).agg(*map(F.expr, facts))
+        assumed = _PRIOR_PRODUCTS * (variance / 4 + _MIN_VARIANCE)
+        means.append(f"coalesce(avg({measure}), {mean}D)")
+        variances.append(f"({squares} + {assumed}D) / (count({measure}) + {_PRIOR_PRODUCTS})")
+    return training.groupBy(F.col(CATEGORY).alias("category")).agg(
+        F.count("*").alias("size"),
+        F.expr(f"array({', '.join(means)}) AS means"),
+        F.expr(f"array({', '.join(variances)}) AS variances"),
+    )
 
 
-def _with_best_of(products: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Lower each product's ``best``, a struct of cost and category, to the least cost among the profiles."""
-    misfits = " + ".join(
-        f"coalesce(pow({measure} - p.{measure}_mean, 2) / p.{measure}_variance + ln(p.{measure}_variance), 0)"
-        for measure in MEASURES
-    )
-    candidate = f"struct(({misfits}) / 2 - p.log_prior AS cost, p.category AS category)"
-    return (
-        products.withColumn("profiles", profiles.selectExpr("collect_list(struct(*))").scalar())
-        .withColumn("best", F.expr(f"least(best, array_min(transform(profiles, p -> {candidate})))"))
-        .drop("profiles")
-    )
+def _best_fit(profiles: list[Row]) -> Column:
+    """The struct ``cost, category`` of the likeliest profile. The cost is -2 times its log-likelihood."""
+    categories, sizes, means, variances = zip(*sorted(profiles), strict=True)
+    means, variances = np.array(means).T, np.array(variances).T
+    # Multiplied out, the cost is linear in each measure's square, its value and its presence.
+    weights = np.vstack([1 / variances, -2 * means / variances, means**2 / variances + np.log(variances)])
+    prior_costs = -2 * np.log(sizes)
+
+    @F.pandas_udf(_FIT_TYPE)
+    def best_fit(measures: pd.DataFrame) -> pd.DataFrame:
+        values = measures.fillna(0).to_numpy(dtype=float)
+        costs = np.hstack([values**2, values, measures.notna()]) @ weights + prior_costs
+        return pd.DataFrame({"cost": costs.min(axis=1), "category": [categories[i] for i in costs.argmin(axis=1)]})
+
+    return best_fit(F.struct(*MEASURES))
 
 
 def predict_product_category(tables: Tables, categories_per_block: int = CATEGORIES_PER_BLOCK) -> DataFrame:
@@ -68,8 +78,8 @@ def predict_product_category(tables: Tables, categories_per_block: int = CATEGOR
     profiles, n_categories = counting(_profiles(products.where(trains)), checkpoint)
     n_blocks = math.ceil(n_categories / categories_per_block)
 
-    scored = products.where(~trains).withColumn("best", F.lit(None).cast("struct<cost: double, category: string>"))
+    scored = products.where(~trains).withColumn("best", F.lit(None).cast(_FIT_TYPE))
     for block in range(n_blocks):
-        so_far = checkpoint(scored) if block else scored
-        scored = _with_best_of(so_far, profiles.where(f"pmod(hash(category), {n_blocks}) = {block}"))
+        if in_block := profiles.where(f"pmod(hash(category), {n_blocks}) = {block}").collect():
+            scored = (checkpoint(scored) if block else scored).withColumn("best", F.least("best", _best_fit(in_block)))
     return scored.selectExpr("product_id", CATEGORY, "best.category AS predicted_category")

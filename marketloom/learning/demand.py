@@ -34,8 +34,9 @@ def _weekly_rhythm(training: DataFrame, n_days: int) -> list[float]:
         return [1.0] * 7
     weighted = F.expr(f"sum(n_orders * {_weight(RHYTHM_HALF_LIFE_WEEKS)})")
     totals = dict(training.groupBy(F.expr("age % 7")).agg(weighted).collect())
+    weights = [_total_weight(range(day, n_days, 7), RHYTHM_HALF_LIFE_WEEKS) for day in range(7)]
     # One order more on each weekday keeps the factors sane where there are hardly any.
-    means = [(totals.get(day, 0) + 1) / _total_weight(range(day, n_days, 7), RHYTHM_HALF_LIFE_WEEKS) for day in range(7)]
+    means = [(totals.get(day, 0) + 1) / weight for day, weight in enumerate(weights)]
     return [7 * mean / sum(means) for mean in means]
 
 

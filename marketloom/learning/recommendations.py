@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.frames import shuffle_partitions, side_by_side
 from marketloom.functions.times import PURCHASE, day_of
 from marketloom.operators.dimensions import buyer_orders
-from marketloom.operators.joins import salted_join
-from marketloom.operators.ranking import number_rows
 from marketloom.operators.reports import greatest_first
-from marketloom.sources.scratch import scratch_table
+from marketloom.scaling.joins import salted_join
+from marketloom.scaling.ranking import number_rows
+from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
 
 BUYER = "customer_unique_id"
@@ -22,10 +23,11 @@ BUYER = "customer_unique_id"
 # but a wholesale buyer's say, and the work spent on it, grow with the purchases and not with their square.
 CONTEXT_PRODUCTS = 24
 
+# Up to this many products, a buyer's history and candidates fit in one row. Longer ones stay in rows.
+MAX_SHORT_HISTORY = 200
+
 # A product's affinities count as if this many more buyers had bought nothing else.
 _PRIOR_BUYERS = 5
-# Scores are whole millionths, so that their sums do not depend on the order of addition.
-_SCORE_UNIT = 1_000_000
 _RANKS_PER_PAGE = 1_000
 
 
@@ -36,65 +38,83 @@ def _histories(tables: Tables, holdout_days: int) -> DataFrame:
     return tables.items.join(earlier, "order_id").select(BUYER, "product_id").distinct()
 
 
-def _affinities(histories: DataFrame, lengths: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """``product_id, partner_id, score``: the ``n`` products that most of a product's buyers also bought."""
+def _affinities(purchases: DataFrame, n: int) -> DataFrame:
+    """``rank, partners``: for each product, the ``n`` that the largest share of its buyers also bought.
+
+    A partner is a struct of minus that share and its rank, so that the best sorts first.
+    """
     n_contexts = f"(n_bought + {CONTEXT_PRODUCTS - 1}) DIV {CONTEXT_PRODUCTS}"
-    strongest = Window.partitionBy("product_id").orderBy(F.desc("n_shared"), "partner_rank")
+    strongest = Window.partitionBy("rank").orderBy(F.desc("n_shared"), "partner")
     return (
-        salted_join(histories, lengths, BUYER)
-        .where("n_bought > 1")
-        .join(popularity, "product_id")
-        .groupBy(BUYER, F.expr(f"pmod(xxhash64({BUYER}, product_id), {n_contexts})"))
-        .agg(F.expr("collect_list(struct(product_id, n_buyers, rank)) AS context"))
-        .selectExpr("context", "inline(context)")
-        .selectExpr("product_id", "n_buyers", "explode(context) AS partner")
-        .where("product_id <> partner.product_id")
-        .selectExpr("product_id", "n_buyers", "partner.product_id AS partner_id", "partner.rank AS partner_rank")
-        .groupBy("product_id", "n_buyers", "partner_id", "partner_rank")
+        purchases.where("n_bought > 1")
+        .groupBy(BUYER, F.expr(f"pmod(xxhash64({BUYER}, rank), {n_contexts})"))
+        .agg(F.expr("collect_list(struct(rank, n_buyers)) AS context"))
+        .selectExpr("context.rank AS ranks", "inline(context)")
+        .selectExpr("rank", "n_buyers", "explode(ranks) AS partner")
+        .where("rank <> partner")
+        .groupBy("rank", "n_buyers", "partner")
         .agg(F.count("*").alias("n_shared"))
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= n)
-        .withColumn("score", F.expr(f"1 + {_SCORE_UNIT} * n_shared DIV (n_buyers + {_PRIOR_BUYERS})"))
+        .selectExpr("rank", f"struct(-n_shared / (n_buyers + {_PRIOR_BUYERS}) AS cost, partner AS rank) AS partner")
+        .groupBy("rank")
+        .agg(F.collect_list("partner").alias("partners"))
     )
 
 
-def _popular_candidates(lengths: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """For each buyer, enough of the most popular products to leave ``n`` once the bought ones are gone."""
-    n_partitions = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _for_short_histories(purchases: DataFrame, affinities: DataFrame, n: int) -> DataFrame:
+    """``BUYER, position, rank``. Among the first ``n + n_bought`` ranks, at least ``n`` are not bought."""
     return (
-        lengths.selectExpr(BUYER, f"n_bought + {n} AS last")
+        purchases.join(affinities, "rank", "left")
+        .groupBy(BUYER)
+        .agg(F.collect_list("rank").alias("bought"), F.flatten(F.collect_list("partners")).alias("related"))
+        .withColumn("candidates", F.expr(f"concat(sort_array(related).rank, sequence(1L, size(bought) + {n}))"))
+        .selectExpr(BUYER, f"posexplode(slice(array_except(candidates, bought), 1, {n})) AS (index, rank)")
+        .selectExpr(BUYER, "index + 1 AS position", "rank")
+    )
+
+
+def _for_long_histories(purchases: DataFrame, affinities: DataFrame, n: int) -> DataFrame:
+    """The same as ``_for_short_histories``, without ever bringing a buyer's rows together."""
+    related = purchases.join(affinities, "rank").selectExpr(BUYER, "inline(partners)")
+    popular = (
+        purchases.selectExpr(BUYER, f"n_bought + {n} AS last")
+        .distinct()
         .selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_PAGE})) AS first")
-        .repartition(n_partitions, BUYER, "first")
-        .selectExpr(BUYER, f"explode(sequence(first, least(last, first + {_RANKS_PER_PAGE - 1}))) AS rank")
-        .join(popularity, "rank")
+        .repartition(shuffle_partitions(purchases.sparkSession), BUYER, "first")
+        .withColumn("page", F.expr(f"sequence(first, least(last, first + {_RANKS_PER_PAGE - 1}))"))
+        .selectExpr(BUYER, "0D AS cost", "explode(page) AS rank")
+    )
+    return (
+        related.union(popular)
+        .groupBy(BUYER, "rank")
+        .agg(F.min("cost").alias("cost"))
+        .join(purchases, [BUYER, "rank"], "left_anti")
+        .select(BUYER, F.row_number().over(Window.partitionBy(BUYER).orderBy("cost", "rank")).alias("position"), "rank")
+        .where(F.col("position") <= n)
     )
 
 
 def recommend_products(tables: Tables, n: int = 10, holdout_days: int = 90) -> DataFrame:
     """``customer_unique_id, position, product_id``: ``n`` products that each buyer has not bought yet.
 
-    The last ``holdout_days`` days are left out, to judge the lists by; pass 0 to use all purchases.
+    The last ``holdout_days`` days are left out, to test the lists on; pass 0 to use all purchases.
     """
-    histories = scratch_table(_histories(tables, holdout_days))
+    histories = checkpoint(_histories(tables, holdout_days))
     lengths = histories.groupBy(BUYER).agg(F.count("*").alias("n_bought"))
     buyers_per_product = histories.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    popularity = scratch_table(number_rows(buyers_per_product, greatest_first("n_buyers", "product_id"), "rank"))
-    affinities = scratch_table(
-        _affinities(histories, lengths, popularity, n).select("product_id", "partner_id", "partner_rank", "score")
-    )
-
-    related = histories.join(affinities, "product_id").selectExpr(
-        BUYER, "partner_id AS product_id", "score", "partner_rank AS rank", "false AS is_bought"
+    popularity, measured = side_by_side(
+        tables.spark,
+        lambda: scratch_table(number_rows(buyers_per_product, greatest_first("n_buyers", "product_id"), "rank")),
+        lambda: salted_join(histories, lengths, BUYER),
     )
-    popular = _popular_candidates(lengths, popularity, n).selectExpr(BUYER, "product_id", "0", "rank", "false")
-    bought = histories.selectExpr(BUYER, "product_id", "0", "NULL", "true")
-    best_first = Window.partitionBy(BUYER).orderBy(F.desc("score"), "rank")
+    # From here on a product goes by its popularity rank.
+    purchases = scratch_table(measured.join(popularity, "product_id").drop("product_id"))
+    affinities = scratch_table(_affinities(purchases, n))
+    is_short = F.col("n_bought") <= MAX_SHORT_HISTORY
     return (
-        related.union(popular)
-        .union(bought)
-        .groupBy(BUYER, "product_id")
-        .agg(F.sum("score").alias("score"), F.min("rank").alias("rank"), F.bool_or("is_bought").alias("is_bought"))
-        .where("NOT is_bought")
-        .select(BUYER, F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= n)
+        _for_short_histories(purchases.where(is_short), affinities, n)
+        .union(_for_long_histories(purchases.where(~is_short), affinities, n))
+        .join(popularity, "rank")
+        .select(BUYER, "position", "product_id")
     )

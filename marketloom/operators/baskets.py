@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import salted_join
+from marketloom.scaling.joins import salted_join
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.tables import Tables
 
@@ -49,10 +49,15 @@ class Baskets:
         return self.members.join(self.large, "order_id")
 
     def largest_per_product(self, n: int) -> DataFrame:
-        """``order_id, product_id, size`` of each product's ``n`` largest among the large baskets."""
+        """``product_id, orders``: each product's ``n`` largest among the large baskets."""
         largest_first = Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id")
-        ranked = self.large_members().withColumn("rank", F.row_number().over(largest_first))
-        return scratch_table(ranked.where(F.col("rank") <= n).drop("rank"))
+        return (
+            self.large_members()
+            .withColumn("rank", F.row_number().over(largest_first))
+            .where(F.col("rank") <= n)
+            .groupBy("product_id")
+            .agg(F.collect_list("order_id").alias("orders"))
+        )
 
 
 def _basket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -69,9 +74,9 @@ def _shared_order_counts(baskets: Baskets, min_orders: int) -> DataFrame:
     The smallest basket of such a pair cannot be among either product's ``min_orders - 1`` largest. So
     those are set aside, the rest yield every pair that can qualify, and its count is then completed.
     """
-    set_aside = baskets.largest_per_product(min_orders - 1)
+    aside_lists = scratch_table(baskets.largest_per_product(min_orders - 1))
+    set_aside = aside_lists.selectExpr("explode(orders) AS order_id", "product_id")
     expanded = baskets.sized_members().join(set_aside, _MEMBER, "left_anti")
-    aside_lists = set_aside.groupBy("product_id").agg(F.collect_list("order_id"))
     probes = (
         _basket_mates(*(expanded.withColumnRenamed("product_id", name) for name in ("product_a", "product_b")))
         .where("product_a < product_b")

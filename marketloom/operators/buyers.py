@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.exact import TOTAL, percentage
-from marketloom.operators.components import connected_components
 from marketloom.operators.dimensions import buyer_orders
-from marketloom.operators.joins import salted_join
-from marketloom.operators.quantiles import exact_quantiles
+from marketloom.scaling.components import connected_components
+from marketloom.scaling.joins import salted_join
+from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
 

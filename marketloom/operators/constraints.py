@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from marketloom import model
 from marketloom.frames import literal_frame, union_all
-from marketloom.model import ForeignKey
+from marketloom.model import ForeignKey, Table
 from marketloom.operators.parsing import MISSING_PARENT, REPEATED_KEY
-from marketloom.operators.ranking import number_rows
+from marketloom.scaling.ranking import number_rows
 from marketloom.sources.tables import Tables
 
 # A row mentions at most four keys. Up to this many rows, their 8-byte hashes are broadcast to pick out

@@ -11,16 +11,16 @@ from marketloom.functions.times import (
     DELIVERY,
     ESTIMATE,
     HANDOVER,
+    MICROS_PER_DAY,
     PURCHASE,
-    SECONDS_PER_DAY,
     day_of,
     delay_days,
-    elapsed_seconds,
+    elapsed_micros,
     month_of,
 )
 from marketloom.operators.dimensions import orders_with_state, seller_states
-from marketloom.operators.joins import null_safe_join
-from marketloom.operators.quantiles import exact_quantiles
+from marketloom.scaling.joins import null_safe_join
+from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.tables import Tables
 
@@ -37,8 +37,6 @@ TIMELINE_PROBLEMS = {
     "date_without_delivered": f"order_status IS DISTINCT FROM 'delivered' AND {DELIVERY} IS NOT NULL",
 }
 
-_MICROS_PER_SECOND = 1_000_000
-
 
 def order_timeline_anomalies(tables: Tables) -> DataFrame:
     """``order_id, problem, order_status`` for each of the ``TIMELINE_PROBLEMS`` that an order has."""
@@ -73,17 +71,14 @@ def delivery_stage_times(tables: Tables) -> DataFrame:
     An order counts for a stage if both its ends are known and in sequence.
     """
     spans = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            (elapsed_seconds(start, end) * _MICROS_PER_SECOND).cast("long").alias("micros"),
-        )
+        F.struct(F.lit(stage).alias("stage"), elapsed_micros(start, end).alias("micros"))
         for stage, (start, end) in STAGES.items()
     ]
     durations = scratch_table(
         orders_with_state(tables).select("customer_state", F.inline(F.array(*spans))).where("micros >= 0")
     )
     group = ["customer_state", "stage"]
-    days = f"micros / {SECONDS_PER_DAY * _MICROS_PER_SECOND}"
+    days = f"micros / {MICROS_PER_DAY}"
     means = durations.groupBy(*group).agg(F.expr("count(*) AS n_orders"), F.expr(f"avg({days}) AS avg_days"))
     percentiles = (
         exact_quantiles(durations, group, "micros", [50, 90])

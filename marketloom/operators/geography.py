@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.exact import exact_mean
 from marketloom.functions.geo import great_circle_km
 from marketloom.operators.dimensions import orders_with_state, seller_states
-from marketloom.operators.quantiles import exact_quantiles
+from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
 

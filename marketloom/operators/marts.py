@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.functions.exact import money_sum, ratio
-from marketloom.functions.times import DELIVERY, HANDOVER, PURCHASE, day_of, elapsed_seconds, mean_days, month_of
+from marketloom.functions.exact import money_sum, whole_ratio
+from marketloom.functions.times import DELIVERY, HANDOVER, MICROS_PER_DAY, PURCHASE, day_of, elapsed_micros, month_of
 from marketloom.model import OnDelete, Table
 from marketloom.operators.dimensions import customer_states, orders_with_state, product_categories
-from marketloom.operators.joins import salted_join
+from marketloom.scaling.joins import salted_join
 from marketloom.sources.tables import Tables
 
 _SAMPLE_RESOLUTION = 1_000_000_000
@@ -49,8 +49,8 @@ def order_mart(tables: Tables) -> DataFrame:
             "revenue",
             "freight",
             "paid",
-            mean_days(elapsed_seconds(PURCHASE, DELIVERY), F.lit(1)).alias("delivery_days"),
-            ratio(F.col("score_sum"), F.col("n_scores")).alias("avg_score"),
+            whole_ratio(elapsed_micros(PURCHASE, DELIVERY), F.lit(MICROS_PER_DAY)).alias("delivery_days"),
+            whole_ratio(F.col("score_sum"), F.col("n_scores")).alias("avg_score"),
         )
     )
 
@@ -59,30 +59,34 @@ def sales_cube(tables: Tables) -> DataFrame:
     """``n_items, n_orders, revenue`` by ``month, category, customer_state``, with every subtotal.
 
     A dimension that is totalled over is null, and ``level`` adds 4 for the month, 2 for the category
-    and 1 for the state. An order has one month and one state, so its count adds up along those two.
-    With one row per order and category and one per order, the cube needs no distinct count.
+    and 1 for the state. An order has one month and one state, so its count adds up along those two. Over
+    categories it is counted by its first category alone, and the cube needs no distinct count.
     """
-    per_order = (
-        tables.items.join(product_categories(tables), "product_id")
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(F.count("*").alias("n_items"), F.sum("price").alias("revenue"))
-    )
     orders = orders_with_state(tables).select("order_id", month_of(PURCHASE).alias("month"), "customer_state")
+    dimensions = ["month", "category", "customer_state"]
     cells = (
-        per_order.join(orders, "order_id")
-        .groupBy("month", "category", "customer_state")
-        .agg(F.sum("n_items").alias("n_items"), F.count("*").alias("n_orders"), money_sum("revenue").alias("revenue"))
+        tables.items.join(product_categories(tables), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("n_items"), F.sum("price").alias("revenue"))
+        .join(orders, "order_id")
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+        .groupBy(*dimensions)
+        .agg(
+            F.sum("n_items").alias("n_items"),
+            F.count("*").alias("n_orders"),
+            F.count_if("is_first").alias("n_first"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
-    subtotals = [["category", *others] for others in (["month", "customer_state"], ["month"], ["customer_state"], [])]
     return (
-        cells.groupingSets(subtotals, "month", "category", "customer_state")
+        cells.cube(*dimensions)
         .agg(
-            F.expr("4 * grouping(month) + if(category IS NULL, 2, 0) + grouping(customer_state) AS level"),
+            F.grouping_id().cast("int").alias("level"),
             F.sum("n_items").alias("n_items"),
-            F.sum("n_orders").alias("n_orders"),
+            F.expr("if(grouping(category) = 1, sum(n_first), sum(n_orders)) AS n_orders"),
             money_sum("revenue").alias("revenue"),
         )
-        .select("level", "month", "category", "customer_state", "n_items", "n_orders", "revenue")
+        .select("level", *dimensions, "n_items", "n_orders", "revenue")
     )
 
 
@@ -108,7 +112,7 @@ def seller_scorecard(tables: Tables) -> DataFrame:
             F.count("*").alias("n_orders"),
             money_sum("revenue").alias("revenue"),
             F.sum("n_late_items").alias("n_late_items"),
-            ratio(F.sum("score_sum"), F.sum("n_scores")).alias("avg_score"),
+            whole_ratio(F.sum("score_sum"), F.sum("n_scores")).alias("avg_score"),
         )
     )
     return (

@@ -11,8 +11,9 @@ from itertools import count
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketloom.frames import counting, run_concurrently, side_by_side
 from marketloom.operators.baskets import Baskets, basket_members, neighbour_counts
-from marketloom.operators.joins import HotKeys
+from marketloom.scaling.joins import HotKeys
 from marketloom.sources.scratch import checkpoint, scratch_folder, scratch_table
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.tables import Tables
@@ -20,52 +21,59 @@ from marketloom.sources.tables import Tables
 ITERATIONS_PER_CHECKPOINT = 5
 
 
-def _channels(members: DataFrame, hot_orders: HotKeys) -> DataFrame:
-    """``basket, product_id, gain, n_partners``: a product receives ``gain`` times its basket's total.
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Stored, so that the numbers stay put. They sort, hash and shuffle far faster than text ids."""
+    return scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _channels(members: DataFrame, products: DataFrame) -> DataFrame:
+    """``basket, product, gain, n_partners``: a product receives ``gain`` times its basket's total.
 
     A basket's total includes what the product itself sent. A private basket per product, with a
     negative gain, takes that back, so that each iteration reads the previous one just once.
     """
     sizes = members.groupBy("order_id").agg(F.expr("count(*) - 1 AS n_partners")).where("n_partners > 0")
-    shared = hot_orders.join(members, sizes)
-    private = shared.groupBy("product_id").agg(F.expr("-count(*) AS gain"))
-    return shared.selectExpr("concat('o', order_id) AS basket", "product_id", "1L AS gain", "n_partners").union(
-        private.selectExpr("concat('p', product_id)", "product_id", "gain", "0L")
+    shared = checkpoint(
+        members.join(_numbered(sizes, "basket"), "order_id")
+        .join(products, "product_id")
+        .selectExpr("basket", "product", "1L AS gain", "n_partners")
     )
+    private = shared.groupBy("product").count().selectExpr("-1 - product", "product", "-count", "0L")
+    return shared.union(private)
 
 
-def product_pagerank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
-    """``product_id, score, n_neighbours``: weighted PageRank after a fixed number of iterations.
-
-    Products without neighbours spread their score over all products, so the scores total 1.
-    """
-    members = baskets.members
-    channels = scratch_table(_channels(members, HotKeys.find(members, "order_id")))
-    hot_products, hot_baskets = HotKeys.find(channels, "product_id"), HotKeys.find(channels, "basket")
-    products = members.select("product_id").distinct()
-    n_products, n_connected = products.count(), channels.where("gain < 0").count()
+def _scores(members: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """``product_id, score`` for every product."""
+    products, n_products = counting(members.select("product_id").distinct(), lambda ids: _numbered(ids, "product"))
+    channels, n_connected = counting(_channels(members, products), scratch_table, where="gain < 0")
+    hot = run_concurrently(members.sparkSession, lambda key: HotKeys.find(channels, key), ["product", "basket"])
 
     # All products without neighbours have the same score, so one number stands for them.
     uniform = lone_score = 1 / max(n_products, 1)
     total_weight = F.sum("n_partners").alias("total_weight")
     sent, received = F.expr("sum(score / total_weight) AS total"), F.expr("sum(gain * total)") * damping
-    scores = channels.groupBy("product_id").agg(total_weight, F.lit(uniform).alias("score"))
+    scores = channels.groupBy("product").agg(total_weight, F.lit(uniform).alias("score"))
     for iteration in range(1, iterations + 1):
         lone_score = (1 - damping + damping * (n_products - n_connected) * lone_score) * uniform
-        totals = hot_products.join(channels, scores).groupBy("basket").agg(sent)
-        scores = (
-            hot_baskets.join(channels, totals)
-            .groupBy("product_id")
-            .agg(total_weight, (received + lone_score).alias("score"))
-        )
+        totals = hot["product"].join(channels, scores).groupBy("basket").agg(sent)
+        returned = hot["basket"].join(channels, totals)
+        scores = returned.groupBy("product").agg(total_weight, (received + lone_score).alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-    return (
-        products.join(scores, "product_id", "left")
-        .join(neighbour_counts(baskets), "product_id", "left")
-        .select("product_id", "score", "n_neighbours")
-        .fillna({"score": lone_score, "n_neighbours": 0})
+    return products.join(scores, "product", "left").select("product_id", "score").fillna({"score": lone_score})
+
+
+def product_pagerank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """``product_id, score, n_neighbours``: weighted PageRank after a fixed number of iterations.
+
+    Products without neighbours spread their score over all products, so the scores total 1.
+    """
+    scores, neighbours = side_by_side(
+        baskets.members.sparkSession,
+        lambda: _scores(baskets.members, iterations, damping),
+        lambda: checkpoint(neighbour_counts(baskets)),
     )
+    return scores.join(neighbours, "product_id", "left").fillna({"n_neighbours": 0})
 
 
 def _elect(voters: DataFrame, waiting: DataFrame) -> DataFrame:

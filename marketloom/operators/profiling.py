@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from marketloom import model
 from marketloom.frames import literal_frame, run_concurrently, union_all
 from marketloom.model import Table
-from marketloom.operators.frequent import by_merge_group
 from marketloom.operators.sketches import SKETCH_BITS
+from marketloom.scaling.frequent import by_merge_group
 from marketloom.sources.tables import Tables
 from marketloom.sources.warehouse import PRIMARY_KEY_PROPERTY, REQUIRED_PROPERTY, Warehouse
 

@@ -18,7 +18,7 @@ from marketloom.frames import run_concurrently, union_all
 from marketloom.model import ForeignKey, Table
 from marketloom.operators import parsing
 from marketloom.operators.constraints import assign_surrogate_keys
-from marketloom.operators.joins import matching_rows
+from marketloom.scaling.joins import matching_rows
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.stored_table import StoredTable, require_batch_name
 from marketloom.sources.tables import Tables

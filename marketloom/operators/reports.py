@@ -6,8 +6,9 @@ Rules that they share:
 * A null state, status or payment type is a group of its own. Only the category has a default label.
 * Null sorts as the greatest value, and ties go to the smallest label, so every order is repeatable.
 
-Items, payments and reviews are totalled per key before they meet another table. A product, seller or
-order that holds a large share of the rows thus reaches each join as a single row.
+Items, payments and reviews are totalled per key before they meet another table, so that a product,
+seller or order with a large share of the rows reaches the join as a single row. Where the rows
+themselves are needed, the join is salted.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.exact import TOTAL, exact_mean, money_sum, percentage, ratio
+from marketloom.functions.exact import TOTAL, exact_mean, money_sum, percentage, ratio, whole_ratio
 from marketloom.functions.times import DELIVERY, PURCHASE, elapsed_seconds, mean_days, month_of
 from marketloom.operators.dimensions import customer_states, orders_with_state, product_categories
+from marketloom.scaling.joins import salted_join
 from marketloom.sources.tables import Tables
 
 PRICE_EDGES = (50, 100, 200, 500)
@@ -108,27 +110,24 @@ def review_score_by_category(tables: Tables, min_reviews: int = 50, n: int = 20)
     """The ``n`` best-rated categories: ``category, avg_score, n_reviews``.
 
     A review counts once for every item of its order, in the mean and in ``min_reviews`` alike. Those
-    pairs are never formed: an order's review totals are multiplied by its items in the category.
+    pairs are never formed: each item takes the review totals of its order.
     """
+    totals = ("n_reviews", "n_scores", "score_sum")
     reviewed_orders = (
         tables.reviews.groupBy("order_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("review_score").alias("n_scores"),
-            F.sum("review_score").cast("decimal(19,0)").alias("score_sum"),
-        )
+        .agg(F.count("*"), F.count("review_score"), F.sum("review_score"))
+        .toDF("order_id", *totals)
         .join(tables.orders, "order_id", "left_semi")
     )
-    n_items = F.col("n_items")
     return (
-        tables.items.join(product_categories(tables), "product_id")
-        .groupBy("order_id", "category")
-        .agg(F.count("*").alias("n_items"))
-        .join(reviewed_orders, "order_id")
+        salted_join(tables.items.select("order_id", "product_id"), reviewed_orders, "order_id")
+        .groupBy("product_id")
+        .agg(*(F.sum(total).alias(total) for total in totals))
+        .join(product_categories(tables), "product_id")
         .groupBy("category")
         .agg(
-            ratio(F.sum(n_items * F.col("score_sum")), F.sum(n_items * F.col("n_scores"))).alias("avg_score"),
-            F.sum(n_items * F.col("n_rows")).alias("n_reviews"),
+            whole_ratio(F.sum("score_sum"), F.sum("n_scores")).alias("avg_score"),
+            F.sum("n_reviews").alias("n_reviews"),
         )
         .where(F.col("n_reviews") >= min_reviews)
         .orderBy(greatest_first("avg_score", "category"))

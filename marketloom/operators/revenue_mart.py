@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.exact import TOTAL, money_sum
 from marketloom.model import ITEMS
-from marketloom.operators.joins import matching_rows
 from marketloom.operators.parsing import sound_rows
+from marketloom.scaling.joins import matching_rows
 from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.stored_table import StoredTable

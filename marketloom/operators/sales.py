@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketloom.functions.exact import TOTAL, percentage
 from marketloom.functions.times import PURCHASE, month_of
 from marketloom.operators.dimensions import product_categories
-from marketloom.operators.ranking import running_total
 from marketloom.operators.reports import greatest_first
+from marketloom.scaling.ranking import running_total
 from marketloom.sources.tables import Tables
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators.dimensions import buyer_orders, product_categories
-from marketloom.operators.frequent import frequent_values
+from marketloom.scaling.frequent import frequent_values
 from marketloom.sources.tables import Tables
 
 # 2^12 HyperLogLog registers: a standard error of 1.6%.

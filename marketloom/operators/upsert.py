@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.model import ORDERS
-from marketloom.operators.joins import matching_rows
 from marketloom.operators.parsing import sound_rows
+from marketloom.scaling.joins import matching_rows
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.warehouse import Warehouse
 

@@ -59,7 +59,8 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Delete the requested orders with their items, payments and reviews; count what went and what is left."""
     before = read_tables(spark, data_dir)
     warehouse = working_branch(before, output_dir)
-    rewritten = deletes.delete_cascade(warehouse, deletes.requested_keys(delete_requests(spark, data_dir), model.ORDERS))
+    order_ids = deletes.requested_keys(delete_requests(spark, data_dir), model.ORDERS)
+    rewritten = deletes.delete_cascade(warehouse, order_ids)
     after = warehouse.tables()
     left = union_all(
         after[table].selectExpr(

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.frequent import frequent_values
+from marketloom.frames import shuffle_partitions
+from marketloom.scaling.frequent import frequent_values
 
 MAX_HOT_KEYS = 500
 MIN_HOT_ROWS = 5_000
@@ -29,7 +30,7 @@ class HotKeys:
     @classmethod
     def find(cls, facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
         """Scan the key column once with a fixed-size sketch. A miss costs time, never rows."""
-        n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = shuffle_partitions(facts.sparkSession)
         hot = frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS).where(
             f"count >= greatest({min_rows}, n_rows / {n_partitions})"
         )

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import null_safe_join
+from marketloom.scaling.joins import null_safe_join
 from marketloom.sources.scratch import scratch_table
 
-MAX_SORTED_ROWS = 200_000
+MAX_SORTED_ROWS = 20_000
 N_BINS = 4_096
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.operators.ranking import running_total
+from marketloom.scaling.ranking import running_total
 from marketloom.sources.scratch import scratch_table
 
 # Quotes further apart than this are taken for two stray ones. Their lines stay records of their own,

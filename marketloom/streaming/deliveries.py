@@ -11,7 +11,7 @@ from marketloom.model import Table
 from marketloom.operators import parsing
 from marketloom.operators.categories import CATEGORY, missing_entries
 from marketloom.operators.ingest import ACCEPTED_PART, REJECTED_PART, write_sorted_out
-from marketloom.operators.joins import matching_rows
+from marketloom.scaling.joins import matching_rows
 from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.warehouse import Warehouse

@@ -61,7 +61,7 @@ def parse(text: str, table: Table) -> tuple[dict | None, str | None]:
     if fields is None or len(fields) != len(table.csv_fields):
         return None, "malformed"
     try:
-        row = {column.name: to_value(field, column.kind) for column, field in zip(table.csv_fields, fields, strict=True)}
+        row = {column.name: to_value(fields[i], column.kind) for i, column in enumerate(table.csv_fields)}
     except ValueError:
         return None, "invalid_value"
     is_lacking = any(column.required and row[column.name] is None for column in table.csv_fields)

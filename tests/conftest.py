@@ -46,7 +46,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """Realistic tables that are large enough to judge a model or an estimate by."""
+    """Realistic tables that are large enough to test a model or an estimate on."""
     return str(data_root / "sf0.1")
 
 

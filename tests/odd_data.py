@@ -25,7 +25,12 @@ ARROW_TYPES = {
     Kind.TIMESTAMP: pa.timestamp("us"),
     Kind.SERIAL: pa.int64(),
 }
-RECORD_COLUMNS = {"table_name": pa.string(), "file_name": pa.string(), "record_no": pa.int32(), "record_text": pa.string()}
+RECORD_COLUMNS = {
+    "table_name": pa.string(),
+    "file_name": pa.string(),
+    "record_no": pa.int32(),
+    "record_text": pa.string(),
+}
 SCHEMAS = {
     **{table.name: pa.schema({f.name: ARROW_TYPES[f.kind] for f in table.fields}) for table in model.TABLES},
     "csv_snapshot": pa.schema({"record_id": pa.int64(), **RECORD_COLUMNS}),
@@ -33,7 +38,7 @@ SCHEMAS = {
     "delete_requests": pa.schema({"request_id": pa.int64(), "table_name": pa.string(), "key_value": pa.string()}),
 }
 
-ODD_TEXTS = ["", " ", "NULL", "a,b", 'say "hi"', "back\\", "two\nlines", "é", "e\u0301", "É", "\uff5e", "😀", "#x", "it's"]
+ODD_TEXTS = ["", " ", "NULL", "a,b", 'say "hi"', "back\\", "two\nlines", "e\u0301", *"éÉ\uff5e😀", "#x", "it's"]
 POOL_SIZES = {
     "customer_id": 90,
     "customer_unique_id": 50,
@@ -88,7 +93,8 @@ class Generator:
             odd = self.random.choice([0, -1, -5_000, 4_999, 5_000, 50_000, 10**13 - 1])
             return Decimal(odd if chance < 0.2 else between(1, 60_000)).scaleb(-2)
         if field.kind is Kind.COORDINATE:
-            return Decimal(self.random.choice([0, 90, -90, 91, 181])) if chance < 0.3 else Decimal(between(-(10**21), 10**21)).scaleb(-20)
+            odd = Decimal(self.random.choice([0, 90, -90, 91, 181]))
+            return odd if chance < 0.3 else Decimal(between(-(10**21), 10**21)).scaleb(-20)
         if field.kind is Kind.TIMESTAMP:
             usual = datetime(2023, 2, 1) + timedelta(microseconds=between(0, 70 * 86_400 * 10**6))
             return self.random.choice(ODD_TIMES) if chance < 0.2 else usual
@@ -115,7 +121,8 @@ class Generator:
             return ""
         text = format(value, "f") if isinstance(value, Decimal) else str(value)
         needs_quotes = not text or any(mark in text for mark in ',"\n') or self.random.random() < 0.1
-        return '"' + text.replace('"', '""').replace("\n", self.random.choice(["\n", "\r\n"])) + '"' if needs_quotes else text
+        escaped = text.replace('"', '""').replace("\n", self.random.choice(["\n", "\r\n"]))
+        return f'"{escaped}"' if needs_quotes else text
 
     def file(self, table: Table, rows: list[dict], fault_rate: float, **more) -> list[dict]:
         texts = ["\ufeffany,header", *(self.record(table, row, fault_rate) for row in rows)]

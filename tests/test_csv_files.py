@@ -31,7 +31,7 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, tmp_path):
     records = [f'k{number},"{"".join(draw.choices(pieces, k=draw.randint(0, 30)))}"' for number in range(300)]
     records[100] = 'long,"' + "a line that is far from any quote\n" * 200 + '"'
     name = model.DICTIONARY.name
-    (tmp_path / f"{name}_1.csv").write_bytes("\n".join(['﻿"a header on\ntwo lines",b', *records[:200]]).encode())
+    (tmp_path / f"{name}_1.csv").write_bytes("\n".join(['\ufeff"a header on\ntwo lines",b', *records[:200]]).encode())
     (tmp_path / f"{name}_2.csv.gz").write_bytes(gzip.compress("\n".join(["a,b", *records[200:], ""]).encode()))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
         delivery = folder_delivery(spark, str(tmp_path))

@@ -37,7 +37,8 @@ def test_the_backfill_completes_the_dictionary_once_and_changes_no_report(wareho
         categories.validate_categories(warehouse.tables())
     for _ in range(2):
         categories.backfill_categories(warehouse)
-        assert_same_rows(rows_of(warehouse.tables().dictionary), [("cat_a", "alpha"), ("cat_b", "beta"), ("cat_x", None)])
+        dictionary = rows_of(warehouse.tables().dictionary)
+        assert_same_rows(dictionary, [("cat_a", "alpha"), ("cat_b", "beta"), ("cat_x", None)])
     assert rows_of(reports.top_categories_revenue(warehouse.tables())) == report
 
 

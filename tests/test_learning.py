@@ -44,7 +44,8 @@ def area_under_roc(rows: list[tuple]) -> float:
 def test_delivery_days(spark, data_dir, is_realistic):
     days = f"SELECT order_id, {micros('purchase', 'delivery')} / {MICROS_PER_DAY} AS days FROM {TIMED_ORDERS}"
     rows = rows_of(predictions.predict_delivery_days(spark, data_dir))
-    assert_same_rows([row[:2] for row in rows], sql_rows(data_dir, f"{days} WHERE days >= 0 AND order_id{ENDS_HELD_OUT}"))
+    held_out = sql_rows(data_dir, f"{days} WHERE days >= 0 AND order_id{ENDS_HELD_OUT}")
+    assert_same_rows([row[:2] for row in rows], held_out)
     assert all(0 <= predicted < math.inf for _, _, predicted in rows)
     if is_realistic:
         training = sql_rows(data_dir, f"{days} WHERE days >= 0 AND NOT order_id{ENDS_HELD_OUT}")
@@ -146,16 +147,17 @@ def test_buyer_segments(spark, data_dir, is_realistic):
 )
 def test_held_out_answers_never_reach_the_model(spark, sample_dir, predict, table, id_column, column, other_value):
     tables = Tables.from_parquet(spark, sample_dir)
-    changed = tables[table].withColumn(column, F.when(is_held_out(id_column), F.expr(other_value)).otherwise(F.col(column)))
+    answer = F.when(is_held_out(id_column), F.expr(other_value)).otherwise(F.col(column))
+    changed = tables[table].withColumn(column, answer)
     tampered = Tables(spark, lambda wanted: changed if wanted is table else tables[wanted])
     before, after = ({row[0]: row[2] for row in predict(source).collect()} for source in (tables, tampered))
     assert after == pytest.approx(before)
 
 
 def test_a_forecast_follows_the_week_and_ignores_the_held_out_days(spark):
-    days = pd.date_range("2024-01-01", periods=12 * 7)
-    counts = [50 if number >= 8 * 7 else 20 if day.dayofweek == 0 else 5 for number, day in enumerate(days)]
-    orders = [f"{day.date()}-{n},c,,{day.date()}" for day, count in zip(days, counts, strict=True) for n in range(count)]
+    days = pd.date_range("2024-01-01", periods=12 * 7).date
+    counts = [50 if number >= 8 * 7 else 20 if day.weekday() == 0 else 5 for number, day in enumerate(days)]
+    orders = [f"{day}-{n},c,,{day}" for day, count in zip(days, counts, strict=True) for n in range(count)]
     forecasts = demand.forecast_daily_orders(tables_of(spark, {model.CUSTOMERS: ["c,,,,SP"], model.ORDERS: orders}))
     for row in forecasts.collect():
         assert row.forecast_orders == pytest.approx(20 if row.day.weekday() == 0 else 5, rel=0.05)
@@ -166,7 +168,8 @@ def test_comments_are_read_to_their_end_and_in_any_case(spark):
     training = ["a,,1,,a broken straße", "b,,5,,a lovely thing"] * 20
     texts = ["broken straße", "BROKEN STRASSE", "a " * 20_000 + "broken", "a", "unheard"]
     tables = tables_of(spark, {model.REVIEWS: [*(f"0,,3,,{text}" for text in texts), *training]})
-    small, capital, long, filler, unseen = (row[2] for row in sorted(comments.classify_review_comments(tables).collect()))
+    rows = sorted(comments.classify_review_comments(tables).collect())
+    small, capital, long, filler, unseen = (row.low_probability for row in rows)
     assert small == capital
     assert long > filler
     assert 0 < unseen < small
@@ -180,6 +183,13 @@ def test_categories_are_the_same_when_scored_in_blocks(spark, sample_dir):
     )
 
 
+def test_long_and_short_histories_get_the_same_treatment(spark, odd_dir, monkeypatch):
+    usual = rows_of(predictions.recommend_products(spark, odd_dir))
+    monkeypatch.setattr(recommendations, "MAX_SHORT_HISTORY", 0)
+    assert usual
+    assert_same_rows(rows_of(predictions.recommend_products(spark, odd_dir)), usual)
+
+
 def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     items = [f"all,{n},p{n},s" for n in range(2_500)] + [f"few,{n},q{n},s" for n in range(3)]
     tables = tables_of(
@@ -217,7 +227,8 @@ def test_planted_complaint_themes_are_found_with_their_sellers(spark):
         for n, seller in enumerate(sellers)
     ]
     items = [f"o{n},1,p,{seller}" for n, seller in enumerate(sellers)]
-    topics = comments.review_complaint_topics(tables_of(spark, {model.REVIEWS: reviews, model.ITEMS: items}), n_topics=3)
+    tables = tables_of(spark, {model.REVIEWS: reviews, model.ITEMS: items})
+    topics = comments.review_complaint_topics(tables, n_topics=3)
     found = topics.where("dimension = 'seller' AND topic_share > 0.9").collect()
     assert {row.label: set(row.keywords.split()) for row in found} == {
         seller: set(words) for seller, words in themes.items() if seller != "good"

@@ -37,7 +37,7 @@ def write_files(folder: Path, files: dict[Table, list[str]]) -> str:
     """CSV files with a byte-order mark, a wrong header, CR LF line ends and no final one."""
     folder.mkdir()
     for table, records in files.items():
-        (folder / f"{table.name}.csv").write_bytes("\r\n".join(["﻿some,header", *records]).encode())
+        (folder / f"{table.name}.csv").write_bytes("\r\n".join(["\ufeffsome,header", *records]).encode())
     return str(folder)
 
 
@@ -236,4 +236,5 @@ def test_the_revenue_mart_counts_no_drop_twice_even_after_a_crash(spark, tmp_pat
     for again in (records, records.where("drop_no = 1")):
         mart = SellerRevenueMart(items, str(tmp_path))
         mart.refresh(again)
-        assert_same_rows(rows_of(mart.read()), [("s1", 2, Decimal("11.5"), 1), ("s2", 1, 2, 2), ("idle", 1, None, None)])
+        expected = [("s1", 2, Decimal("11.5"), 1), ("s2", 1, 2, 2), ("idle", 1, None, None)]
+        assert_same_rows(rows_of(mart.read()), expected)

@@ -50,7 +50,7 @@ def test_a_value_is_taken_as_written_or_not_at_all(spark, kind):
 
 def test_any_text_survives_quoting(spark):
     draw = random.Random(1)
-    marks = ["a", " ", ",", '"', "\n", "\r", "\\", "#", "\0", "\t", "é", "😀", "﻿", "NULL", " "]
+    marks = ["a", " ", ",", '"', "\n", "\r", "\\", "#", "\0", "\t", "é", "😀", "\ufeff", "NULL", "\u2028"]
     pairs = [["".join(draw.choices(marks, k=draw.randint(0, 5))) for _ in range(2)] for _ in range(3_000)]
     pairs.append(["long", 'word, "quoted"\n' * 50_000])
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.frames import literal_frame
-from marketloom.operators.components import connected_components
-from marketloom.operators.joins import HotKeys
-from marketloom.operators.quantiles import exact_quantiles
-from marketloom.operators.ranking import number_rows, running_total
+from marketloom.scaling.components import connected_components
+from marketloom.scaling.joins import HotKeys
+from marketloom.scaling.quantiles import exact_quantiles
+from marketloom.scaling.ranking import number_rows, running_total
 from tests.builders import settings
 from tests.compare import assert_same_rows, rows_of
 

@@ -72,12 +72,17 @@ def test_an_old_status_that_comes_late_does_not_win(spark, tmp_path):
 
 
 def test_either_side_of_a_match_may_come_first(spark, tmp_path):
-    orders, answers = Inbox(spark, tmp_path / "o", model.ORDERS.schema), Inbox(spark, tmp_path / "r", model.REVIEWS.schema)
+    orders = Inbox(spark, tmp_path / "orders", model.ORDERS.schema)
+    answers = Inbox(spark, tmp_path / "reviews", model.REVIEWS.schema)
     tables = tables_of(
         spark,
         {
             model.ORDERS: ["early,c,,,,,2024-01-01", "late,c,,,,,2024-01-01"],
-            model.REVIEWS: [",late,1,,,,2024-01-01", ",early,2,,,,2024-01-08", ",early,3,,,,2024-01-08 00:00:00.000001"],
+            model.REVIEWS: [
+                ",late,1,,,,2024-01-01",
+                ",early,2,,,,2024-01-08",
+                ",early,3,,,,2024-01-08 00:00:00.000001",
+            ],
         },
     )
     steps = [("early", "late", [("early", None)]), ("late", "early", [("early", 2), ("late", 1)])]
