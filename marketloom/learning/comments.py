@@ -1,18 +1,14 @@
-"""Reading review comments: who is unhappy, and about what. Nothing here knows any particular language."""
+"""Telling unhappy customers by their comment. Nothing here knows any particular language."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from marketloom.frames import counting, literal_frame
 from marketloom.functions.text import distinct_words
 from marketloom.learning.holdout import is_held_out
 from marketloom.learning.logistic import fit_probability
-from marketloom.operators.dimensions import UNKNOWN_CATEGORY, product_categories
 from marketloom.operators.reviews import HAS_LOW_SCORE, HAS_VALID_SCORE
 from marketloom.sources.scratch import checkpoint
 from marketloom.sources.tables import Tables
@@ -21,24 +17,15 @@ from marketloom.sources.tables import Tables
 N_WORD_WEIGHTS = 1 << 16
 WORD_PENALTY = 0.2
 
-MAX_COMPLAINT_WORDS = 5_000
-N_KEYWORDS = 6
-TOPIC_ITERATIONS = 12
-TOPIC_BATCH_COMMENTS = 100_000
 
-_TOPIC_SCHEMA = (
-    "topic int, keywords string, dimension string, label string, n_reviews bigint, topic_share double, lift double"
-)
-
-
-def _comments(reviews: DataFrame) -> DataFrame:
+def scored_comments(reviews: DataFrame) -> DataFrame:
     """The scored reviews with ``is_low`` and the ``words`` of their whole title and message."""
     return reviews.where(HAS_VALID_SCORE).withColumns(
         {"is_low": F.expr(HAS_LOW_SCORE), "words": distinct_words("review_comment_title", "review_comment_message")}
     )
 
 
-def _with_class_sizes(comments: DataFrame, among: str = "true") -> tuple[DataFrame, int, int]:
+def with_class_sizes(comments: DataFrame, among: str = "true") -> tuple[DataFrame, int, int]:
     """Checkpoint the comments, counting the low and the other ones ``among`` them on the way."""
     sizes = Observation()
     low, other = (F.expr(f"count_if({condition} AND {among})") for condition in ("is_low", "NOT is_low"))
@@ -52,8 +39,8 @@ def classify_review_comments(tables: Tables) -> DataFrame:
     hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=N_WORD_WEIGHTS, binary=True)
     # At unit length a long comment is no surer of itself than a short one.
     scaled = Normalizer(inputCol="hashed", outputCol="features")
-    examples, n_low, n_other = _with_class_sizes(
-        scaled.transform(hashed.transform(_comments(written))).select(
+    examples, n_low, n_other = with_class_sizes(
+        scaled.transform(hashed.transform(scored_comments(written))).select(
             "id", "is_low", "features", is_held_out("review_id").alias("is_held_out")
         ),
         among="NOT is_held_out",
@@ -64,88 +51,3 @@ def classify_review_comments(tables: Tables) -> DataFrame:
     else:
         probability = F.lit((n_low + 1) / (n_low + n_other + 2))
     return examples.where("is_held_out").select("id", "is_low", probability.alias("low_probability"))
-
-
-def _complaint_words(comments: DataFrame, low_rate: float) -> list[str]:
-    """The words that are clearly more common in low reviews, most telling first.
-
-    Filler words are as common in praise as in complaints, so this does the work of a stop list.
-    """
-    surprise = f"(count_if(is_low) - count(*) * {low_rate}D) / sqrt(count(*) * {low_rate * (1 - low_rate)}D)"
-    words = (
-        comments.select("is_low", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.expr(f"{surprise} AS surprise"), F.expr("avg(double(is_low)) AS low_share"))
-        .where(f"surprise >= 2 AND low_share >= {2 * low_rate / (1 + low_rate)}D")
-    )
-    return [row.word for row in words.orderBy(F.desc("surprise"), "word").limit(MAX_COMPLAINT_WORDS).collect()]
-
-
-def _assign_topics(complaints: DataFrame, vocabulary: list[str], n_topics: int, seed: int) -> DataFrame:
-    """``order_id, topic, keywords``: the main topic of each complaint that uses any of the words."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features", binary=True)
-    telling = complaints.where(F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " ")))
-    documents, n_documents = counting(counter.transform(telling).select("order_id", "features"), checkpoint)
-    model = LDA(
-        k=n_topics,
-        seed=seed,
-        maxIter=TOPIC_ITERATIONS,
-        subsamplingRate=min(1.0, TOPIC_BATCH_COMMENTS / n_documents),
-        learningOffset=1.0,
-    ).fit(documents)
-    keywords = [
-        " ".join(vocabulary[index] for index in row.termIndices)
-        for row in sorted(model.describeTopics(N_KEYWORDS).collect())
-    ]
-    return (
-        model.transform(documents)
-        .select("order_id", vector_to_array(F.col("topicDistribution")).alias("shares"))
-        .selectExpr("order_id", "int(array_position(shares, array_max(shares))) AS topic")
-        .withColumn("keywords", F.element_at(F.lit(keywords), F.col("topic")))
-    )
-
-
-def _parties(tables: Tables) -> DataFrame:
-    """``order_id, dimension, label``: each category and each seller of an order, once."""
-    return (
-        tables.items.join(product_categories(tables), "product_id", "left")
-        .fillna({"category": UNKNOWN_CATEGORY})
-        .selectExpr("order_id", "stack(2, 'category', category, 'seller', seller_id) AS (dimension, label)")
-        .distinct()
-    )
-
-
-def review_complaint_topics(tables: Tables, n_topics: int = 6, seed: int = 0) -> DataFrame:
-    """The themes of low-score comments, and the categories and sellers that draw each.
-
-    Returns ``topic, keywords, dimension, label, n_reviews, topic_share, lift``. The dimension is
-    "category", "seller" or "all", which has no label. ``topic_share`` is the topic's part of the label's
-    complaints, and ``lift`` is that part over the topic's part of all complaints.
-    """
-    comments, n_low, n_other = _with_class_sizes(
-        _comments(tables.reviews.where("review_comment_title <> '' OR review_comment_message <> ''")).select(
-            "order_id", "is_low", "words"
-        )
-    )
-    # Without any praise to compare with, every word that recurs is taken for a complaint.
-    low_rate = n_low / (n_low + n_other) if n_other else 0.5
-    vocabulary = _complaint_words(comments, low_rate) if n_low else []
-    if not vocabulary:
-        return literal_frame(tables.spark, [], _TOPIC_SCHEMA)
-
-    per_order = checkpoint(
-        _assign_topics(comments.where("is_low"), vocabulary, n_topics, seed)
-        .groupBy("order_id", "topic", "keywords")
-        .agg(F.count("*").alias("n_reviews"))
-    )
-    overall = per_order.selectExpr("*", "'all' AS dimension", "string(NULL) AS label")
-    shares = checkpoint(
-        per_order.join(_parties(tables), "order_id")
-        .unionByName(overall)
-        .groupBy("topic", "keywords", "dimension", "label")
-        .agg(F.sum("n_reviews").alias("n_reviews"))
-        .withColumn("topic_share", F.expr("n_reviews / sum(n_reviews) OVER (PARTITION BY dimension, label)"))
-    )
-    # One row per topic.
-    usual = F.broadcast(shares.where("dimension = 'all'").selectExpr("topic", "topic_share AS usual_share"))
-    return shares.join(usual, "topic").withColumn("lift", F.expr("topic_share / usual_share")).drop("usual_share")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.learning import catalogue, comments, delivery, demand, recommendations, segments
+from marketloom.learning import catalogue, comments, delivery, demand, recommendations, segments, topics
 from marketloom.plans.inputs import read_tables
 
 
@@ -25,7 +25,7 @@ def classify_review_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the themes of complaints, and the categories and sellers that draw each."""
-    return comments.review_complaint_topics(read_tables(spark, data_dir))
+    return topics.review_complaint_topics(read_tables(spark, data_dir))
 
 
 def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.tables import Tables
 from marketloom.streaming.job import StreamJob, for_each_batch
 
+# Every state partition writes files with every batch, and a handful of counts does not need many.
+_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+
 
 class StoredTotals:
     """A stored table of sums per group, to which each batch is added exactly once."""
@@ -120,4 +123,4 @@ def payment_share(payments: DataFrame, root: str) -> StreamJob:
         write_csv_file(read(), report.order(), root, report.name)
 
     writer = for_each_batch(payment_type_counts(payments), root, name, publish).outputMode("complete")
-    return StreamJob(spark, writer, read)
+    return StreamJob(spark, writer, read, _FEW_STATE_PARTITIONS)

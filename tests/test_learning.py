@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketloom import Tables, model
 from marketloom.functions.times import DELIVERY, PURCHASE
-from marketloom.learning import catalogue, comments, delivery, demand, recommendations
+from marketloom.learning import catalogue, comments, delivery, demand, recommendations, topics
 from marketloom.learning.holdout import is_held_out
 from marketloom.plans import predictions
 from marketloom.plans.analytics_sql import BUYER_RFM_SCORES
@@ -205,12 +205,14 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     assert len(rows) == 3 + 10
 
 
-def test_complaint_topics_are_shares_of_each_label(spark, data_dir, is_realistic):
-    shares = defaultdict(float)
-    for row in predictions.review_complaint_topics(spark, data_dir).collect():
-        shares[row.dimension, row.label] += row.topic_share
-    assert all(math.isclose(total, 1) for total in shares.values())
-    assert not is_realistic or {dimension for dimension, _ in shares} == {"all", "category", "seller"}
+def test_complaint_topics_are_counted_among_all_complaints_of_a_seller(spark, data_dir, is_realistic):
+    complaints = """SELECT seller_id, count(DISTINCT id) FROM order_reviews JOIN order_items USING (order_id)
+        WHERE review_score IN (1, 2) AND concat(review_comment_title, review_comment_message) <> '' GROUP BY ALL"""
+    n_complaints = dict(sql_rows(data_dir, complaints))
+    rows = predictions.review_complaint_topics(spark, data_dir).collect()
+    assert all(0 < row.n_reviews <= row.n_complaints for row in rows)
+    assert all(row.n_complaints == n_complaints[row.label] for row in rows if row.dimension == "seller")
+    assert not is_realistic or {row.dimension for row in rows} == {"all", "category", "seller"}
 
 
 def test_planted_complaint_themes_are_found_with_their_sellers(spark):
@@ -228,8 +230,8 @@ def test_planted_complaint_themes_are_found_with_their_sellers(spark):
     ]
     items = [f"o{n},1,p,{seller}" for n, seller in enumerate(sellers)]
     tables = tables_of(spark, {model.REVIEWS: reviews, model.ITEMS: items})
-    topics = comments.review_complaint_topics(tables, n_topics=3)
-    found = topics.where("dimension = 'seller' AND topic_share > 0.9").collect()
+    found = topics.review_complaint_topics(tables).where("dimension = 'seller'").collect()
+    assert [row.topic_share for row in found] == [1, 1, 1]
     assert {row.label: set(row.keywords.split()) for row in found} == {
         seller: set(words) for seller, words in themes.items() if seller != "good"
     }
