@@ -69,14 +69,16 @@ def _word_positions(meetings: np.ndarray, n_topics: int | None) -> np.ndarray:
     damping = np.sqrt(degrees + degrees.mean())
     surplus = (meetings - np.outer(degrees, degrees) / degrees.sum()) / np.outer(damping, damping)
     np.fill_diagonal(surplus, 0)
-    strengths, directions = np.linalg.eigh(-surplus)
-    return directions[:, : n_topics - 1 if n_topics else np.diff(strengths[:MAX_TOPICS]).argmax() + 1]
+    strengths, directions = np.linalg.eigh(surplus)
+    # Chance pushes eigenvalues up as much as down, so the lowest shows how high they must be to count.
+    n_dimensions = (n_topics or min(1 + np.sum(strengths > -strengths[0]), MAX_TOPICS)) - 1
+    return directions[:, ::-1][:, :n_dimensions]
 
 
 def _themes(complaints: DataFrame, vocabulary: list[str], n_topics: int | None) -> list[list[str]]:
     """The words of each theme, most typical first."""
     meetings = _meetings(complaints, vocabulary)
-    if n_topics == 1 or not meetings.any():
+    if not meetings.any():
         return [vocabulary]
     positions = _word_positions(meetings, n_topics)
 

@@ -240,6 +240,14 @@ def checked_on_load(child: Table) -> list[ForeignKey]:
     return [key for key in FOREIGN_KEYS if key.child is child and not key.deferred]
 
 
+def child_generations() -> list[list[Table]]:
+    """The tables that need parents to load, in groups that each depend only on the groups before."""
+    depths: dict[Table, int] = {}
+    for table in TABLES:
+        depths[table] = max((depths[key.parent] + 1 for key in checked_on_load(table)), default=0)
+    return [[table for table in TABLES if depths[table] == depth] for depth in range(1, max(depths.values()) + 1)]
+
+
 def dependants(parent: Table, on_delete: OnDelete) -> list[ForeignKey]:
     """The foreign keys that point at ``parent`` with the given delete action."""
     return [key for key in FOREIGN_KEYS if key.parent is parent and key.on_delete is on_delete]

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from marketloom import model
 from marketloom.frames import literal_frame, union_all
 from marketloom.model import ForeignKey, Table
+from marketloom.operators.key_mentions import KEY, NEW, STORED, incoming_mentions, own_key, parent_keys, stored_mentions
 from marketloom.operators.parsing import MISSING_PARENT, REPEATED_KEY
 from marketloom.scaling.ranking import number_rows
 from marketloom.sources.tables import Tables
 
-# A row mentions at most four keys. Up to this many rows, their 8-byte hashes are broadcast to pick out
-# the stored keys that matter; beyond it, all stored keys are shuffled.
-MAX_SMALL_DELIVERY_ROWS = 500_000
-
 
 class IntegrityError(Exception):
     """Stored rows break a declared constraint."""
@@ -46,23 +43,6 @@ def assign_surrogate_keys(
     return number_rows(incoming, arrival, column, first)
 
 
-def _mention(owner: Table, role: str) -> list[str]:
-    """SQL for one mention of a key of ``owner``: by a "new" row, a "stored" row, or the named child table."""
-    text, number = (*owner.key, "int(NULL)")[:2]
-    return [f"'{owner.name}' AS owner", f"{text} AS key_text", f"{number} AS key_number", f"'{role}' AS role"]
-
-
-def _roles(table: Table) -> dict[Table, str]:
-    """The tables whose keys a new row of ``table`` mentions, and in which role."""
-    as_child = {key.parent: table.name for key in model.checked_on_load(table)}
-    return as_child | {table: "new"} if table.csv_key else as_child
-
-
-def _new_mentions(table: Table, rows: DataFrame) -> DataFrame:
-    structs = (f"struct({', '.join(_mention(owner, role))})" for owner, role in _roles(table).items())
-    return rows.selectExpr(f"inline(array({', '.join(structs)}))")
-
-
 def key_violations(incoming: Mapping[Table, DataFrame], stored: Tables, n_incoming: int) -> DataFrame:
     """How appending the ``n_incoming`` rows of several tables would break their keys.
 
@@ -70,24 +50,18 @@ def key_violations(incoming: Mapping[Table, DataFrame], stored: Tables, n_incomi
     first table in load order that names it. All mentions of all keys go into one aggregate, so a single
     shuffle serves every primary and foreign key, and a hot key is reduced before it.
     """
-    keyed = {table: rows for table, rows in incoming.items() if _roles(table)}
-    if not keyed:
+    roles = {table: found for table in incoming if (found := own_key(table) | parent_keys(table))}
+    if not roles:
         return literal_frame(stored.spark, [], "table_name string, reason string, n_cases bigint, example string")
-    new = union_all(_new_mentions(table, rows) for table, rows in keyed.items())
-    owners = dict.fromkeys(owner for table in keyed for owner in _roles(table))
-    old = union_all(stored[owner].selectExpr(*_mention(owner, "stored")) for owner in owners)
-    if n_incoming <= MAX_SMALL_DELIVERY_ROWS:
-        hashes = F.broadcast(new.selectExpr("xxhash64(key_text) AS key_hash"))
-        old = old.join(hashes, F.expr("xxhash64(key_text) = key_hash"), "left_semi")
-
+    new = union_all(incoming_mentions(incoming[table], roles[table]) for table in roles)
+    old = stored_mentions(stored, (owner for table in roles for owner in roles[table]), new, n_incoming)
     load_order = f"array({', '.join(repr(table.name) for table in model.TABLES)})"
     return (
         new.union(old)
-        .where("key_text IS NOT NULL")
-        .groupBy("owner", "key_text", "key_number")
+        .groupBy(*KEY)
         .agg(
-            F.expr("count_if(role = 'new') AS n_new"),
-            F.expr("count_if(role IN ('new', 'stored')) AS n_rows"),
+            F.expr(f"count_if(role = '{NEW}') AS n_new"),
+            F.expr(f"count_if(role IN ('{NEW}', '{STORED}')) AS n_rows"),
             F.expr(f"int(min(nullif(array_position({load_order}, role), 0))) AS first_child"),
         )
         .where("n_rows = 0 OR (n_rows > 1 AND n_new > 0)")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently
+from marketloom.frames import run_concurrently, side_by_side
 from marketloom.model import Table
 from marketloom.operators.constraints import assign_surrogate_keys, key_violations
 from marketloom.operators.parsing import parse
@@ -93,7 +93,7 @@ class _Staging:
         )
         if len(drops) == 1:
             # Spares the sort that a partitioned write needs.
-            rows.write.parquet(self.folder(drops[0], table))
+            rows.write.parquet(self._parsed_folder(drops[0], table))
         else:
             rows.selectExpr("*", "drop_no AS drop").write.partitionBy("drop").parquet(f"{self._folder}/{table.name}")
 
@@ -109,9 +109,13 @@ class _Staging:
             if fault:
                 self._faults[drop_no, table_name].append(Violation(fault, n_records, example))
 
-    def folder(self, drop_no: int, table: Table) -> str:
+    def _parsed_folder(self, drop_no: int, table: Table) -> str:
         return f"{self._folder}/{table.name}/drop={drop_no}"
 
+    def finished_folder(self, drop_no: int, table: Table) -> str:
+        """The files to publish. Bookkeeping columns may stay in them, since tables are read by their schema."""
+        return self._parsed_folder(drop_no, table) + ("-numbered" if table.serial else "")
+
     def n_rows(self, drop_no: int, table: Table) -> int:
         return self._n_rows[drop_no, table.name]
 
@@ -120,28 +124,34 @@ class _Staging:
 
     def rows(self, drop_no: int, table: Table) -> DataFrame:
         schema = f"{table.schema_of(*table.csv_columns)}, record_id bigint"
-        return self._spark.read.schema(schema).parquet(self.folder(drop_no, table))
+        return self._spark.read.schema(schema).parquet(self._parsed_folder(drop_no, table))
 
 
-def _violations(
+def _prepare(
     warehouse: Warehouse, staging: _Staging, drop_no: int, tables: Sequence[Table]
 ) -> dict[str, list[Violation]]:
-    """What is wrong with each table of a drop. Keys are checked only as far as the run can get."""
+    """Find what is wrong with each table of a drop, and meanwhile number the rows that need a key.
+
+    Both are done only as far as the run can get, which is up to the first table with a faulty record.
+    """
+    stored = warehouse.tables()
     found = {table.name: list(staging.faults(drop_no, table)) for table in tables}
     reachable = takewhile(lambda table: not found[table.name], tables)
     incoming = {table: staging.rows(drop_no, table) for table in reachable if staging.n_rows(drop_no, table)}
-    n_incoming = sum(staging.n_rows(drop_no, table) for table in incoming)
-    for table_name, *violation in key_violations(incoming, warehouse.tables(), n_incoming).collect():
-        found[table_name].append(Violation(*violation))
-    return found
 
+    def check_keys() -> None:
+        n_incoming = sum(staging.n_rows(drop_no, table) for table in incoming)
+        for table_name, *violation in key_violations(incoming, stored, n_incoming).collect():
+            found[table_name].append(Violation(*violation))
+
+    def number_rows() -> None:
+        for table, rows in incoming.items():
+            if table.serial:
+                numbered = assign_surrogate_keys(rows, stored[table], table.serial)
+                numbered.selectExpr(*table.columns).write.parquet(staging.finished_folder(drop_no, table))
 
-def _publish(warehouse: Warehouse, staging: _Staging, drop_no: int, table: Table, batch: str) -> None:
-    if table.serial:
-        numbered = assign_surrogate_keys(staging.rows(drop_no, table), warehouse.tables()[table], table.serial)
-        warehouse.append({table: numbered}, batch)
-    else:
-        warehouse.append_staged(table, staging.folder(drop_no, table), batch)
+    side_by_side(warehouse.spark, check_keys, number_rows)
+    return found
 
 
 def load_stepwise(warehouse: Warehouse, delivery: Delivery, load_id: str | None = None) -> Iterator[Outcome]:
@@ -158,7 +168,7 @@ def load_stepwise(warehouse: Warehouse, delivery: Delivery, load_id: str | None
     with warehouse.staging_folder() as folder:
         staging = _Staging(delivery.records, pending, folder)
         for drop_no, tables in pending.items():
-            violations = _violations(warehouse, staging, drop_no, tables)
+            violations = _prepare(warehouse, staging, drop_no, tables)
             has_failed = False
             for table in model.TABLES:
                 if has_failed:
@@ -173,7 +183,7 @@ def load_stepwise(warehouse: Warehouse, delivery: Delivery, load_id: str | None
                     logger.warning("%s of drop %d was refused: %s", table.name, drop_no, outcome.cause)
                     yield outcome
                 else:
-                    _publish(warehouse, staging, drop_no, table, f"{load_id}.{drop_no}")
+                    warehouse.append_staged(table, staging.finished_folder(drop_no, table), f"{load_id}.{drop_no}")
                     yield Outcome(drop_no, table, Status.LOADED, staging.n_rows(drop_no, table))
 
 

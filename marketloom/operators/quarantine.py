@@ -2,100 +2,109 @@
 
 The result is that of taking the records one by one, by drop, load order and arrival. But a verdict
 depends only on the first drop in which each parent was accepted and on the first sound record of each
-key, so every table is judged once for all drops together.
+key, so all drops are decided together. Only keys and record ids are shuffled for that.
 """
 
 from __future__ import annotations
 
 import uuid
-from graphlib import TopologicalSorter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
-from marketloom.model import ForeignKey, Table
+from marketloom.frames import counting, run_concurrently, side_by_side, union_all
+from marketloom.model import Table
 from marketloom.operators import parsing
 from marketloom.operators.constraints import assign_surrogate_keys
-from marketloom.scaling.joins import matching_rows
+from marketloom.operators.key_mentions import KEY, incoming_mentions, own_key, parent_keys, stored_mentions
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.stored_table import StoredTable, require_batch_name
 from marketloom.sources.tables import Tables
 from marketloom.sources.warehouse import Warehouse
 
+_ARRIVAL = ("drop_no", "record_id")
+
 
 def quarantine_table(warehouse: Warehouse) -> StoredTable:
     """The rejected records of all forgiving loads, with their raw text and the reason."""
     return StoredTable(warehouse.spark, f"{warehouse.root}/quarantine", parsing.REJECTED_SCHEMA)
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where("fault IS NULL")
+class _Screening:
+    """Parsed records, and the verdicts ``record_id, fault, fault_column`` on those that break a key."""
 
+    def __init__(self, records: DataFrame, stored: Tables):
+        def parse(table: Table) -> tuple[DataFrame, int]:
+            columns = (*_ARRIVAL, *table.csv_columns, "fault", "fault_column")
+            return counting(parsing.parse(records, table).selectExpr(*columns), scratch_table)
 
-def _without_parent(sound: DataFrame, key: ForeignKey, stored: Tables, new_parents: DataFrame) -> DataFrame:
-    """``record_id, fault_column`` of the records whose parent is not there by the time of their drop."""
-    old_parents = matching_rows(stored[key.parent], sound, [key.column])
-    parents = new_parents.selectExpr(f"{key.column} AS parent_key", "drop_no AS since_drop").union(
-        old_parents.selectExpr(key.column, "NULL")
-    )
-    exists = F.expr(f"{key.column} = parent_key AND (since_drop > drop_no) IS NOT TRUE")
-    return (
-        sound.where(f"{key.column} IS NOT NULL")
-        .join(parents, exists, "left_anti")
-        .selectExpr("record_id", f"'{key.column}' AS fault_column")
-    )
+        parsed = run_concurrently(stored.spark, parse, model.TABLES)
+        self._parsed = {table: rows for table, (rows, _) in parsed.items()}
+        self._n_records = sum(n_rows for _, n_rows in parsed.values())
+        self._stored = stored
+        self._key_verdicts: list[DataFrame] = []
+        # A repeated key makes no child an orphan, since the key is there either way. So repeats come last.
+        for generation in model.child_generations():
+            self._key_verdicts.append(scratch_table(self._orphans(generation)))
+        self._key_verdicts.append(scratch_table(self._repeats()))
 
+    def accepted(self, table: Table) -> DataFrame:
+        """The typed rows of the records that nothing speaks against."""
+        return self._without_verdict(self._sound(table)).drop("fault", "fault_column")
 
-def _first_of_each_new_key(candidates: DataFrame, table: Table, taken: DataFrame) -> DataFrame:
-    return (
-        candidates.groupBy(*table.key)
-        .agg(F.expr("min(struct(drop_no, record_id)).record_id AS record_id"))
-        .join(taken, list(table.key), "left_anti")
-    )
+    def verdicts(self) -> DataFrame:
+        """One row for each rejected record."""
+        faults = union_all(rows.select("record_id", "fault", "fault_column") for rows in self._parsed.values())
+        return union_all([faults.where("fault IS NOT NULL"), *self._key_verdicts])
+
+    def _sound(self, table: Table) -> DataFrame:
+        return self._parsed[table].where("fault IS NULL")
+
+    def _without_verdict(self, rows: DataFrame) -> DataFrame:
+        return rows.join(union_all(self._key_verdicts), "record_id", "left_anti") if self._key_verdicts else rows
+
+    def _new_keys(self, tables: Sequence[Table]) -> DataFrame:
+        return self._without_verdict(
+            union_all(incoming_mentions(self._sound(table), own_key(table), *_ARRIVAL) for table in tables)
+        )
 
+    def _with_stored_keys(self, new_keys: DataFrame, tables: Sequence[Table], wanted: DataFrame) -> DataFrame:
+        """Stored keys have a null arrival, which sorts before all others."""
+        old_keys = stored_mentions(self._stored, tables, wanted, self._n_records)
+        return new_keys.unionByName(old_keys, allowMissingColumns=True)
 
-def _judge_keys(table: Table, judged: dict[Table, DataFrame], stored: Tables) -> DataFrame:
-    """Extend the faults of a parsed table by its keys. Its parents must have been judged."""
-    parsed = judged[table]
-    sound = candidates = _accepted(parsed)
-    verdicts = []
-    if keys := model.checked_on_load(table):
-        orphaned = (
-            union_all(_without_parent(sound, key, stored, _accepted(judged[key.parent])) for key in keys)
+    def _orphans(self, children: Sequence[Table]) -> DataFrame:
+        uses = union_all(incoming_mentions(self._sound(child), parent_keys(child), *_ARRIVAL) for child in children)
+        tables = [table for table in model.TABLES if any(table in parent_keys(child) for child in children)]
+        parents = self._with_stored_keys(self._new_keys(tables), tables, uses).selectExpr(
+            "owner AS parent_table", "key_text AS parent_key", "drop_no AS since_drop"
+        )
+        exists = F.expr("owner = parent_table AND key_text = parent_key AND (since_drop > drop_no) IS NOT TRUE")
+        columns = ", ".join(f"'{table.name}', '{table.key[0]}'" for table in tables)
+        return (
+            uses.join(parents, exists, "left_anti")
             .groupBy("record_id")
-            .agg(F.min("fault_column").alias("key_column"))
+            .agg(F.lit(parsing.MISSING_PARENT).alias("fault"), F.expr(f"map({columns})[min(owner)] AS fault_column"))
+        )
+
+    def _repeats(self) -> DataFrame:
+        tables = [table for table in model.TABLES if table.csv_key]
+        candidates = self._new_keys(tables)
+        firsts = (
+            self._with_stored_keys(candidates, tables, candidates)
+            .groupBy(*KEY)
+            .agg(F.min(F.struct(*_ARRIVAL)).alias("first"), F.count("*").alias("n_rows"))
         )
-        verdicts.append(orphaned.withColumn("key_fault", F.lit(parsing.MISSING_PARENT)))
-        candidates = sound.join(orphaned, "record_id", "left_anti")
-    if table.csv_key:
-        winners = _first_of_each_new_key(candidates, table, matching_rows(stored[table], sound, table.key))
-        verdicts.append(
-            candidates.join(winners, "record_id", "left_anti").selectExpr(
-                "record_id", f"'{table.key[0]}' AS key_column", f"'{parsing.REPEATED_KEY}' AS key_fault"
+        return (
+            candidates.join(
+                scratch_table(firsts.where("n_rows > 1").select(F.struct(*KEY).alias("key"), "first")),
+                F.struct(*KEY) == F.col("key"),
             )
+            .where("record_id IS DISTINCT FROM first.record_id")
+            .selectExpr("record_id", f"'{parsing.REPEATED_KEY}' AS fault", "string(NULL) AS fault_column")
         )
-    if not verdicts:
-        return parsed
-    # Only keys and record ids were shuffled so far. The wide rows stay put if the verdicts are few.
-    return parsed.join(scratch_table(union_all(verdicts)), "record_id", "left").withColumns(
-        {"fault": F.coalesce("fault", "key_fault"), "fault_column": F.coalesce("fault_column", "key_column")}
-    )
-
-
-def _judge(records: DataFrame, stored: Tables) -> dict[Table, DataFrame]:
-    """Per table, the parsed records with their final ``fault``."""
-    spark = stored.spark
-    judged = run_concurrently(spark, lambda table: scratch_table(parsing.parse(records, table)), model.TABLES)
-    lineage = TopologicalSorter(
-        {table: [key.parent for key in model.checked_on_load(table)] for table in model.TABLES}
-    )
-    lineage.prepare()
-    while ready := lineage.get_ready():
-        judged |= run_concurrently(spark, lambda table: _judge_keys(table, judged, stored), ready)
-        lineage.done(*ready)
-    return judged
 
 
 def load_with_quarantine(warehouse: Warehouse, records: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -106,18 +115,19 @@ def load_with_quarantine(warehouse: Warehouse, records: DataFrame, load_id: str
     first wins. Running again with the same ``load_id`` completes a run that was stopped.
     """
     batch = require_batch_name(load_id or f"load-{uuid.uuid4().hex}")
-    stored = warehouse.tables(without=batch)
-    judged = _judge(records, stored)
-    quarantine = quarantine_table(warehouse)
+    stored, quarantine = warehouse.tables(without=batch), quarantine_table(warehouse)
+    screening = _Screening(records, stored)
 
     def typed_rows(table: Table) -> DataFrame:
-        rows = _accepted(judged[table]).selectExpr("drop_no", "record_id", *table.csv_columns)
-        if table.serial:
-            return assign_surrogate_keys(rows, stored[table], table.serial, ["drop_no", "record_id"])
-        return rows
+        rows = screening.accepted(table)
+        return assign_surrogate_keys(rows, stored[table], table.serial, _ARRIVAL) if table.serial else rows
+
+    def set_aside() -> None:
+        quarantine.append(parsing.as_rejected(records.join(scratch_table(screening.verdicts()), "record_id")), batch)
 
-    quarantine.append(
-        union_all(parsing.as_rejected(rows.where("fault IS NOT NULL")) for rows in judged.values()), batch
+    side_by_side(
+        warehouse.spark,
+        set_aside,
+        lambda: warehouse.append({table: typed_rows(table) for table in model.TABLES}, batch),
     )
-    warehouse.append(run_concurrently(warehouse.spark, typed_rows, model.TABLES), batch)
     return quarantine.read_batches([batch])

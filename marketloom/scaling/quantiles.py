@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.frames import counting
 from marketloom.scaling.joins import null_safe_join
 from marketloom.sources.scratch import scratch_table
 
@@ -19,27 +20,27 @@ MAX_SORTED_ROWS = 20_000
 N_BINS = 4_096
 
 
-def _narrow(values: DataFrame, ranges: DataFrame, groups: Sequence[str], bin_of: str) -> DataFrame:
-    """Shrink each range to the bin that holds its ``rank``, which is then counted from that bin's start."""
-    target = [*groups, "percent"]
-    bins = (
-        null_safe_join(values, ranges, groups)
-        .where("value BETWEEN low AND high")
-        .groupBy(*target, "rank", F.expr(bin_of).alias("bin"))
-        .agg(*_range_statistics())
-    )
-    before = f"sum(total_weight) OVER (PARTITION BY {', '.join(target)} ORDER BY bin) - total_weight"
-    return (
-        bins.selectExpr(*target, "low", "high", "n_rows", "total_weight", f"rank - ({before}) AS rank")
-        .where("rank BETWEEN 1 AND total_weight")
-        .drop("total_weight")
-    )
+def _range_statistics() -> list[Column]:
+    facts = ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows", "sum(weight) AS weight")
+    return [F.expr(fact) for fact in facts]
 
 
-def _range_statistics():
-    return map(
-        F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS n_rows", "sum(weight) AS total_weight")
-    )
+def _in_range(values: DataFrame, ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return null_safe_join(values, ranges, groups).where("value BETWEEN low AND high")
+
+
+def _at_rank(rows: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Per quantile, the row whose weight covers its ``rank``, which is then counted from that row's start."""
+    window = f"PARTITION BY {', '.join([*groups, 'percent'])} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    shifted = rows.withColumn("rank", F.expr(f"rank + weight - sum(weight) OVER ({window})"))
+    return shifted.where("rank BETWEEN 1 AND weight")
+
+
+def _narrowed(values: DataFrame, ranges: DataFrame, groups: Sequence[str]) -> DataFrame:
+    # Differences are taken exactly, so the two ends always part ways, however close they are.
+    bin_number = F.expr(f"floor(double(value - low) / double(high - low) * {N_BINS}) AS bin")
+    bins = _in_range(values, ranges, groups).groupBy(*groups, "percent", "rank", bin_number).agg(*_range_statistics())
+    return _at_rank(bins, groups, "bin").drop("bin", "weight")
 
 
 def exact_quantiles(
@@ -63,15 +64,13 @@ def exact_quantiles(
         values.groupBy(*groups)
         .agg(*_range_statistics())
         .withColumn("percent", F.explode(F.lit(list(percents))))
-        .selectExpr(*groups, "percent", "low", "high", "n_rows", "(percent * total_weight + 99) DIV 100 AS rank")
+        .selectExpr(*groups, "percent", "low", "high", "n_rows", "(percent * weight + 99) DIV 100 AS rank")
     )
     crowded = f"n_rows > {max_sorted_rows} AND low < high"
-    # Differences are taken exactly, so the two ends always part ways, however close they are.
-    histogram_bin = f"floor(double(value - low) / double(high - low) * {N_BINS})"
-    while True:
-        observation = Observation()
-        ranges = scratch_table(ranges.observe(observation, F.expr(f"count_if({crowded}) AS n_crowded")))
-        if not observation.get["n_crowded"]:
-            return _narrow(values, ranges, groups, "value").selectExpr(*groups, "percent", f"low AS {value}")
-        narrowed = _narrow(values, ranges.where(crowded), groups, histogram_bin)
-        ranges = ranges.where(f"NOT ({crowded})").unionByName(narrowed)
+    ranges, n_crowded = counting(ranges, scratch_table, where=crowded)
+    while n_crowded:
+        narrower = ranges.where(f"NOT ({crowded})").unionByName(_narrowed(values, ranges.where(crowded), groups))
+        ranges, n_crowded = counting(narrower, scratch_table, where=crowded)
+    settled = ranges.where("low = high").selectExpr(*groups, "percent", f"low AS {value}")
+    picked = _at_rank(_in_range(values, ranges.where("low < high"), groups), groups, "value")
+    return settled.union(picked.select(*groups, "percent", "value"))

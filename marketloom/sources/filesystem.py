@@ -31,6 +31,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._client.isDirectory(self._path(path))
 
+    def has_entries(self, folder: str) -> bool:
+        path = self._path(folder)
+        return self._client.exists(path) and self._client.listStatusIterator(path).hasNext()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark hides; none if it is missing."""
         path = self._path(folder)

@@ -76,7 +76,7 @@ class StoredTable:
         if without and self.holds(without):
             folders = [f"{folder}/{batch}" for batch in self.batches() if batch != without]
         else:
-            folders = [folder] if self._files.exists(folder) else []
+            folders = [folder] if self._files.has_entries(folder) else []
         if version or self._base is None:
             return self._read_folders(folders)
         return self._base.unionByName(self._read_folders(folders)) if folders else self._base

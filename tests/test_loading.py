@@ -9,7 +9,7 @@ import pytest
 
 from marketloom import Tables, Warehouse, model
 from marketloom.model import Table
-from marketloom.operators import constraints, quarantine
+from marketloom.operators import key_mentions, quarantine
 from marketloom.operators.loading import load
 from marketloom.operators.profiling import table_row_counts
 from marketloom.operators.revenue_mart import SellerRevenueMart
@@ -105,7 +105,7 @@ def test_one_bad_record_fails_its_table_and_ends_the_run(spark, tmp_path, record
 
 @pytest.mark.parametrize("max_small_delivery", [0, 1_000])
 def test_each_drop_is_checked_against_what_earlier_drops_stored(spark, tmp_path, monkeypatch, max_small_delivery):
-    monkeypatch.setattr(constraints, "MAX_SMALL_DELIVERY_ROWS", max_small_delivery)
+    monkeypatch.setattr(key_mentions, "MAX_SMALL_DELIVERY_ROWS", max_small_delivery)
     stored = tables_of(spark, {model.CUSTOMERS: ["c1"], model.ORDERS: ["o1,gone"], model.PAYMENTS: ["o1,1"]})
     source = write_archive(
         spark,
