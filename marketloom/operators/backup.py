@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import model
 from marketloom.frames import run_concurrently, union_all
+from marketloom.functions.hashing import row_hash
 from marketloom.model import Table
 from marketloom.operators.parsing import sound_rows
 from marketloom.sources.csv_export import write_csv_folder
@@ -24,13 +25,11 @@ def write_backup(tables: Tables, folder: str) -> None:
 
 
 def _fingerprints(rows: DataFrame, table: Table, is_stored: bool) -> DataFrame:
-    # A hash passes over nulls, so each column also says whether it is one.
-    parts = ", ".join(f"{column} IS NULL, {column}" for column in table.csv_columns)
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{is_stored} AS is_stored",
         "count(*) AS n",
-        f"sum(CAST(xxhash64({parts}) AS decimal(19,0))) AS fingerprint",
+        f"sum(CAST({row_hash(table.csv_columns)} AS decimal(19,0))) AS fingerprint",
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from marketloom import model
 from marketloom.frames import union_all
-from marketloom.operators import categories, constraints, deletes, delivery_checks, profiling
-from marketloom.plans.inputs import delete_requests, pending_records, read_tables, working_branch
+from marketloom.operators import categories, constraints, deletes, delivery_checks, labels, profiling, refresh_preview
+from marketloom.plans.inputs import delete_requests, pending_records, read_tables, snapshot_records, working_branch
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_checks.check_column_types(pending_records(spark, data_dir))
 
 
+def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that a full refresh from the complete export would keep, change, add and remove."""
+    return refresh_preview.preview_refresh(snapshot_records(spark, data_dir), read_tables(spark, data_dir))
+
+
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orphans of every foreign key in the stored tables."""
     return constraints.audit_references(read_tables(spark, data_dir))
@@ -41,6 +46,11 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(read_tables(spark, data_dir))
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings of cities, states, categories, statuses and payment types."""
+    return labels.label_variants(read_tables(spark, data_dir))
+
+
 def backfill_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the categories that products use to the dictionary; give it with the new entries marked."""
     warehouse = working_branch(read_tables(spark, data_dir), output_dir)

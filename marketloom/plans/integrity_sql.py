@@ -2,7 +2,7 @@
 
 from marketloom import model
 from marketloom.model import Kind, Table
-from marketloom.plans.sql_fragments import pending, union_all
+from marketloom.plans.sql_fragments import parsed, pending, union_all
 
 
 def _key_pool(table: Table) -> str:
@@ -53,6 +53,27 @@ def _type_counts(table: Table) -> str:
 
 CHECK_COLUMN_TYPES = union_all(map(_type_counts, model.TABLES))
 
+
+def _changes(table: Table) -> str:
+    exported = f"(SELECT * FROM {parsed('csv_snapshot', table)} WHERE fault IS NULL)"
+
+    def n_common(columns: list[str]) -> str:
+        rows = f"SELECT {', '.join(columns)} FROM"
+        return f"(SELECT count(*) FROM ({rows} {table.name} INTERSECT ALL {rows} exported))"
+
+    return f"""WITH exported AS {exported}
+    SELECT '{table.name}' AS table_name, n_same AS n_unchanged, n_matched - n_same AS n_updated,
+        (SELECT count(*) FROM exported) - n_matched AS n_inserted,
+        (SELECT count(*) FROM {table.name}) - n_matched AS n_deleted
+    FROM (
+        SELECT {n_common(table.csv_columns)} AS n_same, {n_common(table.csv_key or table.csv_columns)} AS n_matched
+    )"""
+
+
+PREVIEW_REFRESH = f"""
+SELECT * FROM ({union_all(map(_changes, model.TABLES))}) WHERE n_unchanged + n_updated + n_inserted + n_deleted > 0
+"""
+
 AUDIT_REFERENCES = union_all(
     f"""SELECT '{key.child.name}' AS table_name, '{key.column}' AS column_name, count(*) AS n_rows,
         count(*) - count(child.{key.column}) AS n_null,

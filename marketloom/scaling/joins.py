@@ -13,6 +13,8 @@ from marketloom.scaling.frequent import frequent_values
 
 MAX_HOT_KEYS = 500
 MIN_HOT_ROWS = 5_000
+# A hot key is cut into pieces this much smaller than a partition, so that they hash out evenly.
+SALTS_PER_SHARE = 16
 
 
 @dataclass(frozen=True)
@@ -24,17 +26,18 @@ class HotKeys:
     """
 
     key: str
-    hashes: tuple[int, ...]
-    n_salts: int
+    salts_by_hash: dict[int, int]
 
     @classmethod
     def find(cls, facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
         """Scan the key column once with a fixed-size sketch. A miss costs time, never rows."""
-        n_partitions = shuffle_partitions(facts.sparkSession)
-        hot = frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS).where(
-            f"count >= greatest({min_rows}, n_rows / {n_partitions})"
+        fair_share = f"(n_rows / {shuffle_partitions(facts.sparkSession)})"
+        hot = (
+            frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS)
+            .where(f"count >= greatest({min_rows}, {fair_share})")
+            .selectExpr("item", f"ceil({SALTS_PER_SHARE} * count / {fair_share})")
         )
-        return cls(key, tuple(row.item for row in hot.collect()), n_salts=4 * n_partitions)
+        return cls(key, dict(hot.collect()))
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """``facts.join(lookup, key, how)``, with the facts of each hot key dealt out over many tasks.
@@ -43,13 +46,15 @@ class HotKeys:
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
-        if not self.hashes:
+        if not self.salts_by_hash:
             return facts.join(lookup, self.key, how)
-        is_hot = f"xxhash64({self.key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        hashes = ", ".join(f"{value}L" for value in self.salts_by_hash)
+        salts = f"map_from_arrays(array({hashes}), array({', '.join(map(str, self.salts_by_hash.values()))}))"
+        is_hot, n_salts = f"xxhash64({self.key}) IN ({hashes})", f"{salts}[xxhash64({self.key})]"
         # The partition id separates identical rows. Unlike a random salt it survives a retried task.
-        salt = f"pmod(hash(spark_partition_id(), {', '.join(facts.columns)}), {self.n_salts})"
+        salt = f"pmod(hash(spark_partition_id(), {', '.join(facts.columns)}), {n_salts})"
         dealt = facts.selectExpr("*", f"if({is_hot}, {salt}, 0) AS _salt")
-        copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {self.n_salts - 1}, 0))) AS _salt")
+        copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {n_salts} - 1, 0))) AS _salt")
         return dealt.join(copied, [self.key, "_salt"], how).drop("_salt")
 
 

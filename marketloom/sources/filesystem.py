@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -73,6 +73,11 @@ class FileSystem:
         finally:
             self._client.delete(self._path(folder), True)
 
+    def publish(self, staging: str, target: str) -> Callable[[], None]:
+        """Rename a folder of this run's making. The result removes it again, for when it is outdated."""
+        self.rename(staging, target)
+        return lambda: self._client.delete(self._path(target), True)
+
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """A new folder in ``parent`` that is removed when the application ends."""
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ _VERSION = re.compile(r"v(\d{9})")
 _BATCH = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 REWRITE = "rewrite"
+VERSIONS_KEPT = 20
 
 
 def require_batch_name(batch: str) -> str:
@@ -41,6 +42,7 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self._schema = schema
         self._base = base
+        self._own_versions: list[Callable[[], None]] = []
         self.path = path
 
     def _versions(self) -> list[int]:
@@ -114,7 +116,13 @@ class StoredTable:
         with self._files.staging_folder(self.path) as version:
             self._files.make_folder(version)
             self._files.rename(staged, f"{version}/{require_batch_name(batch)}")
-            self._files.rename(version, self._folder(self._version() + 1))
+            self._own_versions.append(self._files.publish(version, self._folder(self._version() + 1)))
+
+    def discard_own_versions(self, keep: int = VERSIONS_KEPT) -> None:
+        """Remove all but the latest versions that this very object has published. Others are never touched."""
+        while len(self._own_versions) > max(keep, 1):
+            remove = self._own_versions.pop(0)
+            remove()
 
     def truncate(self) -> None:
         """Start a version without rows."""

@@ -107,9 +107,10 @@ def order_status(records: DataFrame, orders: DataFrame, root: str) -> StreamJob:
         return versions.groupBy("order_id").agg(F.expr(f"max(struct(record_id, order_status)) AS {alias}"))
 
     def move_counts(rows: DataFrame, batch: str) -> None:
+        earlier = stored.unionByName(statuses.read(without=batch))
         statuses.append(latest(rows, "new").select("order_id", "new.*"), batch)
         arrived = statuses.read_batches([batch])
-        history = matching_rows(stored.unionByName(statuses.read(without=batch)), arrived, ["order_id"])
+        history = matching_rows(earlier, arrived, ["order_id"])
         moves = (
             arrived.join(latest(history, "old"), "order_id", "left")
             .where("(old.record_id >= record_id) IS NOT TRUE")

@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from marketloom.session import temporary_settings
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -24,18 +26,8 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
         # A query copies the session's settings when it starts, so the caller's can be put back at once.
-        conf = self.spark.conf
-        previous = {name: conf.get(name, None) for name in self.settings}
-        try:
-            for name, value in self.settings.items():
-                conf.set(name, value)
+        with temporary_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    conf.unset(name)
-                else:
-                    conf.set(name, value)
 
     def catch_up(self) -> DataFrame:
         """Work through all input that has arrived, batch by batch, then stop and return the result."""

@@ -48,13 +48,14 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days:
     in_time = F.expr(f"answered_at BETWEEN delivered_at AND delivered_at + INTERVAL {within_days:d} DAYS")
 
     def match(events: DataFrame, batch: str) -> None:
+        earlier_deliveries = deliveries.read(without=batch)
         arrivals = {
             deliveries: events.where("delivered_at IS NOT NULL").select(*delivered.columns),
             answers: events.where("answered_at IS NOT NULL").select(*answered.columns),
         }
         run_concurrently(spark, lambda side: side.append(arrivals[side], batch), arrivals)
         for_new_deliveries = deliveries.read_batches([batch]).join(answers.read(), "order_id")
-        for_earlier_deliveries = deliveries.read(without=batch).join(answers.read_batches([batch]), "order_id")
+        for_earlier_deliveries = earlier_deliveries.join(answers.read_batches([batch]), "order_id")
         found = for_new_deliveries.unionByName(for_earlier_deliveries).where(in_time)
         matches.append(found.select("order_id", "id", "review_score"), batch)
 

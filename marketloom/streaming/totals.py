@@ -47,6 +47,7 @@ class StoredTotals:
             return
         sums = (F.sum(column.name).cast(column.dataType).alias(column.name) for column in self._sums)
         self._table.replace(self.read().unionByName(rows).groupBy(*self._groups).agg(*sums), batch)
+        self._table.discard_own_versions()
 
 
 def daily_orders(orders: DataFrame, tables: Tables, root: str) -> StreamJob:
@@ -120,6 +121,7 @@ def payment_share(payments: DataFrame, root: str) -> StreamJob:
 
     def publish(all_counts: DataFrame, batch: str) -> None:
         counts.replace(all_counts, batch)
+        counts.discard_own_versions()
         write_csv_file(read(), report.order(), root, report.name)
 
     writer = for_each_batch(payment_type_counts(payments), root, name, publish).outputMode("complete")

@@ -1,4 +1,4 @@
-"""Hand-made tables and CSV records, temporary settings and planned crashes."""
+"""Hand-made tables and CSV records, and planned crashes."""
 
 from __future__ import annotations
 
@@ -42,19 +42,6 @@ def records_of(spark: SparkSession, *drops: dict[Table, Sequence[str]]) -> DataF
     return literal_frame(spark, [(number, *place) for number, place in enumerate(places, start=1)], ARCHIVE_SCHEMA)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    previous = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
-
-
 class Crash(Exception):
     """Stands for the loss of the application."""
 

@@ -13,10 +13,11 @@ from marketloom import model
 from marketloom.frames import literal_frame
 from marketloom.operators import backup, parsing
 from marketloom.plans import loading, reports
+from marketloom.session import temporary_settings
 from marketloom.sources import csv_lines
 from marketloom.sources.csv_export import read_csv_file, write_csv_file
 from marketloom.sources.csv_records import folder_delivery, open_delivery
-from tests.builders import settings, tables_of
+from tests.builders import tables_of
 from tests.compare import rows_of
 from tests.odd_data import ODD_TEXTS
 
@@ -33,7 +34,8 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, tmp_path):
     name = model.DICTIONARY.name
     (tmp_path / f"{name}_1.csv").write_bytes("\n".join(['\ufeff"a header on\ntwo lines",b', *records[:200]]).encode())
     (tmp_path / f"{name}_2.csv.gz").write_bytes(gzip.compress("\n".join(["a,b", *records[200:], ""]).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+    small_blocks = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+    with temporary_settings(spark, small_blocks):
         delivery = folder_delivery(spark, str(tmp_path))
     assert texts_of(delivery) == records
 

@@ -1,4 +1,4 @@
-"""What the repair and the deletes leave in the warehouse."""
+"""What the repair and the deletes leave in the warehouse, and what the data checks find in it."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ import pytest
 
 from marketloom import Warehouse, model
 from marketloom.frames import literal_frame
-from marketloom.operators import categories, deletes, reports
+from marketloom.operators import categories, deletes, labels, refresh_preview, reports
 from marketloom.operators.constraints import IntegrityError, audit_references
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.tables import DELETE_REQUESTS_SCHEMA
-from tests.builders import crashing, tables_of
+from tests.builders import crashing, records_of, tables_of
 from tests.compare import assert_same_rows, rows_of
 from tests.shop import SHOP
 
@@ -79,3 +79,27 @@ def test_only_listed_categories_are_deleted_and_cleared(spark, warehouse):
     assert rows_of(warehouse.tables().dictionary) == [("cat_b", "beta")]
     products = tables_of(spark, {model.PRODUCTS: ["p1", *SHOP[model.PRODUCTS][1:]]}).products
     assert_same_rows(rows_of(warehouse.tables().products), rows_of(products))
+
+
+def test_stray_spellings_are_traced_to_the_most_frequent_one(spark):
+    variants = ["SÃO PAULO", "sao paulo", "sa\u0303o paulo", " são  paulo", "são\u00a0paulo"]
+    cities = ["são paulo", "são paulo", *variants, "sãopaulo", "são pedro", "", '""', " ", "😀", "😁"]
+    tables = tables_of(
+        spark,
+        {
+            model.CUSTOMERS: [f"c{number},,,{city}" for number, city in enumerate(cities)],
+            model.SELLERS: ["s1,,sao paulo,sp", "s2,,,SP"],
+        },
+    )
+    expected = [("customers", "customer_city", variant, 1, "são paulo") for variant in variants]
+    expected += [("customers", "customer_city", " ", 1, ""), ("sellers", "seller_state", "sp", 1, "SP")]
+    assert_same_rows(rows_of(labels.label_variants(tables)), expected)
+
+
+def test_a_preview_matches_rows_by_key_or_else_one_for_one(spark):
+    tables = tables_of(spark, {model.SELLERS: ["same,1", "moved,1", "gone"], model.GEOLOCATION: ["1,2,3"] * 2})
+    export = {model.SELLERS: ["same,1,,", "moved,,1,", "new,,,"], model.GEOLOCATION: ["1,2.0,3,,", "1,2,4,,"]}
+    assert_same_rows(
+        rows_of(refresh_preview.preview_refresh(records_of(spark, export), tables)),
+        [("sellers", 1, 1, 1, 1), ("geolocation", 1, 0, 1, 1)],
+    )

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from marketloom.plans import analytics, integrity, reports
-from tests.builders import settings
+from marketloom.session import temporary_settings
 
 TOP_K = [
     reports.top_categories_revenue,
@@ -41,7 +41,7 @@ OTHERS = [
 @pytest.fixture
 def plan_of(spark, sample_dir, capsys):
     def explain(job) -> str:
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
             job(spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 

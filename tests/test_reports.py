@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.frames import literal_frame
-from marketloom.functions.exact import TOTAL, ratio
+from marketloom.functions.exact import TOTAL, ratio, whole_ratio
 from marketloom.operators import reports
 from tests.builders import tables_of
 from tests.compare import rows_of
@@ -61,17 +61,20 @@ def test_price_bands_must_ascend(shop, edges):
         reports.price_buckets(shop, edges)
 
 
-def test_a_ratio_is_rounded_once_and_away_from_zero(spark):
-    draw = random.Random(3)
-    huge = 10**20
-    cases = [(805, 201), (201, 200), (-201, 200), (201, -200), (1, 0), (0, 7), (huge * 1005 - 1, huge * 1000)]
-    cases += [(draw.randint(-huge, huge), draw.randint(1, 10 ** draw.randint(1, 20))) for _ in range(500)]
+def exact_ratio(top: int, bottom: int) -> tuple[Decimal | None]:
+    if not bottom:
+        return (None,)
+    hundredths = Fraction(100 * top, bottom)
+    return (Decimal(int(hundredths + Fraction(1 if hundredths > 0 else -1, 2))).scaleb(-2),)
 
-    def exact(top: int, bottom: int) -> Decimal | None:
-        if not bottom:
-            return None
-        hundredths = Fraction(100 * top, bottom)
-        return Decimal(int(hundredths + Fraction(1 if hundredths > 0 else -1, 2))).scaleb(-2)
 
-    pairs = literal_frame(spark, [tuple(map(Decimal, case)) for case in cases], f"top {TOTAL}, bottom {TOTAL}")
-    assert rows_of(pairs.select(ratio(F.col("top"), F.col("bottom"), TOTAL))) == [(exact(*case),) for case in cases]
+@pytest.mark.parametrize(
+    ("divide", "data_type", "digits"), [(partial(ratio, data_type=TOTAL), TOTAL, 20), (whole_ratio, "bigint", 12)]
+)
+def test_a_ratio_is_rounded_once_and_away_from_zero(spark, divide, data_type, digits):
+    draw, huge = random.Random(3), 10**digits
+    cases = [(805, 201), (201, 200), (-201, 200), (201, -200), (1, 0), (0, 7), (huge * 1005 - 1, huge * 1000)]
+    cases += [(draw.randint(-huge, huge), draw.randint(1, 10 ** draw.randint(1, digits))) for _ in range(500)]
+    pairs = literal_frame(spark, [tuple(map(str, case)) for case in cases], "top string, bottom string")
+    quotients = pairs.select(divide(F.col("top").cast(data_type), F.col("bottom").cast(data_type)))
+    assert rows_of(quotients) == [exact_ratio(*case) for case in cases]

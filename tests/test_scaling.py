@@ -14,13 +14,13 @@ from marketloom.scaling.components import connected_components
 from marketloom.scaling.joins import HotKeys
 from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.scaling.ranking import number_rows, running_total
-from tests.builders import settings
+from marketloom.session import temporary_settings
 from tests.compare import assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
 def as_on_large_data(spark):
-    with settings(
+    with temporary_settings(
         spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
         yield
@@ -79,6 +79,6 @@ def test_a_salted_join_gives_the_same_rows_and_spreads_hot_keys(spark, how):
     lookup = spark.range(0, 9_000, 2).selectExpr("id AS key", "id * 2 AS doubled")
     hot = HotKeys.find(facts, "key", min_rows=100)
     joined = hot.join(facts, lookup, how)
-    assert len(hot.hashes) == 2
+    assert len(hot.salts_by_hash) == 2
     assert_same_rows(rows_of(joined), rows_of(facts.join(lookup, "key", how)))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_500

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 
 from marketloom import Warehouse, model
+from marketloom.session import temporary_settings
 from marketloom.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.warehouse import FOREIGN_KEYS_PROPERTY
-from tests.builders import settings, tables_of
+from tests.builders import tables_of
 from tests.compare import rows_of
 
 
@@ -80,6 +83,22 @@ def test_a_namespace_is_not_taken_from_another_warehouse(spark, tmp_path):
 
 
 def test_scratch_lies_in_the_shared_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {SHARED_FOLDER_SETTING: str(tmp_path)}):
-            assert scratch_folder(spark).startswith(f"{tmp_path}/")
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)}
+    with temporary_settings(spark, settings):
+        assert scratch_folder(spark).startswith(f"{tmp_path}/")
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_table_discards_only_versions_that_it_published_itself(spark, table):
+    table.replace(spark.range(1))
+    reopened = StoredTable(spark, table.path, "id bigint")
+    for size in (2, 3, 4):
+        reopened.replace(spark.range(size))
+        reopened.discard_own_versions(keep=2)
+    assert [folder[-1] for folder in reopened.superseded_folders()] == ["1", "3"]
+    assert ids_of(reopened.read()) == [0, 1, 2, 3]
