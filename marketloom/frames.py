@@ -21,22 +21,17 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 12
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts the session cuts a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A frame of a few rows of metadata.
 
     Going through Arrow embeds the rows in the plan, so their size is known and no Python worker starts.
     """
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

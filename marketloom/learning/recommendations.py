@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.frames import shuffle_partitions, side_by_side
+from marketloom.frames import side_by_side
 from marketloom.functions.times import PURCHASE, day_of
 from marketloom.operators.dimensions import buyer_orders
 from marketloom.operators.reports import greatest_first
 from marketloom.scaling.joins import salted_join
 from marketloom.scaling.ranking import number_rows
+from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
 

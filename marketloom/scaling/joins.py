@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.frames import shuffle_partitions
 from marketloom.scaling.frequent import frequent_values
+from marketloom.session import shuffle_partitions
 
 MAX_HOT_KEYS = 500
 MIN_HOT_ROWS = 5_000

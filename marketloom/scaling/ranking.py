@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.frames import literal_frame
 from marketloom.sources.scratch import checkpoint
 
 # A generated id holds the partition number above a 33-bit row counter.
@@ -29,20 +30,23 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def _total_before(column: str) -> str:
-    return f"coalesce(sum({column}) OVER (ORDER BY _range), 0) - coalesce({column}, 0)"
+def _offsets(ranges: DataFrame, amount: str) -> DataFrame:
+    """``_range, _rows_before, _total_before, grand_total``, ready to be broadcast: one row per range."""
+    totals = ranges.groupBy("_range").agg(F.count("*"), F.expr(f"coalesce(sum({amount}), 0)"))
+    offsets, rows_before, total_before = [], 0, 0
+    for number, n_rows, total in sorted(totals.collect()):
+        offsets.append((number, rows_before, total_before))
+        rows_before, total_before = rows_before + n_rows, total_before + total
+    _, total_type = totals.dtypes[-1]
+    schema = f"_range int, _rows_before bigint, _total_before {total_type}, grand_total {total_type}"
+    return F.broadcast(literal_frame(ranges.sparkSession, [(*offset, total_before) for offset in offsets], schema))
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: Column | int = 1) -> DataFrame:
     """Add the column ``name``, counting up from ``first`` without gaps. ``order`` must leave no ties."""
     ranges = _sorted_ranges(rows, order)
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("n_rows"))
-        .selectExpr("_range", f"{_total_before('n_rows')} AS _rows_before")
-    )
     position = F.expr("_rows_before + _index") + first
-    return ranges.join(F.broadcast(offsets), "_range").select(*rows.columns, position.alias(name))
+    return ranges.join(_offsets(ranges, "0"), "_range").select(*rows.columns, position.alias(name))
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
@@ -51,20 +55,10 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     ``order`` must leave no ties. Null amounts count as 0.
     """
     ranges = _sorted_ranges(rows, order)
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("n_rows"), F.sum(amount).alias("total"))
-        .selectExpr(
-            "_range",
-            f"{_total_before('n_rows')} AS _rows_before",
-            f"{_total_before('total')} AS _total_before",
-            "coalesce(sum(total) OVER (), 0) AS grand_total",
-        )
-    )
     so_far = Window.partitionBy("_range").orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranges.withColumn("_total_within", F.sum(amount).over(so_far))
-        .join(F.broadcast(offsets), "_range")
+        .join(_offsets(ranges, amount), "_range")
         .selectExpr(
             *rows.columns,
             "_rows_before + _index + 1 AS position",

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketloom.frames import literal_frame
 from marketloom.sources.filesystem import FileSystem
 
 _VERSION = re.compile(r"v(\d{9})")
@@ -89,9 +90,9 @@ class StoredTable:
         return self._read_folders([f"{folder}/{batch}" for batch in batches])
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
-        # The limit tells Catalyst that there is nothing to join or to union.
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return literal_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows, unless the table already holds a batch of this name."""

@@ -18,13 +18,14 @@ from marketloom.functions.times import DELIVERY, PURCHASE, day_of, elapsed_secon
 from marketloom.operators.dimensions import customer_states, product_categories
 from marketloom.operators.report_suite import REPORTS
 from marketloom.operators.reports import payment_type_counts, with_payment_share
+from marketloom.session import SHUFFLE_PARTITIONS_SETTING
 from marketloom.sources.csv_export import write_csv_file
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.tables import Tables
 from marketloom.streaming.job import StreamJob, for_each_batch
 
 # Every state partition writes files with every batch, and a handful of counts does not need many.
-_FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
+_FEW_STATE_PARTITIONS = {SHUFFLE_PARTITIONS_SETTING: "2"}
 
 
 class StoredTotals:
