@@ -73,7 +73,7 @@ def _shipments(tables: Tables, orders: DataFrame, outcome: Column, label: Column
             "customer_id",
             PURCHASE,
             elapsed_days(PURCHASE, ESTIMATE).alias("promised_days"),
-            is_held_out("order_id").alias("is_held_out"),
+            (is_held_out("order_id") | outcome.isNull()).alias("is_held_out"),
             outcome.alias("outcome"),
         )
         .withColumn("label", F.when(~F.col("is_held_out"), label))
@@ -109,12 +109,16 @@ def _examples(tables: Tables, orders: DataFrame, outcome: Column, label: Column)
     return _Examples(checkpoint(rows), labels.get["min"], labels.get["max"])
 
 
-def predict_delivery_days(tables: Tables) -> DataFrame:
-    """``order_id, actual_days, predicted_days`` for the held-out orders.
+def _orders(tables: Tables, has_outcome: str, include_open: bool) -> DataFrame:
+    return tables.orders.where(f"({has_outcome}) OR {DELIVERY} IS NULL" if include_open else has_outcome)
+
+
+def predict_delivery_days(tables: Tables, include_open: bool = False) -> DataFrame:
+    """``order_id, actual_days, predicted_days`` for the held-out orders, and if asked the undelivered ones.
 
     The model is fitted to the logarithm, so that a few very slow deliveries do not drag it along.
     """
-    orders = tables.orders.where(f"{DELIVERY} >= {PURCHASE}")
+    orders = _orders(tables, f"{DELIVERY} >= {PURCHASE}", include_open)
     examples = _examples(tables, orders, elapsed_days(PURCHASE, DELIVERY), F.log1p("outcome"))
     if examples.lowest < examples.highest:
         scored = LinearRegression(regParam=PENALTY, solver="normal").fit(examples.training).transform(examples.held_out)
@@ -126,9 +130,9 @@ def predict_delivery_days(tables: Tables) -> DataFrame:
     )
 
 
-def predict_late_delivery(tables: Tables) -> DataFrame:
-    """``order_id, is_late, late_probability`` for the held-out orders."""
-    orders = tables.orders.where(f"{DELIVERY} IS NOT NULL AND {ESTIMATE} IS NOT NULL")
+def predict_late_delivery(tables: Tables, include_open: bool = False) -> DataFrame:
+    """``order_id, is_late, late_probability`` for the held-out orders, and if asked the undelivered ones."""
+    orders = _orders(tables, f"{DELIVERY} IS NOT NULL AND {ESTIMATE} IS NOT NULL", include_open)
     examples = _examples(tables, orders, delay_days() > 0, F.col("outcome").cast("double"))
     if examples.lowest < examples.highest:
         probability = fit_probability(examples.training, PENALTY, standardise=True)

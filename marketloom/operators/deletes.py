@@ -48,24 +48,19 @@ def _survivors(
     return contents | {table: tables[table].join(doomed, column, "left_anti")}
 
 
-def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, follow: Sequence[OnDelete]) -> list[Table]:
+def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, follow: Sequence[OnDelete]) -> None:
     tables = warehouse.tables()
-    contents = _survivors(tables, table, table.key[0], _existing_keys(tables, table, keys), follow)
-    warehouse.replace(contents)
-    return list(contents)
+    warehouse.replace(_survivors(tables, table, table.key[0], _existing_keys(tables, table, keys), follow))
 
 
-def delete_cascade(warehouse: Warehouse, order_ids: DataFrame) -> list[Table]:
-    """Delete orders with their items, payments and reviews. Returns the tables that were rewritten."""
-    return _delete(warehouse, model.ORDERS, order_ids, [OnDelete.CASCADE])
+def delete_cascade(warehouse: Warehouse, order_ids: DataFrame) -> None:
+    """Delete orders with their items, payments and reviews."""
+    _delete(warehouse, model.ORDERS, order_ids, [OnDelete.CASCADE])
 
 
-def purge_customers(warehouse: Warehouse, customer_ids: DataFrame) -> list[Table]:
-    """Delete customers along with the orders that would otherwise block that, and all that hangs on those.
-
-    Returns the tables that were rewritten.
-    """
-    return _delete(warehouse, model.CUSTOMERS, customer_ids, [OnDelete.RESTRICT, OnDelete.CASCADE])
+def purge_customers(warehouse: Warehouse, customer_ids: DataFrame) -> None:
+    """Delete customers along with the orders that would otherwise block that, and all that hangs on those."""
+    _delete(warehouse, model.CUSTOMERS, customer_ids, [OnDelete.RESTRICT, OnDelete.CASCADE])
 
 
 def delete_set_null(warehouse: Warehouse, category_names: DataFrame) -> DataFrame:
@@ -103,7 +98,7 @@ def _key_states(tables: Tables, table: Table, requests: DataFrame) -> DataFrame:
     )
 
 
-def judge_restricted_requests(tables: Tables, requests: DataFrame) -> DataFrame:
+def decide_restricted_requests(tables: Tables, requests: DataFrame) -> DataFrame:
     """Decide requests to delete customers, products or sellers, each on its own, changing nothing.
 
     Returns ``request_id, table_name, key_value, outcome``. A key is "unknown" if its table lacks it,
@@ -125,9 +120,9 @@ def judge_restricted_requests(tables: Tables, requests: DataFrame) -> DataFrame:
 
 
 def delete_restrict(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    """Carry out the requests that nothing blocks, and return ``judge_restricted_requests`` for all."""
+    """Carry out the requests that nothing blocks, and return ``decide_restricted_requests`` for all."""
     tables = warehouse.tables()
-    outcomes = scratch_table(judge_restricted_requests(tables, requests))
+    outcomes = scratch_table(decide_restricted_requests(tables, requests))
     deleted = outcomes.where("outcome = 'deleted'")
     warehouse.replace(
         {

@@ -1,4 +1,4 @@
-"""Typing the records of one table, without regard to keys or to other tables."""
+"""Typing records one by one, without regard to keys or to what is stored."""
 
 from __future__ import annotations
 
@@ -6,16 +6,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom import model
+from marketloom.frames import run_concurrently, union_all
 from marketloom.model import Table
 from marketloom.operators import parsing
+from marketloom.sources.filesystem import FileSystem
+from marketloom.sources.stored_table import StoredTable
 
 logger = logging.getLogger(__name__)
 
-ACCEPTED_PART = "is_rejected=false"
-REJECTED_PART = "is_rejected=true"
+_ACCEPTED_PART = "is_rejected=false"
+_REJECTED_PART = "is_rejected=true"
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,7 @@ class Ingested:
     rejected: DataFrame
 
 
-def write_sorted_out(records: DataFrame, table: Table, faults: Sequence[str], folder: str) -> None:
+def _write_sorted_out(records: DataFrame, table: Table, faults: Sequence[str], folder: str) -> None:
     """Parse the records once, into the two parts of a new ``folder``: with one of ``faults``, and without.
 
     Both parts have the typed columns and those of a rejected record; a reader takes the ones it needs.
@@ -46,7 +50,7 @@ def write_sorted_out(records: DataFrame, table: Table, faults: Sequence[str], fo
 
 def ingest(records: DataFrame, table: Table, folder: str) -> Ingested:
     """Type the records for ``table`` into a new ``folder``, rejecting malformed ones and invalid values."""
-    write_sorted_out(records, table, [parsing.MALFORMED, parsing.INVALID_VALUE], folder)
+    _write_sorted_out(records, table, [parsing.MALFORMED, parsing.INVALID_VALUE], folder)
 
     def part(schema: str, condition: str) -> DataFrame:
         stored = records.sparkSession.read.schema(f"{schema}, is_rejected boolean").parquet(folder)
@@ -56,3 +60,50 @@ def ingest(records: DataFrame, table: Table, folder: str) -> Ingested:
         rows=part(table.schema_of(*table.csv_columns), "NOT is_rejected"),
         rejected=part(parsing.REJECTED_SCHEMA, "is_rejected"),
     )
+
+
+class StagingArea:
+    """One typed table per CSV layout under ``root``, and a quarantine for the records with a fault."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._files = FileSystem(spark, root)
+        self.quarantine = StoredTable(spark, f"{root}/quarantine", parsing.REJECTED_SCHEMA)
+        self.tables = {
+            table: StoredTable(
+                spark, f"{root}/{table.name}", f"record_id bigint, drop_no int, {table.schema_of(*table.csv_columns)}"
+            )
+            for table in model.TABLES
+        }
+
+    def add(self, records: DataFrame, batch: str) -> None:
+        """Stage or quarantine each record. Adding a batch again only fills in what is missing of it."""
+        (names,) = records.agg(F.collect_set("table_name")).first()
+        present = [table for table in model.TABLES if table.name in names]
+        run_concurrently(self._spark, lambda table: self._add_table(records, table, f"{batch}-{table.name}"), present)
+
+    def _add_table(self, records: DataFrame, table: Table, batch: str) -> None:
+        destinations = {_ACCEPTED_PART: self.tables[table], _REJECTED_PART: self.quarantine}
+        with self._files.staging_folder(self._root) as folder:
+            _write_sorted_out(records, table, parsing.RECORD_FAULTS, folder)
+            for part in self._files.names(folder):
+                if not destinations[part].holds(batch):
+                    destinations[part].append_staged(f"{folder}/{part}", batch)
+
+    def summary(self) -> DataFrame:
+        """``drop_no, table_name, n_staged, n_malformed, n_invalid, n_null_required``."""
+        staged = (
+            stored.read().selectExpr("drop_no", f"'{table.name}' AS table_name", "string(NULL) AS reason")
+            for table, stored in self.tables.items()
+        )
+        return (
+            union_all([*staged, self.quarantine.read().select("drop_no", "table_name", "reason")])
+            .groupBy("drop_no", "table_name")
+            .agg(
+                F.expr("count_if(reason IS NULL) AS n_staged"),
+                F.expr(f"count_if(reason = '{parsing.MALFORMED}') AS n_malformed"),
+                F.expr(f"count_if(reason = '{parsing.INVALID_VALUE}') AS n_invalid"),
+                F.expr(f"count_if(reason = '{parsing.NULL_REQUIRED}') AS n_null_required"),
+            )
+        )

@@ -92,18 +92,14 @@ class _Screening:
     def _repeats(self) -> DataFrame:
         tables = [table for table in model.TABLES if table.csv_key]
         candidates = self._new_keys(tables)
-        firsts = (
+        winners = (
             self._with_stored_keys(candidates, tables, candidates)
             .groupBy(*KEY)
-            .agg(F.min(F.struct(*_ARRIVAL)).alias("first"), F.count("*").alias("n_rows"))
+            .agg(F.min(F.struct(*_ARRIVAL))["record_id"].alias("record_id"))
+            .where("record_id IS NOT NULL")
         )
-        return (
-            candidates.join(
-                scratch_table(firsts.where("n_rows > 1").select(F.struct(*KEY).alias("key"), "first")),
-                F.struct(*KEY) == F.col("key"),
-            )
-            .where("record_id IS DISTINCT FROM first.record_id")
-            .selectExpr("record_id", f"'{parsing.REPEATED_KEY}' AS fault", "string(NULL) AS fault_column")
+        return candidates.join(winners, "record_id", "left_anti").selectExpr(
+            "record_id", f"'{parsing.REPEATED_KEY}' AS fault", "string(NULL) AS fault_column"
         )
 
 

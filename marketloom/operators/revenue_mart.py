@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.frames import side_by_side
 from marketloom.functions.exact import TOTAL, money_sum
 from marketloom.model import ITEMS
 from marketloom.operators.parsing import sound_rows
@@ -54,15 +55,17 @@ class SellerRevenueMart:
 
     def refresh(self, records: DataFrame) -> None:
         """Build the mart if it is absent, then fold in the item records of one or more drops."""
-        if not self._mart.batches():
-            self._mart.replace(_totals(_as_mart_rows(self._items, "NULL")), _step(0))
-        self._enter_in_ledger(self._uncounted_items(records))
+        side_by_side(records.sparkSession, self._build, lambda: self._enter_in_ledger(self._uncounted_items(records)))
         (merged,) = self._mart.batches()
         for step in self._ledger.batches():
             if step > merged:
                 added = _as_mart_rows(self._ledger.read_batches([step]), "drop_no")
                 self._mart.replace(_totals(self._mart.read().unionByName(added)), step)
 
+    def _build(self) -> None:
+        if not self._mart.batches():
+            self._mart.replace(_totals(_as_mart_rows(self._items, "NULL")), _step(0))
+
     def _uncounted_items(self, records: DataFrame) -> DataFrame:
         key = list(ITEMS.key)
         firsts = scratch_table(

@@ -10,6 +10,8 @@ from marketloom.frames import union_all
 from marketloom.operators import categories, constraints, deletes, delivery_checks, labels, profiling, refresh_preview
 from marketloom.plans.inputs import delete_requests, pending_records, read_tables, snapshot_records, working_branch
 
+_ORDER_TABLES = (model.ORDERS, model.ITEMS, model.PAYMENTS, model.REVIEWS)
+
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary keys that pending deliveries would repeat."""
@@ -67,18 +69,17 @@ def _with_deleted_counts(sizes_before: DataFrame, left: DataFrame) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested orders with their items, payments and reviews; count what went and what is left."""
-    before = read_tables(spark, data_dir)
-    warehouse = working_branch(before, output_dir)
-    order_ids = deletes.requested_keys(delete_requests(spark, data_dir), model.ORDERS)
-    rewritten = deletes.delete_cascade(warehouse, order_ids)
+    warehouse = working_branch(read_tables(spark, data_dir), output_dir)
+    sizes_before = profiling.table_row_counts(warehouse.tables(), _ORDER_TABLES)
+    deletes.delete_cascade(warehouse, deletes.requested_keys(delete_requests(spark, data_dir), model.ORDERS))
     after = warehouse.tables()
     left = union_all(
         after[table].selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS n_left", "count(DISTINCT order_id) AS n_orders_left"
         )
-        for table in rewritten
+        for table in _ORDER_TABLES
     )
-    return _with_deleted_counts(profiling.table_row_counts(before, rewritten), left)
+    return _with_deleted_counts(sizes_before, left)
 
 
 def delete_restrict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,9 +99,8 @@ def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def purge_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Erase the requested customers with everything that hangs on them; count what went and what is left."""
-    before = read_tables(spark, data_dir)
-    warehouse = working_branch(before, output_dir)
-    customer_ids = deletes.requested_keys(delete_requests(spark, data_dir), model.CUSTOMERS)
-    rewritten = deletes.purge_customers(warehouse, customer_ids)
-    left = profiling.table_row_counts(warehouse.tables(), rewritten).withColumnRenamed("n_rows", "n_left")
-    return _with_deleted_counts(profiling.table_row_counts(before, rewritten), left)
+    warehouse, affected = working_branch(read_tables(spark, data_dir), output_dir), (model.CUSTOMERS, *_ORDER_TABLES)
+    sizes_before = profiling.table_row_counts(warehouse.tables(), affected)
+    deletes.purge_customers(warehouse, deletes.requested_keys(delete_requests(spark, data_dir), model.CUSTOMERS))
+    left = profiling.table_row_counts(warehouse.tables(), affected).withColumnRenamed("n_rows", "n_left")
+    return _with_deleted_counts(sizes_before, left)

@@ -13,7 +13,7 @@ from marketloom.frames import literal_frame, union_all
 from marketloom.functions.exact import TOTAL
 from marketloom.model import Table
 from marketloom.operators import backup, constraints, loading, parsing, profiling, quarantine, runbook, upsert
-from marketloom.operators.ingest import ingest
+from marketloom.operators.ingest import StagingArea, ingest
 from marketloom.operators.report_suite import REPORTS, long_form
 from marketloom.operators.revenue_mart import SellerRevenueMart
 from marketloom.plans.inputs import INCREMENTS, SNAPSHOT, pending_records, read_tables, snapshot_records, working_branch
@@ -96,6 +96,13 @@ def csv_to_reports(
     return union_all([sizes, *(long_form(REPORTS[name], rows) for name, rows in result.exports.items())])
 
 
+def ingest_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type all nine layouts of the complete export into staging tables; count what fits and what does not."""
+    area = StagingArea(spark, output_folder(spark, output_dir))
+    area.add(snapshot_records(spark, data_dir), SNAPSHOT)
+    return area.summary().drop("drop_no")
+
+
 def _ingest(records: DataFrame, table: Table, output_dir: str | None) -> DataFrame:
     return ingest(records, table, f"{output_folder(records.sparkSession, output_dir)}/{table.name}").rows
 

@@ -18,11 +18,25 @@ TABLE_ROW_COUNTS = union_all(
 )
 
 
+def staging_summary(archive: str, groups: str) -> str:
+    """How many of an archive's records are staged, and how many have each fault."""
+    return union_all(
+        f"""SELECT {groups}, count(*) FILTER (fault IS NULL) AS n_staged,
+            count(*) FILTER (fault = 'malformed') AS n_malformed,
+            count(*) FILTER (fault = 'invalid_value') AS n_invalid,
+            count(*) FILTER (fault = 'null_required') AS n_null_required
+        FROM {parsed(archive, table)} GROUP BY ALL"""
+        for table in model.TABLES
+    )
+
+
 def _typed_rows(archive: str, table: Table) -> str:
     return f"""SELECT {", ".join(table.csv_columns)} FROM {parsed(archive, table)}
     WHERE fault IS NULL OR fault = 'null_required'"""
 
 
+INGEST_CSV = staging_summary("csv_snapshot", "table_name")
+
 INGEST_REVIEWS_CSV = _typed_rows("csv_snapshot", model.REVIEWS)
 
 INGEST_ITEMS_CSV = _typed_rows("csv_increments", model.ITEMS)

@@ -2,6 +2,7 @@
 
 from marketloom import model
 from marketloom.plans.integrity_sql import completed_dictionary
+from marketloom.plans.loading_sql import staging_summary
 from marketloom.plans.reports_sql import PAYMENT_TYPES_SHARE
 from marketloom.plans.sql_fragments import (
     CATEGORISED_ITEMS,
@@ -10,17 +11,9 @@ from marketloom.plans.sql_fragments import (
     TIMED_ORDERS,
     mean_days,
     pending,
-    union_all,
 )
 
-STREAM_INGEST_CSV = union_all(
-    f"""SELECT drop_no, table_name, count(*) FILTER (fault IS NULL) AS n_staged,
-        count(*) FILTER (fault = 'malformed') AS n_malformed,
-        count(*) FILTER (fault = 'invalid_value') AS n_invalid,
-        count(*) FILTER (fault = 'null_required') AS n_null_required
-    FROM {pending(table, "true")} GROUP BY ALL"""
-    for table in model.TABLES
-)
+STREAM_INGEST_CSV = staging_summary("csv_increments", "drop_no, table_name")
 
 STREAM_ORDER_STATUS = f"""
 WITH latest AS {LATEST_ORDERS}

@@ -2,79 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
-from marketloom.model import Table
 from marketloom.operators import parsing
 from marketloom.operators.categories import CATEGORY, missing_entries
-from marketloom.operators.ingest import ACCEPTED_PART, REJECTED_PART, write_sorted_out
+from marketloom.operators.ingest import StagingArea
 from marketloom.scaling.joins import matching_rows
-from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.warehouse import Warehouse
 from marketloom.streaming.job import StreamJob, for_each_batch
 from marketloom.streaming.totals import StoredTotals
 
 
-class StagingArea:
-    """One typed table per CSV layout under ``root``, and a quarantine for the records that do not fit."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
-        self._root = root
-        self._files = FileSystem(spark, root)
-        self.quarantine = StoredTable(spark, f"{root}/quarantine", parsing.REJECTED_SCHEMA)
-        self.tables = {
-            table: StoredTable(
-                spark, f"{root}/{table.name}", f"record_id bigint, drop_no int, {table.schema_of(*table.csv_columns)}"
-            )
-            for table in model.TABLES
-        }
-
-    def add(self, records: DataFrame, batch: str) -> None:
-        """Stage or quarantine each record. Adding a batch again only fills in what is missing of it."""
-        records.persist()
+def ingest_csv(records: DataFrame, root: str) -> StreamJob:
+    """Put every record into a ``StagingArea`` exactly once, checked on its own; the result is its summary."""
+    area = StagingArea(records.sparkSession, root)
+
+    def stage(rows: DataFrame, batch: str) -> None:
+        # Every table reads the batch, and no filter reaches the files behind it.
         try:
-            (names,) = records.agg(F.collect_set("table_name")).first()
-            present = [table for table in model.TABLES if table.name in names]
-            run_concurrently(self._spark, lambda table: self._add_table(records, table, batch), present)
+            area.add(rows.persist(), batch)
         finally:
-            records.unpersist()
-
-    def _add_table(self, records: DataFrame, table: Table, batch: str) -> None:
-        destinations = {ACCEPTED_PART: self.tables[table], REJECTED_PART: self.quarantine}
-        part_name = f"{batch}-{table.name}"
-        with self._files.staging_folder(self._root) as folder:
-            write_sorted_out(records, table, parsing.RECORD_FAULTS, folder)
-            for part in self._files.names(folder):
-                if not destinations[part].holds(part_name):
-                    destinations[part].append_staged(f"{folder}/{part}", part_name)
-
-    def summary(self) -> DataFrame:
-        """``drop_no, table_name, n_staged, n_malformed, n_invalid, n_null_required``."""
-        staged = (
-            stored.read().selectExpr("drop_no", f"'{table.name}' AS table_name", "string(NULL) AS reason")
-            for table, stored in self.tables.items()
-        )
-        return (
-            union_all([*staged, self.quarantine.read().select("drop_no", "table_name", "reason")])
-            .groupBy("drop_no", "table_name")
-            .agg(
-                F.expr("count_if(reason IS NULL) AS n_staged"),
-                F.expr(f"count_if(reason = '{parsing.MALFORMED}') AS n_malformed"),
-                F.expr(f"count_if(reason = '{parsing.INVALID_VALUE}') AS n_invalid"),
-                F.expr(f"count_if(reason = '{parsing.NULL_REQUIRED}') AS n_null_required"),
-            )
-        )
-
+            rows.unpersist()
 
-def ingest_csv(records: DataFrame, root: str) -> StreamJob:
-    """Put every record into a ``StagingArea`` exactly once, judged on its own; the result is its summary."""
-    area = StagingArea(records.sparkSession, root)
-    return StreamJob(records.sparkSession, for_each_batch(records, root, "ingest", area.add), area.summary)
+    return StreamJob(records.sparkSession, for_each_batch(records, root, "ingest", stage), area.summary)
 
 
 def backfill_categories(records: DataFrame, warehouse: Warehouse) -> StreamJob:

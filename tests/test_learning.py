@@ -154,6 +154,21 @@ def test_held_out_answers_never_reach_the_model(spark, sample_dir, predict, tabl
     assert after == pytest.approx(before)
 
 
+def test_an_open_order_from_a_slow_seller_is_expected_to_be_slow(spark):
+    sellers = {"slow": "2024-01-21", "fast": "2024-01-03"}
+    orders = {f"{seller}{n}x": (seller, delivered) for seller, delivered in sellers.items() for n in range(40)}
+    orders |= {seller: (seller, "") for seller in sellers}
+    tables = tables_of(
+        spark,
+        {
+            model.ORDERS: [f"{order},c,,2024-01-01,,,{delivered}" for order, (_, delivered) in orders.items()],
+            model.ITEMS: [f"{order},1,p,{seller}" for order, (seller, _) in orders.items()],
+        },
+    )
+    rows = rows_of(delivery.predict_delivery_days(tables, include_open=True))
+    assert {order: days for order, _, days in rows} == pytest.approx({"slow": 20, "fast": 2}, rel=0.05)
+
+
 def test_a_forecast_follows_the_week_and_ignores_the_held_out_days(spark):
     days = pd.date_range("2024-01-01", periods=12 * 7).date
     counts = [50 if number >= 8 * 7 else 20 if day.weekday() == 0 else 5 for number, day in enumerate(days)]
