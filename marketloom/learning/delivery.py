@@ -2,8 +2,9 @@
 
 Sellers, routes and weeks have too many values for one coefficient each. Each is replaced by its
 effect: how far the mean outcome of its training orders lies from the overall mean, shrunk towards
-none if there are few. A training order's own outcome is left out of the effects that it sees. A small
-linear model then weighs the effects against what was promised and what was shipped.
+none if there are few. The training orders are dealt into folds, and each sees effects taken from the
+other folds only, so that no order learns from its own outcome. A small linear model then weighs the
+effects against what was promised and what was shipped.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from marketloom.sources.tables import Tables
 
 # An effect counts as if this many average orders had been seen besides its own.
 PRIOR_ORDERS = 10
+N_FOLDS = 5
 PENALTY = 1e-3
 
 _FACTORS = {
@@ -77,6 +79,7 @@ def _shipments(tables: Tables, orders: DataFrame, outcome: Column, label: Column
             outcome.alias("outcome"),
         )
         .withColumn("label", F.when(~F.col("is_held_out"), label))
+        .withColumn("fold", F.expr(f"if(is_held_out, {N_FOLDS}, int(pmod(xxhash64(order_id), {N_FOLDS})))"))
         .join(customer_states(tables), "customer_id", "left")
         .join(parcels, "order_id", "left")
         .selectExpr("*", *(f"{level} AS {factor}" for factor, level in _FACTORS.items()))
@@ -84,21 +87,31 @@ def _shipments(tables: Tables, orders: DataFrame, outcome: Column, label: Column
     )
 
 
+def _effects(shipments: DataFrame, factor: str, overall_mean: float) -> DataFrame:
+    """The effect of each value of a factor for each ``fold``; the held-out orders are one fold more."""
+    return (
+        shipments.where("NOT is_held_out")
+        .groupBy(factor, F.col("fold").alias("source"))
+        .agg(F.sum(F.col("label") - overall_mean).alias("excess"), F.count("*").alias("n_seen"))
+        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {N_FOLDS}), source))"))
+        .groupBy(factor, "fold")
+        .agg(F.expr(f"sum(excess) / (sum(n_seen) + {PRIOR_ORDERS}) AS {factor}_effect"))
+    )
+
+
 def _examples(tables: Tables, orders: DataFrame, outcome: Column, label: Column) -> _Examples:
     labels = Observation()
     statistics = (F.expr(f"coalesce({name}(label), 0) AS {name}") for name in ("min", "avg", "max"))
     shipments = scratch_table(_shipments(tables, orders, outcome, label).observe(labels, *statistics))
-    shipments = shipments.withColumn("excess", F.col("label") - labels.get["avg"])
-
-    def level_totals(factor: str) -> DataFrame:
-        totals = F.expr(f"sum(excess) AS {factor}_excess"), F.expr(f"count(*) AS {factor}_count")
-        return scratch_table(shipments.where("NOT is_held_out").groupBy(factor).agg(*totals))
+    seen = labels.get
+    effects = run_concurrently(
+        tables.spark, lambda factor: scratch_table(_effects(shipments, factor, seen["avg"])), _FACTORS
+    )
 
     enriched, features = shipments, list(_ORDER_FEATURES)
-    for factor, totals in run_concurrently(tables.spark, level_totals, _FACTORS).items():
-        enriched = enriched.join(totals, factor, "left")
-        others = f"{factor}_count - int(NOT is_held_out)"
-        effect = f"coalesce(({factor}_excess - coalesce(excess, 0)) / ({others} + {PRIOR_ORDERS}), 0)"
+    for factor in _FACTORS:
+        enriched = enriched.join(effects[factor], [factor, "fold"], "left")
+        effect = f"coalesce({factor}_effect, 0)"
         features.append(f"avg({effect})")
         if factor in ("seller", "route"):
             # An order is only as fast as its slowest parcel.
@@ -106,7 +119,7 @@ def _examples(tables: Tables, orders: DataFrame, outcome: Column, label: Column)
     rows = enriched.groupBy("order_id", "is_held_out", "outcome", "label").agg(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
     )
-    return _Examples(checkpoint(rows), labels.get["min"], labels.get["max"])
+    return _Examples(checkpoint(rows), seen["min"], seen["max"])
 
 
 def _orders(tables: Tables, has_outcome: str, include_open: bool) -> DataFrame:
