@@ -36,9 +36,7 @@ class StoredTable:
     ``base`` holds rows that the table starts out with. They are read where they are, never copied.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, base: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, base: DataFrame | None = None):
         self._spark = spark
         self._files = FileSystem(spark, path)
         self._schema = schema

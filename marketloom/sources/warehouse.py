@@ -44,14 +44,13 @@ def _constraints(table: Table) -> dict[str, str]:
 
 
 class Warehouse:
-    """Reads and writes the nine tables under ``root``. Get one from ``create`` or ``branch``.
+    """Reads and writes the nine tables under ``root``. Start one with ``create`` or ``branch``.
 
     All state is in the folder, so any session that knows ``root`` can carry on where another stopped.
+    Without a ``namespace`` the catalog is left out of it.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, namespace: str | None = None, base: Tables | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None, base: Tables | None = None):
         self.spark = spark
         self.namespace = namespace
         self._files = FileSystem(spark, root)
