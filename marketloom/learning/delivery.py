@@ -69,6 +69,8 @@ def _shipments(tables: Tables, orders: DataFrame, outcome: Column, label: Column
         .agg(F.count("*").alias("n_items"), F.max("freight_value").cast("double").alias("freight"))
         .join(seller_states(tables), "seller_id", "left")
     )
+    # An empty parcel stands in for an outer join, which Spark could not split for an order with many sellers.
+    itemless = orders.select("order_id").join(tables.items.select("order_id").distinct(), "order_id", "left_anti")
     return (
         orders.select(
             "order_id",
@@ -81,7 +83,7 @@ def _shipments(tables: Tables, orders: DataFrame, outcome: Column, label: Column
         .withColumn("label", F.when(~F.col("is_held_out"), label))
         .withColumn("fold", F.expr(f"if(is_held_out, {N_FOLDS}, int(pmod(xxhash64(order_id), {N_FOLDS})))"))
         .join(customer_states(tables), "customer_id", "left")
-        .join(parcels, "order_id", "left")
+        .join(parcels.unionByName(itemless, allowMissingColumns=True), "order_id")
         .selectExpr("*", *(f"{level} AS {factor}" for factor, level in _FACTORS.items()))
         .drop("customer_id", "seller_id", PURCHASE)
     )

@@ -108,6 +108,7 @@ class ForeignKey:
         return self.parent.key[0]
 
 
+# The columns of each table, in the order of its CSV export.
 CUSTOMERS = Table(
     "customers",
     (

@@ -16,7 +16,9 @@ from marketloom.scaling.joins import salted_join
 from marketloom.sources.scratch import scratch_table
 from marketloom.sources.tables import Tables
 
+# Only baskets up to this size are expanded as they are, so a member yields a bounded number of pairs.
 MAX_SMALL_BASKET = 32
+# What remains of a larger basket is joined in tiles of about this many products.
 TILE_PRODUCTS = 512
 
 _MEMBER = ["order_id", "product_id"]
@@ -160,12 +162,12 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     small = baskets.sized_members().where("size IS NULL")
     through_small = (
         _basket_mates(small, small.withColumnRenamed("product_id", "partner_id"))
-        .where("product_id <> partner_id")
+        .where("product_id < partner_id")
         .distinct()
         .join(classes, "product_id", "left")
         .join(classes.selectExpr("product_id AS partner_id", "class_id AS partner_class"), "partner_id", "left")
         .join(in_anchor, in_anchor.columns, "left_anti")
         .join(classes_met, ["class_id", "partner_class"], "left_anti")
-        .selectExpr("product_id", "1L AS n")
+        .selectExpr("explode(array(product_id, partner_id))", "1L AS n")
     )
     return through_large.union(through_small).groupBy("product_id").agg(F.sum("n").alias("n_neighbours"))

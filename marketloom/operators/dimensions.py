@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.times import PURCHASE, day_of
 from marketloom.sources.tables import Tables
 
+# The label of products whose category has no English name.
 UNKNOWN_CATEGORY = "(unknown)"
 
 

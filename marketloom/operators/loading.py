@@ -99,12 +99,12 @@ class _Staging:
 
     def _take_stock(self, tables: Sequence[Table]) -> None:
         reader = self._spark.read.schema(self._BOOKKEEPING).option("recursiveFileLookup", True)
-        tallies = (
-            reader.parquet(*(f"{self._folder}/{table.name}" for table in tables))
-            .groupBy("drop_no", "table_name", "fault")
-            .agg(F.count("*"), F.expr("min(place).text"))
-        )
-        for drop_no, table_name, fault, n_records, example in tallies.collect():
+        staged = reader.parquet(*(f"{self._folder}/{table.name}" for table in tables))
+        # Picking an example takes a sort, which the sound rows are spared.
+        group = ("drop_no", "table_name", "fault")
+        faulty = staged.where("fault IS NOT NULL").groupBy(*group).agg(F.count("*"), F.min("place")["text"])
+        sound = staged.where("fault IS NULL").groupBy(*group).agg(F.count("*"), F.lit(None))
+        for drop_no, table_name, fault, n_records, example in faulty.union(sound).collect():
             self._n_rows[drop_no, table_name] += n_records
             if fault:
                 self._faults[drop_no, table_name].append(Violation(fault, n_records, example))

@@ -78,7 +78,8 @@ class _Screening:
     def _orphans(self, children: Sequence[Table]) -> DataFrame:
         uses = union_all(incoming_mentions(self._sound(child), parent_keys(child), *_ARRIVAL) for child in children)
         tables = [table for table in model.TABLES if any(table in parent_keys(child) for child in children)]
-        parents = self._with_stored_keys(self._new_keys(tables), tables, uses).selectExpr(
+        first_drops = self._new_keys(tables).groupBy(*KEY).agg(F.min("drop_no").alias("drop_no"))
+        parents = self._with_stored_keys(first_drops, tables, uses).selectExpr(
             "owner AS parent_table", "key_text AS parent_key", "drop_no AS since_drop"
         )
         exists = F.expr("owner = parent_table AND key_text = parent_key AND (since_drop > drop_no) IS NOT TRUE")

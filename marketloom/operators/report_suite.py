@@ -54,6 +54,7 @@ REPORTS = {
     )
 }
 
+# The reports that go out as CSV files unless others are asked for.
 EXPORTED_REPORTS = ("top_categories_revenue", "payment_types_share", "delivery_speed_by_state")
 
 

@@ -25,7 +25,9 @@ from marketloom.operators.dimensions import customer_states, orders_with_state,
 from marketloom.scaling.joins import salted_join
 from marketloom.sources.tables import Tables
 
+# The prices at which one band ends and the next begins.
 PRICE_EDGES = (50, 100, 200, 500)
+# The statuses of orders that have left the seller.
 DISPATCHED_STATUSES = ("delivered", "shipped")
 
 

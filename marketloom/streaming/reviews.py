@@ -42,7 +42,9 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days:
     answers = StoredTable(
         spark, f"{root}/answers", "order_id string, id bigint, review_score int, answered_at timestamp_ntz"
     )
-    matches = StoredTable(spark, f"{root}/{name}", "order_id string, id bigint, review_score int")
+    matches = StoredTable(
+        spark, f"{root}/{name}", "order_id string, id bigint, delivered_at timestamp_ntz, review_score int"
+    )
     delivered = orders.selectExpr("order_id", f"{DELIVERY} AS delivered_at")
     answered = reviews.selectExpr("order_id", "id", "review_score", "review_answer_timestamp AS answered_at")
     in_time = F.expr(f"answered_at BETWEEN delivered_at AND delivered_at + INTERVAL {within_days:d} DAYS")
@@ -57,11 +59,13 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days:
         for_new_deliveries = deliveries.read_batches([batch]).join(answers.read(), "order_id")
         for_earlier_deliveries = earlier_deliveries.join(answers.read_batches([batch]), "order_id")
         found = for_new_deliveries.unionByName(for_earlier_deliveries).where(in_time)
-        matches.append(found.select("order_id", "id", "review_score"), batch)
+        matches.append(found.drop("answered_at"), batch)
 
     def read() -> DataFrame:
-        joined = deliveries.read().join(matches.read(), "order_id", "left")
-        return joined.select("order_id", "id", "delivered_at", "review_score")
+        # Not an outer join: Spark could not split that where one order has most of the matches.
+        matched = matches.read()
+        unmatched = deliveries.read().join(matched.select("order_id").distinct(), "order_id", "left_anti")
+        return matched.unionByName(unmatched, allowMissingColumns=True)
 
     both = delivered.unionByName(answered, allowMissingColumns=True).where("order_id IS NOT NULL")
     return StreamJob(spark, for_each_batch(both, root, name, match), read)
