@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import model
 from marketloom.operators import categories, deletes, delivery_checks, loading, profiling, quarantine, report_suite
+from marketloom.operators.constraints import IntegrityError
 from marketloom.operators.runbook import csv_to_reports
 from marketloom.plans import analytics, integrity, networks, predictions, reports, streams
 from marketloom.plans import loading as loading_jobs
@@ -195,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (CommandError, FileNotFoundError, NotADirectoryError) as error:
+    except (CommandError, IntegrityError, FileNotFoundError, NotADirectoryError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

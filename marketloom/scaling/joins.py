@@ -29,12 +29,12 @@ class HotKeys:
     salts_by_hash: dict[int, int]
 
     @classmethod
-    def find(cls, facts: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> HotKeys:
+    def find(cls, facts: DataFrame, key: str) -> HotKeys:
         """Scan the key column once with a fixed-size sketch. A miss costs time, never rows."""
         fair_share = f"(n_rows / {shuffle_partitions(facts.sparkSession)})"
         hot = (
             frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS)
-            .where(f"count >= greatest({min_rows}, {fair_share})")
+            .where(f"count >= greatest({MIN_HOT_ROWS}, {fair_share})")
             .selectExpr("item", f"ceil({SALTS_PER_SHARE} * count / {fair_share})")
         )
         return cls(key, dict(hot.collect()))

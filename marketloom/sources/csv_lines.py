@@ -74,7 +74,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     single = numbered.join(continued, "record_id", "left_anti").selectExpr(
         "record_id", "table_name", "file_name", "record_no", "text AS record_text"
     )
-    joined = (
+    joined = scratch_table(
         numbered.join(continued, "record_id")
         .groupBy("first_id", "table_name", "file_name")
         .agg(

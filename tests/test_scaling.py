@@ -10,16 +10,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom.frames import literal_frame
+from marketloom.plans import analytics, analytics_sql, networks, networks_sql, reports, reports_sql
+from marketloom.scaling import joins
 from marketloom.scaling.components import connected_components
-from marketloom.scaling.joins import HotKeys
 from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.scaling.ranking import number_rows, running_total
 from marketloom.session import temporary_settings
-from tests.compare import assert_same_rows, rows_of
+from tests import by_hand, odd_data
+from tests.compare import assert_same_rows, rows_of, sql_rows
 
 
 @pytest.fixture(autouse=True)
-def as_on_large_data(spark):
+def as_on_large_data(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 3)
     with temporary_settings(
         spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
@@ -77,8 +80,27 @@ def test_components_span_long_chains_and_large_stars(spark):
 def test_a_salted_join_gives_the_same_rows_and_spreads_hot_keys(spark, how):
     facts = spark.range(0, 9_000, 1, 4).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
     lookup = spark.range(0, 9_000, 2).selectExpr("id AS key", "id * 2 AS doubled")
-    hot = HotKeys.find(facts, "key", min_rows=100)
+    hot = joins.HotKeys.find(facts, "key")
     joined = hot.join(facts, lookup, how)
     assert len(hot.salts_by_hash) == 2
     assert_same_rows(rows_of(joined), rows_of(facts.join(lookup, "key", how)))
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2_500
+
+
+@pytest.mark.parametrize(
+    ("job", "plain_version"),
+    [
+        (reports.review_score_by_category, reports_sql.REVIEW_SCORE_BY_CATEGORY),
+        (analytics.seller_scorecard, analytics_sql.SELLER_SCORECARD),
+        (networks.product_pagerank, networks_sql.PRODUCT_PAGERANK),
+        (networks.propagate_categories, by_hand.propagated_categories),
+        (networks.link_customer_identities, by_hand.linked_customers),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_salting_changes_no_result(spark, odd_dir, monkeypatch, job, plain_version):
+    # With this many partitions, a few rows already make a key hot.
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda spark: 100)
+    data = odd_data.read_folder(odd_dir)
+    expected = plain_version(data) if callable(plain_version) else sql_rows(odd_dir, plain_version)
+    assert_same_rows(rows_of(job(spark, odd_dir)), expected)
