@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from marketloom import Tables, Warehouse, model
+from marketloom.frames import run_concurrently
 from marketloom.model import Table
 from marketloom.operators import key_mentions, quarantine
 from marketloom.operators.loading import load
@@ -57,8 +58,9 @@ def statuses_of(outcomes) -> list[str]:
 
 
 def assert_same_tables(tables: Tables, database: by_hand.Database) -> None:
-    for table in model.TABLES:
-        assert_same_rows(rows_of(tables[table]), database.tuples(table))
+    stored = run_concurrently(tables.spark, lambda table: rows_of(tables[table]), model.TABLES)
+    for table, rows in stored.items():
+        assert_same_rows(rows, database.tuples(table))
 
 
 def test_a_folder_loads_once_and_again_only_as_a_full_refresh(spark, tmp_path):
