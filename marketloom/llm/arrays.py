@@ -69,6 +69,18 @@ def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, se
     return part_sums(terms, offsets_of(sizes))
 
 
+def min_hashes(hashes: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+    """The least hash of each non-empty part, under each of ``count`` permutations: one row per permutation."""
+    minima, permuted = np.empty((count, len(starts)), np.uint64), np.empty_like(hashes)
+    for row, factor in zip(minima, odd_constants(count, seed=3), strict=True):
+        np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts, out=row)
+    return minima
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 class HashIndex:
     """An open-addressing table from distinct 64-bit hashes to their positions, probed an array at a time."""
 

@@ -48,6 +48,11 @@ def lookup_table(rows: DataFrame, entries: str = "1") -> DataFrame:
     return F.broadcast(table) if n_entries <= MAX_BROADCAST_ROWS else table
 
 
+def shuffled_table(rows: DataFrame) -> DataFrame:
+    """Store rows for a join that is never a broadcast, because there are several of them per document."""
+    return scratch_table(rows).hint("merge")
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose doc_id is not one of ``unwanted``; null matches null."""
     ids = lookup_table(unwanted.select(id_of(unwanted).alias("id")))
@@ -67,3 +72,10 @@ class _WithCode:
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     """Send an object of bounded size to every Python worker, which keeps it from task to task."""
     return spark.sparkContext.broadcast(_WithCode(model))
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows to fit a classifier on, chosen by the hash of ``key``."""
+    draw = F.pmod(F.xxhash64(key), F.lit(2**40))
+    share = 2 * max_rows / max(1, rows.count())
+    return rows.where(draw < share * 2**40).orderBy(draw, *rows.columns).limit(max_rows)

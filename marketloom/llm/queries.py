@@ -4,32 +4,55 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.frames import literal_frame
+from marketloom.llm.decontamination import contamination_report, find_leaks
 from marketloom.llm.exact_dedup import duplicate_groups
+from marketloom.llm.html_extraction import extract_main_text, fit_block_labeller
+from marketloom.llm.lm_scoring import fit_language_model
 from marketloom.llm.mixing import cycling_weights, plan_mix
+from marketloom.llm.near_dedup import near_duplicate_groups
 from marketloom.llm.sentence_dedup import remove_repeated_sentences
 from marketloom.llm.suffix_dedup import remove_repeated_bytes
 from marketloom.llm.token_counts import count_tokens
+from marketloom.llm.toxicity import ToxicityModel, fit_toxicity
 from marketloom.scaling.joins import null_safe_join
 from marketloom.sources.tables import parquet_path
 
 SOURCE_WEIGHTS = cycling_weights(5, 2, 1)
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+# Of how many folds each model leaves which one out of its training.
+TOXICITY_FOLD, LANGUAGE_MODEL_FOLD = (5, 0), (7, 2)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(parquet_path(data_dir, name))
 
 
+def _held_out(n_folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the folder's labels teach, without those of the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_FOLD))
+    return fit_toxicity(read_table(spark, data_dir), labels)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the same text that stays."""
     return duplicate_groups(read_table(spark, data_dir))
 
 
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark, and which one most."""
+    docs = read_table(spark, data_dir)
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
 def sentence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of sentences that occur earlier in the corpus."""
     return remove_repeated_sentences(read_table(spark, data_dir)).selectExpr(
@@ -44,6 +67,17 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was kept from the model."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir))
+    return scores.select("doc_id", _held_out(*TOXICITY_FOLD), "score", F.expr("CAST(score >= 0.5 AS int) AS predicted"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near duplicates and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from every document, beside its source's target."""
     mix = plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS)
@@ -54,7 +88,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of every document, and whether they overflow a context. The folder defaults to TOKENIZER_DIR."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
     return count_tokens(read_table(spark, data_dir), path).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a model of all documents outside the held-out fold."""
+    docs, held_out = read_table(spark, data_dir), _held_out(*LANGUAGE_MODEL_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
