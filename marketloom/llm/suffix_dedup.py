@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marketloom.frames import union_all
 from marketloom.llm.arrays import expand, mix, offsets_of, run_starts, runs, whole_groups
-from marketloom.llm.corpus import lookup_table
+from marketloom.llm.corpus import lookup_table, shuffled_table
 from marketloom.llm.ranges import addressed_texts, cut_ranges, merge_ranges
 from marketloom.llm.suffix_array import refine_buckets
 from marketloom.llm.texts import Texts, chunks
@@ -139,9 +139,9 @@ def _shared_regions(anchors: DataFrame) -> DataFrame:
         .where("count > 1")
         .selectExpr("anchor", "home.id AS home_id", "home.piece AS home_piece")
     )
-    shared = anchors.join(lookup_table(homes), "anchor")
+    shared = anchors.join(shuffled_table(homes), "anchor")
     _release_shuffles(anchors.sparkSession)
-    return lookup_table(merge_ranges(shared, ["id", "piece", "home_id", "home_piece"]))
+    return shuffled_table(merge_ranges(shared, ["id", "piece", "home_id", "home_piece"]))
 
 
 def _blocks(pieces: DataFrame, regions: DataFrame, window: int, block_bytes: int) -> DataFrame:
