@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import sequence_hashes
-from marketloom.llm.corpus import lookup_table
+from marketloom.llm.corpus import shuffled_table
 from marketloom.llm.ranges import addressed_texts, cut_ranges
 from marketloom.llm.texts import Texts, Words, chunks
 
@@ -105,5 +105,6 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     spans = texts.mapInArrow(partial(_hash_spans, rule=rule), "id long, start long, end long, high long, low long")
     place = F.struct("id", "start")
     firsts = spans.groupBy(*SPAN_HASH).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    later = spans.join(lookup_table(firsts.where("count > 1").drop("count")), SPAN_HASH).where(place > F.col("first"))
+    repeated = shuffled_table(firsts.where("count > 1").drop("count"))
+    later = spans.join(repeated, SPAN_HASH).where(place > F.col("first"))
     return cut_ranges(texts, later).withColumn("text", F.col("kept").cast("string")).drop("kept")
