@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +20,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load compiles more than the 100 classes that Spark keeps by default, and the next drop needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stream's state, such as a row for every review, belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line behind every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -43,19 +47,3 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
-
-
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in reversed(previous.items()):
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_STAGING = "_staging-"
+
 
 class FileSystem:
     """The file system that holds ``root``. Only names pass through here, never file contents."""
@@ -43,6 +45,20 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._client.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def folders(self, parent: str) -> list[str]:
+        """The paths of the folders in ``parent``, hidden ones included; none if it is missing."""
+        path = self._path(parent)
+        statuses = self._client.listStatus(path) if self._client.exists(path) else []
+        return sorted(f"{parent}/{status.getPath().getName()}" for status in statuses if status.isDirectory())
+
+    def staging_folders(self, parent: str) -> list[str]:
+        """The staging folders in ``parent``: of a write that is going on, or of one whose application died."""
+        return [folder for folder in self.folders(parent) if folder.startswith(f"{parent}/{_STAGING}")]
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._client.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._client.mkdirs(self._path(folder))
 
@@ -67,7 +83,7 @@ class FileSystem:
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new hidden folder in ``parent``. Whatever is still in it afterwards is removed with it."""
-        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        folder = f"{parent}/{_STAGING}{uuid.uuid4().hex}"
         try:
             yield folder
         finally:

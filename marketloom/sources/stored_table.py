@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,7 +42,8 @@ class StoredTable:
         self._files = FileSystem(spark, path)
         self._schema = schema
         self._base = base
-        self._own_versions: list[Callable[[], None]] = []
+        self._own_folders: dict[str, Callable[[], None]] = {}
+        self._creating = threading.Lock()
         self.path = path
 
     def _versions(self) -> list[int]:
@@ -56,9 +58,19 @@ class StoredTable:
     def location(self) -> str:
         """The folder of the current version, which is made if the table is new."""
         folder = self._folder(self._version())
-        self._files.make_folder(folder)
+        with self._creating:
+            if not self._files.exists(folder):
+                self._publish_empty(folder)
         return folder
 
+    def _publish(self, staged: str, folder: str) -> None:
+        self._own_folders[folder] = self._files.publish(staged, folder)
+
+    def _publish_empty(self, folder: str) -> None:
+        with self._files.staging_folder(self.path) as empty:
+            self._files.make_folder(empty)
+            self._publish(empty, folder)
+
     def superseded_folders(self) -> list[str]:
         """The folders of all versions before the current one."""
         return [self._folder(version) for version in self._versions()[:-1]]
@@ -108,24 +120,32 @@ class StoredTable:
 
     def append_staged(self, staged: str, batch: str) -> None:
         """Move a folder of finished Parquet files into the table."""
-        self._files.rename(staged, f"{self.location()}/{require_batch_name(batch)}")
+        self._publish(staged, f"{self.location()}/{require_batch_name(batch)}")
 
     def replace_staged(self, staged: str, batch: str = REWRITE) -> None:
         """Make a folder of finished Parquet files the whole table."""
         with self._files.staging_folder(self.path) as version:
             self._files.make_folder(version)
             self._files.rename(staged, f"{version}/{require_batch_name(batch)}")
-            self._own_versions.append(self._files.publish(version, self._folder(self._version() + 1)))
+            self._publish(version, self._folder(self._version() + 1))
+
+    def _discard_own(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            if remove := self._own_folders.pop(folder, None):
+                remove()
 
     def discard_own_versions(self, keep: int = VERSIONS_KEPT) -> None:
-        """Remove all but the latest versions that this very object has published. Others are never touched."""
-        while len(self._own_versions) > max(keep, 1):
-            remove = self._own_versions.pop(0)
-            remove()
+        """Remove what this very object has published of all but the latest versions. Others are never touched."""
+        self._discard_own(map(self._folder, self._versions()[: -max(keep, 1)]))
+
+    def discard_own_batches(self, batches: Sequence[str]) -> None:
+        """Remove those of the batches that this very object has appended. Others are never touched."""
+        folder = self._folder(self._version())
+        self._discard_own(f"{folder}/{batch}" for batch in batches)
 
     def truncate(self) -> None:
         """Start a version without rows."""
-        self._files.make_folder(self._folder(self._version() + 1))
+        self._publish_empty(self._folder(self._version() + 1))
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -10,24 +10,25 @@ from marketloom.operators import parsing
 from marketloom.operators.categories import CATEGORY, missing_entries
 from marketloom.operators.ingest import StagingArea
 from marketloom.scaling.joins import matching_rows
-from marketloom.sources.stored_table import StoredTable
+from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.warehouse import Warehouse
-from marketloom.streaming.job import StreamJob, for_each_batch
+from marketloom.streaming.history import History
+from marketloom.streaming.job import StreamJob, batch_number, for_each_batch
 from marketloom.streaming.totals import StoredTotals
 
 
 def ingest_csv(records: DataFrame, root: str) -> StreamJob:
     """Put every record into a ``StagingArea`` exactly once, checked on its own; the result is its summary."""
-    area = StagingArea(records.sparkSession, root)
+    spark = records.sparkSession
+    area, files = StagingArea(spark, root), FileSystem(spark, root)
 
     def stage(rows: DataFrame, batch: str) -> None:
-        # Every table reads the batch, and no filter reaches the files behind it.
-        try:
-            area.add(rows.persist(), batch)
-        finally:
-            rows.unpersist()
+        # No filter reaches the files behind a batch. Landed by table, each record is read by its own table only.
+        with files.staging_folder(root) as landed:
+            rows.write.partitionBy("table_name").parquet(f"{landed}/records")
+            area.add(spark.read.schema(rows.schema).parquet(f"{landed}/records"), batch)
 
-    return StreamJob(records.sparkSession, for_each_batch(records, root, "ingest", stage), area.summary)
+    return StreamJob(for_each_batch(records, root, "ingest", stage), area.summary)
 
 
 def backfill_categories(records: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -40,30 +41,32 @@ def backfill_categories(records: DataFrame, warehouse: Warehouse) -> StreamJob:
     def insert(products: DataFrame, batch: str) -> None:
         warehouse.append({model.DICTIONARY: missing_entries(products, dictionary())}, batch)
 
-    return StreamJob(warehouse.spark, for_each_batch(categories, warehouse.root, "new_categories", insert), dictionary)
+    return StreamJob(for_each_batch(categories, warehouse.root, "new_categories", insert), dictionary)
 
 
 def order_status(records: DataFrame, orders: DataFrame, root: str) -> StreamJob:
-    """``order_status, cnt``, starting from the stored ``orders``, which must not change meanwhile.
+    """``order_status, cnt``, starting from the stored ``orders`` as they are at the first start.
 
     An order's status is that of its sound record with the greatest id, whenever that arrives. Each
     batch's latest status per order is stored, and moves one count only if it beats all earlier ones.
     """
     spark, name = records.sparkSession, "status_counts"
-    statuses = StoredTable(spark, f"{root}/order_statuses", "order_id string, record_id bigint, order_status string")
+    schema = "order_id string, record_id bigint, order_status string"
+    statuses = History(spark, f"{root}/order_statuses", schema, slot="hash(order_id)")
     counts = StoredTotals(spark, f"{root}/{name}", "order_status string", "cnt bigint")
-    stored = orders.selectExpr("order_id", "bigint(NULL) AS record_id", "order_status")
     if not counts.is_started():
-        counts.add(orders.selectExpr("order_status", "1L AS cnt"), "stored")
+        stored = orders.selectExpr("order_id", "bigint(NULL) AS record_id", "order_status")
+        statuses.add(stored.repartitionByRange(F.hash("order_id")), 0)
+        counts.add(statuses.batch(0).selectExpr("order_status", "1L AS cnt"), "stored")
 
     def latest(versions: DataFrame, alias: str) -> DataFrame:
         return versions.groupBy("order_id").agg(F.expr(f"max(struct(record_id, order_status)) AS {alias}"))
 
     def move_counts(rows: DataFrame, batch: str) -> None:
-        earlier = stored.unionByName(statuses.read(without=batch))
-        statuses.append(latest(rows, "new").select("order_id", "new.*"), batch)
-        arrived = statuses.read_batches([batch])
-        history = matching_rows(earlier, arrived, ["order_id"])
+        number = batch_number(batch) + 1
+        statuses.add(latest(rows, "new").select("order_id", "new.*"), number)
+        arrived = statuses.batch(number)
+        history = matching_rows(statuses.look_up(arrived.select("slot"), before=number), arrived, ["order_id"])
         moves = (
             arrived.join(latest(history, "old"), "order_id", "left")
             .where("(old.record_id >= record_id) IS NOT TRUE")
@@ -72,4 +75,4 @@ def order_status(records: DataFrame, orders: DataFrame, root: str) -> StreamJob:
         counts.add(moves, batch)
 
     versions = parsing.sound_rows(records, model.ORDERS).select("order_id", "record_id", "order_status")
-    return StreamJob(spark, for_each_batch(versions, root, name, move_counts), lambda: counts.read().where("cnt > 0"))
+    return StreamJob(for_each_batch(versions, root, name, move_counts), lambda: counts.read().where("cnt > 0"))

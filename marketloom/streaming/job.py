@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.session import temporary_settings
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -18,16 +16,12 @@ class StreamJob:
     A job's offsets lie in the same folder as its tables. Building it again on that folder resumes it.
     """
 
-    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    settings: dict[str, str] = field(default_factory=dict)
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-        # A query copies the session's settings when it starts, so the caller's can be put back at once.
-        with temporary_settings(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start()
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Work through all input that has arrived, batch by batch, then stop and return the result."""
@@ -45,3 +39,8 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that calls ``handle`` with each batch and a name that stays the same if it is replayed."""
     return resumable(stream, root, name).foreachBatch(lambda rows, number: handle(rows, f"{name}-{number:09d}"))
+
+
+def batch_number(batch: str) -> int:
+    """The number, from 0, in a name that ``for_each_batch`` has given."""
+    return int(batch.rpartition("-")[2])

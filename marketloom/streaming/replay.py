@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketloom.sources.filesystem import FileSystem
 
 N_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
 
 def _cut_into_files(rows: DataFrame, root: str, name: str) -> str:
@@ -23,14 +24,16 @@ def _cut_into_files(rows: DataFrame, root: str, name: str) -> str:
 
 
 def replay(spark: SparkSession, path: str, schema: str, root: str) -> DataFrame:
-    """The columns ``schema`` of the table at ``path``, as a stream of a few batches.
+    """The columns ``schema`` of the table at ``path``, as a stream of a few batches, or more if it is large.
 
-    A batch is made of whole files. A table with enough files is streamed where it lies, and any other
-    from a copy in the job's folder ``root``.
+    A batch is made of whole files, up to ``MAX_BATCH_BYTES``. A table with enough files is streamed where
+    it lies, and any other from a copy in the job's folder ``root``.
     """
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < N_BATCHES:
         path = _cut_into_files(rows, root, posixpath.basename(path))
         rows = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / N_BATCHES)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if FileSystem(spark, path).size(path) > MAX_BATCH_BYTES:
+        return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(path)
+    return reader.option("maxFilesPerTrigger", math.ceil(len(rows.inputFiles()) / N_BATCHES)).parquet(path)

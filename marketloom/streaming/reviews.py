@@ -7,27 +7,22 @@ from pyspark.sql import functions as F
 
 from marketloom.frames import run_concurrently
 from marketloom.functions.times import DELIVERY
-from marketloom.sources.stored_table import StoredTable
-from marketloom.streaming.job import StreamJob, for_each_batch, resumable
+from marketloom.streaming.history import History
+from marketloom.streaming.job import StreamJob, batch_number, for_each_batch, resumable
 
 REVIEW_IDENTITY = ("review_id", "order_id", "review_score", "review_answer_timestamp")
 
-# State with a row for every review belongs on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def dedupe_reviews(reviews: DataFrame, root: str) -> StreamJob:
-    """Append each distinct ``REVIEW_IDENTITY`` once to ``<root>/distinct_reviews``."""
+    """Append each distinct ``REVIEW_IDENTITY`` once to ``<root>/distinct_reviews``.
+
+    The state has a row for every review, so the session should keep state on disk, as ``build_session`` does.
+    """
     spark, name = reviews.sparkSession, "distinct_reviews"
     distinct = reviews.select(*REVIEW_IDENTITY).dropDuplicates()
     path = f"{root}/{name}"
     writer = resumable(distinct, root, name).format("parquet").option("path", path)
-    return StreamJob(spark, writer, lambda: spark.read.schema(distinct.schema).parquet(path), _STATE_ON_DISK)
+    return StreamJob(writer, lambda: spark.read.schema(distinct.schema).parquet(path))
 
 
 def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days: int = 7) -> StreamJob:
@@ -35,31 +30,34 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days:
 
     A delivery without such a review has one row with nulls. Spark's outer join of two streams would
     need a watermark, and so drop late rows. Instead both sides are stored as they arrive, and each
-    batch is joined with what the other side has sent so far.
+    batch is joined with what the other side has sent for the days within its reach.
     """
     spark, name = orders.sparkSession, "review_matches"
-    deliveries = StoredTable(spark, f"{root}/deliveries", "order_id string, delivered_at timestamp_ntz")
-    answers = StoredTable(
-        spark, f"{root}/answers", "order_id string, id bigint, review_score int, answered_at timestamp_ntz"
-    )
-    matches = StoredTable(
-        spark, f"{root}/{name}", "order_id string, id bigint, delivered_at timestamp_ntz, review_score int"
-    )
+
+    def by_day(table: str, schema: str, time: str) -> History:
+        return History(spark, f"{root}/{table}", schema, slot=f"unix_date(date({time}))")
+
+    deliveries = by_day("deliveries", "order_id string, delivered_at timestamp_ntz", "delivered_at")
+    answers = by_day("answers", "order_id string, id long, review_score int, answered_at timestamp_ntz", "answered_at")
+    matches = by_day(name, "order_id string, id long, delivered_at timestamp_ntz, review_score int", "delivered_at")
     delivered = orders.selectExpr("order_id", f"{DELIVERY} AS delivered_at")
     answered = reviews.selectExpr("order_id", "id", "review_score", "review_answer_timestamp AS answered_at")
     in_time = F.expr(f"answered_at BETWEEN delivered_at AND delivered_at + INTERVAL {within_days:d} DAYS")
 
     def match(events: DataFrame, batch: str) -> None:
-        earlier_deliveries = deliveries.read(without=batch)
+        number = batch_number(batch)
         arrivals = {
             deliveries: events.where("delivered_at IS NOT NULL").select(*delivered.columns),
             answers: events.where("answered_at IS NOT NULL").select(*answered.columns),
         }
-        run_concurrently(spark, lambda side: side.append(arrivals[side], batch), arrivals)
-        for_new_deliveries = deliveries.read_batches([batch]).join(answers.read(), "order_id")
-        for_earlier_deliveries = earlier_deliveries.join(answers.read_batches([batch]), "order_id")
+        run_concurrently(spark, lambda side: side.add(arrivals[side], number), arrivals)
+        new_deliveries, new_answers = deliveries.batch(number), answers.batch(number)
+        days_after = new_deliveries.selectExpr(f"explode(sequence(slot, slot + {within_days}))")
+        days_before = new_answers.selectExpr(f"explode(sequence(slot - {within_days}, slot))")
+        for_new_deliveries = new_deliveries.join(answers.look_up(days_after, before=number + 1), "order_id")
+        for_earlier_deliveries = deliveries.look_up(days_before, before=number).join(new_answers, "order_id")
         found = for_new_deliveries.unionByName(for_earlier_deliveries).where(in_time)
-        matches.append(found.drop("answered_at"), batch)
+        matches.add(found.drop("answered_at", "slot"), number)
 
     def read() -> DataFrame:
         # Not an outer join: Spark could not split that where one order has most of the matches.
@@ -68,4 +66,4 @@ def match_reviews(orders: DataFrame, reviews: DataFrame, root: str, within_days:
         return matched.unionByName(unmatched, allowMissingColumns=True)
 
     both = delivered.unionByName(answered, allowMissingColumns=True).where("order_id IS NOT NULL")
-    return StreamJob(spark, for_each_batch(both, root, name, match), read)
+    return StreamJob(for_each_batch(both, root, name, match), read)

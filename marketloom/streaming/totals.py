@@ -18,15 +18,11 @@ from marketloom.functions.times import DELIVERY, PURCHASE, day_of, elapsed_secon
 from marketloom.operators.dimensions import customer_states, product_categories
 from marketloom.operators.report_suite import REPORTS
 from marketloom.operators.reports import payment_type_counts, with_payment_share
-from marketloom.session import SHUFFLE_PARTITIONS_SETTING
 from marketloom.sources.csv_export import write_csv_file
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.tables import Tables
 from marketloom.streaming.job import StreamJob, for_each_batch
 
-# Every state partition writes files with every batch, and a handful of counts does not need many.
-_FEW_STATE_PARTITIONS = {SHUFFLE_PARTITIONS_SETTING: "2"}
-
 
 class StoredTotals:
     """A stored table of sums per group, to which each batch is added exactly once."""
@@ -62,7 +58,7 @@ def daily_orders(orders: DataFrame, tables: Tables, root: str) -> StreamJob:
         located = rows.join(states, "customer_id", "left")
         totals.add(located.selectExpr("day", "customer_state", "1L AS n_orders"), batch)
 
-    return StreamJob(tables.spark, for_each_batch(dated, root, name, add), totals.read)
+    return StreamJob(for_each_batch(dated, root, name, add), totals.read)
 
 
 def category_revenue(items: DataFrame, tables: Tables, root: str) -> StreamJob:
@@ -75,7 +71,7 @@ def category_revenue(items: DataFrame, tables: Tables, root: str) -> StreamJob:
         per_product = rows.groupBy("product_id").agg(F.count("*").alias("n_items"), F.sum("price").alias("revenue"))
         totals.add(per_product.join(categories, "product_id").drop("product_id"), batch)
 
-    return StreamJob(tables.spark, for_each_batch(items.select("product_id", "price"), root, name, add), totals.read)
+    return StreamJob(for_each_batch(items.select("product_id", "price"), root, name, add), totals.read)
 
 
 def delivery_speed(orders: DataFrame, tables: Tables, root: str) -> StreamJob:
@@ -109,21 +105,19 @@ def delivery_speed(orders: DataFrame, tables: Tables, root: str) -> StreamJob:
     def read() -> DataFrame:
         return totals.read().withColumn("avg_days", mean_days(F.col("seconds"), F.col("n_orders"))).drop("seconds")
 
-    return StreamJob(tables.spark, for_each_batch(deliveries, root, name, add), read)
+    return StreamJob(for_each_batch(deliveries, root, name, add), read)
 
 
 def payment_share(payments: DataFrame, root: str) -> StreamJob:
     """``payment_type, cnt, pct``, exported to ``<root>/payment_types_share.csv`` after every batch."""
     spark, name, report = payments.sparkSession, "payment_share", REPORTS["payment_types_share"]
-    counts = StoredTable(spark, f"{root}/{name}", "payment_type string, cnt bigint")
+    counts = StoredTotals(spark, f"{root}/{name}", "payment_type string", "cnt bigint")
 
     def read() -> DataFrame:
         return with_payment_share(counts.read())
 
-    def publish(all_counts: DataFrame, batch: str) -> None:
-        counts.replace(all_counts, batch)
-        counts.discard_own_versions()
+    def publish(rows: DataFrame, batch: str) -> None:
+        counts.add(payment_type_counts(rows), batch)
         write_csv_file(read(), report.order(), root, report.name)
 
-    writer = for_each_batch(payment_type_counts(payments), root, name, publish).outputMode("complete")
-    return StreamJob(spark, writer, read, _FEW_STATE_PARTITIONS)
+    return StreamJob(for_each_batch(payments, root, name, publish), read)

@@ -1,8 +1,8 @@
-"""Hand-made tables and CSV records, and planned crashes."""
+"""Hand-made tables and CSV records, passing settings and planned crashes."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -42,6 +42,22 @@ def records_of(spark: SparkSession, *drops: dict[Table, Sequence[str]]) -> DataF
     return literal_frame(spark, [(number, *place) for number, place in enumerate(places, start=1)], ARCHIVE_SCHEMA)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in reversed(previous.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class Crash(Exception):
     """Stands for the loss of the application."""
 

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from marketloom.plans import analytics, integrity, reports
-from marketloom.session import temporary_settings
+from tests.builders import temporary_settings
 
 TOP_K = [
     reports.top_categories_revenue,

@@ -15,8 +15,8 @@ from marketloom.scaling import joins
 from marketloom.scaling.components import connected_components
 from marketloom.scaling.quantiles import exact_quantiles
 from marketloom.scaling.ranking import number_rows, running_total
-from marketloom.session import temporary_settings
 from tests import by_hand, odd_data
+from tests.builders import temporary_settings
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 

@@ -7,17 +7,18 @@ from datetime import datetime
 import pytest
 
 from marketloom import model
+from marketloom.frames import run_concurrently
 from marketloom.plans import streams, streams_sql
 from marketloom.sources.csv_records import ARCHIVE_SCHEMA
 from marketloom.sources.stored_table import StoredTable
-from marketloom.streaming import deliveries, reviews, totals
-from tests.builders import crashing, records_of, tables_of
+from marketloom.streaming import deliveries, history, replay, reviews, totals
+from tests.builders import crashing, records_of, tables_of, temporary_settings
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
 # Each crash comes in the second batch, after something is stored but before Spark has noted the batch.
 CRASHES = [
     (streams.stream_ingest_csv, "append_staged", 22),
-    (streams.stream_order_status, "append_staged", 2),
+    (streams.stream_order_status, "append_staged", 3),
     (streams.stream_order_status, "replace_staged", 3),
     (streams.stream_backfill_categories, "append_staged", 2),
     (streams.stream_daily_orders, "replace_staged", 2),
@@ -103,3 +104,76 @@ def test_a_running_stream_replaces_the_export_after_each_batch(spark, tmp_path):
             assert (tmp_path / "payment_types_share.csv").read_text() == f"payment_type,cnt,pct\n{records}"
     finally:
         query.stop()
+
+
+def test_streams_that_start_at_once_never_touch_the_session(spark, odd_dir, monkeypatch):
+    before, changes = spark.conf.getAll, []
+    monkeypatch.setattr(type(spark.conf), "set", lambda _, *change: changes.append(change))
+    jobs = [streams.stream_payment_share, streams.stream_payment_share, streams.stream_dedupe_reviews]
+    run_concurrently(spark, lambda number: jobs[number](spark, odd_dir).count(), range(len(jobs)))
+    assert not changes and spark.conf.getAll == before
+
+
+def test_a_large_table_is_replayed_in_batches_of_bounded_size(spark, tmp_path, monkeypatch):
+    spark.range(0, 6_000, 1, 6).write.parquet(path := str(tmp_path / "numbers"))
+    monkeypatch.setattr(replay, "MAX_BATCH_BYTES", max(part.stat().st_size for part in tmp_path.glob("*/*.parquet")))
+    sizes = []
+    writer = replay.replay(spark, path, "id long", str(tmp_path)).writeStream.trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).start().awaitTermination()
+    assert sizes == [1_000] * 6
+
+
+@pytest.fixture
+def rows_scanned(spark, monkeypatch) -> list[int]:
+    """For every lookup in a history, how many rows its scan takes from the files."""
+    look_up, counts = history.History.look_up, []
+
+    def measured(*args, **kwargs):
+        rows = look_up(*args, **kwargs)
+        with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        counts.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(history.History, "look_up", measured)
+    return counts
+
+
+def test_a_new_status_does_not_read_all_orders(spark, tmp_path, rows_scanned):
+    inbox = Inbox(spark, tmp_path / "in", ARCHIVE_SCHEMA)
+    inbox.deliver(records_of(spark, {model.ORDERS: ["77,c,shipped,,,,,"]}))
+    orders = spark.range(400_000).selectExpr("string(id) AS order_id", "'created' AS order_status")
+    result = deliveries.order_status(inbox.stream, orders, str(tmp_path)).catch_up()
+    assert dict(rows_of(result)) == {"created": 399_999, "shipped": 1}
+    assert 0 < sum(rows_scanned) <= 20_000
+
+
+def test_a_late_review_reads_only_the_deliveries_of_its_week(spark, tmp_path, rows_scanned):
+    orders = Inbox(spark, tmp_path / "orders", "order_id string, order_delivered_customer_date timestamp_ntz")
+    answers = Inbox(spark, tmp_path / "reviews", model.REVIEWS.schema)
+    day = "CAST(DATE '2020-01-01' + int(id % 1000) AS timestamp_ntz) AS order_delivered_customer_date"
+    orders.deliver(spark.range(400_000).selectExpr("string(id) AS order_id", day))
+    reviews.match_reviews(orders.stream, answers.stream, str(tmp_path)).catch_up()
+    answers.deliver(tables_of(spark, {model.REVIEWS: [",1010,4,,,,2020-01-13"]}).reviews)
+    result = reviews.match_reviews(orders.stream, answers.stream, str(tmp_path)).catch_up()
+    assert rows_of(result.where("id IS NOT NULL").select("order_id", "review_score")) == [("1010", 4)]
+    assert 0 < sum(rows_scanned) <= 20_000
+
+
+def test_a_history_merges_its_runs_and_survives_a_crash_in_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "RUNS_PER_MERGE", 2)
+
+    def add(numbers) -> history.History:
+        stored = history.History(spark, str(tmp_path), "id long", slot="int(id % 2)")
+        for number in numbers:
+            stored.add(spark.range(number, number + 1), number)
+        return stored
+
+    with crashing(StoredTable, "discard_own_batches", at_call=1):
+        add(range(3))
+    stored = add(range(2, 9))
+    assert sorted(rows_of(stored.read())) == [(number,) for number in range(9)]
+    assert sorted(rows_of(stored.look_up(spark.range(1), before=8))) == [(0,), (2,), (4,), (6,)]
+    assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 2

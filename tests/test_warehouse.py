@@ -7,11 +7,11 @@ from types import SimpleNamespace
 import pytest
 
 from marketloom import Warehouse, model
-from marketloom.session import temporary_settings
+from marketloom.frames import run_concurrently
 from marketloom.sources.scratch import SHARED_FOLDER_SETTING, scratch_folder
 from marketloom.sources.stored_table import StoredTable
 from marketloom.sources.warehouse import FOREIGN_KEYS_PROPERTY
-from tests.builders import tables_of
+from tests.builders import tables_of, temporary_settings
 from tests.compare import rows_of
 
 
@@ -31,6 +31,11 @@ def test_a_batch_is_appended_once(spark, table):
     assert ids_of(table.read(without="first")) == [0, 1]
 
 
+def test_threads_that_open_a_new_table_at_once_agree_on_its_folder(spark, table):
+    assert len(set(run_concurrently(spark, lambda _: table.location(), range(12)).values())) == 1
+    assert table.batches() == []
+
+
 def test_a_table_can_be_rewritten_from_itself_while_a_reader_keeps_its_rows(spark, table):
     table.append(spark.range(2, 4), "first")
     reader = table.read()
