@@ -22,6 +22,7 @@ def _decimal_pattern(scale: int) -> str:
 
 _PATTERNS = {
     Kind.INTEGER: "[+-]?[0-9]++",
+    Kind.BIG_INTEGER: "[+-]?[0-9]++",
     Kind.MONEY: _decimal_pattern(scale=2),
     Kind.COORDINATE: _decimal_pattern(scale=20),
     Kind.TIMESTAMP: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?)?",
@@ -41,11 +42,12 @@ def tokens(line: str) -> str:
     END"""
 
 
-def unquoted(token: str) -> str:
+def unquoted(token: str, keep_cr: bool = False) -> str:
     """The text of a field: null if it is empty and bare, the empty string if it is ``""``."""
-    inner = f"substring({token}, 2, length({token}) - 2)"
+    inner = f"""replace(substring({token}, 2, length({token}) - 2), '""', '"')"""
+    text = inner if keep_cr else rf"replace({inner}, '\r\n', '\n')"
     return f"""CASE
-        WHEN startswith({token}, '"') THEN replace(replace({inner}, '""', '"'), '\\r\\n', '\\n')
+        WHEN startswith({token}, '"') THEN {text}
         WHEN {token} <> '' THEN {token}
     END"""
 

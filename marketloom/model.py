@@ -12,6 +12,7 @@ class Kind(Enum):
     TEXT = "text"
     STATE = "state"
     INTEGER = "integer"
+    BIG_INTEGER = "big integer"
     MONEY = "money"
     COORDINATE = "coordinate"
     TIMESTAMP = "timestamp"
@@ -22,6 +23,7 @@ SPARK_TYPES = {
     Kind.TEXT: "string",
     Kind.STATE: "string",
     Kind.INTEGER: "int",
+    Kind.BIG_INTEGER: "bigint",
     Kind.MONEY: "decimal(18,2)",
     Kind.COORDINATE: "decimal(23,20)",
     Kind.TIMESTAMP: "timestamp_ntz",

@@ -1,57 +1,85 @@
-"""Writing the whole warehouse as CSV files that the loader can read, and proving that it can."""
+"""Writing the whole warehouse as CSV files, proving that they hold it, and restoring it from them.
+
+A backup is not a delivery. It keeps the review ids and every line break as stored, and restoring it checks no
+key, so that the warehouse comes back as it was, orphans included.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import model
 from marketloom.frames import run_concurrently, union_all
 from marketloom.functions.hashing import row_hash
-from marketloom.model import Table
-from marketloom.operators.parsing import sound_rows
+from marketloom.model import Field, Kind, Table
+from marketloom.operators.constraints import IntegrityError
+from marketloom.operators.parsing import parse
 from marketloom.sources.csv_export import write_csv_folder
 from marketloom.sources.csv_records import folder_delivery
+from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.tables import Tables
+from marketloom.sources.warehouse import Warehouse
+
+_PREFIX = "backup-"
+_AS_STORED = {Kind.SERIAL: Kind.BIG_INTEGER, Kind.STATE: Kind.TEXT}
+
+
+def _numbers(files: FileSystem, folder: str) -> list[int]:
+    suffixes = (name.removeprefix(_PREFIX) for name in files.names(folder) if name.startswith(_PREFIX))
+    return [int(suffix) for suffix in suffixes if suffix.isdecimal()]
+
+
+def write_backup(tables: Tables, folder: str) -> str:
+    """Write the next ``<folder>/backup-<number>``, which appears whole or not at all, and return its path."""
+    files = FileSystem(tables.spark, folder)
+    with files.staging_folder(folder) as staging:
+
+        def write(table: Table) -> None:
+            write_csv_folder(tables[table].selectExpr(*table.columns), f"{staging}/{table.name}")
 
+        run_concurrently(tables.spark, write, model.TABLES)
+        backup = f"{folder}/{_PREFIX}{max(_numbers(files, folder), default=0) + 1:06d}"
+        files.rename(staging, backup)
+    return backup
 
-def write_backup(tables: Tables, folder: str) -> None:
-    """Write each table into a new folder ``<folder>/<table>``. Review ids are left to the next load."""
 
-    def write(table: Table) -> None:
-        write_csv_folder(tables[table].selectExpr(*table.csv_columns), f"{folder}/{table.name}")
+def _read_backup(spark: SparkSession, backup: str) -> dict[Table, DataFrame]:
+    """The parsed records of each table, with their ``fault``."""
+    delivery = folder_delivery(spark, backup)
+    if missing := [table.name for table in model.TABLES if table not in delivery.drops[0]]:
+        raise FileNotFoundError(f"the backup at {backup} lacks {', '.join(missing)}")
 
-    run_concurrently(tables.spark, write, model.TABLES)
+    def read(table: Table) -> DataFrame:
+        fields = tuple(Field(field.name, _AS_STORED.get(field.kind, field.kind)) for field in table.fields)
+        return parse(delivery.records, replace(table, fields=fields), keep_cr=True)
+
+    return run_concurrently(spark, read, model.TABLES)
 
 
 def _fingerprints(rows: DataFrame, table: Table, is_stored: bool) -> DataFrame:
     return rows.selectExpr(
         f"'{table.name}' AS table_name",
         f"{is_stored} AS is_stored",
-        "count(*) AS n",
-        f"sum(CAST({row_hash(table.csv_columns)} AS decimal(19,0))) AS fingerprint",
+        "count(*) - count(fault) AS n",
+        f"sum(CAST({row_hash([*table.columns, 'fault'])} AS decimal(19,0))) AS fingerprint",
     )
 
 
-def _with_plain_line_breaks(rows: DataFrame) -> DataFrame:
-    texts = [column for column, data_type in rows.dtypes if data_type == "string"]
-    return rows.withColumns({column: F.expr(rf"replace({column}, '\r\n', '\n')") for column in texts})
-
+def verify_backup(tables: Tables, backup: str) -> DataFrame:
+    """``table_name, n_rows, n_read_back, is_identical``, from reading the files as a restore would.
 
-def verify_backup(tables: Tables, folder: str) -> DataFrame:
-    """``table_name, n_rows, n_read_back, is_identical``, from reading the files as a load would.
-
-    The two sides are compared by the sum of their rows' hashes, which needs no shuffle of the rows. A
-    CR LF inside a text counts as the LF that every load makes of it.
+    All columns are compared unaltered, by the sum of the rows' hashes, which needs no shuffle of the rows.
     """
-    records = folder_delivery(tables.spark, folder).records
-
-    def both_sides(table: Table) -> DataFrame:
-        stored = _fingerprints(_with_plain_line_breaks(tables[table]), table, is_stored=True)
-        return stored.union(_fingerprints(sound_rows(records, table), table, is_stored=False))
-
+    sides = [
+        _fingerprints(rows, table, is_stored)
+        for table, parsed in _read_backup(tables.spark, backup).items()
+        for rows, is_stored in ((tables[table].selectExpr("*", "string(NULL) AS fault"), True), (parsed, False))
+    ]
     return (
-        union_all(run_concurrently(tables.spark, both_sides, model.TABLES).values())
+        union_all(sides)
         .groupBy("table_name")
         .agg(
             F.expr("sum(n) FILTER (WHERE is_stored) AS n_rows"),
@@ -59,3 +87,13 @@ def verify_backup(tables: Tables, folder: str) -> DataFrame:
             F.expr("min(struct(n, fingerprint)) = max(struct(n, fingerprint)) AS is_identical"),
         )
     )
+
+
+def restore_backup(warehouse: Warehouse, backup: str) -> None:
+    """Make a backup the contents of all nine tables. If a record of it is damaged, nothing changes."""
+    contents = _read_backup(warehouse.spark, backup)
+    faults = union_all(rows.select("file_name", "record_no", "fault") for rows in contents.values())
+    if damaged := faults.where("fault IS NOT NULL").first():
+        raise IntegrityError(f"record {damaged.record_no} of {damaged.file_name} is damaged: {damaged.fault}")
+    warehouse.replace(contents)
+    warehouse.forget_loads()

@@ -63,7 +63,7 @@ def per_table(choices: dict[Table, str]) -> str:
 
 
 def split_fields(
-    records: DataFrame, tables: Sequence[Table] = model.TABLES, n_fields: int = MAX_FIELDS
+    records: DataFrame, tables: Sequence[Table] = model.TABLES, n_fields: int = MAX_FIELDS, keep_cr: bool = False
 ) -> DataFrame:
     """The records for ``tables``, with ``is_well_formed`` and the text of their first ``n_fields`` fields."""
     expected = per_table({table: str(len(table.csv_fields)) for table in tables})
@@ -74,7 +74,7 @@ def split_fields(
         .selectExpr(
             "* EXCEPT (line, tokens)",
             f"array_size(tokens) <=> {expected} AND is_valid_utf8(line) AS is_well_formed",
-            *(f"{csv_fields.unquoted(f'get(tokens, {i})')} AS {field(i)}" for i in range(n_fields)),
+            *(f"{csv_fields.unquoted(f'get(tokens, {i})', keep_cr)} AS {field(i)}" for i in range(n_fields)),
         )
     )
 
@@ -88,10 +88,11 @@ def well_formed_text(records: DataFrame, table: Table, columns: Sequence[str]) -
     )
 
 
-def parse(records: DataFrame, table: Table) -> DataFrame:
+def parse(records: DataFrame, table: Table, keep_cr: bool = False) -> DataFrame:
     """The records for ``table`` with its typed columns, their first ``fault`` and its ``fault_column``.
 
-    ``fault`` is null for a sound record. The typed columns of a malformed record mean nothing.
+    ``fault`` is null for a sound record. The typed columns of a malformed record mean nothing. With
+    ``keep_cr``, a CR LF inside quotes stays as it is.
     """
     fields = table.csv_fields
     values = [f"{csv_fields.typed(field(i), column.kind)} AS {column.name}" for i, column in enumerate(fields)]
@@ -104,7 +105,7 @@ def parse(records: DataFrame, table: Table) -> DataFrame:
     rules += [(f"{column.name} IS NULL", NULL_REQUIRED, repr(column.name)) for column in fields if column.required]
     cases = " ".join(f"WHEN {condition} THEN array('{reason}', {name})" for condition, reason, name in rules)
     return (
-        split_fields(records, [table], len(fields))
+        split_fields(records, [table], len(fields), keep_cr)
         .selectExpr("*", *values)
         .selectExpr("*", f"{csv_fields.evaluated_once(f'CASE {cases} END')} AS finding")
         .selectExpr(*records.columns, *table.csv_columns, "finding[0] AS fault", "finding[1] AS fault_column")

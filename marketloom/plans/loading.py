@@ -65,17 +65,17 @@ def load_tables(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def resume_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rehearse a recovery: stop a load before the orders are published, then finish it from storage."""
+    """Rehearse a recovery: abandon a load while its orders are staged, then finish it from storage."""
     root, source = output_folder(spark, output_dir), parquet_path(data_dir, SNAPSHOT)
     last_published = model.TABLES[model.TABLES.index(model.ORDERS) - 1]
     with closing(loading.load_stepwise(Warehouse(spark, root), open_delivery(spark, source), SNAPSHOT)) as steps:
         for outcome in steps:
             if outcome.table is last_published:
                 break
-
-    reopened = Warehouse(spark, root)
-    at_stop = profiling.table_row_counts(reopened.tables()).withColumnRenamed("n_rows", "rows_at_stop")
-    loading.load(reopened, source, load_id=SNAPSHOT)
+        # The first run gets no chance to tidy up: its unpublished files lie there while the second one works.
+        reopened = Warehouse(spark, root)
+        at_stop = profiling.table_row_counts(reopened.tables()).withColumnRenamed("n_rows", "rows_at_stop")
+        loading.load(reopened, source, load_id=SNAPSHOT)
     return at_stop.join(profiling.table_row_counts(reopened.tables()), "table_name")
 
 
@@ -154,6 +154,5 @@ def refresh_seller_revenue(spark: SparkSession, data_dir: str, output_dir: str |
 
 def backup_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all tables as CSV files, and check that reading them back gives the same rows."""
-    tables, folder = read_tables(spark, data_dir), output_folder(spark, output_dir)
-    backup.write_backup(tables, folder)
-    return backup.verify_backup(tables, folder)
+    tables = read_tables(spark, data_dir)
+    return backup.verify_backup(tables, backup.write_backup(tables, output_folder(spark, output_dir)))

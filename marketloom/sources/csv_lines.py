@@ -1,86 +1,225 @@
-"""Cutting CSV files into records in parallel, although quoted fields may span lines.
+"""Cutting CSV files into records in parallel, although quoted fields may span any number of lines.
 
-Spark's multi-line reader gives a whole file to one task. Here files are read as plain lines, in as
-many blocks as Spark likes. A line with an odd number of quotes opens a quoted field or closes one,
-and within a file the two alternate. So pairing off those few lines gives every multi-line record,
-and only the lines in between have to be brought together.
+Spark's multi-line reader gives a whole file to one task. Here files are read as plain lines, in as many
+blocks as Spark likes. Each block works out how it would end if it started outside quotes and if it started
+inside; chaining those summaries tells every block its true start. It then joins its own records, and only
+the lines of a record that straddles blocks are shuffled.
+
+A quote opens a field only at the start of one, and closes it only at its end. If the next quote does neither,
+the opening one was stray: its line and those after it stay records of their own, for parsing to judge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import astuple, dataclass
+from itertools import groupby
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.scaling.ranking import running_total
+from marketloom.frames import literal_frame, run_concurrently, union_all
+from marketloom.functions import csv_fields
+from marketloom.model import Table
 from marketloom.sources.scratch import scratch_table
 
-# Quotes further apart than this are taken for two stray ones. Their lines stay records of their own,
-# which parsing then reports as malformed.
-MAX_RECORD_LINES = 100_000
+# Up to this many blocks, of 128 MB by default, their table is broadcast.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+_QUOTED = '(?:[^"]++|"")*+'
+_LAST_FIELD_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+
+# What a line does to a quoted field that is open before it.
+_GOES_ON, _ENDS_RECORD, _DISPROVES = range(3)
+_OPENS = f"""contains(text, '"') AND text RLIKE r'\\A{_LAST_FIELD_OPEN}'"""
+_EFFECT = f"""CASE
+    WHEN NOT contains(text, '"') OR text RLIKE r'\\A{_QUOTED}(?:\\z|",{_LAST_FIELD_OPEN})' THEN {_GOES_ON}
+    WHEN text RLIKE r'\\A{_QUOTED}"(?:,|\\r?\\z)' THEN {_ENDS_RECORD}
+    ELSE {_DISPROVES}
+END"""
+
+# Stands for the first line of a record that was begun in an earlier block.
+_INHERITED = -1
+
+
+@dataclass
+class _Block:
+    """What turns a line's serial into its numbers, and which lines belong to records that straddle blocks.
+
+    Lines before ``body_start`` are part of the record ``head_id``, and those from ``body_end`` on of ``tail_id``.
+    Where such an id is null, the quote proved stray and each of those lines is a record.
+    """
 
-_BLOCK = ["file_name", "block_start"]
+    block: int
+    to_record_id: int
+    to_record_no: int
+    body_start: int
+    body_end: int
+    head_id: int | None = None
+    tail_id: int | None = None
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of text files; ``serial`` rises by one from line to line within a block."""
-    return spark.read.text(list(paths), lineSep="\n").selectExpr(
+def _read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files, in the same blocks at every reading; ``serial`` counts on within a block."""
+    lines = spark.read.text(list(paths), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS serial",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 = 1 AS has_odd_quotes""",
         "value AS text",
     )
+    # Where Spark cuts a file depends on the executors at hand, so the cuts of this one plan are kept.
+    cut_once = lines._jdf.queryExecution().toRdd()
+    lines = DataFrame(spark._jsparkSession.internalCreateDataFrame(cut_once, lines._jdf.schema(), False), spark)
+    return lines.withColumn("block", F.xxhash64("file_name", "block_start"))
+
+
+def _after_line(begun: int | None, line: int, opens: bool, effect: int) -> int | None:
+    """The line at which the open record began, if there is one, after one more line."""
+    if begun is None or effect == _DISPROVES:
+        return line if opens else None
+    return begun if effect == _GOES_ON else None
+
+
+def _summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each block from both starts. ``head_end`` is the line that ends or disproves an inherited record."""
+    blocks = defaultdict(lambda: {"outside": None, "inside": _INHERITED, "head_end": None, "head_effect": None})
+    for batch in batches:
+        for block, serial, opens, effect in zip(*batch.to_pydict().values(), strict=True):
+            summary = blocks[block]
+            if summary["inside"] == _INHERITED and effect != _GOES_ON:
+                summary.update(head_end=serial, head_effect=effect)
+            for start in ("outside", "inside"):
+                summary[start] = _after_line(summary[start], serial, opens, effect)
+    if blocks:
+        rows = [{"block": block, **summary} for block, summary in blocks.items()]
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(dict.fromkeys(rows[0], pa.int64())))
+
+
+def _summaries(lines: DataFrame) -> dict[int, Row]:
+    """One row per block in which a quote could open or close a record."""
+    marks = lines.selectExpr("block", "serial", f"{_OPENS} AS opens", f"{_EFFECT} AS effect")
+    schema = "block long, outside long, inside long, head_end long, head_effect long"
+    summaries = marks.where(f"opens OR effect <> {_GOES_ON}").mapInArrow(_summarise, schema)
+    return {row.block: row for row in summaries.collect()}
 
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """Per block, what turns a serial into a number within the delivery and within the file."""
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.min("serial").alias("first_serial"),
-        F.count("*").alias("n_lines"),
-        F.count_if("has_odd_quotes").alias("n_odd"),
+def _chain(sizes: Iterable[Row], summaries: Mapping[int, Row]) -> list[_Block]:
+    """Number the blocks of all files in order, and carry each file's open record from block to block."""
+    blocks, n_lines = [], 0
+    for _, in_file in groupby(sorted(sizes), attrgetter("file_name")):
+        file_start, straddled = n_lines, []
+        for size in in_file:
+            shift, end = n_lines - size.first_serial, size.first_serial + size.n_lines
+            block = _Block(size.block, shift, shift - file_start, size.first_serial, end)
+            summary = summaries.get(size.block)
+            blocks.append(block)
+            n_lines += size.n_lines
+            if straddled and (not summary or summary.inside == _INHERITED):
+                block.body_start = end
+                straddled.append(block)
+            elif summary:
+                begun = summary.inside if straddled else summary.outside
+                if straddled:
+                    _end_head(straddled, block, summary)
+                block.body_end, straddled = (end, []) if begun is None else (begun, [block])
+    return blocks
+
+
+def _end_head(straddled: Sequence[_Block], block: _Block, summary: Row) -> None:
+    block.body_start = summary.head_end
+    if summary.head_effect == _ENDS_RECORD:
+        first, *others = *straddled, block
+        first.tail_id = first.body_end + first.to_record_id
+        block.body_start += 1
+        for other in others:
+            other.head_id = first.tail_id
+
+
+def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the lines of each record into its first. Those of a record that is still open are held back."""
+    held, is_first, begun = [], bytearray(), None
+
+    def records(n_lines: int) -> pa.RecordBatch:
+        lines, firsts = pa.concat_batches(held), np.flatnonzero(is_first[:n_lines])
+        held[:] = [lines.slice(n_lines)]
+        del is_first[:n_lines]
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, n_lines), lines["text"]), b"\n")
+        return lines.drop_columns(["text", "opens", "effect"]).take(firsts).append_column("text", texts)
+
+    for batch in batches:
+        opens, effects, shift = batch["opens"].to_numpy(zero_copy_only=False), batch["effect"].to_numpy(), len(is_first)
+        held.append(batch)
+        is_first += b"\x01" * batch.num_rows
+        for row in np.flatnonzero(opens | (effects != _GOES_ON)).tolist():
+            if begun is not None and effects[row] == _ENDS_RECORD:
+                is_first[begun + 1 : shift + row + 1] = bytes(shift + row - begun)
+            begun = _after_line(begun, shift + row, opens[row], effects[row])
+        if begun != 0:
+            yield records(len(is_first) if begun is None else begun)
+            begun = None if begun is None else 0
+    if is_first:
+        yield records(len(is_first))
+
+
+def _assembled(numbered: DataFrame, table: Table) -> DataFrame:
+    """The records of files in which some span lines."""
+    outside_body = "serial < body_start OR serial >= body_end"
+    lines = numbered.selectExpr(
+        "record_id",
+        "file_name",
+        "record_no",
+        "CASE WHEN serial < body_start THEN head_id WHEN serial >= body_end THEN tail_id END AS straddler",
+        "binary(text) AS text",
+        f"NOT ({outside_body}) AND {_OPENS} AS opens",
+        f"if(serial IN (body_start, body_end), {_DISPROVES}, if({outside_body}, {_GOES_ON}, {_EFFECT})) AS effect",
     )
-    in_file = "OVER (PARTITION BY file_name ORDER BY block_start)"
-    return running_total(blocks, _BLOCK, "n_lines").selectExpr(
-        *_BLOCK,
-        "running_total - n_lines - first_serial AS to_record_id",
-        f"sum(n_lines) {in_file} - n_lines - first_serial AS to_record_no",
-        f"sum(n_odd) {in_file} - n_odd AS n_odd_before",
+    pieces = scratch_table(lines.mapInArrow(_join_lines, lines.drop("opens", "effect").schema))
+    pieces = pieces.withColumn("text", F.expr("string(text)"))
+    straddlers = (
+        pieces.where("straddler IS NOT NULL")
+        .groupBy(F.col("straddler").alias("record_id"), "file_name")
+        .agg(F.min("record_no"), F.expr(r"array_join(sort_array(collect_list(struct(record_no, text))).text, '\n')"))
     )
+    records = pieces.where("straddler IS NULL").drop("straddler").union(straddlers)
 
-
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """``record_id, first_id`` for every line of a multi-line record."""
-    in_block = f"row_number() OVER (PARTITION BY {', '.join(_BLOCK)} ORDER BY record_id)"
-    return (
-        lines.where("has_odd_quotes")
-        .selectExpr("file_name", "record_id", f"(n_odd_before + {in_block} + 1) DIV 2 AS pair")
-        .groupBy("file_name", "pair")
-        .agg(F.min("record_id").alias("first_id"), F.max("record_id").alias("last_id"))
-        .where(f"last_id - first_id BETWEEN 1 AND {MAX_RECORD_LINES}")
-        .selectExpr("explode(sequence(first_id, last_id)) AS record_id", "first_id")
+    # A header may span lines, but not take records with it: if it might have, its lines are delivered one by one.
+    n_fields = len(table.csv_fields)
+    holds_records = rf"""size(split(text, ',')) <> {n_fields}
+        OR exists(split(text, '\n'), line -> array_size({csv_fields.tokens("line")}) <=> {n_fields})"""
+    parts = rf"if(record_no = 0 AND ({holds_records}), split(text, '\n'), array(text))"
+    return records.selectExpr("*", f"posexplode({parts}) AS (place, part)").selectExpr(
+        "record_id + place AS record_id", "file_name", "record_no + place AS record_no", "part AS text"
     )
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Turn ``read_lines`` rows that carry a ``table_name`` into data records; headers are left out."""
-    # Where Spark cuts a file depends on the executors at hand, so the files must be read only once.
-    landed = scratch_table(lines)
-    numbered = landed.join(scratch_table(_block_offsets(landed)), _BLOCK).selectExpr(
-        "*", "serial + to_record_id AS record_id", "serial + to_record_no AS record_no"
-    )
-    continued = scratch_table(_continued_lines(numbered))
-    single = numbered.join(continued, "record_id", "left_anti").selectExpr(
-        "record_id", "table_name", "file_name", "record_no", "text AS record_text"
+def read_records(spark: SparkSession, paths: Mapping[Table, Sequence[str]]) -> DataFrame:
+    """The data records of each table's files; headers are left out. Only one row per block is collected."""
+    lines = run_concurrently(spark, lambda table: _read_lines(spark, paths[table]), paths)
+    sizes = (
+        union_all(rows.withColumn("table_name", F.lit(table.name)) for table, rows in lines.items())
+        .groupBy("file_name", "block_start", "block", "table_name")
+        .agg(*map(F.expr, ("min(serial) AS first_serial", "count(*) AS n_lines", f"bool_or({_OPENS}) AS opens")))
+        .collect()
     )
-    joined = scratch_table(
-        numbered.join(continued, "record_id")
-        .groupBy("first_id", "table_name", "file_name")
-        .agg(
-            F.min("record_no").alias("record_no"),
-            F.expr(r"array_join(sort_array(collect_list(struct(record_id, text))).text, '\n') AS record_text"),
+    multi_line = {size.table_name for size in sizes if size.opens}
+    quoted = [rows for table, rows in lines.items() if table.name in multi_line]
+    chained = _chain(sizes, _summaries(union_all(quoted)) if quoted else {})
+    schema = ", ".join(f"{name} long" for name in _Block.__annotations__)
+    blocks = literal_frame(spark, [astuple(block) for block in chained], schema)
+    blocks = F.broadcast(blocks) if len(chained) <= MAX_BROADCAST_BLOCKS else blocks
+
+    def records(table: Table) -> DataFrame:
+        numbered = lines[table].join(blocks, "block")
+        if len(chained) > MAX_BROADCAST_BLOCKS:
+            numbered = numbered.repartition("block").sortWithinPartitions("block", "serial")
+        numbered = numbered.selectExpr("*", "serial + to_record_id AS record_id", "serial + to_record_no AS record_no")
+        return (_assembled(numbered, table) if table.name in multi_line else numbered).selectExpr(
+            "record_id", f"'{table.name}' AS table_name", "file_name", "record_no", "text AS record_text"
         )
-        .withColumnRenamed("first_id", "record_id")
-    )
-    return single.unionByName(joined).where("record_no <> 0")
+
+    return union_all(run_concurrently(spark, records, lines).values()).where("record_no <> 0")

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import literal_frame, union_all
+from marketloom.frames import literal_frame
 from marketloom.model import Table
-from marketloom.sources.csv_lines import assemble_records, read_lines
+from marketloom.sources.csv_lines import read_records
 from marketloom.sources.filesystem import FileSystem
 
 ARCHIVE_SCHEMA = (
@@ -75,7 +75,8 @@ def folder_delivery(spark: SparkSession, folder: str, file_pattern: str = DEFAUL
 
     A table's files are ``<stem>.csv``, numbered parts such as ``<stem>_0_12.csv``, or all files in a
     folder ``<stem>``; they may be compressed. The stem is the table's name, alone or filled into
-    ``file_pattern``. ``record_no`` counts the lines before a record.
+    ``file_pattern``. ``record_no`` counts the lines before a record. The files must not change while
+    the records are in use.
     """
     names = FileSystem(spark, folder).names(folder)
     paths = {
@@ -85,10 +86,8 @@ def folder_delivery(spark: SparkSession, folder: str, file_pattern: str = DEFAUL
     delivered = [table for table in model.TABLES if paths[table]]
     if not delivered:
         return Delivery(literal_frame(spark, [], ARCHIVE_SCHEMA), {0: []})
-    lines = union_all(
-        read_lines(spark, paths[table]).withColumn("table_name", F.lit(table.name)) for table in delivered
-    )
-    return Delivery(assemble_records(lines).withColumn("drop_no", F.lit(0)), {0: delivered})
+    records = read_records(spark, {table: paths[table] for table in delivered})
+    return Delivery(records.withColumn("drop_no", F.lit(0)), {0: delivered})
 
 
 def open_delivery(spark: SparkSession, source: str, file_pattern: str = DEFAULT_FILE_PATTERN) -> Delivery:

@@ -5,22 +5,32 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom import model
+from marketloom import Tables, Warehouse, model
 from marketloom.frames import literal_frame
 from marketloom.operators import backup, parsing
+from marketloom.operators.constraints import IntegrityError
+from marketloom.operators.loading import load
 from marketloom.plans import loading, reports
-from marketloom.session import temporary_settings
-from marketloom.sources import csv_lines
 from marketloom.sources.csv_export import read_csv_file, write_csv_file
 from marketloom.sources.csv_records import folder_delivery, open_delivery
-from tests.builders import tables_of
-from tests.compare import rows_of
+from tests import odd_data
+from tests.builders import tables_of, temporary_settings
+from tests.compare import assert_same_rows, rows_of
 from tests.odd_data import ODD_TEXTS
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
+
+
+def assert_same_tables(one: Tables, other: Tables) -> None:
+    for table in model.TABLES:
+        assert_same_rows(rows_of(one[table]), rows_of(other[table]))
+
 
 def texts_of(delivery) -> list[str]:
     return [row.record_text for row in delivery.records.orderBy("record_id").collect()]
@@ -34,14 +44,12 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, tmp_path):
     name = model.DICTIONARY.name
     (tmp_path / f"{name}_1.csv").write_bytes("\n".join(['\ufeff"a header on\ntwo lines",b', *records[:200]]).encode())
     (tmp_path / f"{name}_2.csv.gz").write_bytes(gzip.compress("\n".join(["a,b", *records[200:], ""]).encode()))
-    small_blocks = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}
-    with temporary_settings(spark, small_blocks):
+    with temporary_settings(spark, SMALL_BLOCKS):
         delivery = folder_delivery(spark, str(tmp_path))
     assert texts_of(delivery) == records
 
 
-def test_stray_quotes_and_bad_bytes_spoil_only_their_own_records(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 2)
+def test_stray_quotes_and_bad_bytes_spoil_only_their_own_records(spark, tmp_path):
     # Corrupted on purpose.
     lines = [b"header", b'a,"stray', b"b,1", b"c,\xff", b"d,1", b'e,"stray', b'f,"never closed', b"g,1"]
     (tmp_path / f"{model.DICTIONARY.name}.csv").write_bytes(b"\n".join(lines))
@@ -50,6 +58,97 @@ def test_stray_quotes_and_bad_bytes_spoil_only_their_own_records(spark, tmp_path
     assert faults == {1: "malformed", 2: None, 3: "malformed", 4: None, 5: "malformed", 6: "malformed", 7: None}
 
 
+def records_by_hand(lines: list[str]) -> list[str]:
+    """The records of a file's lines, read one character after the other."""
+
+    def is_open_after(line: str, inside: bool) -> bool | None:
+        state, is_inherited = "quoted" if inside else "start", inside
+        for character in line:
+            if state == "quoted":
+                state = "closed" if character == '"' else state
+            elif character == ",":
+                state, is_inherited = "start", False
+            elif character == '"' and state != "bare":
+                state = "quoted"
+            elif is_inherited:
+                return None
+            else:
+                state = "bare"
+        return state == "quoted"
+
+    records, pending = [], []
+    for line in lines:
+        if pending and is_open_after(line, True) is None:
+            records, pending = records + pending, []
+        if is_open_after(line, bool(pending)):
+            pending.append(line)
+        else:
+            records, pending = [*records, "\n".join([*pending, line])], []
+    return records + pending
+
+
+@pytest.mark.parametrize("block_bytes", [40, 100_000])
+def test_any_mixture_of_quotes_is_cut_as_a_reader_in_one_piece_would(spark, tmp_path, block_bytes):
+    draw, expected = random.Random(3), []
+    for number in range(3):
+        pieces = ['"', ',"', '",', *",,aaaaaaaaa"]
+        lines = ["".join(draw.choices(pieces, k=draw.randint(0, 6))) for _ in range(250)]
+        (tmp_path / f"sellers_{number}.csv").write_text("\n".join(["header", *lines, ""]))
+        expected += records_by_hand(lines)
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    with temporary_settings(spark, SMALL_BLOCKS | settings):
+        delivery = folder_delivery(spark, str(tmp_path))
+    assert texts_of(delivery) == expected
+
+
+def test_a_comment_of_any_length_is_one_record(spark, tmp_path):
+    records = ['r1,o1,5,,"' + "r,o,1,,looks like a record,,\n" * 150_000 + '",,', "r2,o2,4,,short,,"]
+    (tmp_path / "order_reviews.csv").write_text("\n".join(["header", *records]))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        assert texts_of(folder_delivery(spark, str(tmp_path))) == records
+
+
+@pytest.mark.parametrize("comment", ['tv 32" ok', '"never closed'])
+def test_one_stray_quote_leaves_the_next_thousand_reviews_sound(spark, tmp_path, comment):
+    sound = [f'r{n},o,5,,"two\nlines",,' if n % 100 == 50 else f"r{n},o,5,,plain,," for n in range(1_000)]
+    (tmp_path / "order_reviews.csv").write_text("\n".join(["header", f"r,o,1,,{comment},,", *sound]))
+    parsed = parsing.parse(folder_delivery(spark, str(tmp_path)).records, model.REVIEWS)
+    assert dict(rows_of(parsed.groupBy("fault").count())) == {None: 1_000, "malformed": 1}
+
+
+@pytest.mark.parametrize(("header", "n_between"), [('id,"zip,city,state', 500), ('id,"zip,city,state', 0), ('i"d', 9)])
+def test_no_header_takes_a_record_with_it(spark, tmp_path, header, n_between):
+    records = [*(f"s{n},01001,town,SP" for n in range(n_between)), 'x,01001,town 32",SP', "y,01001,town,SP"]
+    (tmp_path / "sellers.csv").write_text("\n".join([header, *records]))
+    assert texts_of(folder_delivery(spark, str(tmp_path))) == records
+
+
+def test_only_records_that_straddle_blocks_are_shuffled(spark, tmp_path):
+    (tmp_path / "order_items.csv").write_text('header\no1,1,"p",s,,1,0\n')
+    (tmp_path / "order_reviews.csv").write_text('header\nr1,o1,5,,"two\nlines",,\nr2,o1,5,,one,,\n')
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        records = folder_delivery(spark, str(tmp_path)).records
+        items, reviews = (
+            parsing.parse(records, table)._jdf.queryExecution().executedPlan().toString()
+            for table in (model.ITEMS, model.REVIEWS)
+        )
+    assert "Exchange hashpartitioning" not in items
+    assert reviews.count("Exchange hashpartitioning") == reviews.count("Exchange hashpartitioning(straddler") == 1
+
+
+def test_files_load_to_the_same_tables_as_their_archive(spark, sample_dir, tmp_path):
+    records, files = odd_data.read_folder(sample_dir)["csv_snapshot"], defaultdict(list)
+    for record in sorted(records, key=lambda record: record["record_id"]):
+        files[record["table_name"], record["file_name"]].append(record["record_text"])
+    for number, ((table_name, _), texts) in enumerate(files.items()):
+        (tmp_path / f"{table_name}_{number:05d}.csv").write_bytes("\n".join(texts).encode())
+    from_files, from_archive = (Warehouse(spark, str(tmp_path / name)) for name in ("one", "other"))
+    load(from_files, str(tmp_path))
+    load(from_archive, f"{sample_dir}/csv_snapshot.parquet")
+    assert from_files.tables().reviews.count()
+    assert_same_tables(from_files.tables(), from_archive.tables())
+
+
 def test_files_are_matched_to_tables_by_name(spark, tmp_path):
     (tmp_path / "shop_sellers_export").mkdir()
     names = ["shop_orders_export.csv", "shop_sellers_export/part-0.csv", "products.csv", "old_customers.csv"]
@@ -98,8 +197,32 @@ def test_a_backup_reads_back_the_same(spark, folder, request):
     assert all(row.is_identical and row.n_rows == row.n_read_back for row in checks)
 
 
-def test_a_changed_backup_is_noticed(spark, tmp_path):
-    tables = tables_of(spark, {model.SELLERS: ["s1,01001,town"]})
-    (tmp_path / "sellers.csv").write_text("header\ns1,1001,town,\n")
-    checks = backup.verify_backup(tables, str(tmp_path))
-    assert rows_of(checks.where("NOT is_identical")) == [("sellers", 1, 1, False)]
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_a_restore_gives_every_table_back_with_its_ids_and_orphans(spark, folder, request, tmp_path):
+    tables = Tables.from_parquet(spark, request.getfixturevalue(folder))
+    warehouse = Warehouse(spark, str(tmp_path / "shop"))
+    backup.restore_backup(warehouse, backup.write_backup(tables, str(tmp_path)))
+    assert_same_tables(warehouse.tables(), tables)
+
+
+def test_a_changed_backup_is_noticed_and_a_damaged_one_is_not_restored(spark, tmp_path):
+    tables = tables_of(spark, {model.SELLERS: ["s1,01001,town"], model.REVIEWS: ["r1"]})
+    reviews = tables.reviews.withColumn("review_comment_message", F.lit("a\r\nb"))
+    stored = Tables(spark, lambda table: reviews if table is model.REVIEWS else tables[table])
+    first, second = (backup.write_backup(stored, str(tmp_path)) for _ in range(2))
+    assert first != second
+
+    def tampered(name: str, old: bytes, new: bytes) -> str:
+        for part in Path(second).glob("*/*.csv"):
+            copy = tmp_path / name / part.relative_to(second)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            copy.write_bytes(part.read_bytes().replace(old, new).replace(b"01001", b"1001"))
+        return str(tmp_path / name)
+
+    checks = backup.verify_backup(stored, tampered("changed", b"a\r\nb", b"a\nb"))
+    changed = rows_of(checks.where("NOT is_identical"))
+    assert_same_rows(changed, [("sellers", 1, 1, False), ("order_reviews", 1, 1, False)])
+    warehouse = Warehouse(spark, str(tmp_path / "shop"))
+    with pytest.raises(IntegrityError, match="malformed"):
+        backup.restore_backup(warehouse, tampered("damaged", b"town", b"to,wn"))
+    assert warehouse.tables().reviews.isEmpty()
