@@ -196,14 +196,14 @@ def load(
 ) -> list[Outcome]:
     """Load a folder of CSV files or an archive of records; a missing source fails before any change.
 
-    With ``truncate`` this is a full refresh: all nine tables are emptied first, delivered or not.
-    Returns nine outcomes per drop, in load order.
+    With ``truncate`` this is a full refresh: all nine tables are emptied first, delivered or not. A
+    refresh that is run again under its ``load_id`` carries on instead. Returns nine outcomes per drop, in load order.
     """
     if load_id is not None:
         require_batch_name(load_id)
     delivery = open_delivery(warehouse.spark, source, file_pattern)
     if truncate:
-        warehouse.truncate()
+        warehouse.truncate(load_id)
     # A source without any file still gets a run, which skips every table.
     return list(load_stepwise(warehouse, Delivery(delivery.records, delivery.drops or {0: []}), load_id))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
+from marketloom.frames import literal_frame, run_concurrently, union_all
 from marketloom.functions.hashing import row_hash
 from marketloom.model import Table
-from marketloom.operators.parsing import sound_rows
+from marketloom.operators.loading import load
+from marketloom.sources.scratch import scratch_folder
 from marketloom.sources.tables import Tables
+from marketloom.sources.warehouse import Warehouse
 
 
 def _digests(rows: DataFrame, table: Table, is_stored: bool) -> DataFrame:
@@ -25,19 +27,21 @@ def _digests(rows: DataFrame, table: Table, is_stored: bool) -> DataFrame:
     )
 
 
-def preview_refresh(records: DataFrame, tables: Tables) -> DataFrame:
-    """``table_name, n_unchanged, n_updated, n_inserted, n_deleted`` for each table with rows on either side.
+def preview_refresh(source: str, tables: Tables) -> DataFrame:
+    """``table_name, status, n_unchanged, n_updated, n_inserted, n_deleted`` for each of the nine tables.
 
-    The sound records of a complete export are matched with the stored rows by primary key. Locations and
-    reviews have none in an export, so they match only if they are equal. An export that was cut short
-    shows as a large ``n_deleted``.
+    The refresh is rehearsed in a scratch warehouse by the loader itself, so a table that would fail or not be
+    reached shows all its stored rows as deleted. Rows are matched by primary key. Locations and reviews have
+    none in an export, so they match only if they are equal.
     """
+    rehearsal = Warehouse(tables.spark, scratch_folder(tables.spark))
+    statuses = {outcome.table.name: outcome.status.value for outcome in load(rehearsal, source)}
+    refreshed = rehearsal.tables()
 
     def both_sides(table: Table) -> DataFrame:
-        exported = _digests(sound_rows(records, table), table, is_stored=False)
-        return exported.union(_digests(tables[table], table, is_stored=True))
+        return _digests(refreshed[table], table, is_stored=False).union(_digests(tables[table], table, is_stored=True))
 
-    return (
+    changes = (
         union_all(run_concurrently(tables.spark, both_sides, model.TABLES).values())
         .groupBy("table_name", "identity_high", "identity_low")
         .agg(
@@ -54,3 +58,5 @@ def preview_refresh(records: DataFrame, tables: Tables) -> DataFrame:
             F.expr("sum(n_stored - n_matched) AS n_deleted"),
         )
     )
+    outcomes = literal_frame(tables.spark, list(statuses.items()), "table_name string, status string")
+    return outcomes.join(changes, "table_name", "left").fillna(0)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketloom import model
 from marketloom.frames import union_all
 from marketloom.operators import categories, constraints, deletes, delivery_checks, labels, profiling, refresh_preview
-from marketloom.plans.inputs import delete_requests, pending_records, read_tables, snapshot_records, working_branch
+from marketloom.plans.inputs import SNAPSHOT, delete_requests, pending_records, read_tables, working_branch
+from marketloom.sources.tables import parquet_path
 
 _ORDER_TABLES = (model.ORDERS, model.ITEMS, model.PAYMENTS, model.REVIEWS)
 
@@ -35,7 +36,7 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that a full refresh from the complete export would keep, change, add and remove."""
-    return refresh_preview.preview_refresh(snapshot_records(spark, data_dir), read_tables(spark, data_dir))
+    return refresh_preview.preview_refresh(parquet_path(data_dir, SNAPSHOT), read_tables(spark, data_dir))
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,24 +54,38 @@ def _type_counts(table: Table) -> str:
 CHECK_COLUMN_TYPES = union_all(map(_type_counts, model.TABLES))
 
 
-def _changes(table: Table) -> str:
-    exported = f"(SELECT * FROM {parsed('csv_snapshot', table)} WHERE fault IS NULL)"
+def _export_outcome(table: Table) -> str:
+    export = f"export_{table.name}"
+    faults = [f"FROM {export} WHERE fault IS NOT NULL"]
+    faults += [f"SELECT 1 FROM {export} GROUP BY {', '.join(table.key)} HAVING count(*) > 1"] * bool(table.csv_key)
+    faults += [
+        f"FROM {export} ANTI JOIN export_{key.parent.name} USING ({key.column}) WHERE {key.column} IS NOT NULL"
+        for key in model.checked_on_load(table)
+    ]
 
     def n_common(columns: list[str]) -> str:
         rows = f"SELECT {', '.join(columns)} FROM"
-        return f"(SELECT count(*) FROM ({rows} {table.name} INTERSECT ALL {rows} exported))"
+        return f"(SELECT count(*) FROM ({rows} {table.name} INTERSECT ALL {rows} {export}))"
 
-    return f"""WITH exported AS {exported}
-    SELECT '{table.name}' AS table_name, n_same AS n_unchanged, n_matched - n_same AS n_updated,
-        (SELECT count(*) FROM exported) - n_matched AS n_inserted,
-        (SELECT count(*) FROM {table.name}) - n_matched AS n_deleted
-    FROM (
-        SELECT {n_common(table.csv_columns)} AS n_same, {n_common(table.csv_key or table.csv_columns)} AS n_matched
-    )"""
+    return f"""SELECT '{table.name}' AS table_name, {model.TABLES.index(table)} AS place,
+        EXISTS (FROM csv_snapshot WHERE csv_snapshot.table_name = '{table.name}') AS is_delivered,
+        {" OR ".join(f"EXISTS ({fault})" for fault in faults)} AS is_faulty,
+        (SELECT count(*) FROM {export}) AS n_exported, (SELECT count(*) FROM {table.name}) AS n_stored,
+        {n_common(table.csv_columns)} AS n_same, {n_common(table.csv_key or table.csv_columns)} AS n_matched"""
 
 
 PREVIEW_REFRESH = f"""
-SELECT * FROM ({union_all(map(_changes, model.TABLES))}) WHERE n_unchanged + n_updated + n_inserted + n_deleted > 0
+WITH {", ".join(f"export_{table.name} AS MATERIALIZED {parsed('csv_snapshot', table)}" for table in model.TABLES)}
+SELECT table_name, status, loads * n_same AS n_unchanged, loads * (n_matched - n_same) AS n_updated,
+    loads * (n_exported - n_matched) AS n_inserted, n_stored - loads * n_matched AS n_deleted
+FROM (
+    SELECT *, (status = 'loaded')::INTEGER AS loads
+    FROM (
+        SELECT *, CASE WHEN place > min(place) FILTER (is_faulty) OVER () THEN 'not_run'
+            WHEN is_faulty THEN 'failed' WHEN is_delivered THEN 'loaded' ELSE 'skipped' END AS status
+        FROM ({union_all(map(_export_outcome, model.TABLES))})
+    )
+)
 """
 
 AUDIT_REFERENCES = union_all(

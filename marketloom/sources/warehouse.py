@@ -13,7 +13,8 @@ from marketloom import model
 from marketloom.frames import run_concurrently
 from marketloom.model import Table
 from marketloom.sources.filesystem import FileSystem
-from marketloom.sources.stored_table import StoredTable
+from marketloom.sources.load_log import LoadLog
+from marketloom.sources.stored_table import REWRITE, StoredTable
 from marketloom.sources.tables import Tables
 
 DEFAULT_NAMESPACE = "marketplace"
@@ -56,6 +57,7 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._base = base
+        self._loads = LoadLog(self._files, f"{self.root}/_loads")
         self._stored: dict[Table, StoredTable] = {}
 
     @classmethod
@@ -128,21 +130,38 @@ class Warehouse:
         return Tables(self.spark, lambda table: self._table(table).read(without))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of older versions. Deleted rows are gone from storage only once these are removed."""
-        return [folder for table in model.TABLES for folder in self._table(table).superseded_folders()]
+        """Older versions and what stopped writes have left. Deleted rows leave storage only with these."""
+        stored = [self._table(table) for table in model.TABLES]
+        parents = [self.root, *(table.path for table in stored)]
+        abandoned = [folder for parent in parents for folder in self._files.staging_folders(parent)]
+        return [folder for table in stored for folder in table.superseded_folders()] + abandoned
+
+    def reclaim(self) -> list[str]:
+        """Remove the superseded versions that this object wrote; no reader may still be using them.
+
+        What another run wrote is never removed. Those folders are returned, for their owner to remove.
+        """
+        for table in model.TABLES:
+            self._table(table).discard_own_versions(keep=1)
+        return self.superseded_folders()
+
+    def data_folders(self, table: Table) -> list[str]:
+        """Every folder that may hold rows of the table: current, superseded or staged."""
+        staged = (f"{folder}/{table.name}" for folder in self._files.staging_folders(self.root))
+        return [*self._files.folders(self._table(table).path), *filter(self._files.exists, staged)]
 
     def staging_folder(self) -> AbstractContextManager[str]:
         """A hidden folder from which finished files can be moved into a table."""
         return self._files.staging_folder(self.root)
 
     def holds(self, table: Table, batch: str) -> bool:
-        """Whether a batch of this name has been added to the table since it was last rewritten."""
-        return self._table(table).holds(batch)
+        """Whether a batch of this name has been added to the table since the warehouse was last emptied."""
+        return self._table(table).holds(batch) or self._loads.has(table, batch)
 
-    def _stage(self, contents: Mapping[Table, DataFrame], staging: str) -> dict[Table, str]:
+    def _stage(self, contents: Mapping[Table, DataFrame], staging: str, max_file_rows: int = 0) -> dict[Table, str]:
         def write(table: Table) -> str:
-            folder = f"{staging}/{table.name}"
-            contents[table].selectExpr(*table.columns).write.parquet(folder)
+            folder, writer = f"{staging}/{table.name}", contents[table].selectExpr(*table.columns).write
+            (writer.option("maxRecordsPerFile", max_file_rows) if max_file_rows else writer).parquet(folder)
             return folder
 
         return run_concurrently(self.spark, write, contents)
@@ -162,15 +181,29 @@ class Warehouse:
             for table, staged in self._stage(pending, staging).items():
                 self.append_staged(table, staged, batch)
 
-    def replace(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Rewrite tables. All are written in full before they are published, in the order given."""
+    def replace(self, contents: Mapping[Table, DataFrame], max_file_rows: int = 0) -> None:
+        """Rewrite tables. All are written in full before they are published, in the order given.
+
+        The batches that a table was made of stay on record, so none of them can be added again.
+        """
         with self.staging_folder() as staging:
-            for table, staged in self._stage(contents, staging).items():
+            for table, staged in self._stage(contents, staging, max_file_rows).items():
+                self._loads.record(table, set(self._table(table).batches()) - {REWRITE})
                 self._table(table).replace_staged(staged)
                 self._follow(table)
 
-    def truncate(self) -> None:
-        """Empty all nine tables, children first, so that a stop midway leaves no orphans."""
+    def forget_loads(self) -> None:
+        """Let earlier load ids be used again, once their rows are no longer what the tables hold."""
+        self._loads.begin_era(None)
+
+    def truncate(self, load_id: str | None = None) -> None:
+        """Empty all nine tables, children first, so that a stop midway leaves no orphans.
+
+        If ``load_id`` was the last to empty them, this is its restart, and what it has loaded stays.
+        """
+        if load_id and self._loads.begun_by() == load_id:
+            return
         for table in reversed(model.TABLES):
             self._table(table).truncate()
             self._follow(table)
+        self._loads.begin_era(load_id)

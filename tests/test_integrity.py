@@ -96,10 +96,10 @@ def test_stray_spellings_are_traced_to_the_most_frequent_one(spark):
     assert_same_rows(rows_of(labels.label_variants(tables)), expected)
 
 
-def test_a_preview_matches_rows_by_key_or_else_one_for_one(spark):
+def test_a_preview_matches_rows_by_key_or_else_one_for_one(spark, tmp_path):
     tables = tables_of(spark, {model.SELLERS: ["same,1", "moved,1", "gone"], model.GEOLOCATION: ["1,2,3"] * 2})
     export = {model.SELLERS: ["same,1,,", "moved,,1,", "new,,,"], model.GEOLOCATION: ["1,2.0,3,,", "1,2,4,,"]}
-    assert_same_rows(
-        rows_of(refresh_preview.preview_refresh(records_of(spark, export), tables)),
-        [("sellers", 1, 1, 1, 1), ("geolocation", 1, 0, 1, 1)],
-    )
+    records_of(spark, export).write.parquet(source := str(tmp_path / "export.parquet"))
+    expected = [("sellers", "loaded", 1, 1, 1, 1), ("geolocation", "loaded", 1, 0, 1, 1)]
+    expected += [(table.name, "skipped", 0, 0, 0, 0) for table in model.TABLES if table not in export]
+    assert_same_rows(rows_of(refresh_preview.preview_refresh(source, tables)), expected)

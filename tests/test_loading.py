@@ -10,9 +10,10 @@ import pytest
 from marketloom import Tables, Warehouse, model
 from marketloom.frames import run_concurrently
 from marketloom.model import Table
-from marketloom.operators import key_mentions, quarantine
+from marketloom.operators import deletes, key_mentions, quarantine
 from marketloom.operators.loading import load
 from marketloom.operators.profiling import table_row_counts
+from marketloom.operators.refresh_preview import preview_refresh
 from marketloom.operators.revenue_mart import SellerRevenueMart
 from marketloom.operators.upsert import upsert_orders
 from marketloom.plans import loading, reports_sql
@@ -105,6 +106,23 @@ def test_one_bad_record_fails_its_table_and_ends_the_run(spark, tmp_path, record
     assert sizes_of(warehouse) == [1, 1, 2, 0, 1, 0, 0, 0, 0]
 
 
+@pytest.mark.parametrize("record", ["o2,c1", "o2,c1,,yesterday,,,,", "o2,,,,,,,", "o2,C1,,,,,,", "o1,c1,,,,,,"])
+def test_a_preview_foretells_what_a_failing_refresh_does(spark, tmp_path, record):
+    stored = {model.CUSTOMERS: SOUND[model.CUSTOMERS], model.SELLERS: ["s1", "s2"], model.DICTIONARY: ["old"]}
+    stored |= {model.ORDERS: SOUND[model.ORDERS], model.ITEMS: SOUND[model.ITEMS]}
+    source = write_archive(spark, tmp_path, SOUND | {model.ORDERS: [*SOUND[model.ORDERS], record]})
+    warehouse = Warehouse.branch(tables_of(spark, stored), str(tmp_path / "warehouse"))
+    preview = {name: rest for name, *rest in rows_of(preview_refresh(source, warehouse.tables()))}
+    assert [preview[name] for name in ("customers", "sellers", "market_orders", "order_items")] == [
+        ["loaded", 1, 0, 0, 0],
+        ["loaded", 0, 1, 0, 1],
+        ["failed", 0, 0, 0, 1],
+        ["not_run", 0, 0, 0, 1],
+    ]
+    assert statuses_of(load(warehouse, source, truncate=True)) == [preview[table.name][0] for table in model.TABLES]
+    assert sizes_of(warehouse) == [sum(preview[table.name][1:4]) for table in model.TABLES]
+
+
 @pytest.mark.parametrize("max_small_delivery", [0, 1_000])
 def test_each_drop_is_checked_against_what_earlier_drops_stored(spark, tmp_path, monkeypatch, max_small_delivery):
     monkeypatch.setattr(key_mentions, "MAX_SMALL_DELIVERY_ROWS", max_small_delivery)
@@ -191,16 +209,35 @@ def test_the_runbook_exports_nothing_after_a_failure(spark, tmp_path):
     assert not (tmp_path / "out" / "reports").exists()
 
 
-def test_a_resumed_load_leaves_finished_tables_untouched(spark, tmp_path):
+@pytest.mark.parametrize("truncate", [False, True])
+def test_a_resumed_load_leaves_finished_tables_untouched(spark, tmp_path, truncate):
     source, root = write_archive(spark, tmp_path, SOUND), tmp_path / "warehouse"
     with crashing(StoredTable, "append_staged", at_call=5):
-        load(Warehouse(spark, str(root)), source, load_id="night")
-    finished = {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+        load(Warehouse(spark, str(root)), source, truncate, load_id="night")
+    finished = Warehouse(spark, str(root)).tables().customers.inputFiles()
+    written = {path: path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    # What a killed application leaves behind: a file that is cut off on purpose.
+    half_written = root / "_staging-killed" / "market_orders" / "drop=1" / "part-0.parquet"
+    half_written.parent.mkdir(parents=True)
+    half_written.write_bytes(b"PAR1")
     assert sizes_of(Warehouse(spark, str(root))) == [1, 1, 2, 0, 1, 0, 0, 0, 0]
     for _ in range(2):
-        load(Warehouse(spark, str(root)), source, load_id="night")
+        load(Warehouse(spark, str(root)), source, truncate, load_id="night")
         assert sizes_of(Warehouse(spark, str(root))) == [1, 1, 2, 0, 1, 1, 1, 0, 2]
-    assert {path: path.stat().st_mtime_ns for path in finished} == finished
+    assert Warehouse(spark, str(root)).tables().customers.inputFiles() == finished
+    assert {path: path.stat().st_mtime_ns for path in written} == written
+
+
+def test_a_load_id_outlasts_a_delete_but_not_a_refresh(spark, tmp_path):
+    source = write_archive(spark, tmp_path, {model.REVIEWS: ["r1,o1,5,,,,"]})
+    stored = tables_of(spark, {model.ORDERS: ["o1,c", "o2,c"], model.REVIEWS: ["r2,o2"]})
+    warehouse = Warehouse.branch(stored, str(tmp_path / "warehouse"))
+    load(warehouse, source, load_id="night")
+    deletes.delete_cascade(warehouse, stored.orders.where("order_id = 'o2'").select("order_id"))
+    load(warehouse, source, load_id="night")
+    assert rows_of(warehouse.tables().reviews.select("review_id")) == [("r1",)]
+    warehouse.truncate()
+    assert not warehouse.holds(model.REVIEWS, "night.1")
 
 
 def test_a_resumed_forgiving_load_reaches_the_same_verdicts(spark, odd_dir, tmp_path):
