@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import model
 from marketloom.operators import categories, deletes, delivery_checks, loading, profiling, quarantine, report_suite
+from marketloom.operators.backup import restore_backup, verify_backup, write_backup
 from marketloom.operators.constraints import IntegrityError
+from marketloom.operators.maintenance import compact_tables, file_layout
 from marketloom.operators.runbook import csv_to_reports
-from marketloom.plans import analytics, integrity, networks, predictions, reports, streams
+from marketloom.plans import analytics, integrity, networks, predictions, reports, storage, streams
 from marketloom.plans import loading as loading_jobs
 from marketloom.session import build_session
 from marketloom.sources.csv_records import DEFAULT_FILE_PATTERN, open_delivery
@@ -23,7 +25,7 @@ from marketloom.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for area in (loading_jobs, integrity, reports, analytics, networks, streams, predictions)
+    for area in (loading_jobs, integrity, storage, reports, analytics, networks, streams, predictions)
     for name, job in inspect.getmembers(area, inspect.isfunction)
     if job.__module__ == area.__name__ and not name.startswith("_")
 }
@@ -109,11 +111,34 @@ def delete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of older table versions, which still hold deleted rows and may be removed."""
+    """List older table versions and leftovers of stopped writes, which hold deleted rows and may be removed."""
     for folder in _existing_warehouse(spark, args).superseded_folders():
         print(folder)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge each table's small files, and arrange orders, items and reviews for lookups."""
+    warehouse = _existing_warehouse(spark, args)
+    compact_tables(warehouse, args.max_rows)
+    _show(file_layout(warehouse.tables()), args)
+
+
+def backup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all tables as CSV files into a new numbered folder, and prove that they read back the same."""
+    tables = _existing_warehouse(spark, args).tables()
+    path = write_backup(tables, args.output_dir)
+    if changed := [row.table_name for row in verify_backup(tables, path).collect() if not row.is_identical]:
+        raise CommandError(f"{path} does not hold {', '.join(changed)} as stored")
+    print(path)
+
+
+def restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace all tables by a backup."""
+    warehouse = _existing_warehouse(spark, args)
+    restore_backup(warehouse, args.backup)
+    _show(profiling.table_row_counts(warehouse.tables()), args)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write reports as CSV files."""
     tables = _existing_warehouse(spark, args).tables()
@@ -177,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     deleter.add_argument("requests", help="Parquet rows of request_id, table_name and key_value")
     deleter.add_argument("--purge-customers", action="store_true", help="delete customers along with their orders")
     add(superseded, stored, named)
+    add(compact, stored, named).add_argument("--max-rows", type=int, default=5_000_000, help="the most rows in a file")
+    add(backup, stored, named).add_argument("output_dir")
+    add(restore, stored, named).add_argument("backup", help="the folder that the backup command printed")
     exporter = add(export, stored, named)
     exporter.add_argument("output_dir")
     exporter.add_argument("--reports", nargs="+", choices=report_suite.REPORTS, default=report_suite.EXPORTED_REPORTS)

@@ -2,18 +2,19 @@
 
 Null, repeated and unknown keys are harmless: only rows that exist are deleted, and only their
 children are touched. Children are always published before their parents. A run that stops midway
-therefore leaves no orphan, and running it again reaches the same end.
+therefore leaves no orphan, and running it again reaches the same end. A table in which nothing
+changes is not rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import union_all
+from marketloom.frames import run_concurrently, union_all
 from marketloom.model import OnDelete, Table
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
@@ -29,28 +30,36 @@ def requested_keys(requests: DataFrame, table: Table) -> DataFrame:
     return requests.where(f"table_name = '{table.name}'").selectExpr(f"key_value AS {table.key[0]}")
 
 
-def _existing_keys(tables: Tables, table: Table, keys: DataFrame) -> DataFrame:
+def _existing_keys(tables: Tables, table: Table, keys: DataFrame, folder: str | None = None) -> DataFrame:
     """Stored, so that Spark knows their size and need not shuffle a large child to remove a few rows."""
-    return scratch_table(tables[table].join(keys.distinct(), list(table.key), "left_semi").select(*table.key))
+    return scratch_table(tables[table].join(keys.distinct(), keys.columns, "left_semi").select(*table.key), folder)
 
 
-def _survivors(
-    tables: Tables, table: Table, column: str, doomed: DataFrame, follow: Sequence[OnDelete]
+def _doomed(
+    tables: Tables, table: Table, values: DataFrame, follow: Sequence[OnDelete], folder: str
 ) -> dict[Table, DataFrame]:
-    """``table`` without the rows whose ``column`` is doomed, preceded by its descendants without theirs."""
-    contents: dict[Table, DataFrame] = {}
+    """For ``table``, preceded by its descendants, one column with the values whose rows must go."""
+    doomed: dict[Table, DataFrame] = {}
     if keys := [key for action in follow for key in model.dependants(table, action)]:
-        is_own_key = (column,) == table.key
-        matched = tables[table].join(doomed, column, "left_semi").select(*table.key)
-        own_keys = doomed if is_own_key else scratch_table(matched)
+        values = _existing_keys(tables, table, values, folder)
         for key in keys:
-            contents |= _survivors(tables, key.child, key.column, own_keys, follow)
-    return contents | {table: tables[table].join(doomed, column, "left_anti")}
+            doomed |= _doomed(tables, key.child, values, follow, folder)
+    return doomed | {table: values}
+
+
+def _remove_rows(warehouse: Warehouse, tables: Tables, doomed: Mapping[Table, DataFrame]) -> None:
+    def rows(table: Table, how: str) -> DataFrame:
+        return tables[table].join(doomed[table], doomed[table].columns, how)
+
+    is_spared = run_concurrently(warehouse.spark, lambda table: rows(table, "left_semi").isEmpty(), doomed)
+    warehouse.replace({table: rows(table, "left_anti") for table in doomed if not is_spared[table]})
 
 
 def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, follow: Sequence[OnDelete]) -> None:
     tables = warehouse.tables()
-    warehouse.replace(_survivors(tables, table, table.key[0], _existing_keys(tables, table, keys), follow))
+    # The erased keys are worked on in a folder that does not outlast the delete.
+    with warehouse.staging_folder() as folder:
+        _remove_rows(warehouse, tables, _doomed(tables, table, keys.select(*table.key), follow, folder))
 
 
 def delete_cascade(warehouse: Warehouse, order_ids: DataFrame) -> None:
@@ -67,15 +76,13 @@ def delete_set_null(warehouse: Warehouse, category_names: DataFrame) -> DataFram
     """Delete dictionary entries and clear them on their products. Returns the ids of those products."""
     tables = warehouse.tables()
     (category,) = model.DICTIONARY.key
-    doomed = _existing_keys(tables, model.DICTIONARY, category_names)
+    doomed = _existing_keys(tables, model.DICTIONARY, category_names.select(category))
     products = tables.products.join(doomed.withColumn("is_doomed", F.lit(True)), category, "left")
-    warehouse.replace(
-        {
-            model.PRODUCTS: products.withColumn(category, F.expr(f"if(is_doomed, NULL, {category})")),
-            model.DICTIONARY: tables.dictionary.join(doomed, category, "left_anti"),
-        }
-    )
-    return products.where("is_doomed").select("product_id")
+    cleared = products.where("is_doomed").select("product_id")
+    if not cleared.isEmpty():
+        warehouse.replace({model.PRODUCTS: products.withColumn(category, F.expr(f"if(is_doomed, NULL, {category})"))})
+    _remove_rows(warehouse, tables, {model.DICTIONARY: doomed})
+    return cleared
 
 
 def _key_states(tables: Tables, table: Table, requests: DataFrame) -> DataFrame:
@@ -124,10 +131,5 @@ def delete_restrict(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     tables = warehouse.tables()
     outcomes = scratch_table(decide_restricted_requests(tables, requests))
     deleted = outcomes.where("outcome = 'deleted'")
-    warehouse.replace(
-        {
-            table: tables[table].join(requested_keys(deleted, table).distinct(), list(table.key), "left_anti")
-            for table in RESTRICTED_TABLES
-        }
-    )
+    _remove_rows(warehouse, tables, {table: requested_keys(deleted, table).distinct() for table in RESTRICTED_TABLES})
     return outcomes

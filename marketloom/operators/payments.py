@@ -1,13 +1,17 @@
-"""How orders are paid, and whether they are paid in full."""
+"""How orders are paid, whether they are paid in full, and whose money it is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.exact import TOTAL, money_sum
+from marketloom.sources.scratch import scratch_table
 from marketloom.sources.tables import Tables
 
+_PAYMENT = ["order_id", "payment_sequential"]
+_BILLION = 10**9
+
 
 def payment_reconciliation(tables: Tables) -> DataFrame:
     """``order_id, due, paid, difference, finding`` for orders whose payments miss items plus freight."""
@@ -54,3 +58,45 @@ def payment_patterns(tables: Tables) -> DataFrame:
             money_sum("paid").alias("total_paid"),
         )
     )
+
+
+def _seller_weights(items: DataFrame) -> DataFrame:
+    """``order_id, seller_id, weight, total`` in whole cents. Where nothing was charged, each seller weighs 1."""
+    charged = "greatest(coalesce(sum(price), 0) + coalesce(sum(freight_value), 0), 0)"
+    cents = F.expr(f"CAST({charged} * 100 AS decimal(27,0)) AS cents")
+    sellers = scratch_table(items.groupBy("order_id", "seller_id").agg(cents))
+    totals = F.sum("cents").alias("sum"), F.count("*").alias("n_sellers")
+    orders = scratch_table(sellers.groupBy("order_id").agg(*totals))
+    return sellers.join(orders, "order_id").selectExpr(
+        "order_id",
+        "seller_id",
+        "if(sum = 0, 1, cents) AS weight",
+        "CAST(if(sum = 0, n_sellers, sum) AS decimal(27,0)) AS total",
+    )
+
+
+def allocate_payments(tables: Tables) -> DataFrame:
+    """``order_id, payment_sequential, seller_id, payment_type, amount``: each payment split among its sellers.
+
+    A seller's share follows its prices and freight in the order, and is cut to whole cents. The cents left over go
+    to the sellers who lost most by that, ties to the smallest id, so a payment's amounts total it exactly. A
+    payment without items keeps its value under a null seller.
+    """
+    payments = tables.payments.selectExpr(
+        *_PAYMENT, "payment_type", "if(payment_value < 0, -1, 1) AS sign", "bigint(abs(payment_value) * 100) AS cents"
+    )
+    of_payment = Window.partitionBy(*_PAYMENT)
+    place = F.row_number().over(of_payment.orderBy(F.desc("loss"), "seller_id"))
+    gets_a_cent = place <= F.col("cents") - F.sum("whole").over(of_payment)
+    return (
+        payments.join(scratch_table(_seller_weights(tables.items)), "order_id", "left")
+        .fillna({"weight": 1, "total": 1})
+        # Long division in two steps, since cents times weight may have more digits than a decimal holds.
+        .withColumn("upper", F.expr(f"int(cents DIV {_BILLION}) * weight"))
+        .withColumn("lower", F.expr(f"upper % total * {_BILLION} + int(cents % {_BILLION}) * weight"))
+        .selectExpr("*", f"upper DIV total * {_BILLION} + lower DIV total AS whole", "lower % total AS loss")
+        # Left in the partitions of the join, all payments of one order would be ranked by one task.
+        .repartition(*_PAYMENT)
+        .withColumn("allocated", F.col("whole") + gets_a_cent.cast("int"))
+        .selectExpr(*_PAYMENT, "seller_id", "payment_type", "CAST(sign * allocated * 0.01 AS decimal(18,2)) AS amount")
+    )

@@ -30,6 +30,12 @@ def seller_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None
     return store(rows, f"{output_folder(spark, output_dir)}/seller_scorecard")
 
 
+def allocate_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every payment split among its order's sellers, to the cent."""
+    rows = payments.allocate_payments(read_tables(spark, data_dir))
+    return store(rows, f"{output_folder(spark, output_dir)}/seller_payments")
+
+
 def zip_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one robust location for each zip prefix."""
     rows = geography.zip_locations(read_tables(spark, data_dir))

@@ -255,3 +255,26 @@ FROM (
     FROM {BUYER_ORDERS} LEFT JOIN order_items USING (order_id) GROUP BY ALL
 )
 """
+
+ALLOCATE_PAYMENTS = """
+WITH charges AS (
+    SELECT order_id, seller_id,
+        greatest((ifnull(sum(price), 0) + ifnull(sum(freight_value), 0)) * 100, 0)::HUGEINT AS charged
+    FROM order_items GROUP BY ALL
+), weighted AS (
+    SELECT *, abs(payment_value::DECIMAL(30, 2) * 100)::HUGEINT AS cents,
+        if(sum(charged) OVER (PARTITION BY order_id, payment_sequential) > 0, charged, 1) AS weight
+    FROM order_payments LEFT JOIN charges USING (order_id)
+), cut AS (
+    SELECT *, sum(weight) OVER (PARTITION BY order_id, payment_sequential) AS total,
+        cents * weight // total AS whole, cents * weight % total AS loss
+    FROM weighted
+)
+SELECT order_id, payment_sequential, seller_id, payment_type,
+    (sign(payment_value) * (whole + (place <= n_left)::INTEGER))::DECIMAL(30, 0) * 0.01 AS amount
+FROM (
+    SELECT *, row_number() OVER (payment ORDER BY loss DESC, seller_id) AS place,
+        cents - sum(whole) OVER payment AS n_left
+    FROM cut WINDOW payment AS (PARTITION BY order_id, payment_sequential)
+)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,13 +44,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet.
+def scratch_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into Parquet, in a scratch folder unless another is given.
 
     Dearer than ``checkpoint`` to set up, but later steps read only the columns they need, and Spark
     knows the true size, so it broadcasts the rows when they are few and shuffles them when they are not.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from marketloom import model
 from marketloom.cli import main
 from marketloom.frames import literal_frame
-from marketloom.operators.backup import write_backup
+from marketloom.sources.csv_export import write_csv_folder
 from marketloom.sources.tables import DELETE_REQUESTS_SCHEMA
 from tests.builders import tables_of
 from tests.shop import SHOP
@@ -12,7 +13,8 @@ from tests.shop import SHOP
 
 def test_a_day_in_the_warehouse(spark, tmp_path, capsys):
     source, warehouse, exports, requests = (str(tmp_path / name) for name in ("csv", "shop", "exports", "requests"))
-    write_backup(tables_of(spark, SHOP), source)
+    for table in model.TABLES:
+        write_csv_folder(tables_of(spark, SHOP)[table].select(*table.csv_columns), f"{source}/{table.name}")
     asked = [(1, "market_orders", "o3"), (2, "sellers", "s1")]
     literal_frame(spark, asked, DELETE_REQUESTS_SCHEMA).write.parquet(requests)
 
@@ -28,6 +30,10 @@ def test_a_day_in_the_warehouse(spark, tmp_path, capsys):
     assert "cat_x" in output("repair")
     assert "blocking" in output("delete", requests)
     assert "order_items/v000000000" in output("superseded")
+    saved = output("backup", str(tmp_path / "backups")).strip()
+    assert output("load", source, "--truncate").count("loaded") == 9
+    assert "n_overlaps" in output("compact")
+    output("restore", saved)
     try:
         assert "|4 " in output("sql", "SELECT count(*) FROM market_orders")
     finally:
