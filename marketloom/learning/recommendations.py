@@ -1,6 +1,8 @@
-"""Item-to-item recommendations: buyers of what you bought also bought these.
+"""Recommendations from taste groups: buyers like you also bought these.
 
-Popular products fill whatever places that leaves open, so every buyer gets a full list.
+Buyers are grouped by label propagation over all their purchases. Within a group, a product scores its buyers there
+plus a share of its general popularity. Nothing is ever done per pair of products, so a history of any length
+counts in full and costs in proportion to its length.
 """
 
 from __future__ import annotations
@@ -8,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.frames import side_by_side
+from marketloom.frames import counting, side_by_side
 from marketloom.functions.times import PURCHASE, day_of
+from marketloom.learning.communities import strongest_groups, ties
 from marketloom.operators.dimensions import buyer_orders
-from marketloom.operators.reports import greatest_first
-from marketloom.scaling.joins import salted_join
 from marketloom.scaling.ranking import number_rows
 from marketloom.session import shuffle_partitions
 from marketloom.sources.scratch import checkpoint, scratch_table
@@ -20,16 +21,11 @@ from marketloom.sources.tables import Tables
 
 BUYER = "customer_unique_id"
 
-# A history longer than this is dealt into several of about this length. Every purchase still counts,
-# but a wholesale buyer's say, and the work spent on it, grow with the purchases and not with their square.
-CONTEXT_PRODUCTS = 24
+# Every group counts as if it had this many more buyers of average taste.
+PRIOR_BUYERS = 50
+PLACES_PER_PAGE = 1_000
 
-# Up to this many products, a buyer's history and candidates fit in one row. Longer ones stay in rows.
-MAX_SHORT_HISTORY = 200
-
-# A product's affinities count as if this many more buyers had bought nothing else.
-_PRIOR_BUYERS = 5
-_RANKS_PER_PAGE = 1_000
+_EVERYONE = 0
 
 
 def _histories(tables: Tables, holdout_days: int) -> DataFrame:
@@ -39,83 +35,62 @@ def _histories(tables: Tables, holdout_days: int) -> DataFrame:
     return tables.items.join(earlier, "order_id").select(BUYER, "product_id").distinct()
 
 
-def _affinities(purchases: DataFrame, n: int) -> DataFrame:
-    """``rank, partners``: for each product, the ``n`` that the largest share of its buyers also bought.
-
-    A partner is a struct of minus that share and its rank, so that the best sorts first.
-    """
-    n_contexts = f"(n_bought + {CONTEXT_PRODUCTS - 1}) DIV {CONTEXT_PRODUCTS}"
-    strongest = Window.partitionBy("rank").orderBy(F.desc("n_shared"), "partner")
-    return (
-        purchases.where("n_bought > 1")
-        .groupBy(BUYER, F.expr(f"pmod(xxhash64({BUYER}, rank), {n_contexts})"))
-        .agg(F.expr("collect_list(struct(rank, n_buyers)) AS context"))
-        .selectExpr("context.rank AS ranks", "inline(context)")
-        .selectExpr("rank", "n_buyers", "explode(ranks) AS partner")
-        .where("rank <> partner")
-        .groupBy("rank", "n_buyers", "partner")
-        .agg(F.count("*").alias("n_shared"))
-        .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= n)
-        .selectExpr("rank", f"struct(-n_shared / (n_buyers + {_PRIOR_BUYERS}) AS cost, partner AS rank) AS partner")
-        .groupBy("rank")
-        .agg(F.collect_list("partner").alias("partners"))
-    )
+def _taste_groups(purchases: DataFrame) -> DataFrame:
+    """``buyer, group``. Buyers start in the group of their most popular product, and both sides then move once."""
+    starts = purchases.groupBy("buyer").agg(F.expr("xxhash64(max(struct(product_weight, product))) | 1 AS group"))
+    of_products = strongest_groups(ties(purchases, checkpoint(starts), "product"), "product")
+    return strongest_groups(ties(purchases, of_products, "buyer"), "buyer")
 
 
-def _for_short_histories(purchases: DataFrame, affinities: DataFrame, n: int) -> DataFrame:
-    """``BUYER, position, rank``. Among the first ``n + n_bought`` ranks, at least ``n`` are not bought."""
-    return (
-        purchases.join(affinities, "rank", "left")
-        .groupBy(BUYER)
-        .agg(F.collect_list("rank").alias("bought"), F.flatten(F.collect_list("partners")).alias("related"))
-        .withColumn("candidates", F.expr(f"concat(sort_array(related).rank, sequence(1L, size(bought) + {n}))"))
-        .selectExpr(BUYER, f"posexplode(slice(array_except(candidates, bought), 1, {n})) AS (index, rank)")
-        .selectExpr(BUYER, "index + 1 AS position", "rank")
+def _charts(purchases: DataFrame, groups: DataFrame, n_buyers: int) -> DataFrame:
+    """``group, product, score, place``: all products of each group, and of everyone, in consecutive places."""
+    entries = (
+        purchases.join(groups, "buyer")
+        .selectExpr("product", "product_weight", f"stack(2, group, 1, {_EVERYONE}L, 0) AS (group, vote)")
+        .groupBy("group", "product")
+        .agg(F.expr(f"sum(vote) + {PRIOR_BUYERS} * max(product_weight) / {max(n_buyers, 1)} AS score"))
     )
+    return scratch_table(number_rows(entries, ["group", F.desc("score"), "product"], "place"))
 
 
-def _for_long_histories(purchases: DataFrame, affinities: DataFrame, n: int) -> DataFrame:
-    """The same as ``_for_short_histories``, without ever bringing a buyer's rows together."""
-    related = purchases.join(affinities, "rank").selectExpr(BUYER, "inline(partners)")
-    popular = (
-        purchases.selectExpr(BUYER, f"n_bought + {n} AS last")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(1, last, {_RANKS_PER_PAGE})) AS first")
-        .repartition(shuffle_partitions(purchases.sparkSession), BUYER, "first")
-        .withColumn("page", F.expr(f"sequence(first, least(last, first + {_RANKS_PER_PAGE - 1}))"))
-        .selectExpr(BUYER, "0D AS cost", "explode(page) AS rank")
-    )
+def _candidates(members: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """The head of a buyer's two charts, long enough to hold ``n`` products besides all that the buyer owns.
+
+    A long head is dealt out in pages, so that a wholesale buyer's is not listed by one task.
+    """
+    extents = scratch_table(charts.groupBy("group").agg(F.min("place").alias("top"), F.max("place").alias("bottom")))
     return (
-        related.union(popular)
-        .groupBy(BUYER, "rank")
-        .agg(F.min("cost").alias("cost"))
-        .join(purchases, [BUYER, "rank"], "left_anti")
-        .select(BUYER, F.row_number().over(Window.partitionBy(BUYER).orderBy("cost", "rank")).alias("position"), "rank")
-        .where(F.col("position") <= n)
+        members.withColumn("group", F.expr(f"explode(array(group, {_EVERYONE}L))"))
+        .join(extents, "group")
+        .selectExpr("buyer", "top", f"least(bottom, top + buyer_weight + {n - 1}) AS last")
+        .selectExpr("buyer", "last", f"explode(sequence(top, last, {PLACES_PER_PAGE})) AS first")
+        .repartition(shuffle_partitions(members.sparkSession), "buyer", "first")
+        .selectExpr("buyer", f"explode(sequence(first, least(last, first + {PLACES_PER_PAGE - 1}))) AS place")
+        .join(charts, "place")
     )
 
 
 def recommend_products(tables: Tables, n: int = 10, holdout_days: int = 90) -> DataFrame:
-    """``customer_unique_id, position, product_id``: ``n`` products that each buyer has not bought yet.
+    """``customer_unique_id, position, product_id``: the ``n`` best products that each buyer has not bought yet.
 
     The last ``holdout_days`` days are left out, to test the lists on; pass 0 to use all purchases.
     """
-    histories = checkpoint(_histories(tables, holdout_days))
-    lengths = histories.groupBy(BUYER).agg(F.count("*").alias("n_bought"))
-    buyers_per_product = histories.groupBy("product_id").agg(F.count("*").alias("n_buyers"))
-    popularity, measured = side_by_side(
+    histories = scratch_table(_histories(tables, holdout_days).toDF("buyer", "product"))
+    (lengths, n_buyers), popularity = side_by_side(
         tables.spark,
-        lambda: scratch_table(number_rows(buyers_per_product, greatest_first("n_buyers", "product_id"), "rank")),
-        lambda: salted_join(histories, lengths, BUYER),
+        lambda: counting(histories.groupBy("buyer").agg(F.count("*").alias("buyer_weight")), scratch_table),
+        lambda: scratch_table(histories.groupBy("product").agg(F.count("*").alias("product_weight"))),
     )
-    # From here on a product goes by its popularity rank.
-    purchases = scratch_table(measured.join(popularity, "product_id").drop("product_id"))
-    affinities = scratch_table(_affinities(purchases, n))
-    is_short = F.col("n_bought") <= MAX_SHORT_HISTORY
+    measured = histories.join(lengths, "buyer").join(popularity, "product")
+    purchases = scratch_table(measured).withColumn("weight", F.lit(1))
+    groups = _taste_groups(purchases)
+    best_first = Window.partitionBy("buyer").orderBy(F.desc("score"), "product")
     return (
-        _for_short_histories(purchases.where(is_short), affinities, n)
-        .union(_for_long_histories(purchases.where(~is_short), affinities, n))
-        .join(popularity, "rank")
-        .select(BUYER, "position", "product_id")
+        _candidates(groups.join(lengths, "buyer"), _charts(purchases, groups, n_buyers), n)
+        .groupBy("buyer", "product")
+        .agg(F.max("score").alias("score"))
+        .join(histories, ["buyer", "product"], "left_anti")
+        .select("buyer", F.row_number().over(best_first).alias("position"), "product")
+        .where(F.col("position") <= n)
+        .toDF(BUYER, "position", "product_id")
     )

@@ -1,109 +1,145 @@
 """The themes of complaints, found without knowing their language or how many there are.
 
 1. Complaint words are those that are clearly more common in low-score comments than in the others.
-2. One pass over the complaints counts how often any two of those words meet.
-3. Words that meet more often than chance has it are clustered, by the leading eigenvectors of that
-   surplus (Newman, "Finding community structure in networks using the eigenvectors of matrices", 2006).
+2. Label propagation between the complaints and those words sorts the words into groups. After each pass, a
+   group joins the larger one that it is tied to most beyond chance, if there is one.
+3. A group whose words clearly keep company is a theme. All other words together make one general theme.
 
-A complaint touches every theme that it uses a word of.
+Words and groups stay in tables throughout, so there may be any number of either. A complaint touches every theme
+that it uses a word of.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.frames import literal_frame
 from marketloom.learning.comments import scored_comments, with_class_sizes
+from marketloom.learning.communities import strongest_groups, ties
 from marketloom.operators.dimensions import UNKNOWN_CATEGORY, product_categories
+from marketloom.scaling.ranking import number_rows
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
 
-# The model is a square matrix with this many words on a side, however many comments there are.
-MAX_COMPLAINT_WORDS = 1_000
-MAX_TOPICS = 12
 N_KEYWORDS = 6
 
-# A complaint word raises the odds of a low score by this factor, and by this many standard errors.
-MIN_ODDS_RATIO = 1.5
+# By what factor a complaint word raises the odds of a low score, and a theme's word those of another such word.
+MIN_ODDS_RATIO, MIN_THEME_ODDS_RATIO = 1.5, 3
+# Either must also be this many standard errors above chance.
 MIN_SURPRISE = 2.5
 
-_CLUSTERING_PASSES = 10
-_ANY_TOPIC = 0
+# Every complaint shares this weight among its words. Whole numbers add up the same in any order.
+_COMPLAINT_WEIGHT = 1_000_000
+_ANY_TOPIC = _GENERAL = 0
 _SCHEMA = (
     "topic int, keywords string, dimension string, label string, "
     "n_reviews bigint, n_complaints bigint, topic_share double, lift double"
 )
 
 
-def _complaint_words(comments: DataFrame, low_rate: float) -> list[str]:
-    """Most telling first. Filler words are as common in praise, so this does the work of a stop list."""
+def _complaint_words(comments: DataFrame, low_rate: float) -> DataFrame:
+    """Filler words are as common in praise, so this does the work of a stop list."""
     surprise = f"(count_if(is_low) - count(*) * {low_rate}D) / sqrt(count(*) * {low_rate * (1 - low_rate)}D)"
     min_odds = MIN_ODDS_RATIO * low_rate / (1 - low_rate)
-    words = (
+    return (
         comments.select("is_low", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.expr(f"{surprise} AS surprise"), F.expr("avg(double(is_low)) AS low_share"))
         .where(f"surprise >= {MIN_SURPRISE} AND low_share >= {min_odds / (1 + min_odds)}D")
+        .select("word", "surprise")
     )
-    return [row.word for row in words.orderBy(F.desc("surprise"), "word").limit(MAX_COMPLAINT_WORDS).collect()]
-
-
-def _meetings(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often each two words share a complaint, with long complaints weighing no more than short ones."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts", binary=True)
-    vectors = Normalizer(inputCol="counts", outputCol="unit").transform(counter.transform(complaints)).select("unit")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
-    gramian = matrix.computeGramianMatrix().toArray()
-    return gramian - np.diag(gramian.diagonal())
-
-
-def _word_positions(meetings: np.ndarray, n_topics: int | None) -> np.ndarray:
-    """One row per word, pointing towards its theme; k themes take k - 1 dimensions."""
-    degrees = meetings.sum(axis=1)
-    # Adding the mean degree keeps a few rare words from passing for a theme of their own.
-    damping = np.sqrt(degrees + degrees.mean())
-    surplus = (meetings - np.outer(degrees, degrees) / degrees.sum()) / np.outer(damping, damping)
-    np.fill_diagonal(surplus, 0)
-    strengths, directions = np.linalg.eigh(surplus)
-    # Chance pushes eigenvalues up as much as down, so the lowest shows how high they must be to count.
-    n_dimensions = (n_topics or min(1 + np.sum(strengths > -strengths[0]), MAX_TOPICS)) - 1
-    return directions[:, ::-1][:, :n_dimensions]
-
-
-def _themes(complaints: DataFrame, vocabulary: list[str], n_topics: int | None) -> list[list[str]]:
-    """The words of each theme, most typical first."""
-    meetings = _meetings(complaints, vocabulary)
-    if not meetings.any():
-        return [vocabulary]
-    positions = _word_positions(meetings, n_topics)
-
-    def alignments(centres: list[np.ndarray]) -> np.ndarray:
-        return np.column_stack([positions @ centre / (np.linalg.norm(centre) or 1) for centre in centres])
-
-    centres = [positions[np.linalg.norm(positions, axis=1).argmax()]]
-    for _ in range(positions.shape[1]):
-        centres.append(positions[alignments(centres).max(axis=1).argmin()])
-    for _ in range(_CLUSTERING_PASSES):
-        nearest = alignments(centres).argmax(axis=1)
-        centres = [positions[nearest == theme].sum(axis=0) for theme in np.unique(nearest)]
-    typical_first = np.argsort(-alignments(centres).max(axis=1), kind="stable")
-    return [[vocabulary[i] for i in typical_first if nearest[i] == theme] for theme in np.unique(nearest)]
-
-
-def _mentions_per_order(complaints: DataFrame, themes: list[list[str]]) -> DataFrame:
-    """``order_id, topic, n_reviews``; every complaint also counts under ``_ANY_TOPIC``."""
-    touched = ", ".join(
-        f"if(exists(words, word -> word IN ({', '.join(f"'{word}'" for word in words)})), {topic}, NULL)"
-        for topic, words in enumerate(themes, start=1)
+
+
+def _links(complaints: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """One weighted link per use of a complaint word, with long complaints weighing no more than short ones."""
+    uses = checkpoint(
+        complaints.selectExpr("id", "explode(words) AS word")
+        .join(vocabulary, "word", "left_semi")
+        .withColumn("n_words", F.expr("count(*) OVER (PARTITION BY id)"))
+        .withColumn("weight", F.expr(f"1 + {_COMPLAINT_WEIGHT} DIV n_words"))
+    )
+    word_weights = checkpoint(uses.groupBy("word").agg(F.sum("weight").alias("word_weight")))
+    return scratch_table(uses.join(word_weights, "word").withColumn("id_weight", F.expr("weight * n_words")))
+
+
+def _merged(groups: DataFrame, word_ties: DataFrame) -> DataFrame:
+    """Let each group join the one that it is tied to most beyond chance, unless that one is smaller."""
+    between = checkpoint(
+        word_ties.join(groups.toDF("word", "own"), "word")
+        .selectExpr("stack(2, own, group, group, own) AS (group, other)", "weight")
+        .groupBy("group", "other")
+        .agg(F.expr("double(sum(weight)) AS weight"))
+    )
+    sizes = checkpoint(between.groupBy("group").agg(F.sum("weight").alias("size")))
+    surplus = F.col("weight") - F.expr("size * other_size") / sizes.agg(F.sum("size")).scalar()
+    moves = (
+        between.join(sizes, "group")
+        .join(sizes.toDF("other", "other_size"), "other")
+        .withColumn("surplus", surplus)
+        .where("group <> other AND surplus > 0")
+        .groupBy("group", "size")
+        .agg(F.expr("max(struct(surplus, other_size, other)) AS best"))
+        .where("best.other_size > size OR (best.other_size = size AND best.other > group)")
+    )
+    moved = groups.join(checkpoint(moves), "group", "left")
+    return checkpoint(moved.selectExpr("word", "coalesce(best.other, group) AS group"))
+
+
+def _word_groups(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``word, group``, after as many passes as still bring the number of groups down."""
+    groups, n_before, n_groups = vocabulary.selectExpr("word", "xxhash64(word) | 1 AS group"), None, vocabulary.count()
+    while n_groups != n_before:
+        word_ties = ties(links, strongest_groups(ties(links, groups, "id"), "id"), "word")
+        groups = _merged(strongest_groups(word_ties, "word"), word_ties)
+        n_before, n_groups = n_groups, groups.select("group").distinct().count()
+    return groups
+
+
+def _themes(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """``word, topic``, with topics numbered from the most used.
+
+    Pick a word of a group and another word of the same complaint. In a theme, the second is clearly more often
+    of the same group than the group's share of all words would have it.
+    """
+    company = checkpoint(
+        links.join(groups, "word")
+        .groupBy("group", "id", "n_words")
+        .count()
+        .groupBy("group")
+        .agg(
+            F.expr("sum(count) AS n_uses"),
+            F.expr("sum(count) FILTER (WHERE n_words > 1) AS n_picks"),
+            F.expr("sum(try_divide(count * (count - 1), n_words - 1)) AS seen"),
+        )
     )
+    is_clear = f"""seen * (n_picks - expected) >= {MIN_THEME_ODDS_RATIO} * expected * (n_picks - seen)
+        AND seen >= expected + {MIN_SURPRISE} * sqrt(expected)"""
+    expected = F.expr("double(n_picks) * n_uses") / company.agg(F.sum("n_uses")).scalar()
+    theme = F.expr(f"if({is_clear}, group, {_GENERAL}) AS theme")
+    themes = checkpoint(company.withColumn("expected", expected).select("group", "n_uses", theme))
+    uses = themes.groupBy("theme").agg(F.sum("n_uses").alias("n_uses"))
+    topics = number_rows(uses, [F.desc("n_uses"), "theme"], "topic")
+    return groups.join(themes, "group").join(topics, "theme").selectExpr("word", "int(topic) AS topic")
+
+
+def _keywords(themes: DataFrame) -> DataFrame:
+    """``topic, keywords``: each theme's most telling words."""
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("surprise"), "word"))
     return (
-        complaints.selectExpr("order_id", f"explode(array({_ANY_TOPIC}, {touched})) AS topic")
-        .where("topic IS NOT NULL")
+        themes.withColumn("place", place)
+        .where(F.col("place") <= N_KEYWORDS)
+        .groupBy("topic")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS keywords"))
+    )
+
+
+def _mentions_per_order(complaints: DataFrame, links: DataFrame, themes: DataFrame) -> DataFrame:
+    """``order_id, topic, n_reviews``; every complaint also counts under ``_ANY_TOPIC``."""
+    touched = links.join(themes, "word").select("id", "topic").distinct().join(complaints, "id")
+    return (
+        touched.select("order_id", "topic")
+        .union(complaints.select("order_id", F.lit(_ANY_TOPIC)))
         .groupBy("order_id", "topic")
         .agg(F.count("*").alias("n_reviews"))
     )
@@ -120,7 +156,7 @@ def _parties(tables: Tables, orders: DataFrame) -> DataFrame:
     )
 
 
-def review_complaint_topics(tables: Tables, n_topics: int | None = None) -> DataFrame:
+def review_complaint_topics(tables: Tables) -> DataFrame:
     """The themes of low-score comments, and the categories and sellers that draw each.
 
     Returns ``topic, keywords, dimension, label, n_reviews, n_complaints, topic_share, lift``. The
@@ -128,16 +164,16 @@ def review_complaint_topics(tables: Tables, n_topics: int | None = None) -> Data
     ``n_reviews`` touch the theme; ``lift`` is that share over the theme's share of all complaints.
     """
     written = tables.reviews.where("review_comment_title <> '' OR review_comment_message <> ''")
-    comments, n_low, n_other = with_class_sizes(scored_comments(written).select("order_id", "is_low", "words"))
-    # Without any praise to compare with, every word that recurs is taken for a complaint.
-    low_rate = n_low / (n_low + n_other) if n_other else 0.5
-    vocabulary = _complaint_words(comments, low_rate) if n_low else []
-    if not vocabulary:
+    comments, n_low, n_other = with_class_sizes(scored_comments(written).select("id", "order_id", "is_low", "words"))
+    if not n_low:
         return literal_frame(tables.spark, [], _SCHEMA)
+    # Without any praise to compare with, every word that recurs is taken for a complaint.
+    vocabulary = scratch_table(_complaint_words(comments, n_low / (n_low + n_other) if n_other else 0.5))
 
     complaints = comments.where("is_low")
-    themes = _themes(complaints, vocabulary, n_topics)
-    mentions = scratch_table(_mentions_per_order(complaints, themes))
+    links = _links(complaints, vocabulary)
+    themes = scratch_table(_themes(links, _word_groups(links, vocabulary)).join(vocabulary, "word"))
+    mentions = scratch_table(_mentions_per_order(complaints, links, themes))
     shares = checkpoint(
         mentions.join(_parties(tables, mentions), "order_id")
         .unionByName(mentions.selectExpr("*", "'all' AS dimension", "string(NULL) AS label"))
@@ -147,8 +183,7 @@ def review_complaint_topics(tables: Tables, n_topics: int | None = None) -> Data
         .withColumn("topic_share", F.expr("n_reviews / n_complaints"))
         .where(F.col("topic") != _ANY_TOPIC)
     )
-    one_row_per_topic = shares.where("dimension = 'all'").selectExpr("topic", "topic_share AS usual_share")
-    keywords = F.element_at(F.lit([" ".join(words[:N_KEYWORDS]) for words in themes]), F.col("topic"))
-    return shares.join(F.broadcast(one_row_per_topic), "topic").select(
-        "topic", keywords.alias("keywords"), *shares.columns[1:], F.expr("topic_share / usual_share AS lift")
+    usual_shares = shares.where("dimension = 'all'").selectExpr("topic", "topic_share AS usual_share")
+    return shares.join(scratch_table(usual_shares.join(_keywords(themes), "topic")), "topic").selectExpr(
+        "topic", "keywords", *shares.columns[1:], "topic_share / usual_share AS lift"
     )

@@ -198,9 +198,9 @@ def test_categories_are_the_same_when_scored_in_blocks(spark, sample_dir):
     )
 
 
-def test_long_and_short_histories_get_the_same_treatment(spark, odd_dir, monkeypatch):
+def test_recommendations_are_the_same_when_candidates_come_in_pages(spark, odd_dir, monkeypatch):
     usual = rows_of(predictions.recommend_products(spark, odd_dir))
-    monkeypatch.setattr(recommendations, "MAX_SHORT_HISTORY", 0)
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 3)
     assert usual
     assert_same_rows(rows_of(predictions.recommend_products(spark, odd_dir)), usual)
 
@@ -220,6 +220,21 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     assert len(rows) == 3 + 10
 
 
+def test_a_buyer_who_owns_the_best_of_a_taste_gets_the_rest_of_it_before_bestsellers(spark):
+    baskets = {f"fan{n}": [f"niche{k:02d}" for k in range(40)] for n in range(80)}
+    baskets |= {f"other{n}": ["bestseller"] for n in range(200)} | {"collector": baskets["fan0"][:30]}
+    tables = tables_of(
+        spark,
+        {
+            model.CUSTOMERS: [f"{buyer},{buyer}" for buyer in baskets],
+            model.ORDERS: [f"{buyer},{buyer},,2024-01-01" for buyer in baskets],
+            model.ITEMS: [f"{buyer},{n},{item},s" for buyer, own in baskets.items() for n, item in enumerate(own)],
+        },
+    )
+    rows = rows_of(recommendations.recommend_products(tables, holdout_days=0))
+    assert sorted(product for buyer, _, product in rows if buyer == "collector") == baskets["fan0"][30:]
+
+
 def test_complaint_topics_are_counted_among_all_complaints_of_a_seller(spark, data_dir, is_realistic):
     complaints = """SELECT seller_id, count(DISTINCT id) FROM order_reviews JOIN order_items USING (order_id)
         WHERE review_score IN (1, 2) AND concat(review_comment_title, review_comment_message) <> '' GROUP BY ALL"""
@@ -251,3 +266,15 @@ def test_planted_complaint_themes_are_found_with_their_sellers(spark):
         seller: set(words) for seller, words in themes.items() if seller != "good"
     }
     assert all(row.lift == pytest.approx(3, rel=0.1) for row in found)
+
+
+def test_any_number_of_complaint_words_and_themes_is_found(spark):
+    # Made up for the test: 15 themes of 80 words each, and praise that uses none of them.
+    draw, sellers = random.Random(10), [f"s{theme}" for theme in range(15)] * 200
+    comments = [" ".join(f"{seller}w{word}" for word in draw.sample(range(80), 8)) for seller in sellers]
+    reviews = [f"r,o{n},1,,{comment}" for n, comment in enumerate(comments)] + ["r,,5,,lovely"] * 6_000
+    items = [f"o{n},1,p,{seller}" for n, seller in enumerate(sellers)]
+    tables = tables_of(spark, {model.REVIEWS: reviews, model.ITEMS: items})
+    found = topics.review_complaint_topics(tables).where("dimension = 'seller'").collect()
+    assert sorted(row.topic for row in found) == list(range(1, 16))
+    assert all(row.n_reviews == 200 and row.keywords.count(f"{row.label}w") == topics.N_KEYWORDS for row in found)
