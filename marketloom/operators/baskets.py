@@ -106,7 +106,8 @@ def products_bought_together(baskets: Baskets, min_orders: int = 3) -> DataFrame
     """
     if min_orders < 1:
         raise ValueError(f"min_orders must be at least 1: {min_orders}")
-    orders_per_product = baskets.members.groupBy("product_id").count()
+    # Stored, so that adaptive execution can split the pairs of a bestseller.
+    orders_per_product = scratch_table(baskets.members.groupBy("product_id").count())
     n_orders = baskets.members.agg(F.count_distinct("order_id")).scalar()
     return (
         _shared_order_counts(baskets, min_orders)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from marketloom.scaling.frequent import frequent_values
 from marketloom.session import shuffle_partitions
 
-MAX_HOT_KEYS = 500
+# With this many counters per shuffle partition, a count is off by at most a quarter of a partition.
+COUNTERS_PER_PARTITION = 12
+MIN_COUNTERS, MAX_COUNTERS = 2_000, 1_000_000
 MIN_HOT_ROWS = 5_000
 # A hot key is cut into pieces this much smaller than a partition, so that they hash out evenly.
 SALTS_PER_SHARE = 16
@@ -30,10 +32,12 @@ class HotKeys:
 
     @classmethod
     def find(cls, facts: DataFrame, key: str) -> HotKeys:
-        """Scan the key column once with a fixed-size sketch. A miss costs time, never rows."""
-        fair_share = f"(n_rows / {shuffle_partitions(facts.sparkSession)})"
+        """Scan the key column once with a sketch sized for the partitions. A miss costs time, never rows."""
+        n_partitions = shuffle_partitions(facts.sparkSession)
+        fair_share = f"(n_rows / {n_partitions})"
+        n_counters = min(max(COUNTERS_PER_PARTITION * n_partitions, MIN_COUNTERS), MAX_COUNTERS)
         hot = (
-            frequent_values(facts, f"xxhash64({key})", MAX_HOT_KEYS, tracked=4 * MAX_HOT_KEYS)
+            frequent_values(facts, f"xxhash64({key})", n_counters // 4, tracked=n_counters)
             .where(f"count >= greatest({MIN_HOT_ROWS}, {fair_share})")
             .selectExpr("item", f"ceil({SALTS_PER_SHARE} * count / {fair_share})")
         )
