@@ -7,6 +7,7 @@ grammar says about a whole document. Scoring is then one pass over the texts wit
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.frames import union_all
 from marketloom.llm import toxicity_grammar as grammar
 from marketloom.llm.arrays import HashIndex, expand, min_hashes, run_starts, sigmoid
 from marketloom.llm.corpus import as_doc_id, bounded_sample, broadcast_model, lookup_table, readable_texts, without_ids
@@ -27,7 +29,7 @@ SEED_ABUSE = grammar.WORD_CLASSES[grammar.ABUSE].split()
 # Log-odds of a text without a match, then per unit of each pattern's evidence, then of their density.
 PRIOR_COEFFICIENTS = (-3.0, 4.0, 8.0, 8.0, 0.5, 1.0, 0.0)
 PRIOR_STRENGTH = 0.05
-MIN_PRECISION, MIN_DOCUMENTS = 0.75, 3
+MIN_PRECISION, MIN_DOCUMENTS = 0.75, 2
 MAX_LEARNT_WORDS = 20_000
 COPY_HASHES, COPY_SHINGLE_WORDS = 8, 4
 
@@ -128,32 +130,51 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"word": words.spelled(firsts).cast(pa.string()), **counts})
 
 
-def _learn_abuse(witnesses: DataFrame) -> dict[str, float]:
-    """Words that stand mostly in toxic texts, more so than chance would have any word of this vocabulary do.
-
-    A word weighs its smoothed share of toxic texts. So does a seed word, which starts with the benefit of the doubt.
-    """
-    is_seed = F.col("word").isin(SEED_ABUSE)
-    counts = scratch_table(
-        witnesses.mapInArrow(_count_documents, "word string, n_toxic long, n_clean long")
-        .groupBy("word")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-        .withColumn("n", F.expr("n_toxic + n_clean"))
-        .where(is_seed | (F.col("n") >= MIN_DOCUMENTS))
-    )
-    n_words, by_chance = counts.selectExpr("count(*)", "coalesce((sum(n_toxic) + 1) / (sum(n) + 2), 0.5D)").first()
-    surprise = sum(
-        F.col(seen) * F.log(F.greatest(seen, F.lit(1)) / F.col("n") / expected)
-        for seen, expected in (("n_toxic", by_chance), ("n_clean", 1 - by_chance))
-    )
-    is_telling = (F.expr("n_toxic / n") >= max(MIN_PRECISION, by_chance)) & (surprise > math.log(1 + n_words))
-    learnt = (
-        counts.where(is_seed | is_telling)
-        .orderBy(is_seed.desc(), surprise.desc(), "word")
-        .limit(MAX_LEARNT_WORDS)
-        .select("word", (F.col("n_toxic") + is_seed.cast("int")) / (F.col("n") + 1))
-    )
-    return dict.fromkeys(SEED_ABUSE, 1.0) | dict(learnt.collect())
+class _WordCounts:
+    """In how many toxic and clean texts the suspicious words stand, and how much of that chance explains."""
+
+    def __init__(self, witnesses: DataFrame):
+        is_seed = F.col("word").isin(SEED_ABUSE)
+        counts = scratch_table(
+            witnesses.mapInArrow(_count_documents, "word string, n_toxic long, n_clean long")
+            .groupBy("word")
+            .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+            .withColumn("n", F.expr("n_toxic + n_clean"))
+            .where(is_seed | (F.col("n") >= MIN_DOCUMENTS))
+        )
+        by_count = counts.groupBy("n").agg(F.count("*").alias("n_words"), F.sum("n_toxic").alias("n_toxic")).collect()
+        self._n_words = Counter({row.n: row.n_words for row in by_count})
+        n_uses = sum(row.n * row.n_words for row in by_count)
+        self._by_chance = (1 + sum(row.n_toxic for row in by_count)) / (2 + n_uses)
+        is_suspicious = F.expr(f"n_toxic >= greatest({MIN_DOCUMENTS}, {MIN_PRECISION} * (n - 1))")
+        suspects = counts.where(is_seed | is_suspicious).orderBy(is_seed.desc(), F.desc("n_toxic"), "n_clean", "word")
+        self._words = suspects.drop("n").head(MAX_LEARNT_WORDS)
+        self._n_alike = Counter((n_toxic, n_clean) for _, n_toxic, n_clean in self._words)
+
+    def _weight(self, n_toxic: int, n_clean: int) -> float:
+        """The share of toxic texts, times the share of the words with these counts that are no accident."""
+        n = n_toxic + n_clean
+        if n_toxic < max(MIN_DOCUMENTS, MIN_PRECISION * n, self._by_chance * n):
+            return 0.0
+        log_orders = math.lgamma(n + 1) - math.lgamma(n_toxic + 1) - math.lgamma(n_clean + 1)
+        log_chance = log_orders + n_toxic * math.log(self._by_chance) + n_clean * math.log1p(-self._by_chance)
+        accidents = max(1, self._n_words[n]) * math.exp(log_chance)
+        genuine = 1 - (accidents + math.sqrt(accidents)) / max(1, self._n_alike[n_toxic, n_clean])
+        return max(0.0, genuine) * n_toxic / (n + 1)
+
+    def abuse(self, fewer_toxic: int = 0, fewer_clean: int = 0) -> dict[str, float]:
+        """The weights of abusive words, had each been seen in so many texts fewer.
+
+        A seed word needs no proof. It weighs its share of toxic texts, with the benefit of the doubt.
+        """
+        weights = dict.fromkeys(SEED_ABUSE, 1.0)
+        for word, n_toxic, n_clean in self._words:
+            n_toxic, n_clean = max(0, n_toxic - fewer_toxic), max(0, n_clean - fewer_clean)
+            if word in SEED_ABUSE:
+                weights[word] = (n_toxic + 1) / (n_toxic + n_clean + 1)
+            elif weight := self._weight(n_toxic, n_clean):
+                weights[word] = weight
+        return weights
 
 
 def _fit_coefficients(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
@@ -191,12 +212,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50
         .agg(F.max("toxic").alias("toxic"))
     )
     sample = lookup_table(bounded_sample(verdicts, "id", max_labelled_rows))
-    labelled = readable_texts(docs).join(sample, "id")
-    abuse = _learn_abuse(_without_copies(labelled))
-    per_document = _matches(labelled, abuse).groupBy("id").agg(F.max(F.array(_evidence())).alias("evidence"))
-    examples = per_document.join(sample, "id").toArrow().sort_by("id")
+    labelled = scratch_table(readable_texts(docs).join(sample, "id"))
+    words = _WordCounts(_without_copies(labelled))
+    # Each text is matched as if its own label had not been counted, so that it looks as a new text would.
+    examples = union_all(
+        _matches(labelled.where(F.col("toxic") == bool(toxic)), words.abuse(toxic, 1 - toxic))
+        .groupBy("id")
+        .agg(F.max(F.array(_evidence())).alias("evidence"), F.lit(toxic).alias("toxic"))
+        for toxic in (0, 1)
+    )
+    examples = examples.toArrow().sort_by("id")
     evidence = np.array(examples["evidence"].to_pylist()).reshape(-1, len(PRIOR_COEFFICIENTS))
-    return ToxicityModel(abuse, _fit_coefficients(evidence, np.array(examples["toxic"].to_pylist(), float)))
+    return ToxicityModel(words.abuse(), _fit_coefficients(evidence, examples["toxic"].to_numpy()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -16,7 +16,13 @@ N_SYMBOLS = 18
 WORD, ABUSE, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORTING, QUOTE, PAUSE, STOP, LINE = range(12)
 # What is written: a threat that still lacks its target, and the patterns that are scored.
 MENACE, INSULT, AIMED_INSULT, THREAT, NEGATED, REPORTED = range(12, N_SYMBOLS)
-PATTERNS = {"insults": INSULT, "aimed_insults": AIMED_INSULT, "threats": THREAT, "negated": NEGATED, "reported": REPORTED}
+PATTERNS = {
+    "insults": INSULT,
+    "aimed_insults": AIMED_INSULT,
+    "threats": THREAT,
+    "negated": NEGATED,
+    "reported": REPORTED,
+}
 
 PUNCTUATION = {QUOTE: '"', PAUSE: ",:()", STOP: ".!?;", LINE: "\n"}
 # Common words of each class in English, German, French and Spanish. "ll" and "t" are what "'ll" and "n't" leave.
