@@ -100,7 +100,8 @@ class BiLstm:
         means, squares = ({name: np.zeros_like(value) for name, value in self.weights.items()} for _ in range(2))
         order = np.concatenate([self._random.permutation(len(examples)) for _ in range(epochs)])
         for step, start in enumerate(range(0, len(order), BATCH_SEQUENCES), 1):
-            features, labels = zip(*(examples[number] for number in order[start : start + BATCH_SEQUENCES]), strict=True)
+            batch = [examples[number] for number in order[start : start + BATCH_SEQUENCES]]
+            features, labels = zip(*batch, strict=True)
             offsets = offsets_of(np.array([len(each) for each in labels]))
             rate = LEARNING_RATE * (1 - start / len(order)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in self.gradients(np.vstack(features), offsets, np.concatenate(labels)).items():

@@ -31,10 +31,9 @@ PART_NAMES = {
     "form": "form login newsletter search signin signup subscribe subscription",
     "comments": "comment commentlist comments discussion feedback replies reply respond responses",
     "links": "more popular recommended related share sharing social tags teaser trending",
-    "byline": "author byline meta",
 }
 TAGS = (
-    "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure "
+    "address article aside blockquote body button caption dd dialog div dl dt figcaption figure "
     "footer form h1 h2 h3 header label li main nav ol p pre section table td th ul"
 ).split()
 # What a path can hold, as bits: a tag, a part that attributes name, or being hidden.
@@ -81,6 +80,13 @@ def traits_of(*names: str) -> int:
     return sum(TRAITS[name] for name in names)
 
 
+# The traits of what surrounds an article, and those that make even an inline element a block of its own.
+SURROUNDINGS = traits_of(
+    *"aside button dialog footer form nav hidden .advert .comments .footer .form .links .menu .notice .sidebar".split()
+)
+_APART = traits_of("hidden", ".advert")
+
+
 def _attribute_traits(attributes: str) -> int:
     traits = TRAITS["hidden"] if _HIDDEN.search(attributes) else 0
     for name in _NAME.findall(" ".join(_NAMING.findall(attributes))):
@@ -123,7 +129,7 @@ class _PageReader:
     def start(self, tag: str, attributes: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
-        elif tag in INLINE and (tag in VOID or not _HIDDEN.search(attributes)):
+        elif tag in INLINE and (tag in VOID or not attributes or not _attribute_traits(attributes) & _APART):
             self._in_link |= tag == "a"
         else:
             self._end_block()
@@ -135,7 +141,9 @@ class _PageReader:
             self._close()
         parent = self._element
         traits |= TRAITS.get(min(tag, "h3") if tag in HEADINGS else tag, 0)
-        self._element = Element(tag, parent, parent.depth + 1, traits, parent.path_traits | traits)
+        # Whatever holds the main element is a wrapper, however it is named.
+        above = parent.path_traits & ~SURROUNDINGS if tag == "main" else parent.path_traits
+        self._element = Element(tag, parent, parent.depth + 1, traits, above | traits)
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:

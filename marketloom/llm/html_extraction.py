@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketloom.llm.arrays import expand, offsets_of
 from marketloom.llm.bilstm import BiLstm
 from marketloom.llm.corpus import bounded_sample, broadcast_model, text_of
-from marketloom.llm.html_blocks import TRAITS, Block, leaf_blocks, traits_of
+from marketloom.llm.html_blocks import SURROUNDINGS, TRAITS, Block, leaf_blocks, traits_of
 from marketloom.llm.page_layouts import PHRASES, labelled_page
 from marketloom.llm.texts import chunks, plain_words
 
@@ -32,9 +32,6 @@ N_FEATURES = 2 * len(TRAITS) + N_MEASURES + WORD_BUCKETS
 MAX_SAMPLE_PAGE_BYTES = 1 << 17
 
 _ARTICLE, _HEADER = traits_of("article"), traits_of("header", ".header")
-_AROUND_ARTICLE = traits_of(
-    *"aside button dialog footer form nav hidden .advert .comments .footer .form .links .menu .notice .sidebar".split()
-)
 
 
 def _measures(blocks: Sequence[Block]) -> Iterator[tuple[float, ...]]:
@@ -76,7 +73,7 @@ def _marked_labels(blocks: Sequence[Block]) -> list[float]:
 
     def label(block: Block) -> float:
         path = block.element.path_traits
-        if path & _AROUND_ARTICLE or (path & _HEADER and not path & _ARTICLE):
+        if path & SURROUNDINGS or (path & _HEADER and not path & _ARTICLE):
             return 0.0
         in_article = (block.element.parent or block.element).traits & _ARTICLE
         return 1.0 if in_article and block.element.tag != "div" and block.link_share < 0.5 else math.nan
@@ -85,7 +82,7 @@ def _marked_labels(blocks: Sequence[Block]) -> list[float]:
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_sample_pages: int = 200, n_layouts: int = 1_600, epochs: int = 6, seed: int = 0
+    pages: DataFrame, max_sample_pages: int = 200, n_layouts: int = 3_000, epochs: int = 5, seed: int = 0
 ) -> BiLstm:
     """Train without hand-made labels, on at most ``max_sample_pages`` of the pages and on random layouts.
 

@@ -13,7 +13,7 @@ from html import escape
 from marketloom.llm.html_blocks import PART_NAMES, Block, leaf_blocks
 
 # A character for private use that tags the main text until the page has been parsed.
-_MAIN = ""
+_MAIN = "\ue000"
 SEMANTIC_TAGS = {"header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside", "comments": "section"}
 # Stock phrases of the parts around an article.
 PHRASES = {
@@ -32,7 +32,7 @@ class _Layout:
     def __init__(self, rng: random.Random, words: Sequence[str]):
         self._rng, self._words = rng, words
         self._tagged, self._named = rng.choice([(1, 1), (1, 0.5), (1, 0), (0, 1), (0, 1), (0.5, 0.7), (0, 0), (0, 0)])
-        self._paragraph = rng.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [12, 2, 1])[0]
+        self._paragraph = rng.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [10, 2, 2])[0]
 
     def _chance(self, chance: float) -> bool:
         return self._rng.random() < chance
@@ -81,15 +81,18 @@ class _Layout:
 
     def _notice(self) -> str:
         answer = self._rng.choice(["", f"<button>{self._text(2)}</button>", self._link()])
-        return self._box("notice", self._wrapped(self._text(60, "notice"), 0.5, "p") + answer)
+        tag = "dialog" if self._chance(self._tagged / 4) else "div"
+        return self._box("notice", self._wrapped(self._text(60, "notice"), 0.5, "p") + answer, tag)
 
     def _advert(self, in_article: bool = False) -> str:
         linked = self._chance(0.4)
         inner = self._wrapped(self._link(15) if linked else self._text(40, "advert"), 0.4, "p")
         tag = self._rng.choice(["div", "div", "div", "aside"] + ["p"] * (not inner.startswith("<p>")))
         part = self._rng.choices(["advert", "notice", "form", "links", "sidebar"], [8, 2, 1, 1, 1])[0]
-        named = in_article and not linked and tag != "aside"
-        return f"<p class='{PART_NAMES[part].split()[0]}'>{inner}</p>" if tag == "p" else self._box(part, inner, tag, named)
+        if tag == "p":
+            return f"<p class='{PART_NAMES[part].split()[0]}'>{inner}</p>"
+        stands_out = linked or tag == "aside" or (self._paragraph.startswith("<p>") and not inner.startswith("<p>"))
+        return self._box(part, inner, tag, named=in_article and not stands_out)
 
     def _form(self) -> str:
         prompt = self._wrapped(self._text(30, "form"), 0.9, self._rng.choice(["label", "p", "h3"]))
@@ -125,10 +128,13 @@ class _Layout:
 
     def _footer(self) -> str:
         lines = self._some(lambda: self._wrapped(self._text(40, "footer"), 0.5, "p"), 1, 2)
+        lines += f"<address>{self._text(12)}</address>" * self._chance(0.1)
         return self._box("footer", self._any_of(0.4, lambda: self._list(3)) + lines)
 
     def _main(self, most: int) -> str:
         text = self._text(most, self._rng.choice(list(PHRASES)) if self._chance(0.1) else "")
+        if self._chance(0.02):
+            return _MAIN + self._link()
         return _MAIN + (f"{text} {self._link(6)}{self._text(most)}" if self._chance(0.15) else text)
 
     def _passage(self) -> str:
@@ -136,12 +142,16 @@ class _Layout:
             entries = self._some(lambda: "".join(f"<{tag}>{self._main(20)}</{tag}>" for tag in inner), 1, 4)
             return f"<{outer}>{entries}</{outer}>"
 
+        def table() -> str:
+            caption = f"<caption>{self._main(10)}</caption>" * self._chance(0.4)
+            return f"<table>{caption}{items('tr', 'th')}{self._some(lambda: items('tr', 'td'), 1, 3)}</table>"
+
         makers = {
             lambda: self._paragraph.format(self._main(200)): 40,
             lambda: self._wrapped(self._main(10), 1, self._rng.choice(["h2", "h3"])): 6,
             lambda: items(self._rng.choice(["ul", "ol"]), "li"): 3,
             lambda: f"<blockquote>{self._wrapped(self._main(60), 0.5, 'p')}</blockquote>": 2,
-            lambda: f"<table>{items('tr', 'th')}{self._some(lambda: items('tr', 'td'), 1, 3)}</table>": 1,
+            table: 1,
             lambda: self._rng.choice([items("dl", "dt", "dd"), f"<pre>{self._main(60)}</pre>"]): 2,
             lambda: f"<figure><img><figcaption>{self._main(20)}</figcaption></figure>": 1,
             lambda: self._advert(in_article=True): 4,
@@ -149,7 +159,7 @@ class _Layout:
         }
         return self._rng.choices(list(makers), list(makers.values()))[0]()
 
-    def _article(self) -> str:
+    def _article(self, boxed: bool = True) -> str:
         tag = self._rng.choice(["article", "article", "article", "main"]) if self._chance(self._tagged) else "div"
         headline = self._wrapped(self._main(16), 1, self._rng.choices(["h1", "h2"], [5, 1])[0]) * self._chance(0.9)
         if tag == "article" and self._chance(0.25):
@@ -158,17 +168,21 @@ class _Layout:
         most = self._rng.choice([0, 2, 4, 8])
 
         def passages() -> str:
-            opening = self._paragraph.format(self._main(200))
+            opening = self._paragraph.format(self._main(200)) + self._any_of(0.1, lambda: self._advert(True))
             return self._wrapped(opening + self._some(self._passage, 0, most), bool(section), section)
 
-        body = self._some(passages, 1, 3)
+        body = self._some(passages, 1, self._rng.choice([1, 3]))
         body = self._box("content", body) if self._chance(0.3) else body
         after = self._any_of(0.15, self._links, *[self._comments, self._footer] * (self._named == 1))
-        return self._box("content", headline + body + after, tag)
+        return self._box("content", headline + body + after, tag) if boxed else headline + body
 
     def page(self) -> str:
+        if self._chance(0.15):
+            top, bottom = self._any_of(0.3, self._header, self._menu, self._advert), self._any_of(0.3, self._footer)
+            return self._wrapped(top + self._article(boxed=self._chance(0.4)) + bottom, 0.7, "body")
         before = self._any_of(0.15, self._menu, self._advert)
-        column = before + self._article() + self._any_of(0.5, self._comments)
+        comments, are_in_column = self._any_of(0.6, self._comments), self._chance(0.7)
+        column = before + self._article() + comments * are_in_column
         column += self._any_of(0.2, self._links, self._advert, self._form)
         if self._chance(0.5):
             column = self._box("content", column, "main" if self._chance(self._tagged) else "div")
@@ -178,8 +192,10 @@ class _Layout:
         else:
             middle = self._box("content", "".join(columns)) if self._chance(0.3) else "".join(columns)
         top = self._any_of(0.7, self._header, self._menu) + self._any_of(0.25, self._notice, self._advert)
-        bottom = self._any_of(0.85, self._footer) + self._any_of(0.15, self._notice, self._hidden)
-        return f"<html><body>{self._wrapped(self._any_of(0.15, self._notice) + top + middle + bottom, 0.4)}</body></html>"
+        bottom = comments * (not are_in_column) + self._any_of(0.15, self._form) + self._any_of(0.85, self._footer)
+        body = self._any_of(0.2, self._notice) + top + middle + bottom + self._any_of(0.15, self._notice, self._hidden)
+        # Some frameworks put the whole page into a form.
+        return f"<html><body>{self._wrapped(self._wrapped(body, 0.4), 0.04, 'form')}</body></html>"
 
 
 def labelled_page(rng: random.Random, words: Sequence[str]) -> tuple[list[Block], list[bool]]:

@@ -22,11 +22,13 @@ ARTICLE_TEXT = " ".join(block.text for block in leaf_blocks(ARTICLE))
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
 REMARK = "<p>I was there that morning and I have to say that it was much less dramatic than this makes it sound.</p>"
 LAYOUTS = {
-    "semantic": f"<header><h1>Coast Daily</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}<aside>{REMARK}</aside>"
-    f"</article><section id=comments><h2>2 comments</h2><article>{REMARK}</article></section></main><footer>© Us</footer>",
-    "named": f"<div id=page class='site has-sidebar'><div class=cookie-bar><p>This site stores cookies on your device.</p>"
-    f"</div><div class=mainMenu>{LINKS}</div><div class=post-body>{ARTICLE}<div class=ad-slot>Cheap boats, today only!"
-    f"</div></div><div class=sidebar>{REMARK}</div><div class=comment>{REMARK}</div><div id=footer>Imprint</div></div>",
+    "semantic": f"<header><h1>Coast Daily</h1><nav>{LINKS}</nav></header><main><article>{ARTICLE}"
+    f"<aside>{REMARK}</aside></article><section id=comments><h2>2 comments</h2><article>{REMARK}</article></section>"
+    "</main><footer>© Us</footer>",
+    "named": "<div id=page class='site has-sidebar'><div class=cookie-bar><p>This site stores cookies on your device."
+    f"</p></div><div class=mainMenu>{LINKS}</div><div class=post-body>{ARTICLE}"
+    f"<div class=ad-slot>Cheap boats, today only!</div></div><div class=sidebar>{REMARK}</div>"
+    f"<div class=comment>{REMARK}</div><div id=footer>Imprint</div></div>",
     "unmarked": f"<div><div>Coast Daily</div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>Popular</h3>{LINKS}</div>"
     "</div><form><label>Your email</label><input><button>Send</button></form><div>Copyright Coast Daily</div>",
     "table": f"<table><tr><td>{LINKS}</td><td>{ARTICLE}</td></tr><tr><td><a href=/>Contact</a></td></tr></table>",
