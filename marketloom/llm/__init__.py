@@ -3,10 +3,3 @@
 They take a DataFrame with an integer ``doc_id`` and a ``text``, and ignore its other columns whatever
 their names. The ``drop_*`` functions return the rows that stay with all their columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need numpy and pyarrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

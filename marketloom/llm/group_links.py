@@ -94,8 +94,9 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relati
     if not strays.isEmpty():
         strays = scratch_table(strays.distinct())
         stray_blocks = lookup_table(blocks_needed(strays, "n_stray_blocks"))
+        own_stray_block = "pmod(hash(node), n_stray_blocks)"
         guests = strays.join(stray_blocks, "group").selectExpr(
-            "*", "true AS leading", f"explode({every_block}) AS block", "pmod(hash(node), n_stray_blocks) AS stray_block"
+            "*", "true AS leading", f"explode({every_block}) AS block", f"{own_stray_block} AS stray_block"
         )
         hosts = placed.join(stray_blocks, "group").selectExpr(
             "*", "false AS leading", f"{own_block} AS block", "explode(sequence(0, n_stray_blocks - 1)) AS stray_block"

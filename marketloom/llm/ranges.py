@@ -55,13 +55,11 @@ def cut_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     gaps = """zip_with(
         array_prepend(removed.end, 0L), array_append(removed.start, n_bytes),
         (first, stop) -> CAST(substring(data, CAST(first AS int) + 1, CAST(stop - first AS int)) AS string))"""
-    return (
-        joined.selectExpr("id", "data", "CAST(length(data) AS long) AS n_bytes", "coalesce(removed, array()) AS removed")
-        .select(
-            as_doc_id("id"),
-            "n_bytes",
-            F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS n_removed"),
-            "removed",
-            F.expr(f"if(size(removed) = 0, data, CAST(array_join({gaps}, '') AS binary)) AS kept"),
-        )
+    measured = joined.selectExpr("id", "data", "bigint(length(data)) AS n_bytes", "ifnull(removed, array()) AS removed")
+    return measured.select(
+        as_doc_id("id"),
+        "n_bytes",
+        F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS n_removed"),
+        "removed",
+        F.expr(f"if(size(removed) = 0, data, CAST(array_join({gaps}, '') AS binary)) AS kept"),
     )

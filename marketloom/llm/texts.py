@@ -147,7 +147,7 @@ def plain_words(column: pa.Array) -> Words:
     texts = Texts.of(pc.utf8_lower(column))
     data = texts.data
     # Each stand-in is as long as the mark that it replaces, so the offsets stay right.
-    for marks, stand_in in (("“”„«»", b'"'), ("‘’‚–—  ¿¡", b" "), ("…", b".")):
+    for marks, stand_in in (("“”„«»", b'"'), ("‘’‚–—\xa0\u202f¿¡", b" "), ("…", b".")):
         for mark in map(str.encode, marks):
             if mark[:1] in data:
                 data = data.replace(mark, stand_in.ljust(len(mark)))

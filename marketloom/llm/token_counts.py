@@ -151,7 +151,8 @@ def _tally_sample(batches: Iterable[pa.RecordBatch], encoder: Broadcast, limit:
 def _length_table(texts: DataFrame, encoder: Broadcast, size: int, sample_docs: int) -> LengthTable:
     """A fixed number of tasks tally a sample of documents, and each hands in at most ``size`` entries."""
     sample = texts.sample(min(1.0, sample_docs / max(1, texts.count())), seed=0).repartition(SAMPLE_TASKS)
-    tallies = sample.mapInArrow(partial(_tally_sample, encoder=encoder, limit=size), "hash long, length int, count long")
+    tally = partial(_tally_sample, encoder=encoder, limit=size)
+    tallies = sample.mapInArrow(tally, "hash long, length int, count long")
     frequent = _most_frequent([tallies.where("length < 256").toArrow()], size)
     lengths = np.append(frequent["length"].to_numpy(), 0).astype(np.uint8)
     return LengthTable(HashIndex(frequent["hash"].to_numpy().view(np.uint64)), lengths)

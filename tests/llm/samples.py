@@ -54,7 +54,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (6, prose(rng, 30)),
         (None, passage),
         (None, prose(rng, 30)),
-        (-7, "nul\x00byte \U0001f600 non breaking line"),
+        (-7, "nul\x00byte \U0001f600 non\xa0breaking\u2028line"),
         (2**63 - 1, f"{passage}\n{passage}"),
         (8, long),
         (9, f"{long[:400_000]} {passage}"),
@@ -75,4 +75,5 @@ def id_order(doc_id: int | None) -> float:
 
 
 def in_corpus_order(rows: list[tuple]) -> list[tuple[int | None, bytes]]:
-    return sorted(((doc_id, (text or "").encode()) for doc_id, text in rows), key=lambda row: (id_order(row[0]), row[1]))
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    return sorted(encoded, key=lambda row: (id_order(row[0]), row[1]))

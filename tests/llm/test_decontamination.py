@@ -21,7 +21,8 @@ def shingles(text):
 def test_every_contained_item_is_found_whatever_its_size(spark, index_bytes):
     rng = random.Random(9)
     items = [(number, prose(rng, rng.choice([5, 6, 9, 14, 30, 70, 300]))) for number in range(50)]
-    rows = odd_rows() + [(99, f"{prose(rng, 30_000)} {' and '.join(text for _, text in items[:9])} {prose(rng, 9_000)}")]
+    several = " and ".join(text for _, text in items[:9])
+    rows = odd_rows() + [(99, f"{prose(rng, 30_000)} {several} {prose(rng, 9_000)}")]
     for number in range(200):
         leaked = edited(rng, rng.choice(items)[1], rng.randint(0, 3))
         rows.append((100 + number, f"{prose(rng, 80)} “{leaked.title()}” {prose(rng, 40)}".replace("Ss", "ß")))
@@ -40,7 +41,7 @@ def test_every_contained_item_is_found_whatever_its_size(spark, index_bytes):
 
 def test_the_report_and_the_filter_leave_clean_documents_alone(spark):
     question = "Which river runs through the old capital of the northern province?"
-    rows = [(1, f"Quiz: {question.upper()} Think."), (2, "Which river runs through the town?"), (3, None), (None, question)]
+    rows = [(1, f"Quiz: {question.upper()} Think."), (2, "Which river runs through the"), (3, None), (None, question)]
     docs, benchmark = documents(spark, rows), documents(spark, [(8, question), (7, question)], ITEM_SCHEMA)
     assert set(map(tuple, contamination_report(docs, find_leaks(docs, benchmark)).collect())) == {
         (1, True, 2, 1.0, 7),

@@ -22,7 +22,8 @@ def test_excess_is_shared_again_until_no_target_is_too_high():
 @pytest.mark.parametrize("seed", range(25))
 def test_no_flow_is_larger_or_as_large_and_cheaper(seed):
     rng = random.Random(seed)
-    sizes = {pattern: rng.randint(1, 3) for pattern in rng.sample([("a",), ("c",), ("a", "b"), ("b", "c"), ("a", "c")], 3)}
+    patterns = [("a",), ("c",), ("a", "b"), ("b", "c"), ("a", "c")]
+    sizes = {pattern: rng.randint(1, 3) for pattern in rng.sample(patterns, 3)}
     quotas = {source: rng.randint(0, 4) for source in "abc"}
     arcs = [(pattern, source) for pattern in sizes for source in pattern]
 

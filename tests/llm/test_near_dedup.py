@@ -28,7 +28,7 @@ def expected_groups(rows):
         return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, min(1, len(words))))}
 
     sets = [(doc_id, shingles(words_of(text))) for doc_id, text in rows]
-    pairs = ((i, j) for (i, a), (j, b) in itertools.combinations(sets, 2) if 7 * len(a & b) >= 3 * (len(a) + len(b)) > 0)
+    pairs = ((i, j) for (i, a), (j, b) in itertools.combinations(sets, 2) if 4 * len(a & b) >= 3 * len(a | b) > 0)
     smallest = smallest_by_hand([doc_id for doc_id, _ in rows], pairs)
     return Counter((doc_id, len(own), smallest[doc_id], smallest[doc_id] == doc_id) for doc_id, own in sets)
 
@@ -64,7 +64,8 @@ def test_odd_rows_and_pairs_right_at_the_threshold(spark):
         return " ".join(f"{prefix}{number}" for number in range(n_shingles + 4))
 
     rows = odd_rows() + [(20, numbered("a", 100)), (21, numbered("a", 75)), (22, numbered("b", 100))]
-    rows += [(23, numbered("b", 74)), (24, "Two  words"), (25, "two\tWORDS"), (26, "two words more"), (27, "É"), (28, "é")]
+    rows += [(23, numbered("b", 74)), (24, "Two  words"), (25, "two\tWORDS"), (26, "two words more")]
+    rows += [(27, "É"), (28, "é")]
     groups = near_duplicate_groups(documents(spark, rows)).collect()
     assert Counter(map(tuple, groups)) == expected_groups(rows)
     assert {row.doc_id for row in groups if not row.kept} & set(range(20, 29)) == {21, 25}

@@ -63,7 +63,8 @@ def test_crowded_homes_are_split_without_changing_the_result(spark, monkeypatch,
     variants = [edited(rng, original, 3) for _ in range(40)]
     texts = rng.choices(variants, k=120) + [f"{prose(rng, 3)} {passage} {prose(rng, 3)}" for _ in range(150)]
     rows = list(zip(rng.sample(range(1_000), len(texts)), texts))
-    assert cuts_of(remove_repeated_bytes(documents(spark, rows), length, block_bytes=2_000)) == expected_cuts(rows, length)
+    cleaned = remove_repeated_bytes(documents(spark, rows), length, block_bytes=2_000)
+    assert cuts_of(cleaned) == expected_cuts(rows, length)
 
 
 def test_an_empty_table_gives_no_rows(spark):

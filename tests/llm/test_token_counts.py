@@ -18,7 +18,8 @@ from marketloom.llm.texts import Texts
 from marketloom.llm.token_counts import Encoder, count_tokens
 from tests.llm.samples import documents, odd_rows, prose
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0 　'!1²aé中́\x00", "  ", "'s", "'ll", "'re", "<|endoftext|>", "<|endo", "ftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}'!1²aé中\N{COMBINING ACUTE ACCENT}\x00"]
+TRICKY += ["  ", "'s", "'ll", "'re", "<|endoftext|>", "<|endo", "ftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
