@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.llm.arrays import offsets_of, part_sums
 from marketloom.llm.corpus import as_doc_id, keyed_texts, lookup_table
+from marketloom.llm.texts import Texts, binary_column, chunks
 
 # No Spark string is as long as this.
 ROW_STRIDE = 2**32
@@ -37,6 +41,19 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     return united.groupBy(*keys, "start").agg(F.max("end").alias("end"))
 
 
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in chunks(batches, "data"):
+        texts, cuts = Texts.of(rows["data"]), rows["removed"].flatten()
+        starts, ends = cuts.field("start").to_numpy(), cuts.field("end").to_numpy()
+        n_bytes, n_cuts = np.diff(texts.offsets), rows["removed"].value_lengths().to_numpy()
+        n_removed, shifts = part_sums(ends - starts, offsets_of(n_cuts)), np.repeat(texts.offsets[:-1], n_cuts)
+        gaps = zip([0, *(ends + shifts)], [*(starts + shifts), texts.size], strict=True)
+        kept = binary_column(b"".join(texts.data[start:end] for start, end in gaps), n_bytes - n_removed)
+        yield pa.record_batch(
+            {"id": rows["id"], "n_bytes": n_bytes, "n_removed": n_removed, "removed": rows["removed"], "kept": kept}
+        )
+
+
 def cut_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Take the ranges ``id, start, end`` out of addressed texts.
 
@@ -52,14 +69,6 @@ def cut_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
     )
     joined = texts.join(lookup_table(cuts, "size(removed)"), ["id", "base"], "left")
-    gaps = """zip_with(
-        array_prepend(removed.end, 0L), array_append(removed.start, n_bytes),
-        (first, stop) -> CAST(substring(data, CAST(first AS int) + 1, CAST(stop - first AS int)) AS string))"""
-    measured = joined.selectExpr("id", "data", "bigint(length(data)) AS n_bytes", "ifnull(removed, array()) AS removed")
-    return measured.select(
-        as_doc_id("id"),
-        "n_bytes",
-        F.expr("aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS n_removed"),
-        "removed",
-        F.expr(f"if(size(removed) = 0, data, CAST(array_join({gaps}, '') AS binary)) AS kept"),
-    )
+    schema = "id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
+    cut = joined.selectExpr("id", "data", "coalesce(removed, array()) AS removed").mapInArrow(_cut, schema)
+    return cut.select(as_doc_id("id"), *cut.columns[1:])

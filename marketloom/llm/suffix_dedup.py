@@ -11,7 +11,7 @@ and equal windows always do.
    the earliest is a repeat.
 
 A home that draws too much text is split into blocks, each with the home's own regions. What such a block
-cannot match goes round again with whole windows as anchors. Hashes only route: every removal rests on bytes.
+cannot match gets another pass, with whole windows as anchors. Hashes only route: every removal rests on bytes.
 """
 
 from __future__ import annotations

@@ -33,6 +33,12 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def binary_column(data: bytes | np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Bytes laid end to end as a column of values with these lengths."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths).astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 @dataclass(frozen=True)
 class Texts:
     """The bytes of some texts laid end to end, padded so that eight can be read at any position."""
@@ -88,8 +94,7 @@ class Texts:
         """The byte ranges as a binary column."""
         offsets = offsets_of(ends - starts)
         data = self.codes[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        return binary_column(data, ends - starts)
 
     def words(self, word_bytes: bytes = NOT_SPACE) -> Words:
         """The longest runs of word bytes."""
