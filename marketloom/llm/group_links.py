@@ -63,8 +63,9 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation, all_pairs
 def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relation) -> DataFrame:
     """Links ``one, other`` that have the same components as all related pairs within groups.
 
-    ``members`` has ``group, node, load``, where the load is the share of a block that the member fills.
-    ``payloads`` has ``node, payload``. Both are read several times. The relation must be symmetric.
+    ``members`` has ``group, node, load, n_blocks``: the load is the share of a block that the member fills, and
+    ``n_blocks`` its group's total load, rounded up. ``payloads`` has ``node, payload``. Both are read twice if
+    there are strays. The relation must be symmetric.
     """
 
     def link(tiles: DataFrame, all_pairs: bool) -> DataFrame:
@@ -78,14 +79,9 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relati
             )
         )
 
-    def blocks_needed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("group").agg(F.ceil(F.sum("load")).alias(name))
-
     own_block, every_block = "pmod(xxhash64(node), n_blocks)", "sequence(0, n_blocks - 1)"
-    crowded = lookup_table(blocks_needed(members, "n_blocks").where("n_blocks > 1"))
-    placed = members.join(crowded, "group", "left").fillna({"n_blocks": 1})
     on_panel = F.expr(f"n_blocks > 1 AND pmod(xxhash64(node, 1), n_blocks * {PANELS_PER_BLOCK}) = 0")
-    blocks = placed.withColumn("leading", on_panel).selectExpr(
+    blocks = members.withColumn("leading", on_panel).selectExpr(
         "*", f"explode(if(leading, {every_block}, array({own_block}))) AS block", "0 AS stray_block"
     )
     linked = scratch_table(link(blocks, all_pairs=True))
@@ -93,12 +89,12 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relati
     strays = linked.where("stray").drop("root", "stray")
     if not strays.isEmpty():
         strays = scratch_table(strays.distinct())
-        stray_blocks = lookup_table(blocks_needed(strays, "n_stray_blocks"))
+        stray_blocks = lookup_table(strays.groupBy("group").agg(F.expr("ceil(sum(load)) AS n_stray_blocks")))
         own_stray_block = "pmod(hash(node), n_stray_blocks)"
         guests = strays.join(stray_blocks, "group").selectExpr(
             "*", "true AS leading", f"explode({every_block}) AS block", f"{own_stray_block} AS stray_block"
         )
-        hosts = placed.join(stray_blocks, "group").selectExpr(
+        hosts = members.join(stray_blocks, "group").selectExpr(
             "*", "false AS leading", f"{own_block} AS block", "explode(sequence(0, n_stray_blocks - 1)) AS stray_block"
         )
         linked = linked.unionByName(link(guests.unionByName(hosts), all_pairs=False))

@@ -99,9 +99,9 @@ def hamming_links(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("node").alias("least"), F.max("node").alias("greatest"))
         .where("size > 1")
         .groupBy("least", "greatest", F.expr("if(size > 2, group, NULL)"))
-        .agg(F.min("group").alias("group"))
+        .agg(F.min("group").alias("group"), F.ceil(F.max("size") / BLOCK_SIGNATURES).alias("n_blocks"))
     )
-    members = scratch_table(buckets.join(shuffled_table(shared.select("group")), "group"))
+    members = scratch_table(buckets.join(shuffled_table(shared.select("group", "n_blocks")), "group"))
     return link_within_groups(
         members.withColumn("load", F.lit(1 / BLOCK_SIGNATURES)),
         signatures.selectExpr("node", "signature AS payload"),

@@ -100,10 +100,11 @@ def near_duplicate_groups(
     candidates = scratch_table(
         texts.toDF("node", "payload")
         .join(lookup_table(neighbourhoods.toDF("node", "group")), "node")
-        .withColumn("load", F.greatest(F.lit(1 / BLOCK_TEXTS), F.octet_length("payload") / BLOCK_BYTES))
+        .withColumn("load", F.expr(f"least(0.5, greatest(1 / {BLOCK_TEXTS}, octet_length(payload) / {BLOCK_BYTES}))"))
     )
+    n_blocks = lookup_table(candidates.groupBy("group").agg(F.expr("ceil(sum(load)) AS n_blocks")))
     confirmed = link_within_groups(
-        candidates.selectExpr("group", "node", "least(load, 0.5) AS load"),
+        candidates.drop("payload").join(n_blocks, "group"),
         candidates.select("node", "payload"),
         partial(_similar, width=shingle_words, threshold=Fraction(threshold).limit_denominator()),
     )
