@@ -22,6 +22,7 @@ from marketloom.llm.ranges import addressed_texts, cut_ranges
 from marketloom.llm.texts import Texts, Words, chunks
 
 STOPS, CLOSERS = list(b".!?"), list(b"\"')]")
+RUN_ON_PIECE_WORDS = 8
 SPAN_HASH = ["high", "low"]
 
 
@@ -31,11 +32,15 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words, which spares initials and list
     numbers, or if it has ``long_words`` words in however few sentences.
+
+    Text that runs on for more than ``run_on_words`` words, as lists and transcripts do, counts as several sentences.
+    They end after words that are picked by their hash, so that copies are cut alike wherever they begin.
     """
 
     sentences: int = 3
     min_words: int = 12
-    long_words: int = 25
+    long_words: int = 20
+    run_on_words: int = 30
 
     def __post_init__(self):
         if min(self.sentences, self.min_words, self.long_words) < 1:
@@ -56,13 +61,15 @@ class SpanRule:
         return np.append(steps[complete], backward[further]), np.append(forward[complete], steps[further] + 1)
 
 
-def _sentence_bounds(words: Words) -> np.ndarray:
+def _sentence_bounds(words: Words, hashes: np.ndarray, run_on_words: int) -> np.ndarray:
     """The number of each sentence's first word, followed by the number of all words."""
     codes = words.texts.codes
     last, before_last = codes[words.ends - 1], codes[np.maximum(words.ends - 2, words.starts)]
     opens = np.append(True, np.isin(last, STOPS) | np.isin(last, CLOSERS) & np.isin(before_last, STOPS))
     opens[np.searchsorted(words.starts, np.flatnonzero(codes == ord("\n")))] = True
     opens[words.offsets] = True
+    lengths = np.diff(np.flatnonzero(opens))
+    opens[1:] |= np.repeat(lengths > run_on_words, lengths) & (hashes % RUN_ON_PIECE_WORDS == 0)
     return np.flatnonzero(opens)
 
 
@@ -70,7 +77,8 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], rule: SpanRule) -> Iterator[p
     for rows in chunks(batches, "data"):
         texts = Texts.of(rows["data"])
         words = texts.words()
-        bounds, word_hashes = _sentence_bounds(words), words.hashes()
+        word_hashes = words.hashes()
+        bounds = _sentence_bounds(words, word_hashes, rule.run_on_words)
         positions = np.append(words.starts, texts.size)[bounds]
         owners = texts.owners(positions[:-1])
         first, stop = rule.spans(bounds)

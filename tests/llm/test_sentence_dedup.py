@@ -4,27 +4,44 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from marketloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences
-from tests.llm.samples import documents, in_corpus_order, odd_rows, prose
+from marketloom.llm.sentence_dedup import RUN_ON_PIECE_WORDS, SpanRule, remove_repeated_sentences
+from marketloom.llm.texts import string_hashes
+from tests.llm.samples import documents, in_corpus_order, odd_rows, prose, word
 
+STOP = rb"""[.!?]["')\]]?\Z"""
 
-def sentences_of(data):
+
+def split_after(words, is_last):
+    parts = [[]]
+    for spelled in words:
+        parts[-1].append(spelled)
+        if is_last(spelled.strip()):
+            parts.append([])
+    return [part for part in parts if part]
+
+
+def sentences_of(data, rule):
     """The words of each sentence, and its bytes with the white space after it."""
-    sentences, words, spelled = [], [], b""
-    for word, space in re.findall(rb"(\S+)(\s*)", data):
-        words, spelled = [*words, word], spelled + word + space
-        if b"\n" in space or re.search(rb"""[.!?]["')\]]?\Z""", word[-2:]):
-            sentences.append((tuple(words), spelled))
-            words, spelled = [], b""
-    return sentences + [(tuple(words), spelled)] * bool(words)
+
+    def pieces(words):
+        if len(words) <= rule.run_on_words:
+            return [words]
+        return split_after(words, lambda bare: string_hashes(pa.array([bare]))[0] % RUN_ON_PIECE_WORDS == 0)
+
+    sentences = []
+    for line in re.findall(rb"\S[^\n]*\s*", data):
+        for words in split_after(re.findall(rb"\S+\s*", line), lambda bare: re.search(STOP, bare[-2:])):
+            sentences += [(tuple(map(bytes.strip, piece)), b"".join(piece)) for piece in pieces(words)]
+    return sentences
 
 
 def expected_texts(rows, rule):
     seen, result = set(), Counter()
     for doc_id, data in in_corpus_order(rows):
-        sentences, gone = sentences_of(data), set()
+        sentences, gone = sentences_of(data, rule), set()
         for first in range(len(sentences)):
             for stop in range(first + 1, min(len(sentences), first + rule.sentences + rule.min_words + 2) + 1):
                 run = tuple(words for words, _ in sentences[first:stop])
@@ -59,6 +76,15 @@ def test_shared_passages_and_odd_rows(spark, rule):
     assert texts_of(remove_repeated_sentences(documents(spark, rows), rule)) == expected_texts(rows, rule)
 
 
+@pytest.mark.parametrize("punctuated", [True, False])
+def test_passages_that_start_in_mid_sentence_are_caught_and_first_copies_stay(spark, punctuated):
+    rng = random.Random(14)
+    passages = [prose(rng, 70) if punctuated else " ".join(word(rng) for _ in range(90)) for _ in range(100)]
+    rows = [(number, f"{prose(rng, 30)[:-1]} {text} {prose(rng, 30)}") for number, text in enumerate(passages * 2)]
+    touched = remove_repeated_sentences(documents(spark, rows)).where("n_removed > 0")
+    assert sorted(row.doc_id for row in touched.collect()) == list(range(100, 200))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     assert texts_of(remove_repeated_sentences(documents(spark, rows))) == expected_texts(rows, SpanRule())
