@@ -33,11 +33,9 @@ def _channels(members: DataFrame, products: DataFrame) -> DataFrame:
     negative gain, takes that back, so that each iteration reads the previous one just once.
     """
     sizes = members.groupBy("order_id").agg(F.expr("count(*) - 1 AS n_partners")).where("n_partners > 0")
-    shared = checkpoint(
-        members.join(_numbered(sizes, "basket"), "order_id")
-        .join(products, "product_id")
-        .selectExpr("basket", "product", "1L AS gain", "n_partners")
-    )
+    with_partners = members.join(_numbered(sizes, "basket"), "order_id")
+    numbered = HotKeys.find(members, "product_id").join(with_partners, products)
+    shared = checkpoint(numbered.selectExpr("basket", "product", "1L AS gain", "n_partners"))
     private = shared.groupBy("product").count().selectExpr("-1 - product", "product", "-count", "0L")
     return shared.union(private)
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from marketloom.functions.exact import TOTAL, exact_mean, money_sum, percentage, ratio, whole_ratio
 from marketloom.functions.times import DELIVERY, PURCHASE, elapsed_seconds, mean_days, month_of
 from marketloom.operators.dimensions import customer_states, orders_with_state, product_categories
-from marketloom.scaling.joins import salted_join
 from marketloom.sources.tables import Tables
 
 # The prices at which one band ends and the next begins.
@@ -112,7 +111,7 @@ def review_score_by_category(tables: Tables, min_reviews: int = 50, n: int = 20)
     """The ``n`` best-rated categories: ``category, avg_score, n_reviews``.
 
     A review counts once for every item of its order, in the mean and in ``min_reviews`` alike. Those
-    pairs are never formed: each item takes the review totals of its order.
+    pairs are never formed: the review totals of an order are multiplied by its items per category.
     """
     totals = ("n_reviews", "n_scores", "score_sum")
     reviewed_orders = (
@@ -122,15 +121,13 @@ def review_score_by_category(tables: Tables, min_reviews: int = 50, n: int = 20)
         .join(tables.orders, "order_id", "left_semi")
     )
     return (
-        salted_join(tables.items.select("order_id", "product_id"), reviewed_orders, "order_id")
-        .groupBy("product_id")
-        .agg(*(F.sum(total).alias(total) for total in totals))
-        .join(product_categories(tables), "product_id")
+        tables.items.join(product_categories(tables), "product_id")
+        .groupBy("order_id", "category")
+        .agg(F.count("*").alias("n_items"))
+        .join(reviewed_orders, "order_id")
         .groupBy("category")
-        .agg(
-            whole_ratio(F.sum("score_sum"), F.sum("n_scores")).alias("avg_score"),
-            F.sum("n_reviews").alias("n_reviews"),
-        )
+        .agg(*(F.sum(F.col("n_items") * F.col(total)).alias(total) for total in totals))
+        .select("category", whole_ratio(F.col("score_sum"), F.col("n_scores")).alias("avg_score"), "n_reviews")
         .where(F.col("n_reviews") >= min_reviews)
         .orderBy(greatest_first("avg_score", "category"))
         .limit(n)
