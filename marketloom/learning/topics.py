@@ -83,7 +83,8 @@ def _merged(groups: DataFrame, word_ties: DataFrame) -> DataFrame:
         .where("best.other_size > size OR (best.other_size = size AND best.other > group)")
     )
     moved = groups.join(checkpoint(moves), "group", "left")
-    return checkpoint(moved.selectExpr("word", "coalesce(best.other, group) AS group"))
+    # A checkpoint would carry Spark's size estimate along, whose digits multiply with every join of every pass.
+    return scratch_table(moved.selectExpr("word", "coalesce(best.other, group) AS group"))
 
 
 def _word_groups(links: DataFrame, vocabulary: DataFrame) -> DataFrame:
