@@ -114,7 +114,7 @@ def whole_groups(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Recut batches that are sorted by ``keys`` so that no group is split. Gives the groups' offsets too.
 
-    Unlike ``applyInArrow``, this does not pay for a round trip to the JVM per group.
+    Unlike ``applyInArrow``, this does not pay for an exchange with the JVM per group.
     """
     unfinished = None
     for batch in batches:

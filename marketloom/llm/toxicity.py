@@ -204,6 +204,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50
 
     Labels with a null id or value, or without a document, are ignored. An id that is labelled both ways counts as
     toxic, and one with several texts counts once. Without any usable label the result is the default model.
+    The model holds at most ``MAX_LEARNT_WORDS`` abusive words, those seen in the most toxic texts.
     """
     verdicts = (
         labels.select(labels["doc_id"].cast("long").alias("id"), labels["toxic"].cast("boolean"))

@@ -34,7 +34,8 @@ WORD_CLASSES = {
     VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle töten umbringen tuer matar",
     TARGET: "you your yourself yourselves dein dich dir du euch te toi tu vous eres tú usted",
     NEGATION: "cannot hardly never no nobody not t kein keine nicht nie jamais pas nunca",
-    REPORTING: "alleged called calls claimed quoted reported said says shouted wrote nannte sagte dit traité dijo llamó",
+    REPORTING: "alleged called calls claimed quoted reported said says shouted wrote "
+    "nannte sagte dit traité dijo llamó",
     PAUSE: "although because but however aber mais pero",
 }
 
