@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,15 @@ from marketloom.sources.stored_table import StoredTable
 RUNS_PER_MERGE = 8
 # A batch that names more slots than this would touch most pages anyway, and scans them all.
 MAX_LOOKUP_SLOTS = 10_000
+MAX_LOOKUP_RANGES = 128
+
+
+def _covering(slots: Sequence[int]) -> str:
+    """SQL for the narrowest ranges that hold the sorted slots. Of a long IN list, Parquet uses only the extremes."""
+    widest_gaps = sorted(range(1, len(slots)), key=lambda place: slots[place - 1] - slots[place])
+    cuts = sorted(place for place in widest_gaps[: MAX_LOOKUP_RANGES - 1] if slots[place] - slots[place - 1] > 1)
+    terms = [f"slot >= {slots[start]} AND slot <= {slots[end - 1]}" for start, end in pairwise([0, *cuts, len(slots)])]
+    return " OR ".join(terms)
 
 
 class History:
@@ -65,9 +75,9 @@ class History:
     def look_up(self, slots: DataFrame, before: int) -> DataFrame:
         """At least those rows of the batches before a number whose slot is in the one column of ``slots``."""
         rows = self._read([run for run in self._runs() if run.stop <= before])
-        wanted = [str(slot) for slot, in slots.distinct().head(MAX_LOOKUP_SLOTS + 1)]
+        wanted = sorted(slot for slot, in slots.distinct().head(MAX_LOOKUP_SLOTS + 1))
         if len(wanted) <= MAX_LOOKUP_SLOTS:
-            rows = rows.where(f"slot IN ({', '.join(wanted)})" if wanted else "false")
+            rows = rows.where(_covering(wanted) if wanted else "false")
         return rows.drop("slot")
 
     def read(self) -> DataFrame:

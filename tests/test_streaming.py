@@ -141,13 +141,14 @@ def rows_scanned(spark, monkeypatch) -> list[int]:
     return counts
 
 
-def test_a_new_status_does_not_read_all_orders(spark, tmp_path, rows_scanned):
+@pytest.mark.parametrize("n_changed", [1, 15, 300])
+def test_a_new_status_reads_at_most_one_page_of_orders(spark, tmp_path, rows_scanned, n_changed):
     inbox = Inbox(spark, tmp_path / "in", ARCHIVE_SCHEMA)
-    inbox.deliver(records_of(spark, {model.ORDERS: ["77,c,shipped,,,,,"]}))
-    orders = spark.range(400_000).selectExpr("string(id) AS order_id", "'created' AS order_status")
+    inbox.deliver(records_of(spark, {model.ORDERS: [f"{number},c,shipped,,,,," for number in range(n_changed)]}))
+    orders = spark.range(1_000_000).selectExpr("string(id) AS order_id", "'created' AS order_status")
     result = deliveries.order_status(inbox.stream, orders, str(tmp_path)).catch_up()
-    assert dict(rows_of(result)) == {"created": 399_999, "shipped": 1}
-    assert 0 < sum(rows_scanned) <= 20_000
+    assert dict(rows_of(result)) == {"created": 1_000_000 - n_changed, "shipped": n_changed}
+    assert 0 < sum(rows_scanned) <= 20_000 * n_changed
 
 
 def test_a_late_review_reads_only_the_deliveries_of_its_week(spark, tmp_path, rows_scanned):
