@@ -8,13 +8,13 @@ changes is not rewritten.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marketloom import model
-from marketloom.frames import run_concurrently, union_all
+from marketloom.frames import counting, run_concurrently, union_all
 from marketloom.model import OnDelete, Table
 from marketloom.sources.scratch import checkpoint, scratch_table
 from marketloom.sources.tables import Tables
@@ -30,36 +30,36 @@ def requested_keys(requests: DataFrame, table: Table) -> DataFrame:
     return requests.where(f"table_name = '{table.name}'").selectExpr(f"key_value AS {table.key[0]}")
 
 
-def _existing_keys(tables: Tables, table: Table, keys: DataFrame, folder: str | None = None) -> DataFrame:
-    """Stored, so that Spark knows their size and need not shuffle a large child to remove a few rows."""
-    return scratch_table(tables[table].join(keys.distinct(), keys.columns, "left_semi").select(*table.key), folder)
-
-
-def _doomed(
-    tables: Tables, table: Table, values: DataFrame, follow: Sequence[OnDelete], folder: str
-) -> dict[Table, DataFrame]:
-    """For ``table``, preceded by its descendants, one column with the values whose rows must go."""
-    doomed: dict[Table, DataFrame] = {}
-    if keys := [key for action in follow for key in model.dependants(table, action)]:
-        values = _existing_keys(tables, table, values, folder)
-        for key in keys:
-            doomed |= _doomed(tables, key.child, values, follow, folder)
-    return doomed | {table: values}
+def _existing_keys(tables: Tables, table: Table, values: DataFrame, folder: str | None = None) -> DataFrame | None:
+    """The keys of the rows that have one of the values in the column of that name; none if there is no such row.
 
+    Stored, so that Spark knows their size and need not shuffle a large child to remove a few rows.
+    """
+    matched = tables[table].join(values, values.columns, "left_semi").select(*table.key)
+    keys, n_keys = counting(matched, lambda rows: scratch_table(rows, folder))
+    return keys if n_keys else None
 
-def _remove_rows(warehouse: Warehouse, tables: Tables, doomed: Mapping[Table, DataFrame]) -> None:
-    def rows(table: Table, how: str) -> DataFrame:
-        return tables[table].join(doomed[table], doomed[table].columns, how)
 
-    is_spared = run_concurrently(warehouse.spark, lambda table: rows(table, "left_semi").isEmpty(), doomed)
-    warehouse.replace({table: rows(table, "left_anti") for table in doomed if not is_spared[table]})
+def _survivors(
+    tables: Tables, table: Table, doomed: DataFrame, follow: Sequence[OnDelete], folder: str
+) -> dict[Table, DataFrame]:
+    """``table`` without its rows with a doomed value, preceded by its descendants without theirs; if it has any."""
+    children = [key.child for action in follow for key in model.dependants(table, action)]
+    if not children:
+        is_spared = tables[table].join(doomed, doomed.columns, "left_semi").isEmpty()
+        return {} if is_spared else {table: tables[table].join(doomed, doomed.columns, "left_anti")}
+    keys = _existing_keys(tables, table, doomed, folder)
+    if keys is None:
+        return {}
+    below = run_concurrently(tables.spark, lambda child: _survivors(tables, child, keys, follow, folder), children)
+    contents = {descendant: rows for survivors in below.values() for descendant, rows in survivors.items()}
+    return contents | {table: tables[table].join(keys, keys.columns, "left_anti")}
 
 
 def _delete(warehouse: Warehouse, table: Table, keys: DataFrame, follow: Sequence[OnDelete]) -> None:
-    tables = warehouse.tables()
     # The erased keys are worked on in a folder that does not outlast the delete.
     with warehouse.staging_folder() as folder:
-        _remove_rows(warehouse, tables, _doomed(tables, table, keys.select(*table.key), follow, folder))
+        warehouse.replace(_survivors(warehouse.tables(), table, keys.select(*table.key).distinct(), follow, folder))
 
 
 def delete_cascade(warehouse: Warehouse, order_ids: DataFrame) -> None:
@@ -76,12 +76,16 @@ def delete_set_null(warehouse: Warehouse, category_names: DataFrame) -> DataFram
     """Delete dictionary entries and clear them on their products. Returns the ids of those products."""
     tables = warehouse.tables()
     (category,) = model.DICTIONARY.key
-    doomed = _existing_keys(tables, model.DICTIONARY, category_names.select(category))
+    doomed = _existing_keys(tables, model.DICTIONARY, category_names.select(category).distinct())
+    if doomed is None:
+        return tables.products.select("product_id").limit(0)
     products = tables.products.join(doomed.withColumn("is_doomed", F.lit(True)), category, "left")
     cleared = products.where("is_doomed").select("product_id")
+    contents = {model.DICTIONARY: tables.dictionary.join(doomed, category, "left_anti")}
     if not cleared.isEmpty():
-        warehouse.replace({model.PRODUCTS: products.withColumn(category, F.expr(f"if(is_doomed, NULL, {category})"))})
-    _remove_rows(warehouse, tables, {model.DICTIONARY: doomed})
+        remaining = F.expr(f"if(is_doomed, NULL, {category})")
+        contents = {model.PRODUCTS: products.withColumn(category, remaining)} | contents
+    warehouse.replace(contents)
     return cleared
 
 
@@ -129,7 +133,15 @@ def decide_restricted_requests(tables: Tables, requests: DataFrame) -> DataFrame
 def delete_restrict(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Carry out the requests that nothing blocks, and return ``decide_restricted_requests`` for all."""
     tables = warehouse.tables()
-    outcomes = scratch_table(decide_restricted_requests(tables, requests))
-    deleted = outcomes.where("outcome = 'deleted'")
-    _remove_rows(warehouse, tables, {table: requested_keys(deleted, table).distinct() for table in RESTRICTED_TABLES})
+    affected, is_deleted = Observation(), "outcome = 'deleted'"
+    counts = (F.expr(f"count_if({is_deleted} AND table_name = '{t.name}') AS {t.name}") for t in RESTRICTED_TABLES)
+    outcomes = scratch_table(decide_restricted_requests(tables, requests).observe(affected, *counts))
+    deleted = outcomes.where(is_deleted)
+    warehouse.replace(
+        {
+            table: tables[table].join(requested_keys(deleted, table).distinct(), list(table.key), "left_anti")
+            for table in RESTRICTED_TABLES
+            if affected.get[table.name]
+        }
+    )
     return outcomes
