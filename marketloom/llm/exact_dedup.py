@@ -72,13 +72,15 @@ def _suspects(fingerprints: DataFrame) -> DataFrame:
         .sortWithinPartitions("shard")
         .mapInArrow(_merge_filters, "fingerprint long, count long")
     )
-    return lookup_table(fingerprints.select("id", "fingerprint").join(lookup_table(repeated), "fingerprint").distinct())
+    suspects = fingerprints.select("id", "fingerprint").join(lookup_table(repeated), "fingerprint")
+    # If the next step reused the join's partitions, adaptive execution could not split a hot fingerprint.
+    return lookup_table(suspects.repartition("id").distinct())
 
 
 def _verify(suspects: DataFrame) -> DataFrame:
     """Group suspects by their bytes. The filter's count tells over how many tasks to spread a fingerprint."""
     pieces = scratch_table(
-        suspects.withColumn("n_salts", F.ceil(F.col("count") / COPIES_PER_SALT))
+        suspects.withColumn("n_salts", F.expr(f"ceil(least(count / {COPIES_PER_SALT}, sqrt(count)))"))
         .groupBy("fingerprint", "n_salts", F.expr("pmod(xxhash64(id), n_salts) AS salt"), "text")
         .agg(F.collect_list("id").alias("ids"))
     )
