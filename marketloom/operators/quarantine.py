@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketloom import model
 from marketloom.frames import counting, run_concurrently, side_by_side, union_all
 from marketloom.model import Table
-from marketloom.operators import parsing
+from marketloom.operators import key_mentions, parsing
 from marketloom.operators.constraints import assign_surrogate_keys
 from marketloom.operators.key_mentions import KEY, incoming_mentions, own_key, parent_keys, stored_mentions
 from marketloom.sources.scratch import scratch_table
@@ -25,6 +25,7 @@ from marketloom.sources.tables import Tables
 from marketloom.sources.warehouse import Warehouse
 
 _ARRIVAL = ("drop_no", "record_id")
+_KEYED_TABLES = [table for table in model.TABLES if table.csv_key]
 
 
 def quarantine_table(warehouse: Warehouse) -> StoredTable:
@@ -42,8 +43,7 @@ class _Screening:
 
         parsed = run_concurrently(stored.spark, parse, model.TABLES)
         self._parsed = {table: rows for table, (rows, _) in parsed.items()}
-        self._n_records = sum(n_rows for _, n_rows in parsed.values())
-        self._stored = stored
+        self._old_keys = self._stored_keys(stored, sum(n_rows for _, n_rows in parsed.values()))
         self._key_verdicts: list[DataFrame] = []
         # A repeated key makes no child an orphan, since the key is there either way. So repeats come last.
         for generation in model.child_generations():
@@ -70,16 +70,23 @@ class _Screening:
             union_all(incoming_mentions(self._sound(table), own_key(table), *_ARRIVAL) for table in tables)
         )
 
-    def _with_stored_keys(self, new_keys: DataFrame, tables: Sequence[Table], wanted: DataFrame) -> DataFrame:
+    def _stored_keys(self, stored: Tables, n_records: int) -> DataFrame:
+        """The stored keys that any verdict needs. For a small delivery, one scan of the tables picks them all."""
+        roles = {table: own_key(table) | parent_keys(table) for table in model.TABLES}
+        named = union_all(incoming_mentions(self._sound(table), found) for table, found in roles.items() if found)
+        keys = stored_mentions(stored, _KEYED_TABLES, named, n_records)
+        return scratch_table(keys) if n_records <= key_mentions.MAX_SMALL_DELIVERY_ROWS else keys
+
+    def _with_stored_keys(self, new_keys: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """Stored keys have a null arrival, which sorts before all others."""
-        old_keys = stored_mentions(self._stored, tables, wanted, self._n_records)
+        old_keys = self._old_keys.where(F.col("owner").isin([table.name for table in tables]))
         return new_keys.unionByName(old_keys, allowMissingColumns=True)
 
     def _orphans(self, children: Sequence[Table]) -> DataFrame:
         uses = union_all(incoming_mentions(self._sound(child), parent_keys(child), *_ARRIVAL) for child in children)
         tables = [table for table in model.TABLES if any(table in parent_keys(child) for child in children)]
         first_drops = self._new_keys(tables).groupBy(*KEY).agg(F.min("drop_no").alias("drop_no"))
-        parents = self._with_stored_keys(first_drops, tables, uses).selectExpr(
+        parents = self._with_stored_keys(first_drops, tables).selectExpr(
             "owner AS parent_table", "key_text AS parent_key", "drop_no AS since_drop"
         )
         exists = F.expr("owner = parent_table AND key_text = parent_key AND (since_drop > drop_no) IS NOT TRUE")
@@ -91,10 +98,9 @@ class _Screening:
         )
 
     def _repeats(self) -> DataFrame:
-        tables = [table for table in model.TABLES if table.csv_key]
-        candidates = self._new_keys(tables)
+        candidates = self._new_keys(_KEYED_TABLES)
         winners = (
-            self._with_stored_keys(candidates, tables, candidates)
+            self._with_stored_keys(candidates, _KEYED_TABLES)
             .groupBy(*KEY)
             .agg(F.min(F.struct(*_ARRIVAL))["record_id"].alias("record_id"))
             .where("record_id IS NOT NULL")

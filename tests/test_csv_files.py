@@ -17,6 +17,7 @@ from marketloom.operators import backup, parsing
 from marketloom.operators.constraints import IntegrityError
 from marketloom.operators.loading import load
 from marketloom.plans import loading, reports
+from marketloom.sources import csv_lines
 from marketloom.sources.csv_export import read_csv_file, write_csv_file
 from marketloom.sources.csv_records import folder_delivery, open_delivery
 from tests import odd_data
@@ -87,8 +88,9 @@ def records_by_hand(lines: list[str]) -> list[str]:
     return records + pending
 
 
-@pytest.mark.parametrize("block_bytes", [40, 100_000])
-def test_any_mixture_of_quotes_is_cut_as_a_reader_in_one_piece_would(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "max_broadcast"), [(40, 1_000), (300, 0), (100_000, 1_000)])
+def test_any_mixture_of_quotes_is_cut_as_by_one_reader(spark, tmp_path, monkeypatch, block_bytes, max_broadcast):
+    monkeypatch.setattr(csv_lines, "MAX_BROADCAST_BLOCKS", max_broadcast)
     draw, expected = random.Random(3), []
     for number in range(3):
         pieces = ['"', ',"', '",', *",,aaaaaaaaa"]
@@ -97,8 +99,7 @@ def test_any_mixture_of_quotes_is_cut_as_a_reader_in_one_piece_would(spark, tmp_
         expected += records_by_hand(lines)
     settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
     with temporary_settings(spark, SMALL_BLOCKS | settings):
-        delivery = folder_delivery(spark, str(tmp_path))
-    assert texts_of(delivery) == expected
+        assert texts_of(folder_delivery(spark, str(tmp_path))) == expected
 
 
 def test_a_comment_of_any_length_is_one_record(spark, tmp_path):
