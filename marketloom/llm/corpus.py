@@ -38,18 +38,17 @@ def readable_texts(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
-def lookup_table(rows: DataFrame, entries: str = "1") -> DataFrame:
-    """Store narrow rows for a join. They are broadcast if they count few entries, and shuffled otherwise.
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for a join. They are broadcast if they prove few, and shuffled otherwise.
 
     Coming straight from storage, they also let adaptive execution split a hot key of the other side.
     """
     table = scratch_table(rows)
-    n_entries = table.selectExpr(f"coalesce(sum({entries}), 0)").first()[0]
-    return F.broadcast(table) if n_entries <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def shuffled_table(rows: DataFrame) -> DataFrame:
-    """Store rows for a join that is never a broadcast, because there are several of them per document."""
+    """Store rows for a join that is never a broadcast, because they hold several entries per document."""
     return scratch_table(rows).hint("merge")
 
 

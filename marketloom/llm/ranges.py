@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import offsets_of, part_sums
-from marketloom.llm.corpus import as_doc_id, keyed_texts, lookup_table
+from marketloom.llm.corpus import as_doc_id, keyed_texts, lookup_table, shuffled_table
 from marketloom.llm.texts import Texts, binary_column, chunks
 
 # No Spark string is as long as this.
@@ -68,7 +68,7 @@ def cut_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
         .groupBy("id", "base")
         .agg(F.expr("sort_array(collect_list(struct(start, end))) AS removed"))
     )
-    joined = texts.join(lookup_table(cuts, "size(removed)"), ["id", "base"], "left")
+    joined = texts.join(shuffled_table(cuts), ["id", "base"], "left")
     schema = "id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
     cut = joined.selectExpr("id", "data", "coalesce(removed, array()) AS removed").mapInArrow(_cut, schema)
     return cut.select(as_doc_id("id"), *cut.columns[1:])
