@@ -4,6 +4,9 @@ A group that fits one block is compared in one task, which hands on a spanning f
 blocks that all get the same small panel of members. Whoever is connected to the panel's best-connected member,
 the hub, is thereby connected to everybody else who is, and those need not meet. Only the others, the strays, are
 then compared with every block. So a huge group of copies costs linear time, and no connection is lost.
+
+Where most members are strays, as among pages that only share a template, a cover can stand in for them: a set of
+members of which every related pair has one.
 """
 
 from __future__ import annotations
@@ -23,8 +26,12 @@ from marketloom.sources.scratch import scratch_table
 
 # Given payloads and a number n, tells for each of the first n which of all are related to it.
 Relation = Callable[[pa.Array, int], np.ndarray]
+# Given a column of nodes, keeps at least one of every related pair among them.
+Cover = Callable[[DataFrame], DataFrame]
 
 PANELS_PER_BLOCK = 8
+# Up to this many blocks of strays are compared without looking for a smaller cover.
+FEW_STRAY_BLOCKS = 4
 TILE = ["group", "block", "stray_block"]
 
 
@@ -60,7 +67,25 @@ def _link_tiles(batches: Iterable[pa.RecordBatch], relation: Relation, all_pairs
         yield outcome.append_column("stray", pa.array(stray)).filter(stray | (roots != nodes))
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relation) -> DataFrame:
+def _strays_or_cover(members: DataFrame, strays: DataFrame, cover: Cover) -> DataFrame:
+    """For each group, whichever of the two is less to compare with all its blocks."""
+
+    def loads(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("group").agg(F.sum("load").alias(name))
+
+    costly = loads(strays, "stray_load").where(F.col("stray_load") > FEW_STRAY_BLOCKS)
+    if costly.isEmpty():
+        return strays
+    crowd = members.join(lookup_table(costly), "group", "left_semi")
+    covering = scratch_table(crowd.join(cover(crowd.select("node").distinct()), "node", "left_semi"))
+    compared = costly.join(loads(covering, "cover_load"), "group", "left")
+    covered = lookup_table(compared.where("coalesce(cover_load, 0) < stray_load"))
+    return strays.join(covered, "group", "left_anti").unionByName(covering.join(covered, "group", "left_semi"))
+
+
+def link_within_groups(
+    members: DataFrame, payloads: DataFrame, relation: Relation, cover: Cover | None = None
+) -> DataFrame:
     """Links ``one, other`` that have the same components as all related pairs within groups.
 
     ``members`` has ``group, node, load, n_blocks``: the load is the share of a block that the member fills, and
@@ -89,6 +114,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, relation: Relati
     strays = linked.where("stray").drop("root", "stray")
     if not strays.isEmpty():
         strays = scratch_table(strays.distinct())
+        strays = _strays_or_cover(members, strays, cover) if cover else strays
         stray_blocks = lookup_table(strays.groupBy("group").agg(F.expr("ceil(sum(load)) AS n_stray_blocks")))
         own_stray_block = "pmod(hash(node), n_stray_blocks)"
         guests = strays.join(stray_blocks, "group").selectExpr(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import min_hashes, mix
 from marketloom.llm.corpus import shuffled_table
-from marketloom.llm.group_links import link_within_groups
+from marketloom.llm.group_links import Cover, link_within_groups
 from marketloom.sources.scratch import scratch_table
 
 # A chunk fills one 64-bit integer.
@@ -90,8 +90,11 @@ def _buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
     )
 
 
-def hamming_links(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """Links ``one, other`` that connect all pairs in range among the stored rows ``node, signature``."""
+def hamming_links(signatures: DataFrame, index: MultiIndex, cover: Cover | None = None) -> DataFrame:
+    """Links ``one, other`` that connect all pairs in range among the stored rows ``node, signature``.
+
+    Given a ``cover`` of the pairs that matter to the caller, pairs outside it may be left out of crowded buckets.
+    """
     buckets = _buckets(signatures.repartition(1 + signatures.count() // SIGNATURES_PER_TASK), index)
     # A close pair has dozens of buckets to itself, of which one is enough.
     shared = (
@@ -106,4 +109,5 @@ def hamming_links(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         members.withColumn("load", F.lit(1 / BLOCK_SIGNATURES)),
         signatures.selectExpr("node", "signature AS payload"),
         index.in_range,
+        cover,
     )

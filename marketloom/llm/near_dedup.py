@@ -67,6 +67,33 @@ def _similar(texts: pa.Array, n_compared: int, width: int, threshold: Fraction)
     return threshold.denominator * common >= threshold.numerator * (sizes[:n_compared, None] + sizes - common)
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for rows in chunks(batches):
+        shingles, sizes = _shingle_sets(rows["text"], width)
+        yield pa.record_batch({"id": np.repeat(rows["id"].to_numpy(), sizes), "shingle": shingles.view(np.int64)})
+
+
+def _mostly_shared(nodes: DataFrame, texts: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """The nodes that have little which no other of them has.
+
+    The smaller of two sets with similarity t has at most the share (1 - t) / (1 + t) to itself, so every link
+    among the nodes has such an end. An id with several texts is kept in any case.
+    """
+    private = (
+        texts.join(lookup_table(nodes.toDF("id")), "id")
+        .mapInArrow(partial(_list_shingles, width=width), "id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n_owners"), F.max("id").alias("id"))
+        .where("n_owners = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("n_private"))
+    )
+    share = (1 - threshold) / (1 + threshold)
+    own_sizes = sizes.groupBy("id").agg(F.count("*").alias("n_texts"), F.max("n_shingles").alias("size"))
+    is_apart = f"n_texts = 1 AND n_private * {share.denominator} > size * {share.numerator}"
+    return nodes.join(private.join(own_sizes, "id").where(is_apart).selectExpr("id AS node"), "node", "left_anti")
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, max_miss: float = 2e-7
 ) -> DataFrame:
@@ -96,7 +123,9 @@ def near_duplicate_groups(
     copied = lookup_table(representatives.where("count > 1").select(*SET_HASH, "node"))
     copies = profiles.join(copied, SET_HASH).where("id <> node").selectExpr("id AS one", "node AS other")
 
-    neighbourhoods = smallest_reachable(hamming_links(representatives.select("node", "signature"), index))
+    rule = {"width": shingle_words, "threshold": Fraction(threshold).limit_denominator()}
+    cover = partial(_mostly_shared, texts=texts, sizes=profiles, **rule)
+    neighbourhoods = smallest_reachable(hamming_links(representatives.select("node", "signature"), index, cover))
     candidates = scratch_table(
         texts.toDF("node", "payload")
         .join(lookup_table(neighbourhoods.toDF("node", "group")), "node")
@@ -106,7 +135,8 @@ def near_duplicate_groups(
     confirmed = link_within_groups(
         candidates.drop("payload").join(n_blocks, "group"),
         candidates.select("node", "payload"),
-        partial(_similar, width=shingle_words, threshold=Fraction(threshold).limit_denominator()),
+        partial(_similar, **rule),
+        cover,
     )
     components = lookup_table(smallest_reachable(confirmed.unionByName(copies)).toDF("id", "component"))
     component = F.coalesce("component", "id")

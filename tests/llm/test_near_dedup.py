@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from marketloom.frames import literal_frame
-from marketloom.llm import components, corpus, hamming_join, near_dedup
+from marketloom.llm import components, corpus, group_links, hamming_join, near_dedup
 from marketloom.llm.components import smallest_reachable
 from marketloom.llm.hamming_join import CHUNK_SYMBOLS, MultiIndex, hamming_links
 from marketloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -83,5 +83,27 @@ def test_large_groups_are_split_without_losing_a_link(spark, monkeypatch):
     assert Counter(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == expected_groups(rows)
 
 
+@pytest.mark.parametrize("own_words", [14, 60])
+def test_texts_that_only_share_a_template_are_not_all_compared(spark, monkeypatch, own_words):
+    monkeypatch.setattr(hamming_join, "BLOCK_SIGNATURES", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
+    choose, sizes = group_links._strays_or_cover, []
+
+    def measured(members, strays, cover):
+        guests = choose(members, strays, cover)
+        sizes.append([rows.groupBy("group").count().groupBy().max("count").first()[0] for rows in (strays, guests)])
+        return guests
+
+    monkeypatch.setattr(group_links, "_strays_or_cover", measured)
+    rng = random.Random(15)
+    template = prose(rng, 60)
+    texts = [f"{template} {prose(rng, own_words)}" for _ in range(500)]
+    texts += [edited(rng, text, 1) for text in texts[:6]] + [f"{text} {prose(rng, 20)}" for text in texts[6:12]]
+    rows = list(enumerate(texts))
+    assert Counter(map(tuple, near_duplicate_groups(documents(spark, rows)).collect())) == expected_groups(rows)
+    most_strays, most_guests = np.max(sizes, axis=0)
+    assert most_guests <= 8 * group_links.FEW_STRAY_BLOCKS < most_strays / 4
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
