@@ -6,32 +6,25 @@ grammar says about a whole document. Scoring is then one pass over the texts wit
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.frames import union_all
 from marketloom.llm import toxicity_grammar as grammar
-from marketloom.llm.arrays import HashIndex, expand, min_hashes, run_starts, sigmoid
-from marketloom.llm.corpus import as_doc_id, bounded_sample, broadcast_model, lookup_table, readable_texts, without_ids
+from marketloom.llm.abuse_lexicon import ANY_ENDING, SEED_ABUSE, AbuseLexicon
+from marketloom.llm.arrays import HashIndex, sigmoid
+from marketloom.llm.corpus import bounded_sample, broadcast_model, lookup_table, readable_texts, text_of, without_ids
 from marketloom.llm.texts import Words, chunks, plain_words, string_hashes
 from marketloom.sources.scratch import scratch_table
 
-SEED_ABUSE = grammar.WORD_CLASSES[grammar.ABUSE].split()
 # Log-odds of a text without a match, then per unit of each pattern's evidence, then of their density.
 PRIOR_COEFFICIENTS = (-3.0, 4.0, 8.0, 8.0, 0.5, 1.0, 0.0)
 PRIOR_STRENGTH = 0.05
-MIN_PRECISION, MIN_DOCUMENTS = 0.75, 2
-MAX_LEARNT_WORDS = 20_000
-COPY_HASHES, COPY_SHINGLE_WORDS = 8, 4
 
 _NO_SYMBOL = 255
 
@@ -44,15 +37,27 @@ class _Matcher:
         for symbol, words in grammar.WORD_CLASSES.items():
             entries |= dict.fromkeys(words.split() if symbol != grammar.ABUSE else (), (symbol, 1.0))
         symbols, weights = zip(*entries.values(), (grammar.WORD, 1.0), strict=True)
-        self._lexicon = HashIndex(string_hashes(pa.array(list(entries))))
+        # A stem is filed under the complement of its hash, apart from the word that is spelled like it.
+        hashes = string_hashes(pa.array([term.removesuffix(ANY_ENDING) for term in entries]))
+        self._lexicon = HashIndex(np.where([term.endswith(ANY_ENDING) for term in entries], ~hashes, hashes))
+        self._stem_sizes = sorted({len(term.encode()) - 1 for term in entries if term.endswith(ANY_ENDING)})
         self._symbols, self._weights = np.array(symbols, np.uint8), np.array(weights, np.float32)
         marks = {ord(mark): symbol for symbol, marks in grammar.PUNCTUATION.items() for mark in marks}
         self._marks = bytes(marks.get(byte, _NO_SYMBOL) for byte in range(256))
         self._grammar = grammar.abuse_grammar()
 
+    def _entries(self, words: Words) -> np.ndarray:
+        """The place of each word in the lexicon, or else that of its longest stem, or else -1."""
+        entries = self._lexicon.find(words.hashes())
+        for size in reversed(self._stem_sizes):
+            unknown = np.flatnonzero((entries < 0) & (words.ends - words.starts > size))
+            starts = words.starts[unknown]
+            entries[unknown] = self._lexicon.find(~words.texts.hashes(starts, starts + size))
+        return entries
+
     def clause_scores(self, words: Words) -> np.ndarray:
         """A row per text and a column per pattern. No pattern matches a text without abuse or violence."""
-        texts, entries = words.texts, self._lexicon.find(words.hashes())
+        texts, entries = words.texts, self._entries(words)
         symbols = np.frombuffer(texts.data.translate(self._marks), np.uint8).copy()
         weights = np.ones(len(symbols), np.float32)
         symbols[words.starts], weights[words.starts] = self._symbols[entries], self._weights[entries]
@@ -65,116 +70,50 @@ class _Matcher:
         return scores
 
 
-def _match(batches: Iterable[pa.RecordBatch], matcher: Broadcast) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        words = plain_words(rows["text"])
-        scores = dict(zip(grammar.PATTERNS, matcher.value.clause_scores(words).T.copy(), strict=True))
-        yield pa.record_batch({"id": rows["id"], "n_words": np.diff(words.offsets), **scores})
+def _matches(docs: DataFrame, abuse: Mapping[str, float]) -> Column:
+    """For each text, a struct of ``n_words`` and the clause scores of each pattern."""
+    matcher, names = broadcast_model(docs.sparkSession, _Matcher(abuse)), ["n_words", *grammar.PATTERNS]
 
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def match_clauses(texts: pa.Array) -> pa.Array:
+        parts = [np.empty((0, len(names)))]
+        for rows in chunks([pa.record_batch({"text": texts})]):
+            words = plain_words(rows["text"])
+            parts.append(np.column_stack([np.diff(words.offsets), matcher.value.clause_scores(words)]))
+        return pa.StructArray.from_arrays(list(np.vstack(parts).T.copy()), names)
 
-def _matches(texts: DataFrame, abuse: Mapping[str, float]) -> DataFrame:
-    """``id, n_words`` and the clause scores of each pattern."""
-    matcher = broadcast_model(texts.sparkSession, _Matcher(abuse))
-    schema = ", ".join(["id long, n_words long", *(f"{pattern} double" for pattern in grammar.PATTERNS)])
-    return texts.mapInArrow(partial(_match, matcher=matcher), schema)
+    return match_clauses(F.make_valid_utf8(text_of(docs)))
 
 
-def _evidence() -> list[Column]:
-    density = F.expr(f"({' + '.join(grammar.PATTERNS)}) / greatest(n_words, 1)")
-    return [F.lit(1.0), *map(F.log1p, grammar.PATTERNS), F.sqrt(density)]
+def _evidence(matches: Column) -> list[Column]:
+    scores = [matches[pattern] for pattern in grammar.PATTERNS]
+    return [F.lit(1.0), *map(F.log1p, scores), F.sqrt(sum(scores) / F.greatest(matches["n_words"], F.lit(1)))]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Abusive words with weights from 0 to 1, and logistic coefficients. The defaults work without labels."""
+    """Abusive words and stems with weights from 0 to 1, and logistic coefficients. The defaults need no labels."""
 
     abuse: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_ABUSE, 1.0))
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
+    def _chance(self, matches: Column) -> Column:
+        log_odds = sum(term * weight for term, weight in zip(_evidence(matches), self.coefficients, strict=True))
+        return 1 / (1 + F.exp(-log_odds))
+
+    def score_of(self, docs: DataFrame) -> Column:
+        """The score of each row's text, as a column to add to the rows or to filter them by."""
+        return self._chance(_matches(docs, self.abuse))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, a ``score`` from 0 to 1, and the clause scores behind it, for every row.
 
         Only the text counts, and all of it. One that is null, empty or without a match gets the model's base rate.
         Each row is scored by itself, whether its id is null, repeated or unique. An empty table gives no rows.
         """
-        log_odds = sum(term * weight for term, weight in zip(_evidence(), self.coefficients, strict=True))
-        score = (1 / (1 + F.exp(-log_odds))).alias("score")
-        return _matches(readable_texts(docs), self.abuse).select(as_doc_id("id"), score, *grammar.PATTERNS)
-
-
-def _copy_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches):
-        shingles, offsets = plain_words(rows["text"]).shingles(COPY_SHINGLE_WORDS)
-        filled = np.flatnonzero(np.diff(offsets))
-        keys = min_hashes(shingles, offsets[filled], COPY_HASHES).ravel().view(np.int64)
-        yield pa.record_batch({"id": rows["id"].take(np.tile(filled, COPY_HASHES)), "key": keys})
-
-
-def _without_copies(labelled: DataFrame) -> DataFrame:
-    """Copies of one toxic text would make all its rare words look like abuse, so only the first is a witness."""
-    keys = scratch_table(labelled.mapInArrow(_copy_keys, "id long, key long"))
-    firsts = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = keys.join(lookup_table(firsts), "key").where("id > first").select("id").distinct()
-    return labelled.join(lookup_table(copies), "id", "left_anti")
-
-
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in chunks(batches, max_bytes=1 << 21):
-        words = plain_words(rows["text"])
-        _, firsts, kinds = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        uses = np.sort(kinds * rows.num_rows + expand(np.diff(words.offsets))[0])
-        kinds, owners = np.divmod(uses[run_starts(uses)], rows.num_rows)
-        toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-        counts = {"n_toxic": kinds[toxic], "n_clean": kinds[~toxic]}
-        counts = {name: np.bincount(used, minlength=len(firsts)) for name, used in counts.items()}
-        yield pa.record_batch({"word": words.spelled(firsts).cast(pa.string()), **counts})
-
-
-class _WordCounts:
-    """In how many toxic and clean texts the suspicious words stand, and how much of that chance explains."""
-
-    def __init__(self, witnesses: DataFrame):
-        is_seed = F.col("word").isin(SEED_ABUSE)
-        counts = scratch_table(
-            witnesses.mapInArrow(_count_documents, "word string, n_toxic long, n_clean long")
-            .groupBy("word")
-            .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
-            .withColumn("n", F.expr("n_toxic + n_clean"))
-            .where(is_seed | (F.col("n") >= MIN_DOCUMENTS))
-        )
-        by_count = counts.groupBy("n").agg(F.count("*").alias("n_words"), F.sum("n_toxic").alias("n_toxic")).collect()
-        self._n_words = Counter({row.n: row.n_words for row in by_count})
-        n_uses = sum(row.n * row.n_words for row in by_count)
-        self._by_chance = (1 + sum(row.n_toxic for row in by_count)) / (2 + n_uses)
-        is_suspicious = F.expr(f"n_toxic >= greatest({MIN_DOCUMENTS}, {MIN_PRECISION} * (n - 1))")
-        suspects = counts.where(is_seed | is_suspicious).orderBy(is_seed.desc(), F.desc("n_toxic"), "n_clean", "word")
-        self._words = suspects.drop("n").head(MAX_LEARNT_WORDS)
-        self._n_alike = Counter((n_toxic, n_clean) for _, n_toxic, n_clean in self._words)
-
-    def _weight(self, n_toxic: int, n_clean: int) -> float:
-        """The share of toxic texts, times the share of the words with these counts that are no accident."""
-        n = n_toxic + n_clean
-        if n_toxic < max(MIN_DOCUMENTS, MIN_PRECISION * n, self._by_chance * n):
-            return 0.0
-        log_orders = math.lgamma(n + 1) - math.lgamma(n_toxic + 1) - math.lgamma(n_clean + 1)
-        log_chance = log_orders + n_toxic * math.log(self._by_chance) + n_clean * math.log1p(-self._by_chance)
-        accidents = max(1, self._n_words[n]) * math.exp(log_chance)
-        genuine = 1 - (accidents + math.sqrt(accidents)) / max(1, self._n_alike[n_toxic, n_clean])
-        return max(0.0, genuine) * n_toxic / (n + 1)
-
-    def abuse(self, fewer_toxic: int = 0, fewer_clean: int = 0) -> dict[str, float]:
-        """The weights of abusive words, had each been seen in so many texts fewer.
-
-        A seed word needs no proof. It weighs its share of toxic texts, with the benefit of the doubt.
-        """
-        weights = dict.fromkeys(SEED_ABUSE, 1.0)
-        for word, n_toxic, n_clean in self._words:
-            n_toxic, n_clean = max(0, n_toxic - fewer_toxic), max(0, n_clean - fewer_clean)
-            if word in SEED_ABUSE:
-                weights[word] = (n_toxic + 1) / (n_toxic + n_clean + 1)
-            elif weight := self._weight(n_toxic, n_clean):
-                weights[word] = weight
-        return weights
+        matches = _matches(docs, self.abuse)
+        clauses = (matches[pattern].alias(pattern) for pattern in grammar.PATTERNS)
+        return docs.select(docs["doc_id"].cast("long"), self._chance(matches).alias("score"), *clauses)
 
 
 def _fit_coefficients(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
@@ -199,12 +138,14 @@ def _fit_coefficients(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, .
     return tuple(fitted.tolist())
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50_000, max_terms: int = 20_000
+) -> ToxicityModel:
     """Fit on the documents that ``labels`` (``doc_id, toxic``) marks, at most ``max_labelled_rows`` of them.
 
     Labels with a null id or value, or without a document, are ignored. An id that is labelled both ways counts as
     toxic, and one with several texts counts once. Without any usable label the result is the default model.
-    The model holds at most ``MAX_LEARNT_WORDS`` abusive words, those seen in the most toxic texts.
+    The model learns at most ``max_terms`` abusive words and as many stems, those seen in the most toxic texts.
     """
     verdicts = (
         labels.select(labels["doc_id"].cast("long").alias("id"), labels["toxic"].cast("boolean"))
@@ -214,17 +155,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled_rows: int = 50
     )
     sample = lookup_table(bounded_sample(verdicts, "id", max_labelled_rows))
     labelled = scratch_table(readable_texts(docs).join(sample, "id"))
-    words = _WordCounts(_without_copies(labelled))
-    # Each text is matched as if its own label had not been counted, so that it looks as a new text would.
-    examples = union_all(
-        _matches(labelled.where(F.col("toxic") == bool(toxic)), words.abuse(toxic, 1 - toxic))
-        .groupBy("id")
-        .agg(F.max(F.array(_evidence())).alias("evidence"), F.lit(toxic).alias("toxic"))
-        for toxic in (0, 1)
-    )
-    examples = examples.toArrow().sort_by("id")
-    evidence = np.array(examples["evidence"].to_pylist()).reshape(-1, len(PRIOR_COEFFICIENTS))
-    return ToxicityModel(words.abuse(), _fit_coefficients(evidence, examples["toxic"].to_numpy()))
+    lexicon = AbuseLexicon(labelled, max_terms)
+
+    def examples_of(toxic: int) -> DataFrame:
+        """Each text is matched as if its own label had not been counted, so that it looks as a new text would."""
+        texts = labelled.where(F.col("toxic") == bool(toxic))
+        terms = F.array(_evidence(_matches(texts, lexicon.weights(toxic, 1 - toxic)))).alias("terms")
+        return texts.select("id", terms).groupBy("id").agg(F.max("terms").alias("terms"), F.lit(toxic).alias("toxic"))
+
+    examples = union_all(map(examples_of, (0, 1))).toArrow().sort_by("id")
+    evidence = np.array(examples["terms"].to_pylist()).reshape(-1, len(PRIOR_COEFFICIENTS))
+    return ToxicityModel(lexicon.weights(), _fit_coefficients(evidence, examples["toxic"].to_numpy()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marketloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity
-from marketloom.llm.toxicity_grammar import N_SYMBOLS, PATTERNS, Transducer
-from tests.llm.samples import documents, edited, odd_rows, prose
+from marketloom.llm.toxicity_grammar import N_SYMBOLS, PATTERNS, PLAIN_WEIGHT, Transducer
+from tests.llm.samples import SYLLABLES, documents, edited, odd_rows, prose
 
 LABEL_SCHEMA = "doc_id long, toxic int"
 SENTENCES = {
@@ -71,6 +71,32 @@ def test_unknown_abuse_is_learnt_and_words_of_a_much_copied_text_are_not(spark):
     assert sorted(row.doc_id for row in held_out.collect()) == [number for number in range(200) if number % 9]
 
 
+def test_forms_of_an_insult_that_no_label_has_shown_are_caught_by_their_stem(spark):
+    rng = random.Random(16)
+    endings = rng.sample([one + other for one in SYLLABLES for other in SYLLABLES], 60)
+    rows = [(number, prose(rng, 40)) for number in range(600)]
+    rows += [(600 + number, f"{prose(rng, 40)} Grömbix{ending}!") for number, ending in enumerate(endings)]
+    labels = [(doc_id, int(doc_id >= 600)) for doc_id, _ in rows if doc_id % 2]
+    model = fit_toxicity(docs := documents(spark, rows), documents(spark, labels, LABEL_SCHEMA))
+    assert model.abuse.keys() - ToxicityModel().abuse.keys() == {"grömbix*"}
+    assert sorted(row.doc_id for row in drop_toxic(docs, model).collect()) == list(range(600))
+
+
+def test_neither_known_insults_nor_the_topic_of_one_text_make_a_stem(spark):
+    rng, topic = random.Random(17), " ".join(f"photo{ending}" for ending in SYLLABLES)
+    cases = [("", 0)] * 400 + [("snarflu", 1), ("snarfix", 1)] * 20 + [("snarfen", 0), (f"snarflu {topic}", 1)]
+    docs = documents(spark, [(number, f"{prose(rng, 40)} {words}") for number, (words, _) in enumerate(cases)])
+    labels = documents(spark, [(number, toxic) for number, (_, toxic) in enumerate(cases)], LABEL_SCHEMA)
+    assert fit_toxicity(docs, labels).abuse.keys() - ToxicityModel().abuse.keys() == {"snarflu", "snarfix"}
+
+
+def test_a_word_beats_a_stem_and_a_longer_stem_a_shorter_one(spark):
+    model = ToxicityModel({"gro*": 0.25, "gromb*": 0.5, "grombix": 1.0})
+    weights = {"gro": 0, "grot": 0.25, "gromb": 0.25, "grombo": 0.5, "grombix": 1, "agrombix": 0}
+    scores = sorted(model.score(documents(spark, list(enumerate(weights)))).collect())
+    assert [row.insults / PLAIN_WEIGHT for row in scores] == pytest.approx(list(weights.values()))
+
+
 def test_odd_rows_each_get_a_score_and_long_texts_are_read_to_the_end(spark):
     rows = odd_rows() + [(50, "calm " * 200_000 + "you idiot")]
     scores = ToxicityModel().score(documents(spark, rows)).collect()
