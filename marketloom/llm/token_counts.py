@@ -1,122 +1,28 @@
 """Token counts by a two-tier lookup on the map side.
 
-A byte-level BPE tokenizer first cuts a text into pre-tokens and encodes each by itself, so a text's count is
-the sum of theirs. The lengths of the frequent pre-tokens are broadcast as a compact hash table. The others are
-encoded by the tokenizer's own library and remembered in a cache on each worker. No pre-token is shuffled.
+No token reaches across the border between two pre-tokens, so a text's count is the sum of theirs. The lengths of
+the frequent pre-tokens are broadcast as a compact hash table. The others are encoded by the tokenizer's own library
+and remembered in a cache on each worker. No pre-token is shuffled.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from marketloom.llm.arrays import HashIndex, part_sums
 from marketloom.llm.corpus import as_doc_id, broadcast_model, readable_texts
-from marketloom.llm.texts import Texts, Words, chunks
+from marketloom.llm.encoders import GPT2_SPLIT_PATTERN, load_encoder
+from marketloom.llm.texts import Texts, chunks
 
-CACHE_SLOTS = 1 << 21
 SAMPLE_TASKS = 4
 
-UNSEEN, LETTER, NUMBER, SYMBOL, SPACE = range(5)
-
-
-class Encoder:
-    """A byte-level BPE tokenizer, given as the text of its ``tokenizers`` file, with one worker's caches."""
-
-    def __init__(self, definition: str):
-        parts = json.loads(definition)
-        splitter, added = parts.get("pre_tokenizer") or {}, parts.get("added_tokens", [])
-        if (
-            parts.get("normalizer")
-            or (splitter.get("type"), splitter.get("add_prefix_space")) != ("ByteLevel", False)
-            or not splitter.get("use_regex", True)
-            or any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
-        ):
-            raise ValueError("token counts need a byte-level tokenizer that does not alter the text")
-        self._definition = definition
-        self._specials = sorted((token["content"] for token in added), key=len, reverse=True)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _known_kinds(self) -> np.ndarray:
-        return np.full(sys.maxunicode + 1, UNSEEN, np.uint8)
-
-    @cached_property
-    def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and lengths of pre-tokens. A newcomer takes the slot of whichever was there."""
-        return np.zeros(CACHE_SLOTS, np.uint64), np.zeros(CACHE_SLOTS, np.int32)
-
-    def _kinds(self, characters: np.ndarray) -> np.ndarray:
-        """Classify characters by asking the library what they stick to, since Unicode versions differ."""
-        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
-        kinds = self._known_kinds.take(characters)
-        unseen = np.unique(characters[kinds == UNSEEN])
-        for code in unseen:
-            probes = ((LETTER, "a"), (NUMBER, "1"), (SYMBOL, "!"))
-            self._known_kinds[code] = next((kind for kind, to in probes if len(split(to + chr(code))) == 1), SPACE)
-        return self._known_kinds.take(characters) if len(unseen) else kinds
-
-    def _special_ranges(self, text: str, offsets: np.ndarray) -> np.ndarray:
-        ranges = []
-        if any(special in text for special in self._specials):
-            pattern = re.compile("|".join(map(re.escape, self._specials)))
-            ranges = [found.span() for bounds in zip(offsets, offsets[1:]) for found in pattern.finditer(text, *bounds)]
-        return np.array(ranges, np.int64).reshape(-1, 2)
-
-    def pre_tokens(self, texts: Texts) -> Words:
-        """Cut where the library cuts. Letters stay with an apostrophe before them; it parts those itself."""
-        text = texts.data[: texts.size].decode()
-        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-        positions = np.append(np.flatnonzero(texts.codes & 0xC0 != 0x80), texts.size)
-        offsets = np.searchsorted(positions, texts.offsets)
-        specials = self._special_ranges(text, offsets)
-        forced = np.zeros(len(characters) + 1, bool)
-        forced[offsets] = forced[specials] = True
-
-        kinds = self._kinds(characters)
-        cuts = np.zeros_like(forced)
-        cuts[1:-1] = (kinds[1:] != kinds[:-1]) & ((characters[:-1] != ord("'")) | (kinds[1:] != LETTER))
-        # The last white space before a word stands apart from its run, and joins the word if it is a blank.
-        last_spaces = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & ~forced[1:-1])
-        cuts[last_spaces] = True
-        cuts[last_spaces + 1] = characters[last_spaces] != ord(" ")
-        for start, end in specials:
-            cuts[start:end] = False
-        edges = positions[np.flatnonzero(cuts | forced)]
-        return Words(texts, edges[:-1], edges[1:], np.searchsorted(edges, texts.offsets))
-
-    def lengths(self, pre_tokens: Words, chosen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """The token counts of the chosen pre-tokens, whose hashes are given, from the cache or the library."""
-        cached_hashes, cached_lengths = self._cache
-        slots = hashes.view(np.int64) & (CACHE_SLOTS - 1)
-        lengths = np.where(cached_hashes[slots] == hashes, cached_lengths[slots], 0)
-        missed = np.flatnonzero(lengths == 0)
-        if len(missed):
-            _, firsts, same = np.unique(hashes[missed], return_index=True, return_inverse=True)
-            strings = pre_tokens.spelled(chosen[missed[firsts]]).cast(pa.string()).to_pylist()
-            encoded = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-            lengths[missed] = np.bincount(encoded.word_ids, minlength=len(strings))[same]
-            newcomers = missed[np.unique(slots[missed], return_index=True)[1]]
-            cached_hashes[slots[newcomers]], cached_lengths[slots[newcomers]] = hashes[newcomers], lengths[newcomers]
-        return lengths
-
 
 @dataclass(frozen=True)
 class LengthTable:
@@ -172,20 +78,25 @@ def _count(batches: Iterable[pa.RecordBatch], encoder: Broadcast, table: Broadca
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, table_size: int = 1 << 18, sample_docs: int = 10_000
+    docs: DataFrame,
+    tokenizer_path: str,
+    table_size: int = 1 << 18,
+    sample_docs: int = 10_000,
+    split_pattern: str = GPT2_SPLIT_PATTERN,
 ) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens`` for every row, as the ``tokenizers`` library counts the whole text.
+    """``doc_id, n_bytes, n_tokens`` for every row, as the tokenizer's library counts the whole text.
 
-    ``tokenizer_path`` names a byte-level BPE file, which executors need not see; other kinds are refused. Nothing
-    is added, padded or truncated, and a special token's string inside a text is one token. The broadcast table
-    holds the ``table_size`` most frequent pre-tokens of about ``sample_docs`` documents. Neither number changes
-    a count, only the time it takes.
+    ``tokenizer_path`` names a file of ``tokenizers`` (.json), of ``sentencepiece`` (.model) or, together with its
+    ``split_pattern``, of ``tiktoken`` (.tiktoken). Executors need not see it. A tokenizer whose counts do not add
+    up over words is refused. Nothing is added, padded or truncated, and the string of a .json file's special token
+    inside a text is one token. The broadcast table holds the ``table_size`` most frequent pre-tokens of about
+    ``sample_docs`` documents. Neither number changes a count, only the time it takes.
 
     A null or empty text has no tokens. Each row is counted by itself, whether its id is null, repeated or
     unique. An empty table gives no rows.
     """
     spark, texts = docs.sparkSession, readable_texts(docs)
-    encoder = broadcast_model(spark, Encoder(Path(tokenizer_path).read_text("utf-8")))
+    encoder = broadcast_model(spark, load_encoder(tokenizer_path, split_pattern))
     table = broadcast_model(spark, _length_table(texts, encoder, table_size, sample_docs))
     counts = texts.mapInArrow(partial(_count, encoder=encoder, table=table), "id long, n_bytes long, n_tokens long")
     return counts.select(as_doc_id("id"), "n_bytes", "n_tokens")

@@ -1,8 +1,10 @@
 """Token counts against the tokenizer's own encoding of whole texts."""
 
+import base64
 import os
 import random
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,33 +12,44 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from marketloom.llm.arrays import part_sums
+from marketloom.llm.encoders import BLANK_MARK, GPT2_SPLIT_PATTERN, ByteLevelEncoder, load_encoder
 from marketloom.llm.queries import TOKENIZER_FILE
 from marketloom.llm.texts import Texts
-from marketloom.llm.token_counts import Encoder, count_tokens
+from marketloom.llm.token_counts import count_tokens
 from tests.llm.samples import documents, odd_rows, prose
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}'!1²aé中\N{COMBINING ACUTE ACCENT}\x00"]
-TRICKY += ["  ", "'s", "'ll", "'re", "<|endoftext|>", "<|endo", "ftext|>"]
+TRICKY += ["  ", "'s", "'ll", "'re", "<|endoftext|>", "<|endo", "ftext|>", " a", "a ", "Σ", BLANK_MARK, "<s>"]
+OTHER_FILES = ["word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=14).map("".join)
 
 
-@pytest.fixture(scope="module")
-def path():
-    return f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+@pytest.fixture(scope="module", params=[TOKENIZER_FILE, *OTHER_FILES])
+def path(request):
+    return f"{os.environ['TOKENIZER_DIR']}/{request.param}"
 
 
 @pytest.fixture(scope="module")
 def n_tokens(path):
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
+    if path.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    elif path.endswith(".tiktoken"):
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encode = Encoding("whole", pat_str=GPT2_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    return lambda text: len(encode(text or ""))
 
 
 @pytest.fixture(scope="module")
 def encoder(path):
-    return Encoder(Path(path).read_text("utf-8"))
+    return load_encoder(path)
 
 
 @settings(max_examples=1_000, deadline=None)
@@ -66,4 +79,12 @@ def test_an_empty_table_gives_no_rows(spark, path):
 
 def test_a_tokenizer_that_alters_the_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
-        Encoder('{"normalizer": {"type": "Lowercase"}}')
+        ByteLevelEncoder('{"normalizer": {"type": "Lowercase"}}')
+
+
+def test_a_tokenizer_whose_tokens_span_words_is_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"f ", b"f t"]
+    file = tmp_path / "phrases.tiktoken"
+    file.write_bytes(b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    with pytest.raises(ValueError, match="each word by itself"):
+        load_encoder(str(file), split_pattern=r"(?s).+")
