@@ -1,7 +1,7 @@
 """Toxicity scores from the clauses that a weighted finite-state grammar matches.
 
 Labels teach the model two things: which words are abuse, in whatever language, and how much each pattern of the
-grammar says about a whole document. Scoring is then one pass over the texts without a shuffle.
+grammar says about a whole document. Scoring and filtering are then one pass over the texts without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from marketloom.frames import union_all
 from marketloom.llm import toxicity_grammar as grammar
 from marketloom.llm.abuse_lexicon import ANY_ENDING, SEED_ABUSE, AbuseLexicon
 from marketloom.llm.arrays import HashIndex, sigmoid
-from marketloom.llm.corpus import bounded_sample, broadcast_model, lookup_table, readable_texts, text_of, without_ids
+from marketloom.llm.corpus import bounded_sample, broadcast_model, lookup_table, readable_texts, text_of
 from marketloom.llm.texts import Words, chunks, plain_words, string_hashes
 from marketloom.sources.scratch import scratch_table
 
@@ -169,5 +169,5 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows under whose id no text scores ``threshold`` or more."""
-    return without_ids(docs, model.score(docs).where(F.col("score") >= threshold))
+    """The rows that score below ``threshold``, each judged by its own text whatever its id."""
+    return docs.where(model.score_of(docs) < threshold)

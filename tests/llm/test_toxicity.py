@@ -97,6 +97,14 @@ def test_a_word_beats_a_stem_and_a_longer_stem_a_shorter_one(spark):
     assert [row.insults / PLAIN_WEIGHT for row in scores] == pytest.approx(list(weights.values()))
 
 
+def test_the_filter_matches_each_row_once_and_moves_none(spark):
+    rows = odd_rows() + [(6, "you idiot"), (None, "you idiot")]
+    kept = drop_toxic(documents(spark, rows), ToxicityModel())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("match_clauses") == 1
+    assert Counter(row[:2] for row in kept.collect()) == Counter(odd_rows())
+
+
 def test_odd_rows_each_get_a_score_and_long_texts_are_read_to_the_end(spark):
     rows = odd_rows() + [(50, "calm " * 200_000 + "you idiot")]
     scores = ToxicityModel().score(documents(spark, rows)).collect()
