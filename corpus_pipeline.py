@@ -19,7 +19,7 @@ from marketloom.sources.scratch import scratch_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores 0.5 or more under a model of the folder's labels. Rows that share an id go together."""
+    """Drop what scores 0.5 or more under a model of the folder's labels. Each row is judged by its own text."""
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
