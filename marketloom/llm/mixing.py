@@ -86,7 +86,7 @@ class Mix:
 
 def _fill_lot(lot: pd.DataFrame) -> pd.DataFrame:
     """Take, in seeded order, each document that still fits; then the smallest other one if that comes nearer."""
-    sizes = lot.groupby("draw")["size"].sum()
+    sizes = lot.set_index("draw")["size"].sort_index()
     room, chosen = int(lot["room"].iloc[0]), []
     for draw, size in sizes.items():
         if size <= room:
@@ -102,6 +102,7 @@ def _select(sized: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Find the documents of each pattern's last, partial pass, without sorting a pattern in one task.
 
     Documents are dealt into lots. Whole lots are taken while they fit, and single documents from the next.
+    Rows that share an id share a draw, and are totalled before that lot is gathered, however many they are.
     """
     dealt = sized.join(F.broadcast(shares), "pattern").withColumn("lot", F.expr("pmod(draw, n_lots)"))
     before = F.sum("size").over(Window.partitionBy("pattern").orderBy("lot")) - F.col("size")
@@ -116,7 +117,8 @@ def _select(sized: DataFrame, shares: DataFrame) -> tuple[DataFrame, DataFrame]:
     fillers = (
         sized.join(rules, "pattern")
         .where("pmod(draw, n_lots) = last_lot")
-        .select("pattern", "draw", "size", "room")
+        .groupBy("pattern", "draw", "room")
+        .agg(F.sum("size").alias("size"))
         .groupBy("pattern")
         .applyInPandas(lambda lot: _fill_lot(lot), "pattern long, draw long, fills boolean")
     )

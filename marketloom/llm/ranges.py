@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from marketloom.llm.arrays import offsets_of, part_sums
 from marketloom.llm.corpus import as_doc_id, keyed_texts, lookup_table, shuffled_table
 from marketloom.llm.texts import Texts, binary_column, chunks
+from marketloom.scaling.ranking import number_rows
+from marketloom.sources.scratch import scratch_table
 
 # No Spark string is as long as this.
 ROW_STRIDE = 2**32
 
 
+def _one_after_another(rows: DataFrame) -> DataFrame:
+    """Give the texts of each id successive bases. A window would sort all rows of a hot id in one task."""
+    untied = scratch_table(rows.selectExpr("id", "data", "monotonically_increasing_id() AS tie"))
+    numbered = number_rows(untied, ["id", "data", "tie"], "place")
+    firsts = lookup_table(numbered.groupBy("id").agg(F.min("place").alias("first_place")))
+    return numbered.join(firsts, "id").selectExpr("id", f"(place - first_place) * {ROW_STRIDE} AS base", "data")
+
+
 def addressed_texts(docs: DataFrame) -> DataFrame:
     """``id, base, data``, such that ``(id, base + offset)`` names one byte of the corpus and orders them all.
 
@@ -27,8 +37,7 @@ def addressed_texts(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return rows
     repeated = lookup_table(repeated)
-    place = F.row_number().over(Window.partitionBy("id").orderBy("data")) - 1
-    numbered = rows.join(repeated, "id", "left_semi").withColumn("base", place * F.lit(ROW_STRIDE))
+    numbered = _one_after_another(rows.join(repeated, "id", "left_semi"))
     return rows.join(repeated, "id", "left_anti").unionByName(numbered)
 
 
