@@ -15,6 +15,7 @@ from marketloom.llm.mixing import plan_mix
 from marketloom.llm.near_dedup import drop_near_duplicates
 from marketloom.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from marketloom.llm.toxicity import drop_toxic
+from marketloom.sources.filesystem import FileSystem
 from marketloom.sources.scratch import scratch_table
 
 
@@ -58,3 +59,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """As ``run``, but keep each stage's result in ``<output_dir>/<number>-<name>``, where it outlives the application.
+
+    A stage's folder appears only when it is complete, and a second call goes on at the first one that is missing.
+    Finished stages are not compared with the tables, so changed tables need a new ``output_dir``.
+    """
+    files, docs = FileSystem(spark, output_dir), read_table(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{output_dir}/{number}-{name}"
+        if not files.exists(folder):
+            with files.staging_folder(output_dir) as staging:
+                stage(spark, docs, sf_dir).write.parquet(staging)
+                files.rename(staging, folder)
+        docs = spark.read.parquet(folder)
+    return docs

@@ -47,3 +47,20 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).count() == 0
+
+
+def test_a_run_that_fails_while_writing_resumes_at_that_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(spark, tmp_path, [(number, "text", "a") for number in range(10)])
+    output = tmp_path / "stages"
+
+    def run(*conditions):
+        stages = [("filter", lambda _, docs, __, kept=kept: docs.where(kept)) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return sorted(row.doc_id for row in corpus_pipeline.run_resumable(spark, folder, str(output)).collect())
+
+    failing = "if(doc_id = 8, raise_error('stopped'), true)"
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id > 3", failing)
+    assert [path.name for path in output.glob("*-filter")] == ["1-filter"]
+    assert run(failing, "doc_id % 2 = 0") == [4, 6, 8]
+    assert run(failing, failing, "false", "true") == []
